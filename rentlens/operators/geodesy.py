@@ -76,7 +76,7 @@ _GRID_TO_AIRY = (
         " - {b3} * cos(6 * _xi) * sinh(6 * _eta)",
     },
     {"_chi": "asin(sin(_xi) / cosh(_eta))", "_lon": "{origin_lon} + atan2(sinh(_eta), cos(_xi))"},
-    {"_lat": "_chi + {d1} * sin(2 * _chi) + {d2} * sin(4 * _chi) + {d3} * sin(6 * _chi)"},
+    {"_lat": "_chi + {d1} * sin(2 * _chi) + {d2} * sin(4 * _chi) + {d3} * sin(6 * _chi) + {d4} * sin(8 * _chi)"},
 )
 # Through earth-centred coordinates to the other datum, and back to degrees by Bowring's formula.
 _AIRY_TO_WGS84 = (
@@ -160,9 +160,10 @@ def _projection_constants() -> dict[str, float]:
         "b1": n / 2 - 2 / 3 * n**2 + 37 / 96 * n**3,
         "b2": n**2 / 48 + n**3 / 15,
         "b3": 17 / 480 * n**3,
-        "d1": 2 * n - 2 / 3 * n**2 - 2 * n**3,
-        "d2": 7 / 3 * n**2 - 8 / 5 * n**3,
-        "d3": 56 / 15 * n**3,
+        "d1": 2 * n - 2 / 3 * n**2 - 2 * n**3 + 116 / 45 * n**4,
+        "d2": 7 / 3 * n**2 - 8 / 5 * n**3 - 227 / 45 * n**4,
+        "d3": 56 / 15 * n**3 - 136 / 35 * n**4,
+        "d4": 4279 / 630 * n**4,
     }
 
 

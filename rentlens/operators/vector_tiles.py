@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -93,12 +93,13 @@ class Tiling:
             ]
             return pa.Table.from_batches(batches, arrow_schema).combine_chunks()
 
+        return self._by_tile(self.visitors).cogroup(self._by_tile(self.residents)).applyInArrow(compare_tile, schema)
+
+    def _by_tile(self, side: DataFrame) -> GroupedData:
+        # Both sides stem from one table, and a cogroup confuses their columns unless they are named afresh.
+        renamed = side.toDF(*side.columns)
         # The work lies in the products and not in the bytes, so Spark must not merge small partitions.
-        tasks = min(self.tiles, _MAX_TASKS)
-        visitors, residents = (
-            side.repartition(tasks, "block", "lane").groupBy("block", "lane") for side in (self.visitors, self.residents)
-        )
-        return visitors.cogroup(residents).applyInArrow(compare_tile, schema)
+        return renamed.repartition(min(self.tiles, _MAX_TASKS), "block", "lane").groupBy("block", "lane")
 
 
 def complete_tiling(vectors: DataFrame, count: int, tile_side: int = TILE_SIDE) -> Tiling:
@@ -107,7 +108,5 @@ def complete_tiling(vectors: DataFrame, count: int, tile_side: int = TILE_SIDE)
     parts = max(math.ceil(count / tile_side), math.ceil(math.sqrt(cores)))
     every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     visitors = vectors.withColumns({"cells": F.array(F.lit(0)), "lane": spread(parts, "lane"), "block": every_part})
-    residents = vectors.toDF(*vectors.columns).withColumns(
-        {"cell": F.lit(0), "block": spread(parts, "block"), "lane": every_part}
-    )
+    residents = vectors.withColumns({"cell": F.lit(0), "block": spread(parts, "block"), "lane": every_part})
     return Tiling(visitors, residents, parts * parts)

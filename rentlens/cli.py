@@ -35,7 +35,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = read_settings(spark, args.settings)
     model, city = workflow.model_folder(spark, settings).model(), workflow.saved_city_map(spark, settings)
-    arrivals = scrapes.sightings(scrapes.parse_files(scrapes.watch_scrape_folder(spark, args.folder, MAX_BYTES_PER_BATCH)))
+    files = scrapes.watch_scrape_folder(spark, args.folder, MAX_BYTES_PER_BATCH)
+    arrivals = scrapes.sightings(scrapes.parse_files(files))
     listings.score_sightings(arrivals, model, city, args.output, settings.enrichment, args.every).awaitTermination()
 
 

@@ -1,7 +1,8 @@
 """Cleaning of advert text. White space is Unicode's throughout, so no-break spaces count."""
 
-import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,8 +63,11 @@ def split_sentences(text: Column | str) -> Column:
 
 def drop_boilerplate(sentences: Column | str, phrases: Sequence[str] = BOILERPLATE_PHRASES) -> Column:
     """The sentences that contain none of `phrases`, in any case."""
-    any_phrase = "|".join(re.escape(phrase.lower()) for phrase in phrases) or "(?!)"
-    return F.filter(sentences, lambda sentence: ~F.lower(sentence).rlike(any_phrase))
+
+    def is_content(lowered: Column) -> Column:
+        return ~reduce(or_, [lowered.contains(phrase.lower()) for phrase in phrases], F.lit(False))
+
+    return F.filter(sentences, lambda sentence: evaluate_once(F.lower(sentence), is_content))
 
 
 def clean_description(text: Column | str, phrases: Sequence[str] = BOILERPLATE_PHRASES) -> Column:

@@ -8,11 +8,11 @@ from typing import Any, ClassVar
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, MLWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter, MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.session import scratch_path
-from rentlens.sources import tables
+from rentlens.sources import storage, tables
 
 log = logging.getLogger(__name__)
 
@@ -22,8 +22,16 @@ def param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
 
 
+class _DirectWriter(DefaultParamsWriter):
+    """Writes Spark's usual metadata file, but without starting a job for its single line."""
+
+    def saveImpl(self, path: str) -> None:
+        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
+        storage.create_text(self.sparkSession, f"{path}/metadata/part-00000", metadata)
+
+
 class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
-    """A stage whose whole state lies in its parameters, so that Spark's own writer saves it."""
+    """A stage whose whole state lies in its parameters, so that it can be saved alone or in a `PipelineModel`."""
 
     defaults: ClassVar[dict[str, Any]] = {}
 
@@ -35,6 +43,9 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     def __getitem__(self, name: str) -> Any:
         return self.getOrDefault(name)
 
+    def write(self) -> DefaultParamsWriter:
+        return _DirectWriter(self)
+
 
 def array_to_text(array: np.ndarray) -> str:
     """An array in a form that a parameter can hold, with every bit kept."""

@@ -28,41 +28,34 @@ HELMERT_TRANSLATION = (446.448, -125.157, 542.060)
 HELMERT_ROTATION = (0.150, 0.247, 0.842)
 HELMERT_SCALE = -20.489
 
-_SECANT_STEPS = 3
-
 # Vincenty (1975): the great circle on the auxiliary sphere for a trial longitude difference `_turn`.
 _GREAT_CIRCLE = (
     {"_east": "_cos_u * sin(_turn)", "_ahead": "_cos_u * cos(_turn)"},
     {
-        "_sin_arc": "sqrt(_east * _east + pow({cos_u} * _sin_u - {sin_u} * _ahead, 2))",
+        "_sin_arc": "greatest(sqrt(_east * _east + pow({cos_u} * _sin_u - {sin_u} * _ahead, 2)), 1e-100)",
         "_cos_arc": "{sin_u} * _sin_u + {cos_u} * _ahead",
     },
-    {"_arc": "atan2(_sin_arc, _cos_arc)", "_sin_az": "if(_sin_arc = 0, 0D, {cos_u} * _east / _sin_arc)"},
-    {
-        "_cos2_az": "1 - _sin_az * _sin_az",
-        "_cos_mid": "if(abs(_sin_az) >= 1, 0D, _cos_arc - 2 * {sin_u} * _sin_u / (1 - _sin_az * _sin_az))",
-        "_c": "{f} / 16 * (1 - _sin_az * _sin_az) * (4 + {f} * (1 + 3 * _sin_az * _sin_az))",
-    },
+    {"_arc": "atan2(_sin_arc, _cos_arc)", "_sin_az": "{cos_u} * _east / _sin_arc"},
 )
-# How far the trial misses the true longitude difference, and a better trial by the secant method.
-_BETTER_TURN = (
-    {
-        "_miss": """_true_turn - _turn + (1 - _c) * {f} * _sin_az
-                    * (_arc + _c * _sin_arc * (_cos_mid + _c * _cos_arc * (2 * _cos_mid * _cos_mid - 1)))"""
-    },
+_NEWTON_STEP = {
+    "_turn": """_turn + {f} * _sin_az * _arc / greatest(0.5D, 1 - {f} * (_sin_az * _sin_az
+                + {cos_u} * _arc / _sin_arc * (_ahead - _sin_az * _sin_az * _cos_arc / {cos_u})))"""
+}
+# The trial geodesic ends a little short of the true longitude. By Clairaut's relation the distance grows by
+# major * _sin_az per radian of that miss, which makes up for further iterations and keeps the code compact.
+_ARC_LENGTH = (
+    {"_cos2_az": "greatest(1 - _sin_az * _sin_az, 1e-30)"},
     {
-        "_turn": "_turn + _miss * if(abs(_last_miss - _miss) > 1e-14, (_turn - _last_turn) / (_last_miss - _miss), 1)",
-        "_last_turn": "_turn",
-        "_last_miss": "_miss",
+        "_cos_mid": "_cos_arc - 2 * {sin_u} * _sin_u / _cos2_az",
+        "_c": "{f} / 16 * _cos2_az * (4 + {f} * (4 - 3 * _cos2_az))",
+        "_k": "1 - 2 / (sqrt(1 + _cos2_az * {second_e2}) + 1)",
     },
-)
-_ARC_LENGTH = (
-    {"_k": "1 - 2 / (sqrt(1 + _cos2_az * {second_e2}) + 1)"},
-    {"_b": "_k * (1 - 0.375D * _k * _k)"},
+    {"_b": "_k * (1 - 0.375D * _k * _k)", "_wave": "_cos_arc * (2 * _cos_mid * _cos_mid - 1)"},
+    {"_miss": "_true_turn - _turn + (1 - _c) * {f} * _sin_az * (_arc + _c * _sin_arc * (_cos_mid + _c * _wave))"},
     {
         "_metres": """{minor} * (1 + _k * _k / 4) / (1 - _k) * (_arc - _b * _sin_arc * (_cos_mid + _b / 4 * (
-                        _cos_arc * (2 * _cos_mid * _cos_mid - 1)
-                        - _b / 6 * _cos_mid * (4 * _sin_arc * _sin_arc - 3) * (4 * _cos_mid * _cos_mid - 3))))"""
+                        _wave - _b / 6 * _cos_mid * (4 * _sin_arc * _sin_arc - 3) * (4 * _cos_mid * _cos_mid - 3))))
+                      + {major} * _sin_az * _miss"""
     },
 )
 
@@ -111,17 +104,13 @@ def with_geodesic_miles(points: DataFrame, origin: tuple[float, float], name: st
     solved = derive(
         points,
         {"_u": "atan((1 - {f}) * tan(radians(latitude)))", "_true_turn": "radians(longitude - {origin_lon})"},
-        {
-            "_sin_u": "sin(_u)",
-            "_cos_u": "cos(_u)",
-            "_turn": "_true_turn",
-            "_last_turn": "double(NULL)",
-            "_last_miss": "double(NULL)",
-        },
-        *(_GREAT_CIRCLE + _BETTER_TURN) * _SECANT_STEPS,
+        {"_sin_u": "sin(_u)", "_cos_u": "cos(_u)", "_turn": "_true_turn"},
+        *_GREAT_CIRCLE,
+        _NEWTON_STEP,
         *_GREAT_CIRCLE,
         *_ARC_LENGTH,
         f=1 - minor / major,
+        major=major,
         minor=minor,
         second_e2=(major / minor) ** 2 - 1,
         origin_lon=origin_longitude,
@@ -141,9 +130,10 @@ def grid_points_to_degrees(points: DataFrame) -> DataFrame:
 
 
 def grid_layer_to_degrees(layer: DataFrame) -> DataFrame:
-    """A National Grid layer as whole shapes in degrees. Its attributes must tell the shapes apart."""
-    moved = shapes.assemble(grid_points_to_degrees(shapes.vertices(layer)))
-    return layer.where(F.col("polygons").isNull()).unionByName(moved)
+    """The non-null shapes of a National Grid layer, whole and in degrees. Attributes must tell them apart."""
+    # Shuffling whole shapes is cheaper than shuffling vertices, and putting them together again needs no other.
+    spread = layer.repartition(*shapes.attributes(layer))
+    return shapes.assemble(grid_points_to_degrees(shapes.vertices(spread)))
 
 
 def _projection_constants() -> dict[str, float]:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,9 +23,10 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     estimate cannot decide this, because it does not see how many rows an explode or aggregate yields.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    rows = checkpointed(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES)).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows.hint("merge")
+    measured = Observation()
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))) + _HASH_ENTRY_BYTES))
+    rows = checkpointed(rows.observe(measured, size.alias("bytes")))
+    return F.broadcast(rows) if measured.get["bytes"] <= limit else rows.hint("merge")
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

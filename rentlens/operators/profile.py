@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rentlens.operators.lookups import lookup_side, small_table
 from rentlens.operators.quantiles import QUARTILES, quantile_columns
-from rentlens.operators.ranking import with_row_index, with_running_total
+from rentlens.operators.ranking import with_running_total
 from rentlens.session import checkpointed
 
 _SELECTION_BINS = 4096
@@ -92,13 +92,9 @@ def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def cumulative_share(rows: DataFrame, key: str, counted: str) -> DataFrame:
     """Per key, from the busiest: the `count` of rows where `counted` is true, its `place`, and the share so far."""
     counts = rows.groupBy(key).agg(F.count("*").alias("rows"), F.count_if(counted).alias("count"))
-    placed = with_row_index(counts, [F.desc("count"), key])
-    return with_running_total(placed, [], ["row_index"], "count").select(
-        key,
-        "count",
-        (F.col("row_index") + 1).cast("int").alias("place"),
-        (F.col("running_total") / placed.select(F.sum("rows")).scalar()).alias("cumulative_share"),
-    )
+    ranked = with_running_total(counts, [], [F.desc("count"), key], "count")
+    share = F.col("running_total") / ranked.select(F.sum("rows")).scalar()
+    return ranked.select(key, "count", F.col("place").cast("int"), share.alias("cumulative_share"))
 
 
 def _bin(value: Column, low: float, high: float, bins: int) -> Column:

@@ -32,23 +32,30 @@ def with_row_index(rows: DataFrame, order: Sequence[Column | str], name: str = "
 
 
 def with_running_total(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weight: str) -> DataFrame:
-    """Add `running_total`, the sum of `weight` up to each row of its group, and the group's `total`."""
-    ranged = checkpointed(_in_ranges(rows, [*groups, *order])).withColumn("_piece", F.struct("_range", *groups))
-    # Without groups this window spans one row per range, not the table.
-    pieces = Window.partitionBy(*[f"_piece.{name}" for name in groups]).orderBy("_piece._range")
-    everything = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """Add each row's `place` in its group from 1, the `running_total` of `weight` so far, and the group's `total`."""
+    ranged = checkpointed(_in_ranges(rows, [*groups, *order]).withColumn("_group", F.struct(F.lit(0), *groups)))
+    # This window spans one row per range that a group reaches into.
+    earlier = Window.partitionBy("_group").orderBy("_range")
+    everything = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
-        ranged.groupBy("_piece")
-        .agg(F.sum(weight).alias("_weight"))
+        ranged.groupBy("_group", "_range")
+        .agg(F.count("*").alias("_rows"), F.sum(weight).alias("_weight"))
         .select(
-            "_piece",
-            (F.sum("_weight").over(pieces) - F.col("_weight")).alias("_before"),
+            "_group",
+            "_range",
+            (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_rows_before"),
+            (F.sum("_weight").over(earlier) - F.col("_weight")).alias("_weight_before"),
             F.sum("_weight").over(everything).alias("total"),
         )
     )
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running_total = F.col("_before") + F.sum(weight).over(so_far)
-    return ranged.join(offsets, "_piece").select(*rows.columns, running_total.alias("running_total"), "total")
+    within = Window.partitionBy("_group", "_range").orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.join(offsets, ["_group", "_range"]).select(
+        *rows.columns,
+        (F.col("_rows_before") + F.row_number().over(within)).alias("place"),
+        (F.col("_weight_before") + F.sum(weight).over(so_far)).alias("running_total"),
+        "total",
+    )
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

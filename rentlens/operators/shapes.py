@@ -25,7 +25,7 @@ def vertices(layer: DataFrame) -> DataFrame:
 
 
 def assemble(corners: DataFrame) -> DataFrame:
-    """The inverse of `vertices`. The attributes must tell the shapes apart; one shuffle serves all three levels."""
+    """The inverse of `vertices`. The attributes must tell the shapes apart."""
     kept = [name for name in corners.columns if name not in (*VERTEX_POSITION, "x", "y")]
 
     def in_order(position: str) -> Column:
@@ -33,8 +33,7 @@ def assemble(corners: DataFrame) -> DataFrame:
 
     pieces = corners.select(*kept, *VERTEX_POSITION, point(F.col("x"), F.col("y")).alias("polygons"))
     return (
-        pieces.repartition(*kept)
-        .groupBy(*kept, "polygon_no", "ring_no")
+        pieces.groupBy(*kept, "polygon_no", "ring_no")
         .agg(in_order("vertex_no"))
         .groupBy(*kept, "polygon_no")
         .agg(in_order("ring_no"))

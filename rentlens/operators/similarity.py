@@ -8,6 +8,8 @@ exact results at a cost quadratic in the distinct vectors; `vector_cells` offers
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructType
 from rentlens.functions.vectors import has_direction
 from rentlens.operators.matrices import moments, to_lists
 from rentlens.operators.ranking import top_per_group
-from rentlens.operators.vector_tiles import TILE_SIDE, Reducer, Tiling, Vectors, complete_tiling, reduce_products
+from rentlens.operators.vector_tiles import TILE_SIDE, Reducer, Tiling, Vectors, complete_tiling
 from rentlens.session import checkpointed
 
 # Similarities this close count as equal, and the smaller id goes first.
@@ -66,22 +68,93 @@ class DistinctVectors:
         salt = F.pmod(F.xxhash64("row_id"), _salts("copies")).alias("salt")
         return cls(vectors.drop("digest"), owners.select("vector_id", "row_id", salt), vectors.count())
 
-    def complete_tiling(self, tile_side: int = TILE_SIDE) -> Tiling:
+    def complete_tiling(self, tile_side: int = TILE_SIDE, mutual: bool = True) -> Tiling:
         """The tiling in which all vectors meet."""
-        return complete_tiling(self.vectors, self.count, tile_side)
+        return complete_tiling(self.vectors, self.count, tile_side, mutual)
 
 
-def matching_vectors(tiling: Tiling, threshold: float) -> DataFrame:
-    """The meetings with a similarity above `threshold`, once each, with `vector_id` <= `other_id`."""
+class _Hits(NamedTuple):
+    """Pairs inside a tile, by the positions of their visitors and residents."""
+
+    visitor: np.ndarray = np.empty(0, int)
+    resident: np.ndarray = np.empty(0, int)
+    similarity: np.ndarray = np.empty(0)
+
+    @classmethod
+    def above(cls, floor, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> "_Hits":
+        down, across = np.divmod(np.flatnonzero(cosines > floor), len(visited))
+        return cls(visiting[down], visited[across], cosines[down, across])
+
+    @classmethod
+    def joined(cls, parts: list["_Hits"]) -> "_Hits":
+        return cls(*map(np.concatenate, zip(cls(), *parts, strict=True)))
 
-    def keep_matches(visitors: Vectors, residents: Vectors, cosines: np.ndarray) -> list:
-        down, across = np.nonzero(cosines > threshold)
-        ids = np.stack([visitors.ids[down], residents.ids[across]])
-        copies = np.stack([visitors.copies[down], residents.copies[across]])
+    def pick(self, chosen: np.ndarray) -> "_Hits":
+        return _Hits(*(column[chosen] for column in self))
+
+
+class _KeepMatches(Reducer):
+    def __init__(self, threshold: float, visitors: Vectors, residents: Vectors):
+        super().__init__(visitors, residents)
+        self.threshold, self.found = threshold, []
+
+    def add(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> None:
+        self.found.append(_Hits.above(self.threshold, visiting, visited, cosines))
+
+    def columns(self) -> list:
+        hits = _Hits.joined(self.found)
+        ids = np.stack([self.visitors.ids[hits.visitor], self.residents.ids[hits.resident]])
+        copies = np.stack([self.visitors.copies[hits.visitor], self.residents.copies[hits.resident]])
         in_order = ids[0] <= ids[1]
-        return [*np.where(in_order, ids, ids[::-1]), cosines[down, across], *np.where(in_order, copies, copies[::-1])]
+        return [*np.where(in_order, ids, ids[::-1]), hits.similarity, *np.where(in_order, copies, copies[::-1])]
+
+
+class _KeepCounts(Reducer):
+    def __init__(self, thresholds: Sequence[float], visitors: Vectors, residents: Vectors):
+        super().__init__(visitors, residents)
+        self.thresholds, self.counts = thresholds, np.zeros((len(visitors.ids), len(thresholds)), np.int64)
+
+    def add(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> None:
+        hits = _Hits.above(min(self.thresholds), visiting, visited, cosines)
+        for counts, threshold in zip(self.counts.T, self.thresholds, strict=True):
+            np.add.at(counts, hits.visitor, self.residents.copies[hits.resident] * (hits.similarity > threshold))
 
-    found = tiling.compare(keep_matches, f"{_MATCHES}, copies bigint, other_copies bigint")
+    def columns(self) -> list:
+        return [self.visitors.ids, to_lists(self.counts)]
+
+
+class _KeepBest(Reducer):
+    def __init__(self, count: int, visitors: Vectors, residents: Vectors):
+        super().__init__(visitors, residents)
+        self.count, self.found = count, []
+        # Each visitor's best similarities so far, the least of them first.
+        self.best = np.full((len(visitors.ids), count), -np.inf)
+
+    def add(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> None:
+        gaining = cosines.max(axis=1) > self.best[visiting, 0] - TIE_TOLERANCE
+        visiting, pooled = visiting[gaining], np.hstack([cosines[gaining], self.best[visiting[gaining]]])
+        self.best[visiting] = np.partition(pooled, -self.count, axis=1)[:, -self.count :]
+        floor = self.best[visiting, :1] - TIE_TOLERANCE
+        self.found.append(self._trimmed(_Hits.above(floor, visiting, visited, pooled[:, : len(visited)])))
+
+    def columns(self) -> list:
+        hits = _Hits.joined(self.found)
+        hits = self._trimmed(hits.pick(hits.similarity > self.best[hits.visitor, 0] - TIE_TOLERANCE))
+        return [self.visitors.ids[hits.visitor], self.residents.ids[hits.resident], hits.similarity]
+
+    def _trimmed(self, hits: _Hits) -> _Hits:
+        """At most `count` hits per visitor; among ties, those with the smaller ids."""
+        if np.bincount(hits.visitor, minlength=1).max() <= self.count:
+            return hits
+        hits = hits.pick(np.lexsort((-hits.similarity, hits.visitor)))
+        tie_group = np.cumsum(np.diff(hits.similarity, prepend=np.inf) < -TIE_TOLERANCE)
+        hits = hits.pick(np.lexsort((self.residents.ids[hits.resident], tie_group, hits.visitor)))
+        return hits.pick(np.arange(len(hits.visitor)) - np.searchsorted(hits.visitor, hits.visitor) < self.count)
+
+
+def matching_vectors(tiling: Tiling, threshold: float) -> DataFrame:
+    """The meetings with a similarity above `threshold`, once each, with `vector_id` <= `other_id`."""
+    found = tiling.compare(partial(_KeepMatches, threshold), f"{_MATCHES}, copies bigint, other_copies bigint")
     return found.groupBy("vector_id", "other_id", "copies", "other_copies").agg(F.max("similarity").alias("similarity"))
 
 
@@ -101,32 +174,12 @@ def similar_pairs(distinct: DistinctVectors, tiling: Tiling, threshold: float) -
 
 def neighbour_counts(distinct: DistinctVectors, tiling: Tiling, thresholds: Sequence[float]) -> DataFrame:
     """Per `row_id`, the `counts` of rows, itself included, whose similarity to it is above each threshold."""
-
-    def count_above(visitors: Vectors, residents: Vectors, cosines: np.ndarray) -> list:
-        down, across = np.nonzero(cosines > min(thresholds))
-        close, copies = cosines[down, across], residents.copies[across]
-        counts = [np.bincount(down, copies * (close > level), len(visitors.ids)) for level in thresholds]
-        return [visitors.ids, to_lists(np.column_stack(counts).astype(np.int64))]
-
     totals = F.array(*[F.sum(F.col("counts")[at]) for at in range(len(thresholds))]).alias("counts")
-    counts = tiling.compare(count_above, "vector_id bigint, counts array<bigint>").groupBy("vector_id").agg(totals)
+    partial_counts = tiling.compare(partial(_KeepCounts, thresholds), "vector_id bigint, counts array<bigint>")
+    counts = partial_counts.groupBy("vector_id").agg(totals)
     return distinct.rows.join(checkpointed(counts), "vector_id").select("row_id", "counts")
 
 
-def _keep_best(count: int) -> Reducer:
-    def keep_best(visitors: Vectors, residents: Vectors, cosines: np.ndarray) -> list:
-        cut = max(cosines.shape[1] - count, 0)
-        down, across = np.nonzero(cosines >= np.partition(cosines, cut, axis=1)[:, [cut]] - TIE_TOLERANCE)
-        by_value = np.lexsort((-cosines[down, across], down))
-        down, across = down[by_value], across[by_value]
-        tie_group = np.cumsum(np.diff(cosines[down, across], prepend=np.inf) < -TIE_TOLERANCE)
-        across = across[np.lexsort((residents.ids[across], tie_group, down))]
-        best = np.arange(len(down)) - np.searchsorted(down, down) < count
-        return [visitors.ids[down[best]], residents.ids[across[best]], cosines[down[best], across[best]]]
-
-    return keep_best
-
-
 def _shortlist(matches: DataFrame, count: int) -> DataFrame:
     """A superset of each vector's best `count` matches and their ties, trimmed before the shuffle."""
     level = F.dense_rank().over(Window.partitionBy("vector_id").orderBy(F.desc("level")))
@@ -146,7 +199,7 @@ def nearest_neighbours(distinct: DistinctVectors, tiling: Tiling, count: int) ->
 
     All rows of a vector share one list that is one entry too long, from which each strikes itself out.
     """
-    candidates = _shortlist(tiling.compare(_keep_best(count + 1), _MATCHES), count + 1)
+    candidates = _shortlist(tiling.compare(partial(_KeepBest, count + 1), _MATCHES), count + 1)
     first_rows = top_per_group(distinct.rows, ["vector_id"], ["row_id"], count + 1)
     expanded = candidates.join(first_rows.selectExpr("vector_id AS other_id", "row_id"), "other_id")
     best = _ranked(expanded.selectExpr("vector_id", "row_id AS other_id", "similarity"), count + 1)
@@ -170,8 +223,9 @@ def nearest_to(vectors: DataFrame, probes: pa.Table, count: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows and shared.value.num_rows:
-                visitors, residents = Vectors.from_arrow(shared.value), Vectors.from_arrow(batch)
-                yield from reduce_products(visitors, residents, _keep_best(count + 1), schema)
+                reducer = _KeepBest(count + 1, Vectors(shared.value), Vectors(batch))
+                reducer.compare(np.arange(shared.value.num_rows), np.arange(batch.num_rows))
+                yield pa.record_batch(reducer.columns(), schema=schema)
 
     matches = vectors.mapInArrow(scan, _MATCHES).where("vector_id != other_id")
     return _ranked(_shortlist(matches, count), count)

@@ -8,7 +8,8 @@ Vector tables have the columns `vector_id`, `copies` and `embedding`.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,37 +28,41 @@ _PRODUCTS_AT_ONCE = 1 << 22
 _MAX_TASKS = 100_000
 
 
-@dataclass(frozen=True)
 class Vectors:
     """Some vectors inside a task, scaled to length 1."""
 
-    ids: np.ndarray
-    copies: np.ndarray
-    directions: np.ndarray
+    def __init__(self, rows: pa.Table | pa.RecordBatch):
+        self.ids = rows["vector_id"].to_numpy()
+        self.copies = rows["copies"].to_numpy()
+        self.directions = unit_rows(to_matrix(rows["embedding"]))
 
-    @classmethod
-    def from_arrow(cls, rows: pa.Table | pa.RecordBatch) -> "Vectors":
-        return cls(rows["vector_id"].to_numpy(), rows["copies"].to_numpy(), unit_rows(to_matrix(rows["embedding"])))
 
-    def __getitem__(self, chosen) -> "Vectors":
-        return Vectors(self.ids[chosen], self.copies[chosen], self.directions[chosen])
+class Reducer(ABC):
+    """Gathers what is worth keeping from the cosines of one tile."""
 
+    def __init__(self, visitors: Vectors, residents: Vectors):
+        self.visitors, self.residents = visitors, residents
 
-# From visitors, residents and the matrix of their cosines to the columns of the rows to keep.
-Reducer = Callable[[Vectors, Vectors, np.ndarray], list]
+    def compare(self, visiting: np.ndarray, visited: np.ndarray) -> None:
+        """Take in the cosines of the visitors and residents at these positions, a bounded number at a time."""
+        hosts = self.residents.directions[visited].T
+        step = max(_PRODUCTS_AT_ONCE // max(hosts.shape), 1)
+        for start in range(0, len(visiting), step):
+            some = visiting[start : start + step]
+            self.add(some, visited, self.visitors.directions[some] @ hosts)
 
+    @abstractmethod
+    def add(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> None:
+        """Take in one matrix, with a row for each position in `visiting` and a column for each in `visited`."""
 
-def reduce_products(visitors: Vectors, residents: Vectors, reducer: Reducer, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Apply `reducer` to the cosines of the two sets, a bounded number at a time."""
-    step = max(_PRODUCTS_AT_ONCE // len(residents.ids), 1)
-    for start in range(0, len(visitors.ids), step):
-        some = visitors[start : start + step]
-        yield pa.record_batch(reducer(some, residents, some.directions @ residents.directions.T), schema=schema)
+    @abstractmethod
+    def columns(self) -> list:
+        """The columns of the rows that leave the task."""
 
 
-def spread(parts: Column | int, purpose: str) -> Column:
-    """A number below `parts` that scatters vectors evenly, independently for each purpose."""
-    return F.pmod(F.xxhash64(F.lit(purpose), "vector_id"), parts).cast("int")
+def spread(parts: Column | int) -> Column:
+    """A number below `parts` that scatters vectors evenly."""
+    return F.pmod(F.xxhash64("vector_id"), parts)
 
 
 def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
@@ -68,45 +73,50 @@ def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
 
 @dataclass(frozen=True)
 class Tiling:
-    """Who meets whom. In the tile (`block`, `lane`), a visitor meets the residents whose `cell` is in its `cells`."""
+    """Who meets whom. In each `tile`, numbered below `tiles`, a visitor meets the residents of its `cells`."""
 
     visitors: DataFrame
     residents: DataFrame
     tiles: int
 
-    def compare(self, reducer: Reducer, schema: str) -> DataFrame:
-        """The rows that `reducer` keeps from all tiles."""
+    def compare(self, new_reducer: Callable[[Vectors, Vectors], Reducer], schema: str) -> DataFrame:
+        """The rows that the reducers keep from all tiles."""
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-        def compare_tile(visiting: pa.Table, resident: pa.Table) -> pa.Table:
-            if not visiting.num_rows or not resident.num_rows:
+        def compare_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            if not visitors.num_rows or not residents.num_rows:
                 return arrow_schema.empty_table()
-            visitors, residents = Vectors.from_arrow(visiting), Vectors.from_arrow(resident)
-            wishes = visiting["cells"].combine_chunks()
+            reducer = new_reducer(Vectors(visitors), Vectors(residents))
+            wishes = visitors["cells"].combine_chunks()
             wishers = pc.list_parent_indices(wishes).to_numpy()
             visits = _positions_by_value(wishes.flatten().to_numpy())
-            batches = [
-                batch
-                for cell, at_home in _positions_by_value(resident["cell"].to_numpy()).items()
-                if cell in visits
-                for batch in reduce_products(visitors[wishers[visits[cell]]], residents[at_home], reducer, arrow_schema)
-            ]
-            return pa.Table.from_batches(batches, arrow_schema).combine_chunks()
+            for cell, at_home in _positions_by_value(residents["cell"].to_numpy()).items():
+                if cell in visits:
+                    reducer.compare(wishers[visits[cell]], at_home)
+            return pa.table(reducer.columns(), schema=arrow_schema)
 
         return self._by_tile(self.visitors).cogroup(self._by_tile(self.residents)).applyInArrow(compare_tile, schema)
 
     def _by_tile(self, side: DataFrame) -> GroupedData:
+        tasks = min(self.tiles, _MAX_TASKS)
         # Both sides stem from one table, and a cogroup confuses their columns unless they are named afresh.
-        renamed = side.toDF(*side.columns)
-        # The work lies in the products and not in the bytes, so Spark must not merge small partitions.
-        return renamed.repartition(min(self.tiles, _MAX_TASKS), "block", "lane").groupBy("block", "lane")
+        dealt = side.toDF(*side.columns).withColumn("task", (F.col("tile") % tasks).cast("int"))
+        # Tiles take equally long, so they are dealt out in turn. Hashing would give some tasks three and others none.
+        return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
+
 
+def complete_tiling(vectors: DataFrame, count: int, tile_side: int = TILE_SIDE, mutual: bool = True) -> Tiling:
+    """Tiles in which each of `count` vectors visits every vector exactly once, itself included.
 
-def complete_tiling(vectors: DataFrame, count: int, tile_side: int = TILE_SIDE) -> Tiling:
-    """Tiles in which each of `count` vectors visits every vector exactly once, itself included."""
+    Unless `mutual`, two vectors may meet in only one direction, which halves the work.
+    """
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    parts = max(math.ceil(count / tile_side), math.ceil(math.sqrt(cores)))
-    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    visitors = vectors.withColumns({"cells": F.array(F.lit(0)), "lane": spread(parts, "lane"), "block": every_part})
-    residents = vectors.withColumns({"cell": F.lit(0), "block": spread(parts, "block"), "lane": every_part})
-    return Tiling(visitors, residents, parts * parts)
+    parts = max(math.ceil(count / tile_side), math.ceil(math.sqrt(2 * cores)))
+    own, last = spread(parts), F.lit(parts - 1)
+    visitors = vectors.withColumn("other", F.explode(F.sequence(F.lit(0) if mutual else own, last)))
+    residents = vectors.withColumn("other", F.explode(F.sequence(F.lit(0), last if mutual else own)))
+    return Tiling(
+        visitors.withColumns({"tile": own * parts + F.col("other"), "cells": F.array(F.lit(0))}),
+        residents.withColumns({"tile": F.col("other").cast("bigint") * parts + own, "cell": F.lit(0)}),
+        parts * parts,
+    )

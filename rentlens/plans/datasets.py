@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rentlens.ml.encoders import POSITION_COLUMNS, OneHot, PositionFeatures, PrincipalComponents, RangeScaler
 from rentlens.ml.power import BoxCox, YeoJohnson
 from rentlens.ml.stages import fit_and_keep, load_stage, save_stage
+from rentlens.ml.text import DescriptionCleaner, TextEmbedder
 from rentlens.operators import profile
 from rentlens.operators.sampling import with_shuffle_index, with_split
 from rentlens.operators.similarity import with_directions
@@ -36,7 +37,9 @@ def modelling_rows(spark: SparkSession, tables: str) -> DataFrame:
     return input_table(spark, tables, "past_listings").where(F.col("price") < PRICE_LIMIT)
 
 
-def split_with_vectors(rows: DataFrame, vectors: DataFrame, holdouts: Mapping[str, float], seed: int = SEED) -> DataFrame:
+def split_with_vectors(
+    rows: DataFrame, vectors: DataFrame, holdouts: Mapping[str, float], seed: int = SEED
+) -> DataFrame:
     """The rows that have a usable `embedding`, with it and with their `split`."""
     return with_split(checkpointed(rows.join(with_directions(vectors), "row_id")), ROW_KEY, STRATUM, holdouts, seed)
 
@@ -74,19 +77,32 @@ def fit_design_encoder(train: DataFrame) -> PipelineModel:
     components, levels, ranges, target = run_together(
         train.sparkSession, [partial(estimator.fit, train) for estimator in estimators]
     )
-    indicators = f"transform(array_repeat(0, {levels.width}), (zero, at) -> double(array_contains(ones, at)))"
+    dense = f"transform(array_repeat(0, {levels.width}), (zero, at) -> double(array_contains(numbers, at)))"
+    # Bound to a name first, or Spark would work out `ones` afresh for every indicator.
+    indicators = f"transform(array(ones), numbers -> {dense})[0]"
     distances = ", ".join(f"coalesce({name}, {_MISSING_SCALED_DISTANCE})" for name in DISTANCE_FEATURES)
     features = f"concat(array({', '.join(POSITION_COLUMNS)}), text_scores, {indicators}, array({distances}))"
     assembler = SQLTransformer(statement=f"SELECT *, {features} AS features FROM __THIS__")
     return PipelineModel([PositionFeatures(), components, levels, ranges, assembler, target])
 
 
+def fit_text_design_encoder(train: DataFrame, embedder: TextEmbedder) -> PipelineModel:
+    """Like `fit_design_encoder`, for rows that have a raw `description` in place of an embedding."""
+    blank_for_null = SQLTransformer(statement="SELECT *, coalesce(description, '') AS text FROM __THIS__")
+    reader = PipelineModel([blank_for_null, DescriptionCleaner(inputCol="text"), embedder])
+    return PipelineModel([*reader.stages, *fit_design_encoder(reader.transform(train)).stages])
+
+
 def design_matrix(spark: SparkSession, tables: str, encoder_path: str) -> tuple[DataFrame, PipelineModel]:
     """The encoded rows of all three splits, and the encoder, which is fitted on the training rows and saved."""
     columns = modelling_rows(spark, tables).select("row_id", "price", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
     rows = split_with_vectors(columns, input_table(spark, tables, "description_vectors"), TRAIN_VAL_TEST)
-    save_stage(spark, fit_design_encoder(rows.where("split = 'train'")), encoder_path)
-    encoder = load_stage(spark, PipelineModel, encoder_path)
+    return _encode_with_saved(fit_design_encoder(rows.where("split = 'train'")), rows, encoder_path)
+
+
+def _encode_with_saved(fitted: PipelineModel, rows: DataFrame, path: str) -> tuple[DataFrame, PipelineModel]:
+    save_stage(rows.sparkSession, fitted, path)
+    encoder = load_stage(rows.sparkSession, PipelineModel, path)
     return encoder.transform(rows).select("row_id", "split", "price", "features", "target"), encoder
 
 
@@ -137,7 +153,8 @@ def min_max_scale(spark: SparkSession, tables: str) -> DataFrame:
 def _there_and_back(estimator: YeoJohnson | BoxCox, rows: DataFrame) -> DataFrame:
     model = fit_and_keep(estimator, rows)
     restored = F.rint(model.inverse(F.col("transformed"))).cast("bigint").alias("restored")
-    return model.transform(rows).select("row_id", "price", F.lit(model["exponent"]).alias("exponent"), "transformed", restored)
+    exponent = F.lit(model["exponent"]).alias("exponent")
+    return model.transform(rows).select("row_id", "price", exponent, "transformed", restored)
 
 
 def yeo_johnson_price(spark: SparkSession, tables: str) -> DataFrame:
@@ -162,3 +179,10 @@ def target_density_by_split(spark: SparkSession, tables: str) -> DataFrame:
 def build_design_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Encode position, text, categories and distances into one vector per row, fitted on training rows only."""
     return design_matrix(spark, tables, scratch_path(spark, "design-encoder"))[0]
+
+
+def build_design_matrix_from_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode all modelling rows with one saved encoder that also cleans and embeds their raw descriptions."""
+    rows = with_split(modelling_rows(spark, tables), ROW_KEY, STRATUM, TRAIN_VAL_TEST, SEED)
+    fitted = fit_text_design_encoder(rows.where("split = 'train'"), TextEmbedder())
+    return _encode_with_saved(fitted, rows, scratch_path(spark, "design-encoder"))[0]

@@ -46,7 +46,7 @@ def clean_descriptions(spark: SparkSession, tables: str) -> DataFrame:
 
 def filter_description_sentences(spark: SparkSession, tables: str) -> DataFrame:
     """Split the descriptions into sentences and keep those without sales phrases, as a list and as one text."""
-    listings = first_listings(spark, tables, "description").select("id", text.split_sentences("description").alias("all"))
+    listings = first_listings(spark, tables, "description").withColumn("all", text.split_sentences("description"))
     return listings.withColumn("sentences", text.drop_boilerplate("all")).select(
         "id",
         "sentences",
@@ -70,7 +70,8 @@ def phrase_counts(descriptions: DataFrame, phrases: tuple[str, ...] = text.BOILE
     Each description is tallied where it lies, so no sentence is shuffled.
     """
     wanted = F.lit([phrase.lower() for phrase in phrases])
-    found = F.transform(text.split_sentences(F.lower("description")), lambda one: F.filter(wanted, lambda p: one.contains(p)))
+    sentences = text.split_sentences(F.lower("description"))
+    found = F.transform(sentences, lambda sentence: F.filter(wanted, lambda phrase: sentence.contains(phrase)))
     tallies = (
         descriptions.select(F.filter(found, lambda hits: F.size(hits) > 0).alias("hits"))
         .select("hits", F.explode(F.array_distinct(F.flatten("hits"))).alias("phrase"))

@@ -105,7 +105,7 @@ def listings_per_file_shape(spark: SparkSession, tables: str) -> DataFrame:
 
     def numbered(features: DataFrame, number: str) -> DataFrame:
         shaped = features.where(F.col("polygons").isNotNull())
-        return shaped.select("file_name", F.col(number).alias("shape_no"), F.array(F.flatten("polygons")).alias("polygons"))
+        return shaped.selectExpr("file_name", f"{number} AS shape_no", "array(flatten(polygons)) AS polygons")
 
     in_degrees = numbered(read_geojson_layers(spark, tables), "feature_no").union(
         numbered(read_kml_layers(spark, tables), "placemark_no")
@@ -125,7 +125,8 @@ def reproject_noise_contours(spark: SparkSession, tables: str) -> DataFrame:
 
 def noise_shapes_in_degrees(spark: SparkSession, tables: str) -> DataFrame:
     """Deliver the noise layer as whole shapes in WGS 84 degrees, ready to overlay the other layers."""
-    return grid_layer_to_degrees(input_table(spark, tables, "noise_contours"))
+    contours = input_table(spark, tables, "noise_contours")
+    return contours.where(F.col("polygons").isNull()).unionByName(grid_layer_to_degrees(contours))
 
 
 def swap_layer_axes(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The queries of `geography` in DuckDB SQL.
 
 They use other methods than the Spark jobs: rays against whole shapes, segment against segment, the
-surveyors' series for the projection, and iteration where the jobs have closed forms.
+Redfearn series for the projection, and iteration where the jobs have closed forms.
 """
 
 from rentlens.plans.sightings_sql import FIRST_SIGHTINGS
@@ -133,7 +133,8 @@ _NOISE_VERTICES = f"""(
         FROM solved
     ), shifted AS MATERIALIZED (
         SELECT shape, polygon_no, ring_no, vertex_no, a / sqrt(1 - e2 * pow(sin(lat), 2)) AS normal,
-               normal * cos(lat) * cos(lon) AS x0, normal * cos(lat) * sin(lon) AS y0, normal * (1 - e2) * sin(lat) AS z0,
+               normal * cos(lat) * cos(lon) AS x0, normal * cos(lat) * sin(lon) AS y0,
+               normal * (1 - e2) * sin(lat) AS z0,
                1 - 20.489e-6 AS s, radians(1 / 3600) AS sec,
                446.448 + s * (x0 - 0.842 * sec * y0 + 0.247 * sec * z0) AS x1,
                -125.157 + s * (0.842 * sec * x0 + y0 - 0.150 * sec * z0) AS y1,
@@ -240,7 +241,8 @@ BUILD_HEX_CELLS = f"""
         SELECT q, r, max(noise_class) AS noise_class
         FROM {_contacts(_edges(_NOISE_VERTICES))} JOIN noise_contours ON contour_id = shape GROUP BY q, r
     ), lowest AS (
-        SELECT q, r, min(name) AS zone_hex FROM {_contacts(_ZONE_EDGES)} JOIN fare_zones ON zone_id = shape GROUP BY q, r
+        SELECT q, r, min(name) AS zone_hex
+        FROM {_contacts(_ZONE_EDGES)} JOIN fare_zones ON zone_id = shape GROUP BY q, r
     )
     SELECT q, r, coalesce(noise_class, '0') AS noise_class, zone_hex
     FROM city LEFT JOIN loudest USING (q, r) LEFT JOIN lowest USING (q, r)

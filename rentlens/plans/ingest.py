@@ -31,7 +31,8 @@ class LandingTable:
 
     def start_from(self, stored: DataFrame) -> None:
         """Take over existing rows, which any scrape supersedes. Does nothing once the table exists."""
-        self._table.create(stored.withColumns({name: F.lit(None).cast(SIGHTING[name].dataType) for name in SCRAPE_ORDER}))
+        unordered = {name: F.lit(None).cast(SIGHTING[name].dataType) for name in SCRAPE_ORDER}
+        self._table.create(stored.withColumns(unordered))
 
     def load(self, sightings: DataFrame | None) -> int:
         """Merge a load into the table, wholly or not at all, and return how many rows lacked an id."""
@@ -58,6 +59,21 @@ def landing_rows(sightings: DataFrame) -> DataFrame:
     return flatten(sightings.where(F.col("id").isNotNull()).select(*SIGHTING.names), LANDING_STATION_COLUMNS)
 
 
+def load_into_database(sightings: DataFrame, url: str, name: str, text_type: str = "TEXT", **options) -> DatabaseTable:
+    """Upsert sightings into a landing table in a database, creating it if it is absent. Lists become JSON text.
+
+    `text_type` is the database's type for text of any length, and `options` are those of `DatabaseTable`.
+    """
+    rows = landing_rows(sightings)
+    rows = rows.withColumns({column: F.to_json(column) for column, kind in rows.dtypes if kind.startswith("array")})
+    sql_types = {"bigint": "BIGINT NOT NULL", "double": "DOUBLE PRECISION", "boolean": "BOOLEAN", "string": text_type}
+    columns = {column: sql_types[kind] for column, kind in rows.drop(*SCRAPE_ORDER).dtypes}
+    table = DatabaseTable(sightings.sparkSession, url, name, columns, **options)
+    table.create_if_absent()
+    table.upsert(rows, SCRAPE_ORDER)
+    return table
+
+
 def price_table(spark: SparkSession, url: str, name: str = "listing_prices") -> DatabaseTable:
     """The database table of rents by listing id."""
     return DatabaseTable(spark, url, name, {"id": "BIGINT NOT NULL", "price": "DOUBLE PRECISION"})

@@ -21,7 +21,7 @@ _STATIONS_PER_BOROUGH = 5
 def borough_rent_summary(spark: SparkSession, tables: str) -> DataFrame:
     """From raw scrapes, count each borough's listings and give their median and mean rent."""
     boroughs = input_table(spark, tables, "boroughs")
-    listings = clean(input_table(spark, tables, "raw_listings"), ("price", "latitude", "longitude"))
+    listings = clean(input_table(spark, tables, "raw_listings")).select("price", "latitude", "longitude")
     rents = quantiles.summarize(tiled_boroughs(boroughs).join(listings), ["borough_id"], "price", quantiles.MEDIAN)
     return boroughs.join(rents, "borough_id", "left").selectExpr(
         "borough_id",
@@ -84,7 +84,7 @@ def price_density_curves(spark: SparkSession, tables: str) -> DataFrame:
 def price_reduced_listings(spark: SparkSession, tables: str) -> DataFrame:
     """Find the listings scraped just after a price cut, when the site still says 'Reduced today' or the like."""
     fields = ("added_on", "first_visible_date", "let_available_date", "listing_update_reason", "listing_update_date")
-    listings = clean(input_table(spark, tables, "raw_listings"), fields)
+    listings = clean(input_table(spark, tables, "raw_listings")).select("id", *fields)
     return listings.where((F.col("listing_update_reason") == PRICE_REDUCED) & (word_count("added_on") == 2))
 
 

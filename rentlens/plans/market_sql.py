@@ -105,7 +105,8 @@ LISTING_PRICE_CHANGES = f"""
         WINDOW scrapes AS (PARTITION BY id ORDER BY batch_file, batch_pos)
     )
     SELECT id, count(*) AS sightings, arg_min(rent, turn) AS first_rent, arg_max(rent, turn) AS last_rent,
-           min(rent) AS lowest_rent, count(*) FILTER (rent < previous) AS cuts, count(*) FILTER (rent > previous) AS rises
+           min(rent) AS lowest_rent, count(*) FILTER (rent < previous) AS cuts,
+           count(*) FILTER (rent > previous) AS rises
     FROM steps GROUP BY id HAVING count(DISTINCT rent) > 1
 """
 

@@ -63,7 +63,7 @@ def heat_map(embedded: DataFrame, min_stride: int = 10, max_side: int = 2000) ->
     stride = max(min_stride, math.ceil(rows / max_side))
     shown = F.broadcast(numbered.where(F.col("row_index") % stride == 0))
     kept = checkpointed(similarity.as_vectors(embedded.join(shown, "row_id", "left_semi")))
-    cosines = similarity.matching_vectors(complete_tiling(kept, math.ceil(rows / stride)), -math.inf)
+    cosines = similarity.matching_vectors(complete_tiling(kept, math.ceil(rows / stride), mutual=False), -math.inf)
     return (
         cosines.withColumnsRenamed({"vector_id": "row_id_a", "other_id": "row_id_b"})
         .join(shown.toDF("row_id_a", "index_a"), "row_id_a")
@@ -123,7 +123,7 @@ def similarity_tail_curve(spark: SparkSession, tables: str) -> DataFrame:
 def similar_description_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Find every pair of closely similar descriptions, exactly."""
     distinct = _distinct(spark, tables)
-    pairs = similarity.similar_pairs(distinct, distinct.complete_tiling(), CLOSE_SIMILARITY)
+    pairs = similarity.similar_pairs(distinct, distinct.complete_tiling(mutual=False), CLOSE_SIMILARITY)
     distance = vectors.cosine_distance(F.col("similarity"))
     return pairs.withColumns({"similarity": F.round("similarity", _DECIMALS), "distance": F.round(distance, _DECIMALS)})
 
@@ -140,7 +140,8 @@ def neighbour_counts(spark: SparkSession, tables: str) -> DataFrame:
     distinct = _distinct(spark, tables)
     thresholds = [percent / 100 for percent in THRESHOLD_PERCENTS]
     counts = similarity.neighbour_counts(distinct, distinct.complete_tiling(), thresholds)
-    return counts.selectExpr("row_id", *[f"counts[{at}] AS above_{level}" for at, level in enumerate(THRESHOLD_PERCENTS)])
+    columns = [f"counts[{at}] AS above_{percent}" for at, percent in enumerate(THRESHOLD_PERCENTS)]
+    return counts.selectExpr("row_id", *columns)
 
 
 def neighbour_count_boxplots(spark: SparkSession, tables: str) -> DataFrame:
@@ -172,7 +173,7 @@ def nearest_descriptions_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def similar_to_listing(spark: SparkSession, tables: str) -> DataFrame:
-    """Show the ten most similar descriptions of two listings, to judge the vectors by eye."""
+    """Show the ten most similar descriptions of two listings, to check the vectors by eye."""
     matches = checkpointed(neighbours_at(_embedded(spark, tables), SPOT_CHECK_POSITIONS))
     wanted = F.col("row_id").isin([match.row_id for match in matches.collect()])
     texts = input_table(spark, tables, "past_listings").where(wanted).select("row_id", "description")

@@ -39,7 +39,8 @@ def null_profile(spark: SparkSession, tables: str) -> DataFrame:
     names = [name for name in flat.columns if name not in ("id", *SCRAPE_ORDER)]
     # Only a flag per field goes through the deduplication, not the texts.
     gaps = F.expr(f"array({', '.join(f'`{name}` IS NULL' for name in names)})").alias("gaps")
-    return profile.gap_profile(first_sightings(flat, gaps), {name: F.expr(f"gaps[{at}]") for at, name in enumerate(names)})
+    is_missing = {name: F.expr(f"gaps[{at}]") for at, name in enumerate(names)}
+    return profile.gap_profile(first_sightings(flat, gaps), is_missing)
 
 
 def listing_value_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -102,7 +103,8 @@ def distinct_listings_approx(spark: SparkSession, tables: str) -> DataFrame:
     A theta sketch keeps the smallest hashes, so its estimate depends on neither repeats nor row order.
     """
     sightings = input_table(spark, tables, "raw_listings").where(F.col("id").isNotNull())
-    scoped = profile.with_overall_scope(sightings.select("id", "outcode", station(1, "name").alias("station")), "outcode")
+    narrow = sightings.select("id", "outcode", station(1, "name").alias("station"))
+    scoped = profile.with_overall_scope(narrow, "outcode")
 
     def estimate(value):
         return F.theta_sketch_estimate(F.theta_sketch_agg(value, _SKETCH_SIZE_BITS))

@@ -59,7 +59,8 @@ OUTLIER_SHARES = f"""
 """
 
 BATCH_SUMMARY = f"""
-    SELECT batch_file, count(*) AS loaded_rows, count(DISTINCT batch_pos) AS records, count(DISTINCT id) AS distinct_ids,
+    SELECT batch_file, count(*) AS loaded_rows, count(DISTINCT batch_pos) AS records,
+           count(DISTINCT id) AS distinct_ids,
            count(DISTINCT id) FILTER (batch_file = first_file) AS new_ids, max({pounds("price")}) AS max_rent
     FROM (SELECT *, min(batch_file) OVER (PARTITION BY id) AS first_file FROM raw_listings)
     GROUP BY batch_file

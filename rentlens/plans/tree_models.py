@@ -171,7 +171,8 @@ def score_new_listings(spark: SparkSession, tables: str) -> DataFrame:
     model, listings = run_together(
         spark, [lambda: train_on_past_listings(spark, tables).model(), lambda: enriched_listings(spark, tables)]
     )
-    return trees.predict(model, listings).selectExpr(*ENRICHED_KEY, "price", "predicted", "price - predicted AS residual")
+    scored = trees.predict(model, listings)
+    return scored.selectExpr(*ENRICHED_KEY, "price", "predicted", "price - predicted AS residual")
 
 
 def baseline_error_metrics(spark: SparkSession, tables: str) -> DataFrame:

@@ -19,8 +19,8 @@ def _named(scan: DataFrame, path: str) -> DataFrame:
     return scan.withColumn("file_name", name).withColumnRenamed("content", "file_bytes")
 
 
-def _scan(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+def _scan(spark: SparkSession, path: str, pattern: str, recursive: bool = True) -> DataFrame:
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=recursive)
     return _named(reader.load(path), path)
 
 
@@ -31,7 +31,8 @@ def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
 
 def read_files(spark: SparkSession, path: str, pattern: str = "*", recursive: bool = True) -> DataFrame:
     """`file_name`, relative to `path`, and `file_bytes` of each file that matches `pattern`."""
-    files = _scan(spark, path, pattern).select("file_name", "file_bytes")
+    files = _scan(spark, path, pattern, recursive).select("file_name", "file_bytes")
+    # Spark enters subfolders that are named like partitions in any case.
     return files if recursive else files.where(~F.col("file_name").contains("/"))
 
 

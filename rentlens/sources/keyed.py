@@ -12,7 +12,7 @@ from rentlens.sources import tables
 from rentlens.sources.tables import Version
 
 _LOAD = "_load"
-_MAX_PENDING_LOADS = 64
+MAX_PENDING_LOADS = 64
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class KeyedTable:
 
     Rows that tie on `order` count in the order of their loads. An upsert writes only its own rows and
     reading resolves them against the base, so frequent small loads do not rewrite a large table.
-    Pending loads are folded into a new base once they are as large as it is, or too many.
+    Pending loads are folded into one when they are many, and into a new base once they are as large as it is.
     """
 
     spark: SparkSession
@@ -36,7 +36,7 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Start the table from rows with distinct keys, unless it exists."""
         if not self.exists():
-            self._write(None, rows.withColumn(_LOAD, F.lit(0)), as_base=True, batches={})
+            self._write(None, rows.withColumn(_LOAD, F.lit(0)), kept=0, batches={})
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -66,12 +66,10 @@ class KeyedTable:
                 return
             batches[stream] = number
         load = rows.withColumn(_LOAD, F.lit(version.number if version else 0))
-        as_base = version is None or rewrite or self._is_fragmented(version)
+        kept = self._folders_to_keep(version) if version and not rewrite else 0
         if version:
-            stored = tables.read_version(self.spark, version)
-            load = load.to(stored.schema)
-            load = stored.unionByName(load) if as_base else load
-        self._write(version, self._winners(load), as_base, batches)
+            load = tables.read_version(self.spark, version, slice(kept, None)).unionByName(load)
+        self._write(version, self._winners(load), kept, batches)
 
     def _distinct_keys(self, rows: DataFrame) -> DataFrame:
         return lookup_side(rows.select(*self.keys).distinct())
@@ -84,13 +82,15 @@ class KeyedTable:
         return pick(rows, self.keys, [*self.order, _LOAD])
 
     @staticmethod
-    def _is_fragmented(version: Version) -> bool:
+    def _folders_to_keep(version: Version) -> int:
         base, *pending = version.note["rows"]
-        return len(pending) >= _MAX_PENDING_LOADS or sum(pending) >= base
+        if sum(pending) >= base:
+            return 0
+        return 1 if len(pending) >= MAX_PENDING_LOADS else len(version.folders)
 
-    def _write(self, previous: Version | None, rows: DataFrame, as_base: bool, batches: dict[str, int]) -> None:
+    def _write(self, previous: Version | None, rows: DataFrame, kept: int, batches: dict[str, int]) -> None:
         folder, written = tables.new_folder(), Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.path}/{folder}")
-        folders, sizes = ([], []) if as_base else (previous.folders, previous.note["rows"])
+        folders, sizes = (previous.folders[:kept], previous.note["rows"][:kept]) if kept else ([], [])
         note = {"schema": rows.schema.jsonValue(), "rows": [*sizes, written.get["rows"]], "batches": batches}
         tables.commit(self.spark, self.path, previous, [*folders, folder], note)

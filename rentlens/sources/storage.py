@@ -1,7 +1,9 @@
 """Small files on whichever file system Spark is set up for: local, HDFS or an object store."""
 
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """A `qualified` path as Arrow's file system and location, for tasks, which cannot call the JVM."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in `folder` that match a glob pattern."""
     system, location = _locate(spark, f"{folder}/{pattern}")

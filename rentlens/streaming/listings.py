@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.ml import trees
 from rentlens.plans.cleaning import only_usable, typed_sightings
-from rentlens.plans.enrichment import DEFAULT_RULES, MODEL_COLUMNS, CityMap, enrich
+from rentlens.plans.enrichment import DEFAULT_RULES, CityMap, enrich
 from rentlens.plans.ingest import LandingTable
 from rentlens.schemas import SCRAPE_ORDER
 from rentlens.session import cached
@@ -16,7 +16,10 @@ from rentlens.sources.keyed import KeyedTable
 from rentlens.sources.problems import log_problems
 from rentlens.streaming.batches import MAX_BYTES_PER_BATCH, BatchId, for_each_batch, start
 
-_SCORED = "batch_file string, batch_pos int, borough_id bigint, zone_id bigint, id bigint, price bigint, predicted double"
+_SCORE_KEY = [*SCRAPE_ORDER, "borough_id", "zone_id"]
+_SCORED = (
+    "batch_file string, batch_pos int, borough_id bigint, zone_id bigint, id bigint, price bigint, predicted double"
+)
 
 
 def file_reports(spark: SparkSession, landing: str) -> KeyedTable:
@@ -77,12 +80,10 @@ def score_sightings(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Clean, enrich and price every sighting as it arrives, and append each exactly once to `path`."""
-    usable = only_usable(typed_sightings(sightings))
-    wanted = {"id", *SCRAPE_ORDER, *MODEL_COLUMNS, *trees.input_columns(model)}
-    fresh = usable.select(*[name for name in usable.columns if name in wanted]).dropDuplicates(list(SCRAPE_ORDER))
-    scored = trees.predict(model, enrich(fresh, city, rules))
-    rows = scored.select(*SCRAPE_ORDER, "borough_id", "zone_id", "id", "price", "predicted")
-    writer = rows.writeStream.format("parquet").option("path", f"{path}/rows")
+    scored = trees.predict(model, enrich(only_usable(typed_sightings(sightings)), city, rules))
+    # Repeats go last, so that only these few columns are shuffled.
+    fresh = scored.select(*_SCORE_KEY, "id", "price", "predicted").dropDuplicates(_SCORE_KEY)
+    writer = fresh.writeStream.format("parquet").option("path", f"{path}/rows")
     return start(sightings.sparkSession, writer, f"{path}/_progress", interval)
 
 

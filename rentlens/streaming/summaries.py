@@ -62,7 +62,11 @@ def keep_borough_supply(
 def keep_daily_updates(sightings: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Publish at `path`, per `update_date`, how many different listings were updated, new and reduced."""
     reason = F.col("listing_update_reason")
-    counted_under = {"listings": F.lit(True), "new_listings": reason == NEWLY_LISTED, "reduced_listings": reason == PRICE_REDUCED}
+    counted_under = {
+        "listings": F.lit(True),
+        "new_listings": reason == NEWLY_LISTED,
+        "reduced_listings": reason == PRICE_REDUCED,
+    }
     counters = F.array(*[F.when(applies, counter) for counter, applies in counted_under.items()])
     events = sightings.select(
         parse_date("listing_update_date").alias("update_date"), "id", F.explode(counters).alias("counter")

@@ -20,7 +20,8 @@ def kml(shapes: dict[str, list]) -> bytes:
         return f"<{side}BoundaryIs><LinearRing><coordinates> {numbers} </coordinates></LinearRing></{side}BoundaryIs>"
 
     def polygon(rings: list) -> str:
-        return f"<Polygon>{''.join(boundary('inner', hole) for hole in rings[1:])}{boundary('outer', rings[0])}</Polygon>"
+        holes = "".join(boundary("inner", hole) for hole in rings[1:])
+        return f"<Polygon>{holes}{boundary('outer', rings[0])}</Polygon>"
 
     placemarks = "".join(
         f"<Placemark><name>{name}</name><MultiGeometry>{''.join(map(polygon, shape))}</MultiGeometry></Placemark>"

@@ -43,7 +43,8 @@ def meet(first: list, second: list) -> bool:
         for a, b in segments(first)
         for c, d in segments(second)
     )
-    return crossing or any(holds(one, a) for one, other in ((first, second), (second, first)) for a, _ in segments(other))
+    either_way = ((first, second), (second, first))
+    return crossing or any(holds(one, corner) for one, other in either_way for corner, _ in segments(other))
 
 
 def star(draw: random.Random, x: float, y: float, inner: float, outer: float, snap=float) -> list[dict]:

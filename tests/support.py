@@ -44,8 +44,8 @@ def _in_order(records: list[dict]) -> list[dict]:
 def assert_same_records(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(_in_order(actual), _in_order(expected), strict=True):
-        differing = {name: (got.get(name), value) for name, value in wanted.items() if not is_close(got.get(name), value)}
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
+        differing = {name: (got[name], value) for name, value in wanted.items() if not is_close(got[name], value)}
         assert not differing, differing
 
 

@@ -29,7 +29,8 @@ def test_one_hot_drops_first_levels_and_ignores_unseen_ones(spark, tmp_path):
 def test_ranges_are_kept_and_not_clipped(spark):
     schema = "plain double, constant double, empty double"
     seen = small_table(spark, [(2.0, 5.0, None), (6.0, 5.0, None), (None, None, None)], schema)
-    scaled = RangeScaler(inputCols=seen.columns).fit(seen).transform(seen.union(small_table(spark, [(10, 5, None)], schema)))
+    beyond = small_table(spark, [(10, 5, None)], schema)
+    scaled = RangeScaler(inputCols=seen.columns).fit(seen).transform(seen.union(beyond))
     assert tuples(scaled) == [(None, None, None), (0, 0, None), (1, 0, None), (2, 0, None)]
 
 
@@ -38,7 +39,8 @@ def test_components_apply_to_other_rows_and_pass_nulls(spark):
         return small_table(spark, [(vector,) for vector in vectors], "v array<float>")
 
     model = PrincipalComponents(inputCol="v", outputCol="s").fit(table([0.0, 7.0], [2.0, 7.0], None))
-    assert [row.s for row in model.transform(table(None, [4.0, 0.0], None).coalesce(1)).collect()] == [None, [3.0], None]
+    others = table(None, [4.0, 0.0], None).coalesce(1)
+    assert [row.s for row in model.transform(others).collect()] == [None, [3.0], None]
 
 
 def _yeo_johnson(x: np.ndarray, exponent: float) -> np.ndarray:
@@ -147,7 +149,8 @@ def test_a_supplied_encoder_gets_batches_without_nulls(spark):
         return lambda batch: [[3 * len(text), 4 * len(batch)] for text in batch]
 
     texts = _texts(spark, "ab", None, "cd", "e")
-    vectors = [row.embedding for row in with_embedding(texts, "description", encoder=load_encoder, batch_size=2).collect()]
+    embedded = with_embedding(texts, "description", encoder=load_encoder, batch_size=2)
+    vectors = [row.embedding for row in embedded.collect()]
     assert vectors == [pytest.approx([0.6, 0.8]), None, pytest.approx([0.6, 0.8]), pytest.approx([0.6, 0.8])]
 
 

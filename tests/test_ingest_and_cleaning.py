@@ -8,6 +8,7 @@ from rentlens.operators.lookups import small_table
 from rentlens.plans import cleaning, ingest
 from rentlens.schemas import SCRAPE_ORDER
 from rentlens.sources import scrapes
+from rentlens.sources.database import embedded_database_url
 from rentlens.sources.tables import current_version, read_table
 from tests.support import assert_matches_sql, records, scrape_body, sighting, sightings, tuples
 
@@ -64,12 +65,14 @@ def test_cleaning_a_folder_skips_subfolders_and_reports_broken_files(spark, tmp_
 def test_room_rules(spark):
     rooms = [("Studio", None, 1.0), ("Studio", None, None), ("Flat", None, 1.0), (None, None, 1.0), ("Flat", 2.0, None)]
     rooms.append(("Flat", float("nan"), 1.0))
-    rows = [sighting(at, property_type=kind, bedrooms=beds, bathrooms=baths) for at, (kind, beds, baths) in enumerate(rooms)]
+    rows = [
+        sighting(at, property_type=kind, bedrooms=beds, bathrooms=baths) for at, (kind, beds, baths) in enumerate(rooms)
+    ]
     assert tuples(cleaning.clean(sightings(spark, *rows)), "id", "bedrooms", "bathrooms") == [(0, None, 1), (4, 2, 1)]
 
 
 def test_a_bad_first_copy_hides_a_good_later_one(spark):
-    rows = [sighting(1, "b.json", 0), sighting(1, "a.json", 9, nearest_stations=[]), sighting(2, listing_update_date="?")]
+    rows = [sighting(1, "b", 0), sighting(1, "a", 9, nearest_stations=[]), sighting(2, listing_update_date="?")]
     assert tuples(cleaning.clean(sightings(spark, *rows)), "id", "listing_update_date") == [(2, None)]
 
 
@@ -96,6 +99,18 @@ def test_landing_table_takes_the_last_sighting_with_its_nulls(spark, tmp_path):
     assert current_version(spark, str(tmp_path)) == version
 
 
+def test_whole_listings_are_upserted_into_a_database(spark):
+    url, long_text = embedded_database_url(spark), "Sunny 🌙 " * 5000
+    ingest.load_into_database(sightings(spark, sighting(1, title="Old"), sighting(2)), url, "landing", "CLOB")
+    again = sightings(spark, sighting(1, title="Stale"), sighting(1, pos=1, description=long_text), sighting(None))
+    stored = ingest.load_into_database(again, url, "landing", "CLOB").read()
+    assert len(stored.columns) == 37
+    assert tuples(stored.select("id", "title", "description", "station_types1")) == [
+        (1, None, long_text, '["NATIONAL_TRAIN"]'),
+        (2, None, None, '["NATIONAL_TRAIN"]'),
+    ]
+
+
 def test_handover_returns_the_stored_rows_and_their_json(spark, tables, duck):
     handed_over = ingest.json_handover_round_trip(spark, tables)
     assert_matches_sql(handed_over.drop("record"), duck, "SELECT * FROM stored_listings")

@@ -15,7 +15,7 @@ SHAPES = {
     "Côte Nord": [[box(-0.1, 51.0, 0.30000000000000004, 52.0), box(0.0, 51.25, 1e-5, 51.5)], [box(1, 1, 2, 2)]],
     "South": [[ring((0, 0), (1, 0), (0, -1))]],
 }
-RECORDS = [(">=75.0", SHAPES["Côte Nord"][0]), ("", [box(5, 5, 6, 6)]), ("50.0-54.9", None), ("x", [box(0, 0, 1, 1)])] * 2
+RECORDS = [(">=75.0", SHAPES["Côte Nord"][0]), ("", [box(5, 5, 6, 6)]), ("50.0-54.9", None)] * 3 + [("x", None)]
 
 
 def _files(spark, contents: dict[str, bytes]):

@@ -17,14 +17,14 @@ def _shuffles(plan: str) -> int:
 
 def test_cleaning_and_enrichment_share_one_shuffle_and_stay_in_the_jvm(spark, tables):
     plan = physical_plan(enrichment.enriched_listings(spark, tables))
-    assert _shuffles(plan) == 1 and "partial_min_by" in plan
+    assert _shuffles(plan) == 1 and re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
     assert plan.count("BroadcastHashJoin") == 3
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan)
 
 
 def test_scans_read_only_what_a_query_needs(spark, tables):
     with configured(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
-        narrow = physical_plan(cleaning.clean(input_table(spark, tables, "raw_listings"), ("price",)))
+        narrow = physical_plan(cleaning.clean(input_table(spark, tables, "raw_listings")).select("price"))
         located = physical_plan(geography.distance_and_bearing(spark, tables))
     assert "description" not in narrow and "PushedFilters: [IsNotNull(id)]" in narrow
     assert "ReadSchema: struct<id:bigint,batch_file:string,batch_pos:int,coordinates:" in located

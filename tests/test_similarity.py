@@ -43,8 +43,9 @@ def distinct(spark, crowd):
     return DistinctVectors.of(_table(spark, [*crowd.tolist(), None, [0.0] * 8]))
 
 
-def test_pairs_equal_brute_force(crowd, distinct):
-    found = similarity.similar_pairs(distinct, distinct.complete_tiling(100), 0.75).toPandas()
+@pytest.mark.parametrize("mutual", [False, True])
+def test_pairs_equal_brute_force(crowd, distinct, mutual):
+    found = similarity.similar_pairs(distinct, distinct.complete_tiling(100, mutual), 0.75).toPandas()
     found = found.sort_values(["row_id_a", "row_id_b"])
     first, second = np.nonzero(np.triu(_cosines(crowd) > 0.75, 1))
     assert distinct.count == 408
@@ -71,7 +72,7 @@ def test_no_tile_outgrows_its_bound_when_one_cell_is_crowded(spark):
     vectors = DistinctVectors.of(_table(spark, np.vstack([draw.normal(size=(300, 4)), one_direction]).tolist()))
     tiling = nearby_tiling(vectors, 0.9, neighbours=3, tile_side=50)
     for side in (tiling.visitors, tiling.residents):
-        assert side.groupBy("block", "lane").count().agg(F.max("count")).first()[0] <= 100
+        assert side.groupBy("tile").count().agg(F.max("count")).first()[0] <= 100
     assert similarity.nearest_neighbours(vectors, tiling, 3).count() == 600 * 3
 
 

@@ -95,7 +95,8 @@ def test_contacts_equal_brute_force(spark):
         "inside one cell": [[box(0.1, 0.1, 0.2, 0.2)]],
         "two parts": [[plane.star(draw, -5, 5, 1, 3)], [plane.star(draw, 5, -5, 1, 3)]],
     }
-    expected = [(*cell, name) for cell in CELLS for name in overlays if plane.meet(_hexagon(GRID, *cell), overlays[name])]
+    hexagons = {cell: _hexagon(GRID, *cell) for cell in CELLS}
+    expected = [(*cell, name) for cell in CELLS for name in overlays if plane.meet(hexagons[cell], overlays[name])]
     assert tuples(GRID.contacts(layer(spark, {**overlays, "null": None})).distinct()) == sorted(expected)
 
 
@@ -165,7 +166,8 @@ def test_whole_shapes_keep_their_order_through_reprojection(spark, tables, duck)
 
 
 def test_listings_per_file_shape_equal_brute_force(spark, tables, duck):
-    places = duck.sql(f"SELECT longitude, latitude FROM {FIRST_SIGHTINGS} WHERE latitude + longitude IS NOT NULL").fetchall()
+    located = f"SELECT longitude, latitude FROM {FIRST_SIGHTINGS} WHERE latitude + longitude IS NOT NULL"
+    places = duck.sql(located).fetchall()
     in_metres = as_polygons(geography.read_shapefile_layers(spark, tables))
     features = [
         *records(geography.read_geojson_layers(spark, tables).withColumnRenamed("feature_no", "number")),

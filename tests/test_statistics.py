@@ -55,7 +55,8 @@ def test_running_total_carries_across_ranges(values):
 
 
 def test_changes_are_counted_across_ranges(values):
-    found = {key: rest for key, *rest in ranking.summarize_changes(values.dropna(subset="x"), "g", ["at"], "x").collect()}
+    changes = ranking.summarize_changes(values.dropna(subset="x"), "g", ["at"], "x")
+    found = {key: rest for key, *rest in changes.collect()}
     for group, members in GROUPS.items():
         falls, rises = sum(b < a for a, b in pairwise(members)), sum(b > a for a, b in pairwise(members))
         assert found[group] == [len(members), members[0], members[-1], min(members), falls, rises]
@@ -71,7 +72,7 @@ def test_quantiles_equal_numpy(values):
 
 
 def test_whiskers_stop_at_the_fences_and_never_inside_the_box(spark, values):
-    lopsided = small_table(spark, [(0, "lopsided", x) for x in (1.0, 100.0, 100.0, 100.0)], "at bigint, g string, x double")
+    lopsided = small_table(spark, [(0, "lopsided", x) for x in (1.0, 100.0, 100.0, 100.0)], values.schema.toDDL())
     boxes = quantiles.boxplot_stats(values.union(lopsided), ["g"], "x")
     found = {g: rest for g, *rest in tuples(boxes, "g", "whisker_low", "whisker_high", "outliers_low", "outliers_high")}
     assert found["repeats"] == [5, 5, 1, 1]
@@ -93,7 +94,8 @@ def test_describe_equals_numpy_despite_outliers_and_gaps(spark):
 
 
 def test_histograms_of_plain_constant_and_empty_columns(spark):
-    table = small_table(spark, [(x, 7, None) for x in (0.0, 1.0, 4.0, None)], "plain double, constant int, empty double")
+    rows = [(x, 7, None) for x in (0.0, 1.0, 4.0, None)]
+    table = small_table(spark, rows, "plain double, constant int, empty double")
     assert tuples(profile.histograms(table, table.columns, 2)) == [
         ("constant", 0, 6.5, 7.0, 0),
         ("constant", 1, 7.0, 7.5, 4),
@@ -112,7 +114,8 @@ def test_null_profile_ranks_columns_and_takes_empty_text_as_a_value(spark):
 
 
 def test_regression_metrics_known_answer(spark):
-    rows = small_table(spark, [("a", 100, 110.0), ("a", 200, 180.0), ("free", 0, 5.0)], "g string, price int, predicted double")
+    cases = [("a", 100, 110.0), ("a", 200, 180.0), ("free", 0, 5.0)]
+    rows = small_table(spark, cases, "g string, price int, predicted double")
     plain, free = tuples(regression_metrics(rows, ["g"]), "g", "mape", "mae", "r2")
     assert plain == pytest.approx(("a", 10, 15, 0.9))
     assert free == ("free", None, 5, None)
@@ -143,7 +146,8 @@ def test_split_gives_tied_remainders_to_the_first_names(spark):
 def test_draws_depend_on_the_seed_and_not_on_the_input_order(values):
     def drawn(rows, seed):
         split = sampling.with_split(rows, ["at"], "g", {"test": 0.2}, seed)
-        return tuples(split, "at", "split"), tuples(sampling.with_shuffle_index(rows, ["at"], seed), "at", "shuffle_index")
+        shuffled = sampling.with_shuffle_index(rows, ["at"], seed)
+        return tuples(split, "at", "split"), tuples(shuffled, "at", "shuffle_index")
 
     first, other_seed = drawn(values, 1), drawn(values, 2)
     assert first == drawn(values.repartition(3).sortWithinPartitions(F.desc("x")), 1)
@@ -187,7 +191,8 @@ def test_approximate_quartiles_are_rents_of_nearly_the_right_rank(spark, large_t
         own = rents[outcode]
         assert (n, minimum, maximum) == (len(own), own.min(), own.max())
         for p, rent in zip((0.25, 0.5, 0.75), quartiles, strict=True):
-            assert rent in own and (own <= rent).sum() >= (p - 0.01) * n - 1 and (own < rent).sum() <= (p + 0.01) * n + 1
+            assert rent in own
+            assert (own <= rent).sum() >= (p - 0.01) * n - 1 and (own < rent).sum() <= (p + 0.01) * n + 1
 
 
 def test_distinct_estimates_are_within_five_percent(spark, large_tables):
@@ -196,5 +201,6 @@ def test_distinct_estimates_are_within_five_percent(spark, large_tables):
                count(DISTINCT nearest_stations[1].name)
         FROM raw_listings WHERE id IS NOT NULL GROUP BY ROLLUP (outcode)
         HAVING outcode IS NOT NULL OR grouping(outcode) = 1 ORDER BY 1, 2""")
-    for found, wanted in zip(tuples(quality.distinct_listings_approx(spark, large_tables)), exact.fetchall(), strict=True):
+    estimates = tuples(quality.distinct_listings_approx(spark, large_tables))
+    for found, wanted in zip(estimates, exact.fetchall(), strict=True):
         assert found[:3] == wanted[:3] and found[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)

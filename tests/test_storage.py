@@ -3,11 +3,12 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rentlens.operators.lookups import small_table
 from rentlens.session import checkpointed, scratch_path, shared_folder
-from rentlens.sources import tables
+from rentlens.sources import keyed, tables
 from rentlens.sources.database import DatabaseTable, embedded_database_url
 from rentlens.sources.json_records import read_json_records, write_json_records
 from rentlens.sources.keyed import KeyedTable
@@ -70,6 +71,17 @@ def test_upserts_equal_a_dictionary_through_pending_loads_and_rewrites(spark, tm
     assert tuples(table.read_keys(_load(spark, (8, 0, 0.0), (77, 0, 0.0)))) == [expected[8]]
 
 
+def test_many_small_loads_are_folded_without_rewriting_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_PENDING_LOADS", 2)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.create(_load(spark, *[(key, 0, 0.0) for key in range(10)]))
+    [base] = tables.published_version(spark, table.path).folders
+    for turn in (1, 2, 3):
+        table.upsert(_load(spark, (turn % 2, turn, 1.0)))
+    assert tables.published_version(spark, table.path).folders[:-1] == [base]
+    assert tuples(table.read().where("turn > 0")) == [(0, 2, 1.0), (1, 3, 1.0)]
+
+
 def test_failed_and_replayed_upserts_change_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(_load(spark, (1, 1, 10.0)), batch=("feed", 0))
@@ -105,6 +117,13 @@ def test_database_upsert_inserts_and_overwrites(spark, prices):
         assert tuples(prices.read()) == [(1, 12.0), (2, None), (3, 30.0), (2**40, 40.0)]
 
 
+def test_rows_that_a_retried_task_stages_twice_count_once(spark, prices, monkeypatch):
+    write = DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: [write(*arguments) for _ in range(2)])
+    prices.upsert(_load(spark, (1, 0, 10.0), (2, 0, None)))
+    assert tuples(prices.read()) == [(1, 10.0), (2, None)]
+
+
 def test_a_load_that_the_database_refuses_leaves_no_trace(spark, prices):
     prices.upsert(_load(spark, (1, 0, 10.0)))
     with prices._transaction() as execute:

@@ -44,7 +44,10 @@ def test_a_late_file_never_overwrites_a_later_one(spark, tmp_path, output):
     (folder / "old").mkdir(parents=True)
     waves = [
         {"2.json": scrape_body(sighting(1, price="£1"), sighting(1, price="£2"), sighting(None)), "3.json": "[{"},
-        {"1.json": scrape_body(sighting(1, price="£9"), sighting(2, price="£3")), "old/4.json": scrape_body(sighting(4))},
+        {
+            "1.json": scrape_body(sighting(1, price="£9"), sighting(2, price="£3")),
+            "old/4.json": scrape_body(sighting(4)),
+        },
         {"5.json": scrape_body(sighting(2, price=None)), "6.json.tmp": scrape_body(sighting(6))},
     ]
     for wave in waves:
@@ -73,7 +76,8 @@ def test_the_first_sighting_decides_however_late_it_comes(spark, deliver, output
 
 def test_a_newer_sighting_withdraws_the_older_one_from_its_borough(spark, deliver, output):
     shapes = [(1, "West", [[box(0, 0, 1, 1)]]), (2, "East", [[box(1, 0, 2, 1)]])]
-    boroughs = tiled_boroughs(small_table(spark, shapes, f"borough_id bigint, name string, polygons {POLYGONS.simpleString()}"))
+    layout = f"borough_id bigint, name string, polygons {POLYGONS.simpleString()}"
+    boroughs = tiled_boroughs(small_table(spark, shapes, layout))
 
     def job(stream):
         return summaries.keep_borough_supply(stream, boroughs, output)
@@ -100,7 +104,8 @@ def test_a_listing_counts_once_per_day_and_reason(spark, deliver, output):
     def on(day: str | None, id: int | None, reason: str | None) -> dict:
         return sighting(id, listing_update_date=day, listing_update_reason=reason)
 
-    deliver(job, on("2024-05-01", 1, "new"), on("2024-05-01T23:00", 1, "new"), on("2024-05-01", None, "new"), on("?", 3, "new"))
-    deliver(job, on("2024-05-01", 1, "price_reduced"), on("2024-05-01", 2, None), on("1999-01-01", 1, "New"), crash=True)
-    deliver(job, on("2024-05-01", 1, "new"), on("2024-05-01", 2, None), on(None, 4, "new"))
+    day = "2024-05-01"
+    deliver(job, on(day, 1, "new"), on(f"{day}T23:00", 1, "new"), on(day, None, "new"), on("?", 3, "new"))
+    deliver(job, on(day, 1, "price_reduced"), on(day, 2, None), on("1999-01-01", 1, "New"), crash=True)
+    deliver(job, on(day, 1, "new"), on(day, 2, None), on(None, 4, "new"))
     assert tuples(tables.read_table(spark, output)) == [(date(1999, 1, 1), 1, 0, 0), (date(2024, 5, 1), 2, 1, 1)]

@@ -48,7 +48,8 @@ def test_gaps_and_unseen_categories_give_finite_predictions(trained):
 def test_a_refit_in_another_row_order_predicts_as_the_reloaded_model(spark, trained):
     settings = trees.TreeSettings(**read_document(spark, trained.path("tree_settings")))
     refit = trees.fit_trees(trained.table("train").repartition(5), trained.keys, settings)
-    first, second = (trees.predict(model, trained.table("test")).toPandas().predicted for model in (refit, trained.model()))
+    test = trained.table("test")
+    first, second = (trees.predict(model, test).toPandas().predicted for model in (refit, trained.model()))
     np.testing.assert_allclose(first, second)
 
 

@@ -21,7 +21,8 @@ from tests.support import box, scrape_body, sighting, tuples
 
 
 def _home(draw: random.Random, number: int) -> dict:
-    rooms, place = draw.randint(1, 4), {"latitude": draw.uniform(51.495, 51.515), "longitude": draw.uniform(-0.145, -0.115)}
+    rooms = draw.randint(1, 4)
+    place = {"latitude": draw.uniform(51.495, 51.515), "longitude": draw.uniform(-0.145, -0.115)}
     return sighting(number, bedrooms=rooms, coordinates=place, price=f"£{600 * rooms + draw.randint(0, 99)} pcm")
 
 
@@ -61,7 +62,7 @@ def test_files_of_all_formats_become_features_and_a_model(spark, settings):
     assert (metrics.train_rows, metrics.test_rows) == (160, 40) and metrics.r2 > 0.9
 
 
-def test_a_stopped_run_resumes_to_the_same_result_and_changes_redo_only_later_stages(spark, settings, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_and_a_change_redoes_only_later_stages(spark, settings, tmp_path, monkeypatch):
     again = replace(settings, paths=replace(settings.paths, output=str(tmp_path)))
 
     def stop(*_):

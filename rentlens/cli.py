@@ -13,7 +13,6 @@ from rentlens.settings import read_settings
 from rentlens.sources import scrapes
 from rentlens.sources.tables import read_table, write_table
 from rentlens.streaming import listings
-from rentlens.streaming.batches import MAX_BYTES_PER_BATCH
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -29,14 +28,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    listings.ingest_drop_folder(spark, args.folder, args.landing, args.every).awaitTermination()
+    listings.ingest_files(scrapes.watch_scrape_folder(spark, args.folder), args.landing, args.every).awaitTermination()
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = read_settings(spark, args.settings)
     model, city = workflow.model_folder(spark, settings).model(), workflow.saved_city_map(spark, settings)
-    files = scrapes.watch_scrape_folder(spark, args.folder, MAX_BYTES_PER_BATCH)
-    arrivals = scrapes.sightings(scrapes.parse_files(files))
+    arrivals = scrapes.sightings(scrapes.parse_files(scrapes.watch_scrape_folder(spark, args.folder)))
     listings.score_sightings(arrivals, model, city, args.output, settings.enrichment, args.every).awaitTermination()
 
 

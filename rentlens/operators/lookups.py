@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from rentlens.session import checkpointed
 
@@ -15,6 +15,22 @@ _DEFAULT_BROADCAST_LIMIT = 64 << 20
 _HASH_ENTRY_BYTES = 64
 
 
+def _bytes_in_memory(value: str, kind: DataType, depth: int = 0) -> str:
+    """SQL for about the size of a value in Spark's row format."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"16L + zeroifnull(octet_length({value}))"
+    if isinstance(kind, StructType):
+        fields = [_bytes_in_memory(f"{value}.`{field.name}`", field.dataType, depth) for field in kind]
+        return " + ".join(["16L", *fields])
+    if isinstance(kind, ArrayType):
+        item = _bytes_in_memory(f"item{depth}", kind.elementType, depth + 1)
+        return f"24L + zeroifnull(aggregate({value}, 0L, (size{depth}, item{depth}) -> size{depth} + {item}))"
+    if isinstance(kind, MapType):
+        entries = ArrayType(StructType().add("key", kind.keyType).add("value", kind.valueType))
+        return _bytes_in_memory(f"map_entries({value})", entries, depth)
+    return "8L"
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Compute the smaller side of a join once, measure it, and choose the join by its size.
 
@@ -24,7 +40,8 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     measured = Observation()
-    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))) + _HASH_ENTRY_BYTES))
+    columns = " + ".join(_bytes_in_memory(f"`{field.name}`", field.dataType) for field in rows.schema)
+    size = F.expr(f"zeroifnull(sum({_HASH_ENTRY_BYTES} + {columns}))")
     rows = checkpointed(rows.observe(measured, size.alias("bytes")))
     return F.broadcast(rows) if measured.get["bytes"] <= limit else rows.hint("merge")
 

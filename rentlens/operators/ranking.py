@@ -50,7 +50,7 @@ def with_running_total(rows: DataFrame, groups: Sequence[str], order: Sequence[C
     )
     within = Window.partitionBy("_group", "_range").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(offsets, ["_group", "_range"]).select(
+    return ranged.join(offsets.hint("merge"), ["_group", "_range"]).select(
         *rows.columns,
         (F.col("_rows_before") + F.row_number().over(within)).alias("place"),
         (F.col("_weight_before") + F.sum(weight).over(so_far)).alias("running_total"),

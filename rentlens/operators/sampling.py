@@ -17,6 +17,8 @@ from rentlens.operators.ranking import with_row_index
 from rentlens.session import checkpointed
 
 MAX_STRATA = 100_000
+MAX_RANKED_ROWS = 4096
+_BITS_PER_PASS = 8
 
 
 def luck(keys: Sequence[str], seed: int, purpose: str) -> Column:
@@ -59,9 +61,9 @@ def with_split(
 ) -> DataFrame:
     """Add `split`. Each of `holdouts` in turn takes exactly its share of the rows left; the rest is 'train'.
 
-    Every stratum gives up its luckiest rows, in proportion to its size. Nothing is sorted and the table
-    is not shuffled: a histogram of luck finds the one bucket per stratum in which a quota runs out, only
-    that bucket is ranked, and each row then compares its luck with its stratum's cut.
+    Every stratum gives up its luckiest rows, in proportion to its size. The table is neither sorted nor
+    shuffled: histograms of luck close in on the bucket in which a quota runs out, until it is small enough to
+    rank, and each row then compares its luck with its stratum's cut.
     """
     labelled = rows.withColumns(
         {
@@ -77,7 +79,7 @@ def with_split(
         quotas.append(apportion(left, share))
         left = [size - quota for size, quota in zip(left, quotas[-1], strict=True)]
     last_ranks = [(row["_stratum"], list(accumulate(own))) for row, *own in zip(strata, *quotas, strict=True)]
-    # Both broadcasts hold one row per stratum and holdout at most, and the strata were counted above.
+    # Every broadcast from here on holds one row per stratum and holdout at most, and the strata have been counted.
     targets = small_table(rows.sparkSession, last_ranks, "_stratum string, _last_ranks array<bigint>")
     cuts = _cut_tickets(labelled.select("_stratum", "_ticket"), targets, len(holdouts), max(sizes, default=0))
     claims = [F.when(F.col("_ticket") <= F.col("_cuts")[at], name) for at, name in enumerate(holdouts)]
@@ -86,18 +88,27 @@ def with_split(
 
 
 def _cut_tickets(tickets: DataFrame, targets: DataFrame, cuts: int, largest_stratum: int) -> DataFrame:
-    """Per stratum, the tickets at its `_last_ranks`. Each window spans about the square root of a stratum."""
-    bits = max(largest_stratum.bit_length() // 2, 1)
-    bucketed = tickets.withColumn("_bucket", F.shiftright("_ticket._luck", 64 - bits))
-    up_to = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_bucket"))
+    """Per stratum, the tickets at its `_last_ranks`."""
+    candidates = tickets.join(F.broadcast(targets), "_stratum").selectExpr("*", "0L AS _bucket", "0L AS _before")
+    bits = 0
+    while largest_stratum >> bits > MAX_RANKED_ROWS:
+        bits += _BITS_PER_PASS
+        candidates = _deciding_buckets(candidates, bits)
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_ticket"))
+    at_rank = [F.max(F.when(F.col("_rank") == F.col("_last_ranks")[at], F.col("_ticket"))) for at in range(cuts)]
+    return candidates.withColumn("_rank", rank).groupBy("_stratum").agg(F.array(*at_rank).alias("_cuts"))
+
+
+def _deciding_buckets(candidates: DataFrame, bits: int) -> DataFrame:
+    """Divide the buckets by the first `bits` of luck, and keep the rows of those in which a quota runs out."""
+    finer = candidates.withColumn("_finer", F.shiftright("_ticket._luck", 64 - bits))
+    up_to = F.sum("count").over(Window.partitionBy("_stratum", "_bucket").orderBy("_finer"))
     deciding = (
-        bucketed.groupBy("_stratum", "_bucket")
+        finer.groupBy("_stratum", "_last_ranks", "_bucket", "_before", "_finer")
         .count()
-        .withColumn("_before", up_to - F.col("count"))
-        .join(F.broadcast(targets), "_stratum")
+        .withColumn("_before", F.col("_before") + up_to - F.col("count"))
         .where("exists(_last_ranks, rank -> _before < rank AND rank <= _before + count)")
+        .select("_stratum", "_finer", "_before")
     )
-    rank = F.col("_before") + F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_ticket"))
-    at_rank = [F.max(F.when(F.col("_rank") == F.col("_last_ranks")[at], F.col("_ticket"))) for at in range(cuts)]
-    ranked = bucketed.join(F.broadcast(deciding), ["_stratum", "_bucket"]).repartition("_stratum")
-    return ranked.withColumn("_rank", rank).groupBy("_stratum").agg(F.array(*at_rank).alias("_cuts"))
+    kept = finer.drop("_bucket", "_before").join(F.broadcast(deciding), ["_stratum", "_finer"])
+    return checkpointed(kept.withColumnRenamed("_finer", "_bucket"))

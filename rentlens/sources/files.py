@@ -1,14 +1,18 @@
 """Folders of files as tables with one row per file.
 
 Parsers take such tables, so they serve both loose files and files bundled into Parquet. Like all of
-Spark's file sources, these scans skip names that start with a dot or an underscore.
+Spark's file sources, these scans skip names that start with a dot or an underscore, and cannot open
+names with a colon.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rentlens.sources import storage
 
+MAX_BATCH_BYTES = 16 << 30
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -36,12 +40,16 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*", recursive: bo
     return files if recursive else files.where(~F.col("file_name").contains("/"))
 
 
-def watch_files(spark: SparkSession, folder: str, pattern: str, max_bytes_per_batch: int) -> DataFrame:
-    """The files that arrive in `folder` or below it, as a stream with the columns of `read_files`."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+def stream_reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader of arriving files, with batches of bounded size."""
     # A copied file may keep its old modification time, and must not be passed over for its age.
-    options = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
-    scan = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True, **options).load(folder)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
+def watch_files(spark: SparkSession, folder: str, pattern: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The files that arrive in `folder` or below it, as a stream with the columns of `read_files`."""
+    reader = stream_reader(spark, batch_bytes).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    scan = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
     return _named(scan, folder).select("file_name", "file_bytes")
 
 

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rentlens.schemas import SIGHTING
-from rentlens.sources import storage, tables
-
-MAX_BYTES_PER_BATCH = 16 << 30
+from rentlens.sources import files, storage, tables
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,10 +21,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 BatchId = tuple[str, int]
 
 
-def watch_sightings(spark: SparkSession, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+def watch_sightings(spark: SparkSession, folder: str, batch_bytes: int = files.MAX_BATCH_BYTES) -> DataFrame:
     """The scraped records that arrive in `folder` as Parquet files, as a stream."""
-    options = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(SIGHTING).options(**options).parquet(folder)
+    return files.stream_reader(spark, batch_bytes).schema(SIGHTING).parquet(folder)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:

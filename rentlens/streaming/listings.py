@@ -14,7 +14,7 @@ from rentlens.settings import EnrichmentRules
 from rentlens.sources import scrapes
 from rentlens.sources.keyed import KeyedTable
 from rentlens.sources.problems import log_problems
-from rentlens.streaming.batches import MAX_BYTES_PER_BATCH, BatchId, for_each_batch, start
+from rentlens.streaming.batches import BatchId, for_each_batch, start
 
 _SCORE_KEY = [*SCRAPE_ORDER, "borough_id", "zone_id"]
 _SCORED = (
@@ -23,21 +23,12 @@ _SCORED = (
 
 
 def file_reports(spark: SparkSession, landing: str) -> KeyedTable:
-    """The status and record counts of every file that `ingest_drop_folder` has seen for a landing table."""
+    """The status and record counts of every file that `ingest_files` has seen for a landing table."""
     return KeyedTable(spark, f"{landing}_files", ["file_name"])
 
 
-def ingest_drop_folder(
-    spark: SparkSession,
-    folder: str,
-    landing: str,
-    interval: str | None = None,
-    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
-) -> StreamingQuery:
-    """Upsert the JSON scrape files that arrive in `folder` into the landing table, reporting the bad ones.
-
-    A file must appear whole: write it under another ending first, and then rename it.
-    """
+def ingest_files(arrivals: DataFrame, landing: str, interval: str | None = None) -> StreamingQuery:
+    """Upsert a stream of scrape files, such as a drop folder's, into the landing table, and report the bad ones."""
 
     def load(files: DataFrame, batch: BatchId) -> None:
         with cached(scrapes.parse_files(files)) as parsed:
@@ -46,7 +37,6 @@ def ingest_drop_folder(
             log_problems(scrapes.problems(report))
             LandingTable(files.sparkSession, landing).load_batch(scrapes.sightings(parsed), batch)
 
-    arrivals = scrapes.watch_scrape_folder(spark, folder, max_bytes_per_batch)
     return for_each_batch(arrivals, load, f"{landing}/_progress", interval)
 
 

@@ -1,14 +1,17 @@
 """Fitted encoders, power transforms and text stages."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from rentlens.ml.encoders import OneHot, OneHotModel, PrincipalComponents, RangeScaler
 from rentlens.ml.power import BoxCox, YeoJohnson
 from rentlens.ml.stages import fit_and_keep, load_stage, save_stage
-from rentlens.ml.text import DescriptionCleaner, TextEmbedder, with_embedding
+from rentlens.ml.text import DescriptionCleaner, TextEmbedder, onnx_encoder, with_embedding
 from rentlens.operators.lookups import small_table
 from rentlens.plans import datasets, descriptions
 from rentlens.plans.descriptions_sql import CLEAN_DESCRIPTIONS, TEXT_DATASET_WITHOUT_VECTORS
@@ -154,6 +157,35 @@ def test_a_supplied_encoder_gets_batches_without_nulls(spark):
     assert vectors == [pytest.approx([0.6, 0.8]), None, pytest.approx([0.6, 0.8]), pytest.approx([0.6, 0.8])]
 
 
+def _lookup_model(vectors: np.ndarray) -> bytes:
+    """An ONNX model that gives each token its row of `vectors`, written out as protocol buffer fields."""
+
+    def field(number: int, *parts: bytes | int) -> bytes:
+        if isinstance(parts[0], int):
+            return b"".join(bytes([number << 3, value]) for value in parts)
+        size = sum(map(len, parts))
+        return bytes([number << 3 | 2, size & 127 | 128, size >> 7]) + b"".join(parts)
+
+    def tensor_port(number: int, name: bytes, element_type: int) -> bytes:
+        return field(number, field(1, name), field(2, field(1, field(1, element_type))))
+
+    node = field(1, field(1, b"table"), field(1, b"input_ids"), field(2, b"vectors"), field(4, b"Gather"))
+    table = field(5, field(1, *vectors.shape), field(2, 1), field(8, b"table"), field(9, vectors.tobytes()))
+    graph = field(7, node, field(2, b"lookup"), table, tensor_port(11, b"input_ids", 7), tensor_port(12, b"vectors", 1))
+    return field(1, 8) + graph + field(8, field(2, 13))
+
+
+def test_an_exported_model_reads_long_texts_to_their_end(spark, tmp_path):
+    splitter = Tokenizer(models.WordLevel({"?": 0, "flat": 1, "garden": 2}, unk_token="?"))
+    splitter.pre_tokenizer = pre_tokenizers.Whitespace()
+    splitter.save(str(tmp_path / "tokenizer.json"))
+    (tmp_path / "model.onnx").write_bytes(_lookup_model(np.eye(3, dtype=np.float32)))
+    encoder = partial(onnx_encoder, str(tmp_path / "model.onnx"), str(tmp_path / "tokenizer.json"), window=8)
+    texts = _texts(spark, "flat " * 30 + "garden " * 40, "", "garden")
+    vectors = [row.embedding for row in with_embedding(texts, "description", encoder=encoder).collect()]
+    np.testing.assert_allclose(vectors, [[0, 0.6, 0.8], [0, 0, 0], [0, 0, 1]], atol=1e-6)
+
+
 def test_shared_words_make_vectors_similar(spark):
     texts = _texts(spark, "bright flat with a garden", "Bright flat, with a terrace", "damp cellar under the arches")
     first, alike, unlike = (np.array(row.embedding) for row in with_embedding(texts, "description").collect())

@@ -143,6 +143,16 @@ def test_split_gives_tied_remainders_to_the_first_names(spark):
     assert sampling.with_split(rows.limit(0), ["at"], "g", {"test": 0.2}, 1).isEmpty()
 
 
+@pytest.mark.parametrize("ranked_rows", [100, 1], ids=["one histogram", "two histograms"])
+def test_closing_in_on_the_cuts_equals_ranking_whole_strata(values, monkeypatch, ranked_rows):
+    def split():
+        return tuples(sampling.with_split(values, ["at"], "g", datasets.TRAIN_VAL_TEST, 1), "at", "split")
+
+    ranked_whole = split()
+    monkeypatch.setattr(sampling, "MAX_RANKED_ROWS", ranked_rows)
+    assert split() == ranked_whole
+
+
 def test_draws_depend_on_the_seed_and_not_on_the_input_order(values):
     def drawn(rows, seed):
         split = sampling.with_split(rows, ["at"], "g", {"test": 0.2}, seed)

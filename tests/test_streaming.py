@@ -9,6 +9,7 @@ from rentlens.plans.geography import tiled_boroughs
 from rentlens.plans.ingest import LandingTable
 from rentlens.schemas import POLYGONS
 from rentlens.sources import tables
+from rentlens.sources.scrapes import watch_scrape_folder
 from rentlens.streaming import listings, summaries
 from rentlens.streaming.batches import watch_sightings
 from tests.support import box, scrape_body, sighting, sightings, tuples
@@ -53,7 +54,7 @@ def test_a_late_file_never_overwrites_a_later_one(spark, tmp_path, output):
     for wave in waves:
         for name, body in wave.items():
             (folder / name).write_text(body)
-        listings.ingest_drop_folder(spark, str(folder), output).awaitTermination()
+        listings.ingest_files(watch_scrape_folder(spark, str(folder)), output).awaitTermination()
     assert tuples(LandingTable(spark, output).read(), "id", "price") == [(1, "£2"), (2, None)]
     assert tuples(listings.file_reports(spark, output).read(), "file_name", "status", "records_without_id") == [
         ("1.json", "ok", 0),

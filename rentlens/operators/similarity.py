@@ -7,7 +7,7 @@ exact results at a cost quadratic in the distinct vectors; `vector_cells` offers
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from rentlens.functions.vectors import has_direction
 from rentlens.operators.matrices import moments, to_lists
 from rentlens.operators.ranking import top_per_group
-from rentlens.operators.vector_tiles import TILE_SIDE, Reducer, Tiling, Vectors, complete_tiling
+from rentlens.operators.vector_tiles import TILE_SIDE, Reducer, Tiling, Vectors, complete_tiling, cosine_blocks
 from rentlens.session import checkpointed
 
 # Similarities this close count as equal, and the smaller id goes first.
@@ -68,9 +68,9 @@ class DistinctVectors:
         salt = F.pmod(F.xxhash64("row_id"), _salts("copies")).alias("salt")
         return cls(vectors.drop("digest"), owners.select("vector_id", "row_id", salt), vectors.count())
 
-    def complete_tiling(self, tile_side: int = TILE_SIDE, mutual: bool = True) -> Tiling:
+    def complete_tiling(self, tile_side: int = TILE_SIDE) -> Tiling:
         """The tiling in which all vectors meet."""
-        return complete_tiling(self.vectors, self.count, tile_side, mutual)
+        return complete_tiling(self.vectors, self.count, tile_side)
 
 
 class _Hits(NamedTuple):
@@ -154,7 +154,8 @@ class _KeepBest(Reducer):
 
 def matching_vectors(tiling: Tiling, threshold: float) -> DataFrame:
     """The meetings with a similarity above `threshold`, once each, with `vector_id` <= `other_id`."""
-    found = tiling.compare(partial(_KeepMatches, threshold), f"{_MATCHES}, copies bigint, other_copies bigint")
+    one_way = replace(tiling, halved=False)
+    found = one_way.compare(partial(_KeepMatches, threshold), f"{_MATCHES}, copies bigint, other_copies bigint")
     return found.groupBy("vector_id", "other_id", "copies", "other_copies").agg(F.max("similarity").alias("similarity"))
 
 
@@ -223,8 +224,10 @@ def nearest_to(vectors: DataFrame, probes: pa.Table, count: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows and shared.value.num_rows:
-                reducer = _KeepBest(count + 1, Vectors(shared.value), Vectors(batch))
-                reducer.compare(np.arange(shared.value.num_rows), np.arange(batch.num_rows))
+                visitors, residents, visited = Vectors(shared.value), Vectors(batch), np.arange(batch.num_rows)
+                reducer = _KeepBest(count + 1, visitors, residents)
+                for some, cosines in cosine_blocks(visitors, np.arange(len(visitors.ids)), residents, visited):
+                    reducer.add(some, visited, cosines)
                 yield pa.record_batch(reducer.columns(), schema=schema)
 
     matches = vectors.mapInArrow(scan, _MATCHES).where("vector_id != other_id")

@@ -9,7 +9,7 @@ Vector tables have the columns `vector_id`, `copies` and `embedding`.
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,14 +43,6 @@ class Reducer(ABC):
     def __init__(self, visitors: Vectors, residents: Vectors):
         self.visitors, self.residents = visitors, residents
 
-    def compare(self, visiting: np.ndarray, visited: np.ndarray) -> None:
-        """Take in the cosines of the visitors and residents at these positions, a bounded number at a time."""
-        hosts = self.residents.directions[visited].T
-        step = max(_PRODUCTS_AT_ONCE // max(hosts.shape), 1)
-        for start in range(0, len(visiting), step):
-            some = visiting[start : start + step]
-            self.add(some, visited, self.visitors.directions[some] @ hosts)
-
     @abstractmethod
     def add(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> None:
         """Take in one matrix, with a row for each position in `visiting` and a column for each in `visited`."""
@@ -60,6 +52,17 @@ class Reducer(ABC):
         """The columns of the rows that leave the task."""
 
 
+def cosine_blocks(
+    visitors: Vectors, visiting: np.ndarray, residents: Vectors, visited: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The cosines between the vectors at these positions, for a bounded number of the visitors at a time."""
+    hosts = residents.directions[visited].T
+    step = max(_PRODUCTS_AT_ONCE // max(hosts.shape), 1)
+    for start in range(0, len(visiting), step):
+        some = visiting[start : start + step]
+        yield some, visitors.directions[some] @ hosts
+
+
 def spread(parts: Column | int) -> Column:
     """A number below `parts` that scatters vectors evenly."""
     return F.pmod(F.xxhash64("vector_id"), parts)
@@ -71,29 +74,44 @@ def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:]), strict=True))
 
 
+def _meetings(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per cell, the positions of its visitors and of its residents."""
+    wishes = visitors["cells"].combine_chunks()
+    wishers = pc.list_parent_indices(wishes).to_numpy()
+    visits = _positions_by_value(wishes.flatten().to_numpy())
+    for cell, at_home in _positions_by_value(residents["cell"].to_numpy()).items():
+        if cell in visits:
+            yield wishers[visits[cell]], at_home
+
+
 @dataclass(frozen=True)
 class Tiling:
-    """Who meets whom. In each `tile`, numbered below `tiles`, a visitor meets the residents of its `cells`."""
+    """Who meets whom. In each `tile`, numbered below `tiles`, a visitor meets the residents of its `cells`.
+
+    If `halved`, a tile whose two sides differ also stands for its mirror image.
+    """
 
     visitors: DataFrame
     residents: DataFrame
     tiles: int
+    halved: bool = False
 
     def compare(self, new_reducer: Callable[[Vectors, Vectors], Reducer], schema: str) -> DataFrame:
         """The rows that the reducers keep from all tiles."""
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+        arrow_schema, halved = to_arrow_schema(StructType.fromDDL(schema)), self.halved
 
-        def compare_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            if not visitors.num_rows or not residents.num_rows:
+        def compare_tile(visitor_rows: pa.Table, resident_rows: pa.Table) -> pa.Table:
+            if not visitor_rows.num_rows or not resident_rows.num_rows:
                 return arrow_schema.empty_table()
-            reducer = new_reducer(Vectors(visitors), Vectors(residents))
-            wishes = visitors["cells"].combine_chunks()
-            wishers = pc.list_parent_indices(wishes).to_numpy()
-            visits = _positions_by_value(wishes.flatten().to_numpy())
-            for cell, at_home in _positions_by_value(residents["cell"].to_numpy()).items():
-                if cell in visits:
-                    reducer.compare(wishers[visits[cell]], at_home)
-            return pa.table(reducer.columns(), schema=arrow_schema)
+            visitors, residents = Vectors(visitor_rows), Vectors(resident_rows)
+            reducer = new_reducer(visitors, residents)
+            mirror = new_reducer(residents, visitors) if halved and visitors.ids[0] not in residents.ids else None
+            for visiting, visited in _meetings(visitor_rows, resident_rows):
+                for some, cosines in cosine_blocks(visitors, visiting, residents, visited):
+                    reducer.add(some, visited, cosines)
+                    if mirror:
+                        mirror.add(visited, some, cosines.T)
+            return pa.concat_tables(pa.table(one.columns(), schema=arrow_schema) for one in (reducer, mirror) if one)
 
         return self._by_tile(self.visitors).cogroup(self._by_tile(self.residents)).applyInArrow(compare_tile, schema)
 
@@ -105,18 +123,20 @@ class Tiling:
         return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
 
 
-def complete_tiling(vectors: DataFrame, count: int, tile_side: int = TILE_SIDE, mutual: bool = True) -> Tiling:
-    """Tiles in which each of `count` vectors visits every vector exactly once, itself included.
-
-    Unless `mutual`, two vectors may meet in only one direction, which halves the work.
-    """
+def complete_tiling(vectors: DataFrame, count: int, tile_side: int = TILE_SIDE) -> Tiling:
+    """Tiles in which each of `count` vectors meets every vector exactly once, itself included."""
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    parts = max(math.ceil(count / tile_side), math.ceil(math.sqrt(2 * cores)))
-    own, last = spread(parts), F.lit(parts - 1)
-    visitors = vectors.withColumn("other", F.explode(F.sequence(F.lit(0) if mutual else own, last)))
-    residents = vectors.withColumn("other", F.explode(F.sequence(F.lit(0), last if mutual else own)))
+    parts = max(math.ceil(count / tile_side), math.isqrt(4 * cores))
+    own, other = spread(parts), F.col("other").cast("bigint")
+
+    def tile(lower: Column, higher: Column) -> Column:
+        return F.shiftright(higher * (higher + 1), 1) + lower
+
+    visitors = vectors.withColumn("other", F.explode(F.sequence(own, F.lit(parts - 1))))
+    residents = vectors.withColumn("other", F.explode(F.sequence(F.lit(0), own)))
     return Tiling(
-        visitors.withColumns({"tile": own * parts + F.col("other"), "cells": F.array(F.lit(0))}),
-        residents.withColumns({"tile": F.col("other").cast("bigint") * parts + own, "cell": F.lit(0)}),
-        parts * parts,
+        visitors.withColumns({"tile": tile(own, other), "cells": F.array(F.lit(0))}),
+        residents.withColumns({"tile": tile(other, own), "cell": F.lit(0)}),
+        tiles=parts * (parts + 1) // 2,
+        halved=True,
     )

@@ -171,9 +171,9 @@ def hex_cover(spark: SparkSession, tables: str) -> DataFrame:
 def cell_noise_overlaps(spark: SparkSession, tables: str) -> DataFrame:
     """Join the city's cells to all noise contours that meet them, and keep the quiet cells."""
     overlaps = noise_contacts(input_table(spark, tables, "noise_contours")).distinct()
-    cells = lookup_side(_city_cells(spark, tables))
+    cells = checkpointed(_city_cells(spark, tables))
     # A left join from the cells could not be split where one cell meets very many contours.
-    noisy = checkpointed(overlaps.join(cells, list(CELL), "left_semi"))
+    noisy = checkpointed(overlaps.join(lookup_side(cells), list(CELL), "left_semi"))
     quiet = cells.join(noisy.select(*CELL).distinct(), list(CELL), "left_anti")
     return noisy.unionByName(quiet, allowMissingColumns=True)
 

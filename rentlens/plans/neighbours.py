@@ -63,7 +63,7 @@ def heat_map(embedded: DataFrame, min_stride: int = 10, max_side: int = 2000) ->
     stride = max(min_stride, math.ceil(rows / max_side))
     shown = F.broadcast(numbered.where(F.col("row_index") % stride == 0))
     kept = checkpointed(similarity.as_vectors(embedded.join(shown, "row_id", "left_semi")))
-    cosines = similarity.matching_vectors(complete_tiling(kept, math.ceil(rows / stride), mutual=False), -math.inf)
+    cosines = similarity.matching_vectors(complete_tiling(kept, math.ceil(rows / stride)), -math.inf)
     return (
         cosines.withColumnsRenamed({"vector_id": "row_id_a", "other_id": "row_id_b"})
         .join(shown.toDF("row_id_a", "index_a"), "row_id_a")
@@ -123,11 +123,26 @@ def similarity_tail_curve(spark: SparkSession, tables: str) -> DataFrame:
 def similar_description_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Find every pair of closely similar descriptions, exactly."""
     distinct = _distinct(spark, tables)
-    pairs = similarity.similar_pairs(distinct, distinct.complete_tiling(mutual=False), CLOSE_SIMILARITY)
+    pairs = similarity.similar_pairs(distinct, distinct.complete_tiling(), CLOSE_SIMILARITY)
     distance = vectors.cosine_distance(F.col("similarity"))
     return pairs.withColumns({"similarity": F.round("similarity", _DECIMALS), "distance": F.round(distance, _DECIMALS)})
 
 
+def similar_description_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Give the closely similar pairs per group of equal descriptions, so that a much-copied advert is one row.
+
+    A group goes by its least row id, and is paired with itself if it has copies.
+    """
+    matches = similarity.matching_vectors(_distinct(spark, tables).complete_tiling(), CLOSE_SIMILARITY)
+    return matches.where("vector_id < other_id OR copies > 1").selectExpr(
+        "vector_id AS group_a",
+        "other_id AS group_b",
+        "copies AS rows_a",
+        "other_copies AS rows_b",
+        f"round(similarity, {_DECIMALS}) AS similarity",
+    )
+
+
 def similar_pairs_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Find nearly all closely similar pairs, and all equal ones, by comparing nearby vectors only."""
     distinct = _distinct(spark, tables)

@@ -37,6 +37,14 @@ SIMILAR_DESCRIPTION_PAIRS = f"""
     FROM {COSINES} AS pairs WHERE row_id < other_id AND pairs.similarity > 0.75
 """
 
+SIMILAR_DESCRIPTION_GROUPS = f"""
+    WITH sizes AS (SELECT min(row_id) AS leader, count(*) AS members FROM description_vectors GROUP BY embedding)
+    SELECT row_id AS group_a, other_id AS group_b, a.members AS rows_a, b.members AS rows_b,
+           round(pairs.similarity, 9) AS similarity
+    FROM {COSINES} AS pairs JOIN sizes AS a ON a.leader = row_id JOIN sizes AS b ON b.leader = other_id
+    WHERE pairs.similarity > 0.75 AND (row_id < other_id OR (row_id = other_id AND a.members > 1))
+"""
+
 NEIGHBOUR_COUNTS = f"""
     SELECT row_id, count(*) FILTER (similarity > 0.6) AS above_60, count(*) FILTER (similarity > 0.65) AS above_65,
            count(*) FILTER (similarity > 0.7) AS above_70, count(*) FILTER (similarity > 0.75) AS above_75

@@ -12,12 +12,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder lies at `path`."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` made absolute and given its scheme, as file scans report it."""
     system, location = _locate(spark, path)

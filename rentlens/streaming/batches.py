@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rentlens.schemas import SIGHTING
+from rentlens.session import default_settings
 from rentlens.sources import files, storage, tables
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # A stream's identity, which lasts as long as its saved progress, and the number of one of its batches.
 BatchId = tuple[str, int]
@@ -29,14 +34,8 @@ def watch_sightings(spark: SparkSession, folder: str, batch_bytes: int = files.M
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
     """Start a stream. No record is ever too late, so state only grows and is kept off the heap by default."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer = writer.option("checkpointLocation", progress)
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    with default_settings(spark, _STATE_SETTINGS):
+        return writer.option("checkpointLocation", progress).start()
 
 
 def for_each_batch(

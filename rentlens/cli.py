@@ -1,15 +1,16 @@
 """The command line: `python -m rentlens run | query | ingest | score`."""
 
 import argparse
-import importlib
+import difflib
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from rentlens.plans import workflow
+from rentlens.plans.catalog import Query, ready_made_queries
 from rentlens.session import build_session
-from rentlens.settings import read_settings
+from rentlens.settings import SettingsError, read_settings
 from rentlens.sources import scrapes
 from rentlens.sources.tables import read_table, write_table
 from rentlens.streaming import listings
@@ -38,12 +39,12 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     listings.score_sightings(arrivals, model, city, args.output, settings.enrichment, args.every).awaitTermination()
 
 
-def _find_query(name: str):
-    module, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"rentlens.plans.{module}"), function)
-    except (ImportError, AttributeError):
-        raise argparse.ArgumentTypeError(f"no query is called {name}") from None
+def _find_query(name: str) -> Query:
+    queries = ready_made_queries()
+    if name not in queries:
+        suggestions = ", ".join(difflib.get_close_matches(name, queries, cutoff=0))
+        raise argparse.ArgumentTypeError(f"no query is called {name}; the closest are {suggestions}")
+    return queries[name]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -56,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
 
     query = commands.add_parser("query", help="run one of the ready-made queries")
-    query.add_argument("query", type=_find_query, help="module and function, such as market.borough_rent_summary")
+    query.add_argument("query", type=_find_query, help="its name, such as borough_rent_summary")
     query.add_argument("tables", help="the folder that holds the input tables")
     query.add_argument("--output", help="where to publish the result")
     query.set_defaults(command=_query)
@@ -78,7 +79,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rentlens").setLevel(logging.INFO)
-    args.command(build_session(), args)
+    try:
+        args.command(build_session(), args)
+    except (SettingsError, FileNotFoundError) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")

@@ -16,7 +16,7 @@ from rentlens.operators.lookups import small_table
 from rentlens.operators.ranking import with_row_index
 from rentlens.operators.similarity import DistinctVectors
 from rentlens.operators.vector_cells import nearby_tiling
-from rentlens.operators.vector_tiles import complete_tiling
+from rentlens.operators.vector_tiles import Tiling, complete_tiling
 from rentlens.session import checkpointed
 from rentlens.settings import SEED
 from rentlens.sources.tables import input_table
@@ -29,6 +29,7 @@ SPOT_CHECK_POSITIONS = (662, 21795)
 
 _PAIR_RECALL = 0.98
 _NEIGHBOUR_RECALL = 0.85
+_CALIBRATION_MATCHES = 200
 _DECIMALS = 9
 
 
@@ -146,17 +147,27 @@ def similar_description_groups(spark: SparkSession, tables: str) -> DataFrame:
 def similar_pairs_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Find nearly all closely similar pairs, and all equal ones, by comparing nearby vectors only."""
     distinct = _distinct(spark, tables)
-    tiling = nearby_tiling(distinct, _PAIR_RECALL, neighbours=100, threshold=CLOSE_SIMILARITY, seed=SEED)
+    tiling = nearby_tiling(distinct, _PAIR_RECALL, _CALIBRATION_MATCHES, CLOSE_SIMILARITY, SEED)
     return similarity.similar_pairs(distinct, tiling, CLOSE_SIMILARITY)
 
 
+def _counts_per_threshold(distinct: DistinctVectors, tiling: Tiling) -> DataFrame:
+    counts = similarity.neighbour_counts(distinct, tiling, [percent / 100 for percent in THRESHOLD_PERCENTS])
+    columns = [f"counts[{at}] AS above_{percent}" for at, percent in enumerate(THRESHOLD_PERCENTS)]
+    return counts.selectExpr("row_id", *columns)
+
+
 def neighbour_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count every description's neighbours, itself included, at each of four similarity thresholds."""
     distinct = _distinct(spark, tables)
-    thresholds = [percent / 100 for percent in THRESHOLD_PERCENTS]
-    counts = similarity.neighbour_counts(distinct, distinct.complete_tiling(), thresholds)
-    columns = [f"counts[{at}] AS above_{percent}" for at, percent in enumerate(THRESHOLD_PERCENTS)]
-    return counts.selectExpr("row_id", *columns)
+    return _counts_per_threshold(distinct, distinct.complete_tiling())
+
+
+def neighbour_counts_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Count most of every description's neighbours, and never too many, by comparing nearby vectors only."""
+    distinct = _distinct(spark, tables)
+    tiling = nearby_tiling(distinct, _PAIR_RECALL, _CALIBRATION_MATCHES, min(THRESHOLD_PERCENTS) / 100, SEED)
+    return _counts_per_threshold(distinct, tiling)
 
 
 def neighbour_count_boxplots(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Settings of the batch stages, with their defaults, and the YAML file that overrides them."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, is_dataclass
+from dataclasses import MISSING, dataclass, fields, is_dataclass
 from typing import Any
 
 import yaml
@@ -110,11 +110,18 @@ class Settings:
     search: TreeSearch = TreeSearch()
 
 
+class SettingsError(ValueError):
+    """A settings file has a key too many or too few."""
+
+
 def _build(kind: type, values: Mapping[str, Any]) -> Any:
     types = {field.name: field.type for field in fields(kind)}
     unknown = sorted(set(values) - set(types))
     if unknown:
-        raise ValueError(f"Unknown settings in {kind.__name__}: {', '.join(unknown)}")
+        raise SettingsError(f"Unknown settings in {kind.__name__}: {', '.join(unknown)}")
+    absent = [field.name for field in fields(kind) if field.default is MISSING and field.name not in values]
+    if absent:
+        raise SettingsError(f"Missing settings in {kind.__name__}: {', '.join(absent)}")
 
     def convert(name: str, value: Any) -> Any:
         if is_dataclass(types[name]):
@@ -126,4 +133,4 @@ def _build(kind: type, values: Mapping[str, Any]) -> Any:
 
 def read_settings(spark: SparkSession, path: str) -> Settings:
     """Read a YAML or JSON settings file. Absent keys keep their defaults; unknown keys are errors."""
-    return _build(Settings, yaml.safe_load(storage.read_text(spark, path)))
+    return _build(Settings, yaml.safe_load(storage.read_text(spark, path)) or {})

@@ -12,6 +12,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Fail plainly unless a file or folder lies at `path`."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"There is nothing at {path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` made absolute and given its scheme, as file scans report it."""
     system, location = _locate(spark, path)
@@ -40,6 +47,7 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    require(spark, path)
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:

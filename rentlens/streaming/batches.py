@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rentlens.schemas import SIGHTING
-from rentlens.session import default_settings
+from rentlens.session import default_settings, runs_in_one_process
 from rentlens.sources import files, storage, tables
 
 _STATE_SETTINGS = {
@@ -34,7 +34,9 @@ def watch_sightings(spark: SparkSession, folder: str, batch_bytes: int = files.M
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
     """Start a stream. No record is ever too late, so state only grows and is kept off the heap by default."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with default_settings(spark, _STATE_SETTINGS):
+    # Spark cannot merge the partitions of a stream with state, and its default of 200 overwhelms one machine.
+    few_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, _STATE_SETTINGS | (few_partitions if runs_in_one_process(spark) else {})):
         return writer.option("checkpointLocation", progress).start()
 
 

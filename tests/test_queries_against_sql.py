@@ -1,22 +1,18 @@
 """Every query that has one right answer, against its restatement in DuckDB SQL."""
 
-import importlib
-import pkgutil
+import importlib.util
 
 import pytest
 
-from rentlens import plans
+from rentlens.plans.catalog import ready_made_queries
 from tests.support import assert_matches_sql
 
 
 def _cases():
-    for module in pkgutil.iter_modules(plans.__path__, "rentlens.plans."):
-        if module.name.endswith("_sql"):
-            queries = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, sql in vars(importlib.import_module(module.name)).items():
-                query = getattr(queries, name.lower(), None)
-                if name.isupper() and getattr(query, "__module__", None) == queries.__name__:
-                    yield pytest.param(query, sql, id=query.__name__)
+    for name, query in ready_made_queries().items():
+        module = f"{query.__module__}_sql"
+        if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_cases()))

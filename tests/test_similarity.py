@@ -97,6 +97,13 @@ def test_approximate_pairs_are_true_and_nearly_complete(spark, large_tables):
     assert len(pairs - equal) >= 0.9 * len(true_pairs - equal)
 
 
+def test_approximate_counts_are_close_lower_bounds(spark, large_tables):
+    cosines = _cosines(_stored(large_tables)[1])
+    exact = np.column_stack([(cosines > level).sum(axis=1) for level in (0.6, 0.65, 0.7, 0.75)])
+    found = np.array(tuples(neighbours.neighbour_counts_approx(spark, large_tables)))[:, 1:]
+    assert (found >= 1).all() and (found <= exact).all() and (found.sum(axis=0) >= 0.95 * exact.sum(axis=0)).all()
+
+
 def test_approximate_neighbours_are_nearly_the_best(spark, large_tables):
     ids, vectors = _stored(large_tables)
     cosines = _cosines(vectors) - 9 * np.eye(len(ids))

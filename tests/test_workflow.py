@@ -3,6 +3,7 @@
 import math
 import random
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 import yaml
@@ -13,7 +14,7 @@ from rentlens.plans import workflow
 from rentlens.plans.cleaning_sql import CLEAN_LISTINGS
 from rentlens.plans.enrichment_sql import ENRICH_LISTINGS
 from rentlens.plans.ingest import LandingTable
-from rentlens.settings import read_settings
+from rentlens.settings import Settings, read_settings
 from rentlens.sources.tables import read_table
 from rentlens.streaming.listings import read_scores
 from tests import map_formats
@@ -98,16 +99,29 @@ def test_score_command_prices_a_drop_folder(spark, town, settings, tmp_path):
 def test_ingest_and_query_commands(spark, town, tables, tmp_path):
     cli.main(["ingest", str(town / "raw"), str(tmp_path / "landing")])
     assert LandingTable(spark, str(tmp_path / "landing")).read().count() == 200
-    cli.main(["query", "cleaning.cleaning_funnel", tables, "--output", str(tmp_path / "funnel")])
+    cli.main(["query", "cleaning_funnel", tables, "--output", str(tmp_path / "funnel")])
     assert read_table(spark, str(tmp_path / "funnel")).count() == 7
     with pytest.raises(SystemExit):
-        cli.main(["query", "cleaning.no_such_query", tables])
+        cli.main(["query", "no_such_query", tables])
 
 
-def test_a_misspelt_setting_is_an_error(spark, town, tmp_path):
-    (tmp_path / "settings.yaml").write_text((town / "settings.yaml").read_text() + "enrichment: {centre: [0, 0]}\n")
-    with pytest.raises(ValueError, match="EnrichmentRules: centre"):
-        read_settings(spark, str(tmp_path / "settings.yaml"))
+def test_mistakes_in_the_settings_are_named(spark, town, tmp_path, capsys):
+    good = (town / "settings.yaml").read_text()
+    mistakes = {
+        good + "enrichment: {centre: [0, 0]}": "Unknown settings in EnrichmentRules: centre",
+        "": "Missing settings in Settings: paths",
+        good.replace("/raw", "/nowhere"): "There is nothing at",
+    }
+    for text, message in mistakes.items():
+        (tmp_path / "settings.yaml").write_text(text)
+        with pytest.raises(SystemExit):
+            cli.main(["run", str(tmp_path / "settings.yaml")])
+        assert message in capsys.readouterr().err
+
+
+def test_the_example_settings_show_the_defaults(spark):
+    example = read_settings(spark, str(Path(__file__).parent.parent / "settings.example.yaml"))
+    assert example == Settings(example.paths)
 
 
 def test_model_from_the_given_scrapes_beats_the_mean(spark, tables, duck):

@@ -1,11 +1,17 @@
-"""Local names inside an expression."""
+"""Constants and local names inside an expression."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_list(values: list, element_type: str) -> Column:
+    """A literal array. Unlike `lit`, it takes one call to the JVM however long it is, and it may hold structs."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, evaluating a costly `value` once per row however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlens.functions.binding import constant_list
 from rentlens.session import checkpointed
 
 # `monotonically_increasing_id` keeps a row's position within its partition in this many low bits.
@@ -27,7 +28,7 @@ def with_row_index(rows: DataFrame, order: Sequence[Column | str], name: str = "
     ranged = checkpointed(_in_ranges(rows, order).sortWithinPartitions(*order).withColumn(name, position))
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]")
+    start = constant_list(list(starts), "bigint")[F.col("_range")]
     return ranged.withColumn(name, F.col(name) + start).drop("_range")
 
 

@@ -70,18 +70,15 @@ def fit_design_encoder(train: DataFrame) -> PipelineModel:
     """
     estimators = [
         PrincipalComponents(inputCol="embedding", outputCol="text_scores"),
-        OneHot(inputCols=list(CATEGORICAL_FEATURES), outputCol="ones"),
+        OneHot(inputCols=list(CATEGORICAL_FEATURES), outputCol="indicators", dense=True),
         RangeScaler(inputCols=list(DISTANCE_FEATURES)),
         YeoJohnson(inputCol="price", outputCol="target"),
     ]
     components, levels, ranges, target = run_together(
         train.sparkSession, [partial(estimator.fit, train) for estimator in estimators]
     )
-    dense = f"transform(array_repeat(0, {levels.width}), (zero, at) -> double(array_contains(numbers, at)))"
-    # Bound to a name first, or Spark would work out `ones` afresh for every indicator.
-    indicators = f"transform(array(ones), numbers -> {dense})[0]"
     distances = ", ".join(f"coalesce({name}, {_MISSING_SCALED_DISTANCE})" for name in DISTANCE_FEATURES)
-    features = f"concat(array({', '.join(POSITION_COLUMNS)}), text_scores, {indicators}, array({distances}))"
+    features = f"concat(array({', '.join(POSITION_COLUMNS)}), text_scores, indicators, array({distances}))"
     assembler = SQLTransformer(statement=f"SELECT *, {features} AS features FROM __THIS__")
     return PipelineModel([PositionFeatures(), components, levels, ranges, assembler, target])
 

@@ -13,6 +13,9 @@ from rentlens.session import checkpointed
 
 _SELECTION_BINS = 4096
 _DENSITY_MARGIN = 3
+# A theta sketch with 2^14 entries is exact up to that count, and within 1% or so beyond it.
+_SKETCH_SIZE_BITS = 14
+_SKETCH_MERGERS = 512
 
 
 def _stacked(rows: DataFrame, values: Mapping[str, Column], name: str, *kept: Column | str) -> DataFrame:
@@ -89,6 +92,21 @@ def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def approximate_distinct_counts(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group its exact `rows`, and under each column's name an estimate of its distinct non-null values.
+
+    A theta sketch keeps the smallest hashes, so its estimate depends on neither repeats nor row order. Sketches
+    are merged in two steps, because a group that occurs everywhere gets one from every task.
+    """
+    # A sketch would ignore empty text, which is a value like any other here.
+    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}
+    sketches = [F.theta_sketch_agg(value, _SKETCH_SIZE_BITS).alias(name) for name, value in hashes.items()]
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SKETCH_MERGERS)
+    parts = salted.groupBy(*groups, "_salt").agg(F.count("*").alias("rows"), *sketches)
+    estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_SIZE_BITS)).alias(name) for name in columns]
+    return parts.groupBy(*groups).agg(F.sum("rows").alias("rows"), *estimates)
+
+
 def cumulative_share(rows: DataFrame, key: str, counted: str) -> DataFrame:
     """Per key, from the busiest: the `count` of rows where `counted` is true, its `place`, and the share so far."""
     counts = rows.groupBy(key).agg(F.count("*").alias("rows"), F.count_if(counted).alias("count"))

@@ -213,10 +213,10 @@ def nearest_neighbours(distinct: DistinctVectors, tiling: Tiling, count: int) ->
     )
 
 
-def nearest_to(vectors: DataFrame, probes: pa.Table, count: int) -> DataFrame:
+def nearest_to(vectors: DataFrame, probes: pa.Table, count: int, above: float = -math.inf) -> DataFrame:
     """For each of a few `probes`, the `count` most similar other vectors, from one scan without a wide shuffle.
 
-    Gives the probe's `vector_id`, and the `place`, `other_id` and `similarity` of each match.
+    Gives the probe's `vector_id`, and the `place`, `other_id` and `similarity` of each match `above` a floor.
     """
     shared = vectors.sparkSession.sparkContext.broadcast(probes)
     schema = to_arrow_schema(StructType.fromDDL(_MATCHES))
@@ -230,7 +230,7 @@ def nearest_to(vectors: DataFrame, probes: pa.Table, count: int) -> DataFrame:
                     reducer.add(some, visited, cosines)
                 yield pa.record_batch(reducer.columns(), schema=schema)
 
-    matches = vectors.mapInArrow(scan, _MATCHES).where("vector_id != other_id")
+    matches = vectors.mapInArrow(scan, _MATCHES).where("vector_id != other_id").where(F.col("similarity") > above)
     return _ranked(_shortlist(matches, count), count)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rentlens.functions import text
 from rentlens.ml.text import DescriptionCleaner, EncoderFactory, TextEmbedder, with_embedding
 from rentlens.operators.ranking import with_row_index
-from rentlens.operators.sampling import shuffled
+from rentlens.operators.sampling import luck
 from rentlens.plans.cleaning import first_usable_sightings
 from rentlens.plans.enrichment import DEFAULT_RULES, ENRICHED_KEY, CityMap, enrich
 from rentlens.plans.sightings import first_listings
@@ -32,10 +32,13 @@ def write_text_dataset(
 ) -> DataFrame:
     """Publish the enriched listings, shuffled, with `row_index` in scrape order, their content and its vector."""
     enriched = enrich(first_usable_sightings(sightings), city, rules)
-    indexed = with_row_index(enriched, [*SCRAPE_ORDER, "borough_id", "zone_id"]).drop(*SCRAPE_ORDER)
+    enriched = enriched.withColumn("luck", luck(ENRICHED_KEY, seed, "shuffle"))
+    keys = ["luck", *ENRICHED_KEY]
+    # Only the keys are sorted. Joining their numbers back on a random key is at the same time the shuffle.
+    numbers = with_row_index(enriched.select(*keys, *SCRAPE_ORDER), [*SCRAPE_ORDER, "borough_id", "zone_id"])
+    indexed = enriched.join(numbers.drop(*SCRAPE_ORDER).hint("merge"), keys).select(*enriched.columns, "row_index")
     content = F.array_join(text.drop_boilerplate(text.split_sentences("description")), "\n")
-    # Vectors are larger than their texts, so they are made after the last shuffle.
-    cleaned = shuffled(indexed, ENRICHED_KEY, seed).withColumn("clean_description", content)
+    cleaned = indexed.sortWithinPartitions("luck").drop("luck", *SCRAPE_ORDER).withColumn("clean_description", content)
     return write_table(with_embedding(cleaned, "clean_description", encoder=encoder), output)
 
 

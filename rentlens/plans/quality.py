@@ -11,8 +11,6 @@ from rentlens.schemas import SCRAPE_ORDER
 from rentlens.sources.tables import input_table
 
 _COUNTED_FIELDS = ("published", "archived", "sold", "display_status", "let_type", "listing_update_reason")
-# A theta sketch with 2^14 entries is exact up to that count, and within 1% or so beyond it.
-_SKETCH_SIZE_BITS = 14
 
 
 def index_listings(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,20 +96,9 @@ def address_parts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def distinct_listings_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimate how many different listings and stations the scrapes reached, per postcode district and overall.
-
-    A theta sketch keeps the smallest hashes, so its estimate depends on neither repeats nor row order.
-    """
+    """Estimate how many different listings and stations the scrapes reached, per postcode district and overall."""
     sightings = input_table(spark, tables, "raw_listings").where(F.col("id").isNotNull())
-    narrow = sightings.select("id", "outcode", station(1, "name").alias("station"))
+    narrow = sightings.select("outcode", F.col("id").alias("listings"), station(1, "name").alias("stations"))
     scoped = profile.with_overall_scope(narrow, "outcode")
-
-    def estimate(value):
-        return F.theta_sketch_estimate(F.theta_sketch_agg(value, _SKETCH_SIZE_BITS))
-
-    # The sketch ignores empty text, which is a name like any other here.
-    return scoped.groupBy("scope", "name").agg(
-        F.count("*").alias("sightings"),
-        estimate("id").alias("listings"),
-        estimate(F.concat(F.lit("="), "station")).alias("stations"),
-    )
+    counts = profile.approximate_distinct_counts(scoped, ["scope", "name"], ["listings", "stations"])
+    return counts.withColumnRenamed("rows", "sightings")

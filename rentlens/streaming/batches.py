@@ -5,8 +5,9 @@ and the next start resumes from its saved progress.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -63,6 +64,20 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where("_is_new").select(stream.columns)
 
 
+def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row, for sinks that only append.
+
+    `dropDuplicates` alone would send all copies of a row to one task, so each task first merges the equal
+    rows within each of its Arrow batches.
+    """
+
+    def merge_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_equal, stream.schema).dropDuplicates(list(keys))
+
+
 def add_to_summary(
     increments: DataFrame,
     keys: Sequence[str],
@@ -75,7 +90,9 @@ def add_to_summary(
     All columns but `keys` are summed. Groups whose totals are all 0 go, and `derived` columns are added.
     """
     spark, version = increments.sparkSession, tables.current_version(increments.sparkSession, path)
-    if version and tuple(version.note["batch"]) == batch:
+    if version and version.note["batch"][0] != batch[0]:
+        raise RuntimeError(f"The totals at {path} come from other saved progress; adding to them would count twice.")
+    if version and version.note["batch"][1] == batch[1]:
         # Spark saves the state of a batch only once all its rows have been consumed.
         increments.write.format("noop").mode("append").save()
         return

@@ -14,7 +14,7 @@ from rentlens.settings import EnrichmentRules
 from rentlens.sources import scrapes
 from rentlens.sources.keyed import KeyedTable
 from rentlens.sources.problems import log_problems
-from rentlens.streaming.batches import BatchId, for_each_batch, start
+from rentlens.streaming.batches import BatchId, for_each_batch, start, without_repeats
 
 _SCORE_KEY = [*SCRAPE_ORDER, "borough_id", "zone_id"]
 _SCORED = (
@@ -72,7 +72,7 @@ def score_sightings(
     """Clean, enrich and price every sighting as it arrives, and append each exactly once to `path`."""
     scored = trees.predict(model, enrich(only_usable(typed_sightings(sightings)), city, rules))
     # Repeats go last, so that only these few columns are shuffled.
-    fresh = scored.select(*_SCORE_KEY, "id", "price", "predicted").dropDuplicates(_SCORE_KEY)
+    fresh = without_repeats(scored.select(*_SCORE_KEY, "id", "price", "predicted"), _SCORE_KEY)
     writer = fresh.writeStream.format("parquet").option("path", f"{path}/rows")
     return start(sightings.sparkSession, writer, f"{path}/_progress", interval)
 

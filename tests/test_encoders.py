@@ -211,3 +211,5 @@ def test_text_dataset(spark, tables, duck):
     dataset = descriptions.build_text_dataset(spark, tables)
     assert_matches_sql(dataset.drop("embedding"), duck, TEXT_DATASET_WITHOUT_VECTORS)
     _assert_vectors_follow_texts(dataset)
+    as_stored = dataset.select("row_index").toPandas().row_index
+    assert abs(as_stored.autocorr()) < 0.15

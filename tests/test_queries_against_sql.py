@@ -1,11 +1,12 @@
 """Every query that has one right answer, against its restatement in DuckDB SQL."""
 
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rentlens.plans.catalog import ready_made_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_same_records, records
 
 
 def _cases():
@@ -15,6 +16,14 @@ def _cases():
             yield pytest.param(query, sql, id=name)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected queries, run a few at a time because each alone leaves most cores idle."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda run: records(run(spark, tables)), query) for query in selected}
+
+
 @pytest.mark.parametrize(("query", "sql"), list(_cases()))
-def test_query_equals_its_sql(spark, tables, duck, query, sql):
-    assert_matches_sql(query(spark, tables), duck, sql)
+def test_query_equals_its_sql(results, duck, query, sql):
+    assert_same_records(results[query].result(), duck.sql(sql).to_arrow_table().to_pylist())

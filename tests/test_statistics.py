@@ -205,6 +205,15 @@ def test_approximate_quartiles_are_rents_of_nearly_the_right_rank(spark, large_t
             assert (own <= rent).sum() >= (p - 0.01) * n - 1 and (own < rent).sum() <= (p + 0.01) * n + 1
 
 
+def test_an_estimate_ignores_repeats_and_partitioning(spark):
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id", "if(id % 2 = 0, '', NULL) AS blank")
+    once, twice = (
+        profile.approximate_distinct_counts(table, [], rows.columns).first()
+        for table in (rows, rows.union(rows).repartition(7))
+    )
+    assert once.id == twice.id == pytest.approx(100_000, rel=0.05) and once.blank == twice.blank == 1
+
+
 def test_distinct_estimates_are_within_five_percent(spark, large_tables):
     exact = duckdb_over(large_tables).sql("""
         SELECT if(grouping(outcode) = 1, 'all', 'outcode'), coalesce(outcode, 'all'), count(*), count(DISTINCT id),

@@ -1,5 +1,7 @@
 """Published tables, keyed tables and the database sink."""
 
+from types import SimpleNamespace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -55,6 +57,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert scratch_path(spark, "x").startswith(shared_folder(spark))
 
 
+def test_a_cluster_gets_no_folder_or_database_that_only_one_machine_sees():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    with pytest.raises(RuntimeError, match="embedded database"):
+        embedded_database_url(cluster)
+
+
 def test_upserts_equal_a_dictionary_through_pending_loads_and_rewrites(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["id"], ["turn"]), {key: (key, 0, 1.0) for key in range(5)}
     table.create(_load(spark, *expected.values()))

@@ -11,7 +11,7 @@ from rentlens.schemas import POLYGONS
 from rentlens.sources import tables
 from rentlens.sources.scrapes import watch_scrape_folder
 from rentlens.streaming import listings, summaries
-from rentlens.streaming.batches import watch_sightings
+from rentlens.streaming.batches import add_to_summary, start, watch_sightings, without_repeats
 from tests.support import box, scrape_body, sighting, sightings, tuples
 
 
@@ -110,3 +110,20 @@ def test_a_listing_counts_once_per_day_and_reason(spark, deliver, output):
     deliver(job, on(day, 1, "price_reduced"), on(day, 2, None), on("1999-01-01", 1, "New"), crash=True)
     deliver(job, on(day, 1, "new"), on(day, 2, None), on(None, 4, "new"))
     assert tuples(tables.read_table(spark, output)) == [(date(1999, 1, 1), 1, 0, 0), (date(2024, 5, 1), 2, 1, 1)]
+
+
+def test_totals_refuse_a_stream_that_starts_over(spark, output):
+    increments = small_table(spark, [("a", 1)], "name string, listings bigint")
+    add_to_summary(increments, ["name"], output, ("first", 0))
+    with pytest.raises(RuntimeError, match="count twice"):
+        add_to_summary(increments, ["name"], output, ("second", 0))
+
+
+def test_repeats_are_appended_once_within_and_across_batches(spark, deliver, output):
+    def job(stream):
+        writer = without_repeats(stream.select("id", "price"), ["id"]).writeStream.option("path", output)
+        return start(spark, writer.format("parquet"), f"{output}_progress", None)
+
+    deliver(job, *[sighting(1)] * 500, sighting(2, price=None), sighting(2, price=None))
+    deliver(job, sighting(1), sighting(3, price="£3"))
+    assert tuples(spark.read.parquet(output)) == [(1, "£1,500 pcm"), (2, None), (3, "£3")]

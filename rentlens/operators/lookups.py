@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -39,11 +39,10 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     estimate cannot decide this, because it does not see how many rows an explode or aggregate yields.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    measured = Observation()
+    rows = checkpointed(rows)
     columns = " + ".join(_bytes_in_memory(f"`{field.name}`", field.dataType) for field in rows.schema)
-    size = F.expr(f"zeroifnull(sum({_HASH_ENTRY_BYTES} + {columns}))")
-    rows = checkpointed(rows.observe(measured, size.alias("bytes")))
-    return F.broadcast(rows) if measured.get["bytes"] <= limit else rows.hint("merge")
+    [(size,)] = rows.selectExpr(f"zeroifnull(sum({_HASH_ENTRY_BYTES} + {columns}))").collect()
+    return F.broadcast(rows) if size <= limit else rows.hint("merge")
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

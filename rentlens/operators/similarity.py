@@ -94,15 +94,14 @@ class _Hits(NamedTuple):
 
 
 class _KeepMatches(Reducer):
+    """Passes on the pairs above a threshold at once, so that a tile full of near copies does not pile them up."""
+
     def __init__(self, threshold: float, visitors: Vectors, residents: Vectors):
         super().__init__(visitors, residents)
-        self.threshold, self.found = threshold, []
-
-    def add(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> None:
-        self.found.append(_Hits.above(self.threshold, visiting, visited, cosines))
+        self.threshold = threshold
 
-    def columns(self) -> list:
-        hits = _Hits.joined(self.found)
+    def add(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> list:
+        hits = _Hits.above(self.threshold, visiting, visited, cosines)
         ids = np.stack([self.visitors.ids[hits.visitor], self.residents.ids[hits.resident]])
         copies = np.stack([self.visitors.copies[hits.visitor], self.residents.copies[hits.resident]])
         in_order = ids[0] <= ids[1]
@@ -110,6 +109,8 @@ class _KeepMatches(Reducer):
 
 
 class _KeepCounts(Reducer):
+    """Counts, per visitor and threshold, the rows that its close residents stand for."""
+
     def __init__(self, thresholds: Sequence[float], visitors: Vectors, residents: Vectors):
         super().__init__(visitors, residents)
         self.thresholds, self.counts = thresholds, np.zeros((len(visitors.ids), len(thresholds)), np.int64)
@@ -119,11 +120,13 @@ class _KeepCounts(Reducer):
         for counts, threshold in zip(self.counts.T, self.thresholds, strict=True):
             np.add.at(counts, hits.visitor, self.residents.copies[hits.resident] * (hits.similarity > threshold))
 
-    def columns(self) -> list:
+    def finish(self) -> list:
         return [self.visitors.ids, to_lists(self.counts)]
 
 
 class _KeepBest(Reducer):
+    """Keeps each visitor's `count` most similar residents."""
+
     def __init__(self, count: int, visitors: Vectors, residents: Vectors):
         super().__init__(visitors, residents)
         self.count, self.found = count, []
@@ -137,7 +140,7 @@ class _KeepBest(Reducer):
         floor = self.best[visiting, :1] - TIE_TOLERANCE
         self.found.append(self._trimmed(_Hits.above(floor, visiting, visited, pooled[:, : len(visited)])))
 
-    def columns(self) -> list:
+    def finish(self) -> list:
         hits = _Hits.joined(self.found)
         hits = self._trimmed(hits.pick(hits.similarity > self.best[hits.visitor, 0] - TIE_TOLERANCE))
         return [self.visitors.ids[hits.visitor], self.residents.ids[hits.resident], hits.similarity]
@@ -228,7 +231,7 @@ def nearest_to(vectors: DataFrame, probes: pa.Table, count: int, above: float =
                 reducer = _KeepBest(count + 1, visitors, residents)
                 for some, cosines in cosine_blocks(visitors, np.arange(len(visitors.ids)), residents, visited):
                     reducer.add(some, visited, cosines)
-                yield pa.record_batch(reducer.columns(), schema=schema)
+                yield pa.record_batch(reducer.finish(), schema=schema)
 
     matches = vectors.mapInArrow(scan, _MATCHES).where("vector_id != other_id").where(F.col("similarity") > above)
     return _ranked(_shortlist(matches, count), count)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,12 +44,15 @@ class Reducer(ABC):
         self.visitors, self.residents = visitors, residents
 
     @abstractmethod
-    def add(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> None:
-        """Take in one matrix, with a row for each position in `visiting` and a column for each in `visited`."""
+    def add(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> list | None:
+        """Take in the cosines of the vectors at these positions. Return the columns of any rows that are final."""
 
-    @abstractmethod
-    def columns(self) -> list:
-        """The columns of the rows that leave the task."""
+    def finish(self) -> list | None:
+        """The columns of the rows that are left to give once the whole tile has been seen."""
+        return None
+
+
+ReducerFactory = Callable[[Vectors, Vectors], Reducer]
 
 
 def cosine_blocks(
@@ -84,6 +87,23 @@ def _meetings(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[np.ndar
             yield wishers[visits[cell]], at_home
 
 
+def _reduce_tile(rows: pa.Table, new_reducer: ReducerFactory, halved: bool) -> Iterator[list | None]:
+    visitor_rows, resident_rows = rows.filter(rows["cell"].is_null()), rows.filter(rows["cell"].is_valid())
+    if not visitor_rows.num_rows or not resident_rows.num_rows:
+        return
+    visitors, residents = Vectors(visitor_rows), Vectors(resident_rows)
+    reducer = new_reducer(visitors, residents)
+    mirror = new_reducer(residents, visitors) if halved and visitors.ids[0] not in residents.ids else None
+    for visiting, visited in _meetings(visitor_rows, resident_rows):
+        for some, cosines in cosine_blocks(visitors, visiting, residents, visited):
+            yield reducer.add(some, visited, cosines)
+            if mirror:
+                yield mirror.add(visited, some, cosines.T)
+    yield reducer.finish()
+    if mirror:
+        yield mirror.finish()
+
+
 @dataclass(frozen=True)
 class Tiling:
     """Who meets whom. In each `tile`, numbered below `tiles`, a visitor meets the residents of its `cells`.
@@ -96,31 +116,21 @@ class Tiling:
     tiles: int
     halved: bool = False
 
-    def compare(self, new_reducer: Callable[[Vectors, Vectors], Reducer], schema: str) -> DataFrame:
+    def compare(self, new_reducer: ReducerFactory, schema: str) -> DataFrame:
         """The rows that the reducers keep from all tiles."""
         arrow_schema, halved = to_arrow_schema(StructType.fromDDL(schema)), self.halved
 
-        def compare_tile(visitor_rows: pa.Table, resident_rows: pa.Table) -> pa.Table:
-            if not visitor_rows.num_rows or not resident_rows.num_rows:
-                return arrow_schema.empty_table()
-            visitors, residents = Vectors(visitor_rows), Vectors(resident_rows)
-            reducer = new_reducer(visitors, residents)
-            mirror = new_reducer(residents, visitors) if halved and visitors.ids[0] not in residents.ids else None
-            for visiting, visited in _meetings(visitor_rows, resident_rows):
-                for some, cosines in cosine_blocks(visitors, visiting, residents, visited):
-                    reducer.add(some, visited, cosines)
-                    if mirror:
-                        mirror.add(visited, some, cosines.T)
-            return pa.concat_tables(pa.table(one.columns(), schema=arrow_schema) for one in (reducer, mirror) if one)
-
-        return self._by_tile(self.visitors).cogroup(self._by_tile(self.residents)).applyInArrow(compare_tile, schema)
-
-    def _by_tile(self, side: DataFrame) -> GroupedData:
-        tasks = min(self.tiles, _MAX_TASKS)
-        # Both sides stem from one table, and a cogroup confuses their columns unless they are named afresh.
-        dealt = side.toDF(*side.columns).withColumn("task", (F.col("tile") % tasks).cast("int"))
+        def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for columns in _reduce_tile(pa.Table.from_batches(batches), new_reducer, halved):
+                if columns and len(columns[0]):
+                    yield pa.record_batch(columns, schema=arrow_schema)
+
+        tasks, shared = min(self.tiles, _MAX_TASKS), ("tile", "vector_id", "copies", "embedding")
+        visitors, residents = self.visitors.select(*shared, "cells"), self.residents.select(*shared, "cell")
+        both = visitors.unionByName(residents, allowMissingColumns=True)
         # Tiles take equally long, so they are dealt out in turn. Hashing would give some tasks three and others none.
-        return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
+        dealt = both.withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "tile").applyInArrow(compare_tile, schema)
 
 
 def complete_tiling(vectors: DataFrame, count: int, tile_side: int = TILE_SIDE) -> Tiling:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators.dedupe import first_per_key, last_per_key
@@ -89,8 +89,9 @@ class KeyedTable:
         return 1 if len(pending) >= MAX_PENDING_LOADS else len(version.folders)
 
     def _write(self, previous: Version | None, rows: DataFrame, kept: int, batches: dict[str, int]) -> None:
-        folder, written = tables.new_folder(), Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.path}/{folder}")
+        folder = tables.new_folder()
+        rows.write.parquet(f"{self.path}/{folder}")
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}").count()
         folders, sizes = (previous.folders[:kept], previous.note["rows"][:kept]) if kept else ([], [])
-        note = {"schema": rows.schema.jsonValue(), "rows": [*sizes, written.get["rows"]], "batches": batches}
+        note = {"schema": rows.schema.jsonValue(), "rows": [*sizes, written], "batches": batches}
         tables.commit(self.spark, self.path, previous, [*folders, folder], note)

@@ -7,21 +7,22 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for `path`, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def require(spark: SparkSession, path: str) -> None:
     """Fail plainly unless a file or folder lies at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(f"There is nothing at {path}")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` made absolute and given its scheme, as file scans report it."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
@@ -34,13 +35,13 @@ def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
 
 def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in `folder` that match a glob pattern."""
-    system, location = _locate(spark, f"{folder}/{pattern}")
+    system, location = locate(spark, f"{folder}/{pattern}")
     return [match.getPath().getName() for match in system.globStatus(location) or []]
 
 
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The last of `names`, without fetching the others from the JVM."""
-    system, location = _locate(spark, f"{folder}/{pattern}")
+    system, location = locate(spark, f"{folder}/{pattern}")
     matches = system.globStatus(location)
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
@@ -48,7 +49,7 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     require(spark, path)
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -58,7 +59,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. Fails if `path` is taken."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:

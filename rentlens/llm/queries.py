@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from rentlens.llm import spans
 from rentlens.llm.decontamination import find_contamination
+from rentlens.llm.exact import ExactDeduplicator
 from rentlens.llm.frames import held_out
+from rentlens.llm.language_model import fit_language_model
+from rentlens.llm.licenses import scan_licenses
 from rentlens.llm.packing import pack_documents
 from rentlens.llm.quality import fit_quality
+from rentlens.llm.repeats import remove_repeats
 from rentlens.llm.simhash import near_duplicate_groups
 from rentlens.llm.toxicity import fit_toxicity
-from rentlens.sources.tables import input_table
+from rentlens.sources.tables import input_path, input_table
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 GOOD_FROM = 0.3
@@ -68,3 +72,33 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = fit_quality(docs, input_table(spark, tables, "labels").where(~held_out(5)))
     predicted = (F.col("score") >= GOOD_FROM).cast("int")
     return model.score(docs).select("doc_id", held_out(5).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, which row stays of those whose texts are equal but for white space, and how many they are."""
+    decisions = ExactDeduplicator.run_over(spark, input_path(tables, "documents")).decisions()
+    return decisions.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, how much is cut because an earlier one has the same 50 bytes, and a digest of what remains."""
+    return remove_repeats(_documents(spark, tables)).select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        spans.total_length(F.col("removed")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, its log10 probability under an n-gram model of nine tenths of the corpus, and under word counts."""
+    docs = _documents(spark, tables)
+    model = fit_language_model(docs.where(~held_out(10)))
+    scores = model.score(docs).withColumns({"held_out": held_out(10), "train_tokens": F.lit(model.train_tokens).cast("long")})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, the known licence that its whole text is, or that one of its lines declares."""
+    return scan_licenses(_documents(spark, tables))

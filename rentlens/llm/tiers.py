@@ -3,7 +3,7 @@
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 
@@ -97,9 +97,10 @@ def pack(lengths: Sequence[int], tiers: Sequence[int]) -> list[Window]:
     A document goes to the shortest of the `tiers` that holds it, after whole windows of the longest are cut
     off. Fewer tokens than the shortest tier are left in the end, and get windows of falling powers of two.
     """
-    sizes = sorted({*tiers, *(1 << bit for bit in range((min(tiers) - 1).bit_length()))}, reverse=True)
+    longest_first = list(pairwise([*sorted(set(tiers), reverse=True), 0]))
+    remnants = [(1 << bit, 0) for bit in reversed(range((min(tiers) - 1).bit_length()))]
     waiting = sorted(Piece(length, document, 0) for document, length in enumerate(lengths) if length)
-    return [window for size, shorter in zip(sizes, [*sizes[1:], 0]) for window in _pack_tier(waiting, size, shorter)]
+    return [window for size, shorter in longest_first + remnants for window in _pack_tier(waiting, size, shorter)]
 
 
 def step_groups(windows: Sequence[Window], ranks: int, tokens_per_rank: int) -> Iterator[list[tuple[int, Window]]]:

@@ -1,6 +1,7 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import atexit
+import pickle
 import shutil
 import tempfile
 import uuid
@@ -9,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -95,6 +96,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+class _WithCode:
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_object(context: SparkContext, value: object) -> Broadcast:
+    """Broadcast a value of bounded size with the code of its classes, which executors need not have installed."""
+    return context.broadcast(_WithCode(value))
+
+
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Any]], at_once: int = 8) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:

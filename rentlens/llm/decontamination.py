@@ -18,6 +18,7 @@ from rentlens.llm.arrays import cut_out, lists_by_row, merge_intervals, ranges
 from rentlens.llm.frames import BOX, boxed, spare_name, stored, unboxed
 from rentlens.llm.hashing import HashSet, chain
 from rentlens.llm.words import LOWER_ALPHANUMERIC, Words, text_chunks, with_text_columns
+from rentlens.session import broadcast_object
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 128 << 20
@@ -99,7 +100,7 @@ class _GramSet:
 
 
 def _with_hits(docs: DataFrame, grams: DataFrame) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(_GramSet.of(grams.toArrow()))
+    shared = broadcast_object(docs.sparkSession.sparkContext, _GramSet.of(grams.toArrow()))
     schema = "n_words long, " + ", ".join(f"{name} {kind}" for name, kind in _HITS.items())
     return with_text_columns(docs, lambda texts: shared.value.scan(texts), schema)
 

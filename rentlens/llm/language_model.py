@@ -10,6 +10,7 @@ context of a text's first word. Tokens and n-grams are told apart by their 64-bi
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -85,14 +86,18 @@ def _counted(texts: pa.Array, order: int) -> Iterator[tuple[int, np.ndarray, np.
     return ((n, *np.unique(np.concatenate(keys), return_counts=True)) for n, keys in enumerate(chunks, 1))
 
 
-@dataclass(frozen=True)
-class _Counts:
-    """Some segments in memory: their filter, and their sorted tokens with exact counts."""
+class _Counts(NamedTuple):
+    """Some segments in memory: the words of their filter, and their sorted tokens with exact counts."""
 
-    filter: bloom.LogFrequencyFilter
+    words: np.ndarray
+    word_offsets: np.ndarray
     tokens: np.ndarray
     token_counts: np.ndarray
 
+    @property
+    def filter(self) -> bloom.LogFrequencyFilter:
+        return bloom.LogFrequencyFilter(self.words, self.word_offsets)
+
     def exact(self, keys: np.ndarray) -> np.ndarray:
         places, counts = find(self.tokens, keys), np.zeros(len(keys), np.int64)
         counts[places >= 0] = self.token_counts[places[places >= 0]]
@@ -155,10 +160,10 @@ class LanguageModel:
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         if 8 * self.filter_words + 16 * self.vocabulary > max_broadcast_bytes:
             return self._score_by_shuffle(texts, scorer)
-        shared = docs.sparkSession.sparkContext.broadcast(self._gathered())
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(self._gathered()))
 
         def score_chunk(chunk: pa.Array) -> list[np.ndarray]:
-            counts = shared.value
+            counts = _Counts(*shared.value)
             return scorer.scores(chunk, lambda keys: counts.filter.levels(keys, scorer.highest_level), counts.exact)
 
         return with_text_columns(texts, score_chunk, _SCORES_SCHEMA).drop("text")
@@ -175,7 +180,7 @@ class LanguageModel:
             words[word_offsets[row.segment] : word_offsets[row.segment + 1]] = np.frombuffer(row.words, np.uint64)
             own = slice(token_offsets[row.segment], token_offsets[row.segment + 1])
             tokens[own], token_counts[own] = (np.frombuffer(x, np.uint64) for x in (row.tokens, row.token_counts))
-        return _Counts(bloom.LogFrequencyFilter(words, word_offsets), tokens, token_counts)
+        return _Counts(words, word_offsets, tokens, token_counts)
 
     def _score_by_shuffle(self, texts: DataFrame, scorer: _Scorer) -> DataFrame:
         """Each block of texts asks the segments about its distinct n-grams, and is scored from their answers."""
@@ -191,7 +196,7 @@ class LanguageModel:
             if not len(segment) or not len(inbox):
                 return inbox.slice(0, 0)
             words, *tokens = (np.frombuffer(segment[x][0].as_buffer(), np.uint64) for x in ("words", "tokens", "token_counts"))
-            counts = _Counts(bloom.LogFrequencyFilter(words, np.array([0, len(words)])), *tokens)
+            counts = _Counts(words, np.array([0, len(words)]), *tokens)
             [keys], sizes = unpacked(inbox["payload"], [8])
             levels = counts.filter.levels(keys, scorer.highest_level)
             hits = np.flatnonzero(levels)

@@ -18,6 +18,7 @@ from rentlens.llm.arrays import byte_strings, offsets_of
 from rentlens.llm.tiers import pack, step_groups
 from rentlens.llm.tokens import Encoder
 from rentlens.llm.words import text_chunks
+from rentlens.session import broadcast_object
 
 TIERS = (512, 1024, 2048, 4096)
 POOL_BYTES = 12 << 20
@@ -71,7 +72,7 @@ def pack_documents(
     A null or empty text is its end token alone, and a long one spans several sequences. Every row is packed,
     whether its id is repeated or null. Other columns are ignored, and an empty table gives no pieces.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    encoder = broadcast_object(docs.sparkSession.sparkContext, Encoder(Path(tokenizer_file).read_text("utf-8")))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << _LOCAL_ID_BITS

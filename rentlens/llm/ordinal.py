@@ -35,6 +35,19 @@ def _improve_thresholds(scores: np.ndarray, grades: np.ndarray, cuts: np.ndarray
         cuts[k] = np.clip(moved, cuts[k - 1] + _MIN_THRESHOLD_GAP, cuts[k + 1] - _MIN_THRESHOLD_GAP)
 
 
+def _best_stretch(scores: np.ndarray, grades: np.ndarray, cuts: np.ndarray, lasso: float, ridge: float) -> float:
+    """By how much to stretch the weights and the upper thresholds together, which single steps would do only slowly.
+
+    `lasso` and `ridge` are the present totals of the two penalties.
+    """
+
+    def objective(factor: float) -> float:
+        reach, exceed = _bracket(factor * scores, grades, np.append(cuts[:2], factor * cuts[2:]))
+        return np.log(np.maximum(reach - exceed, 1e-300)).sum() - lasso * factor - ridge * factor**2
+
+    return max((1.0, 0.95, 1.05, 1.2), key=objective)
+
+
 def fit(
     rows_with: list[np.ndarray], grades: np.ndarray, grade_count: int, lasso: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -57,4 +70,6 @@ def fit(
         if np.abs(weights - before).max(initial=0) < _TOLERANCE:
             break
         _improve_thresholds(scores, grades, cuts)
+        factor = _best_stretch(scores, grades, cuts, lasso @ weights, ridge * weights @ weights / 2)
+        weights, scores, cuts[2:] = factor * weights, factor * scores, factor * cuts[2:]
     return weights, cuts[1:-1]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm import ordinal
-from rentlens.llm.arrays import lists_by_row, offsets_of
+from rentlens.llm.arrays import lists_by_row, offsets_of, run_heads
 from rentlens.llm.frames import boxed, labelled_sample, stored, unboxed
 from rentlens.llm.hashing import HashSet, eight_bytes_at, scramble
 from rentlens.llm.words import LOWER_ALPHANUMERIC, Words, with_text_columns
@@ -24,23 +24,25 @@ REJECT_FROM = 0.5
 # A word also counts as its first bytes, so that the forms of one stem share their evidence.
 _STEM_BYTES = (4, 6)
 # A term is selected if it raises the odds of abuse this many times, with this log-likelihood ratio.
-_MIN_ODDS_RATIO, _MIN_EVIDENCE = 8.0, 8.0
-_LASSO, _RIDGE = 0.1, 0.02
+_MIN_ODDS_RATIO, _MIN_EVIDENCE = 40.0, 8.0
+# The L1 penalty falls with a term's examples, so that common terms explain what rare ones only happen to share.
+_LASSO, _RIDGE = 2.0, 0.001
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word and stem, in the order of the texts."""
+    """The text and the hash of every term. Each word gives its stems, the shortest first, and then itself."""
     words = Words.of(texts, LOWER_ALPHANUMERIC)
     whole, heads, sizes = words.hashes(), eight_bytes_at(words.data)[words.starts], words.ends - words.starts
     stems = [np.where(sizes >= size, scramble(heads & ((1 << 8 * size) - 1)), whole) for size in _STEM_BYTES]
-    return np.repeat(words.texts, 1 + len(stems)), np.stack([whole, *stems], axis=1).ravel()
+    return np.repeat(words.texts, 1 + len(stems)), np.stack([*stems, whole], axis=1).ravel()
 
 
 def _present(terms: HashSet, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and one of `terms` that it holds."""
+    """The distinct pairs of a text and one of `terms` that it holds. A word counts only for its first such term."""
     holders, hashes = _terms(texts)
     at, term = terms.matches(hashes)
-    return np.divmod(np.unique(holders[at] * (1 << 32) + term), 1 << 32)
+    first = run_heads(at // (1 + len(_STEM_BYTES)))
+    return np.divmod(np.unique(holders[at[first]] * (1 << 32) + term[first]), 1 << 32)
 
 
 @dataclass(frozen=True)
@@ -119,10 +121,15 @@ def fit_toxicity(
     terms they hold. Copies of a text count once per label, null labels not at all, and negative ones as clean.
     Without examples of both kinds no term is selected, and the model rejects nothing.
     """
-    sample = labelled_sample(docs, labels, label, max_examples).groupBy("text", "label").agg(F.min("doc_id").alias("id"))
+    labelled = labelled_sample(docs, labels, label, max_examples)
+    sample = labelled.groupBy("text", "label").agg(F.min("doc_id").alias("id"))
     examples = stored(sample, "toxicity-examples")
     terms = _marking_terms(examples, max_terms)
-    held = with_text_columns(examples, lambda texts: [lists_by_row(*_present(terms, texts), len(texts))], "held array<int>")
+
+    def term_lists(texts: pa.Array) -> list[pa.Array]:
+        return [lists_by_row(*_present(terms, texts), len(texts))]
+
+    held = with_text_columns(examples, term_lists, "held array<int>")
     table = held.select("id", "label", "held").toArrow().sort_by("id")
     features, grades = table["held"].combine_chunks(), np.maximum(table["label"].to_numpy(), 0)
     if grades.max(initial=0) <= 1:
@@ -132,5 +139,5 @@ def fit_toxicity(
     sizes = np.bincount(columns, minlength=len(terms.ordered))
     rows_with = np.split(rows[np.argsort(columns, kind="stable")], offsets_of(sizes))[1:-1]
     grade_count = max(2, int(grades.max(initial=0)) + 1)
-    weights, thresholds = ordinal.fit(rows_with, grades, grade_count, _LASSO * np.sqrt(sizes), _RIDGE)
+    weights, thresholds = ordinal.fit(rows_with, grades, grade_count, _LASSO / (sizes + 1), _RIDGE)
     return ToxicityModel(HashSet(terms.ordered[weights > 0]), weights[weights > 0], thresholds)

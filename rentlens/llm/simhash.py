@@ -76,7 +76,7 @@ def _candidate_lists(distinct: DataFrame, max_distance: int, tile_size: int) ->
     """
     masks = _key_masks(distinct.count(), max_distance, tile_size)
     keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in masks])
-    keyed = distinct.select("fingerprint", "id", F.posexplode(keys).alias("mask", "key"))
+    keyed = distinct.select("fingerprint", F.posexplode(keys).alias("mask", "key"))
     crowded = keyed.groupBy("mask", "key").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 2")
     tiles = F.coalesce("tiles", F.lit(2))
     own = F.pmod(F.xxhash64("fingerprint"), tiles)
@@ -84,7 +84,7 @@ def _candidate_lists(distinct: DataFrame, max_distance: int, tile_size: int) ->
         keyed.join(lookup_side(crowded), ["mask", "key"], "left")
         .withColumn("partner", F.explode(F.array_remove(F.sequence(F.lit(0), tiles - 1), own)))
         .groupBy("mask", "key", F.least(own, "partner"), F.greatest(own, "partner"))
-        .agg(F.collect_list(F.struct("fingerprint", "id")).alias("members"))
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
         .where(F.size("members") > 1)
         .select("members")
     )
@@ -96,28 +96,28 @@ def _spanning_links(lists: DataFrame, max_distance: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["members"].value_lengths().to_numpy()
-            fingerprints, ids = (field.to_numpy() for field in batch["members"].flatten().flatten())
-            roots, stops = np.arange(len(ids)), np.cumsum(sizes)[owners(sizes)]
+            fingerprints = batch["members"].flatten().to_numpy()
+            roots, stops = np.arange(len(fingerprints)), np.cumsum(sizes)[owners(sizes)]
             for left, right in close_pairs(fingerprints.view(np.uint64), stops, max_distance):
                 unite(roots, left, right)
-            lowest = ids.copy()
-            np.minimum.at(lowest, roots, ids)
-            linked = lowest[roots] != ids
-            yield pa.record_batch({"id": ids[linked], "lowest": lowest[roots][linked]})
+            linked = fingerprints[roots] != fingerprints
+            yield pa.record_batch({"fingerprint": fingerprints[linked], "lowest": fingerprints[roots[linked]]})
 
-    return lists.mapInArrow(compare, "id long, lowest long")
+    return lists.mapInArrow(compare, "fingerprint long, lowest long")
 
 
 def link_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE) -> DataFrame:
     """Add to rows of `id` and `fingerprint` the smallest id that steps of `max_distance` bits reach, as `component`.
 
-    The result is exact for any `tile_size`, which only bounds the work of a task.
+    `group` is the smallest fingerprint that they reach, which tells groups apart even where ids repeat. The result
+    is exact for any `tile_size`, which only bounds the work of a task.
     """
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("id")), "fingerprints")
     links = _spanning_links(_candidate_lists(distinct, max_distance, tile_size), max_distance)
-    components = distinct.join(connected_components(links), F.col("id") == F.col("node"), "left")
-    named = components.select("fingerprint", F.coalesce("component", "id").alias("component"))
-    return salted_lookup(rows, named, ["fingerprint"], spread_by=["id"])
+    linked = distinct.join(connected_components(links).toDF("fingerprint", "group"), "fingerprint", "left")
+    grouped = linked.withColumn("group", F.coalesce("group", "fingerprint"))
+    named = with_group_summary(grouped, ["group"], [F.min("id").alias("component")], spread_by=["fingerprint"])
+    return salted_lookup(rows, named.drop("id"), ["fingerprint"], spread_by=["id"])
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -147,7 +147,8 @@ def drop_near_duplicates(
     """
     row = F.struct("id", "text_key")
     summaries = [F.min(row).alias("first"), F.count_if(F.col("id") == F.col("component")).alias("rivals")]
-    ranked = with_group_summary(_grouped(docs, shingle_words, max_distance), ["component"], summaries, ["id"])
+    groups = stored(_grouped(docs, shingle_words, max_distance), "simhash-groups")
+    ranked = with_group_summary(groups, ["group"], summaries, spread_by=["id"])
     exceptions = ranked.where((row != F.col("first")) | (F.col("rivals") > 1))
     fates = lookup_side(exceptions.select("id", "text_key", (row == F.col("first")).alias("tied")).distinct())
     keyed = boxed(docs).withColumns({"id": ordering_id(), "text_key": F.xxhash64("text")})

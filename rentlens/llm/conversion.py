@@ -59,7 +59,7 @@ def _http_captures(archive: dict) -> Iterator[dict]:
 
 
 def _revisits_by_file(archives: DataFrame, precedence: Column, min_bytes: int) -> DataFrame:
-    captures = archive_files.map_archives(archives, _http_captures, _CAPTURES).where(F.col("payload_bytes") >= min_bytes)
+    captures = archive_files.map_archives(archives, _http_captures, _CAPTURES).where(f"payload_bytes >= {min_bytes}")
     claim = F.struct(precedence.alias("precedence"), "file_name", "offset", "record_id", "url", "date").alias("claim")
     claims = stored(captures.select("payload_sha256", claim), "captures")
     grouped = with_group_summary(claims, ["payload_sha256"], [F.min("claim").alias("first")], ["claim.record_id"])
@@ -124,9 +124,11 @@ def convert_archives(
                 if isinstance(record, arc.Damage):
                     entry["problems"].append(f"{record.problem} at byte {record.offset}")
                 else:
-                    sink.write(archive_files.gzip_member(_converted(record, source, name, originals.get(record.offset))))
+                    converted = _converted(record, source, name, originals.get(record.offset))
+                    sink.write(archive_files.gzip_member(converted))
                     entry["records"] += 1
         yield entry | {"revisits": len(originals)}
 
     revisits = _revisits_by_file(archives, F.col("date") if precedence is None else precedence, min_revisit_bytes)
-    return tables.write_table(archive_files.map_archives(archives.join(revisits, "file_name", "left"), convert, _MANIFEST), output)
+    manifest = archive_files.map_archives(archives.join(revisits, "file_name", "left"), convert, _MANIFEST)
+    return tables.write_table(manifest, output)

@@ -129,10 +129,11 @@ class ExactDeduplicator:
     def _fetch(self, claims: DataFrame) -> DataFrame:
         """Add the normalised text that each claim points to, as `normal`."""
         wanted = lookup_side(claims.select("*", "claim.file", "claim.row"))
-        return _located(self._scan()).join(wanted, _LOCATOR).select(*claims.columns, normalised(F.col("text")).alias("normal"))
+        normal = normalised(F.col("text")).alias("normal")
+        return _located(self._scan()).join(wanted, _LOCATOR).select(*claims.columns, normal)
 
     def _disputed(self, batch: DataFrame) -> DataFrame:
-        """The digests whose new rows differ in their bytes, or have displaced the only earlier row that the state had."""
+        """The digests whose rows differ in their bytes, or whose earlier keeper a new row has displaced unchecked."""
         arrivals = batch.where("claim IS NOT NULL").select("digest", "claim")
         hits = batch.where("group_size > 1").select("digest", "keeper", "group_size")
         involved = salted_lookup(arrivals, hits.select("digest"), ["digest"], ["claim"])
@@ -151,7 +152,8 @@ class ExactDeduplicator:
             checked = states.unionByName(batch.rows.where("keeper IS NULL"), allowMissingColumns=True).fillna(False)
             folder = tables.new_folder()
             checked.write.parquet(f"{self.path}/{folder}")
-            folders, note = version.folders if version else [], {"schema": checked.schema.jsonValue(), "batch": batch_id}
+            folders = version.folders if version else []
+            note = {"schema": checked.schema.jsonValue(), "batch": batch_id}
             tables.commit(self.spark, self.path, version, [*folders, folder], note)
         batch.discard()
 

@@ -33,6 +33,7 @@ _END = np.uint64(0x5BD1E9955BD1E995)
 _BASE_PRIOR = 0.1
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 _SCORES_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
+_SEGMENT_ARRAYS = ("words", "tokens", "token_counts")
 # Bytes on the way to a segment: key, order and count. On the way back: level and exact count.
 _COUNTED, _ANSWERED = [8, 1, 4], [1, 8]
 
@@ -134,7 +135,8 @@ class _Scorer:
             seen, context = (bloom.typical_counts(x, self.floors) for x in (levels, context_levels))
             share_per_count = self.settings.max_share / (context + self.settings.half_trust)
             chances = share_per_count * seen + (1 - share_per_count * context) * chances
-        per_text = [np.bincount(grams.texts, x) for x in (None, exact > 0, np.log10(self._unigram(exact)), np.log10(chances))]
+        per_token = (None, exact > 0, np.log10(self._unigram(exact)), np.log10(chances))
+        per_text = [np.bincount(grams.texts, values) for values in per_token]
         return [per_text[0], per_text[1].astype(np.int64), *per_text[2:]]
 
 
@@ -150,13 +152,14 @@ class LanguageModel:
     filter_words: int
 
     def score(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-        """For each row, `doc_id`, `n_tokens`, how many of them are `n_known` from training, and two log10 probabilities.
+        """For each row `doc_id`, `n_tokens`, how many of them are `n_known` from training, and two log10 probabilities.
 
         `score` is that of the filter's smoothed n-grams, and `base_score` that of exact token counts plus 0.1, as a
         yardstick. A null or empty text is its end token alone. Rows with repeated or null ids are scored like any
         other, and further columns are ignored. Whether the model fits `max_broadcast_bytes` changes no score.
         """
-        scorer = _Scorer(self.settings, bloom.level_floors(self.settings.count_base), self.train_tokens, self.vocabulary)
+        floors = bloom.level_floors(self.settings.count_base)
+        scorer = _Scorer(self.settings, floors, self.train_tokens, self.vocabulary)
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         if 8 * self.filter_words + 16 * self.vocabulary > max_broadcast_bytes:
             return self._score_by_shuffle(texts, scorer)
@@ -195,7 +198,7 @@ class LanguageModel:
         def answer(segment: pa.Table, inbox: pa.Table) -> pa.Table:
             if not len(segment) or not len(inbox):
                 return inbox.slice(0, 0)
-            words, *tokens = (np.frombuffer(segment[x][0].as_buffer(), np.uint64) for x in ("words", "tokens", "token_counts"))
+            words, *tokens = (np.frombuffer(segment[name][0].as_buffer(), np.uint64) for name in _SEGMENT_ARRAYS)
             counts = _Counts(words, np.array([0, len(words)]), *tokens)
             [keys], sizes = unpacked(inbox["payload"], [8])
             levels = counts.filter.levels(keys, scorer.highest_level)
@@ -212,7 +215,8 @@ class LanguageModel:
             return pa.table([rows["doc_id"], *map(np.concatenate, parts)], ["doc_id", *_SCORES])
 
         questions = blocks.groupBy("block").applyInArrow(ask, MESSAGES).groupBy("receiver")
-        answers = ScratchTable(self.segments.groupBy("segment").cogroup(questions).applyInArrow(answer, MESSAGES), "counts")
+        answered = self.segments.groupBy("segment").cogroup(questions).applyInArrow(answer, MESSAGES)
+        answers = ScratchTable(answered, "ngram-counts")
         together = blocks.groupBy("block").cogroup(answers.rows.groupBy("receiver"))
         return together.applyInArrow(score_block, f"doc_id long, {_SCORES_SCHEMA}")
 
@@ -254,4 +258,5 @@ def fit_language_model(
     schema = "segment long, words binary, tokens binary, token_counts binary, " + ", ".join(f"{x} long" for x in totals)
     counted = docs.select("text").mapInArrow(count, MESSAGES)
     segments = ScratchTable(counted.groupBy("receiver").applyInArrow(build, schema), "ngram-filter").rows
-    return LanguageModel(segments, segment_count, settings, *segments.agg(*[F.zeroifnull(F.sum(x)) for x in totals]).first())
+    sums = segments.agg(*[F.zeroifnull(F.sum(name)) for name in totals]).first()
+    return LanguageModel(segments, segment_count, settings, *sums)

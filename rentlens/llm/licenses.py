@@ -66,7 +66,8 @@ def canonical_lines(text: Column) -> Column:
 
     lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit(" & "), F.lit(" and "))
     lines = F.split(F.regexp_replace(lowered, _IGNORED, ""), "\n")
-    plain = F.transform(lines, lambda line: F.trim(F.array_join(F.transform(F.split(line, _NOT_WORDS), respelled), " ")))
+    words = F.transform(lines, lambda line: F.transform(F.split(line, _NOT_WORDS), respelled))
+    plain = F.transform(words, lambda line: F.trim(F.array_join(line, " ")))
     return F.array_remove(plain, "")
 
 
@@ -91,13 +92,15 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """
     catalogue = built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue
     canonical = catalogue.withColumn("text", F.array_join(canonical_lines(F.col("text")), " ")).where("text != ''")
-    known = canonical.groupBy(_digest(F.col("text")).alias("digest")).agg(F.min(F.struct("license_id", "category")).alias("entry"))
+    entry = F.min(F.struct("license_id", "category")).alias("entry")
+    known = canonical.groupBy(_digest(F.col("text")).alias("digest")).agg(entry)
 
     lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     units = F.array_prepend("lines", F.array_join("lines", " "))
     digests = lines.select("doc_id", F.transform(units, _digest).alias("digests"))
     # An outer explode keeps the optimizer from computing the digests a second time, to filter out empty lists.
-    candidates = digests.select("doc_id", F.col("digests")[0].alias("whole"), F.posexplode_outer("digests").alias("unit", "digest"))
+    each_unit = F.posexplode_outer("digests").alias("unit", "digest")
+    candidates = digests.select("doc_id", F.col("digests")[0].alias("whole"), each_unit)
     found = candidates.join(lookup_side(known), "digest", "left").where("unit = 0 OR entry IS NOT NULL")
     first = F.min(F.when(F.col("entry").isNotNull(), F.struct("unit", "entry"))).alias("first")
     return (

@@ -49,7 +49,7 @@ def _byte_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     data, offsets = flat_bytes(texts)
     sizes = np.diff(offsets)
     histograms = np.bincount(owners(sizes) * 256 + data, minlength=256 * len(texts)).reshape(-1, 256)
-    shares = {f"{kind}_share": histograms[:, mask].sum(axis=1) / np.maximum(sizes, 1) for kind, mask in _IS_KIND.items()}
+    shares = {f"{kind}_share": histograms @ mask / np.maximum(sizes, 1) for kind, mask in _IS_KIND.items()}
     return {"log_bytes": np.log1p(sizes), **shares}
 
 

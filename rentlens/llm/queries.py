@@ -95,7 +95,8 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, its log10 probability under an n-gram model of nine tenths of the corpus, and under word counts."""
     docs = _documents(spark, tables)
     model = fit_language_model(docs.where(~held_out(10)))
-    scores = model.score(docs).withColumns({"held_out": held_out(10), "train_tokens": F.lit(model.train_tokens).cast("long")})
+    train_tokens = F.lit(model.train_tokens).cast("long")
+    scores = model.score(docs).withColumns({"held_out": held_out(10), "train_tokens": train_tokens})
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

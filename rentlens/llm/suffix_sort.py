@@ -31,7 +31,7 @@ _SAMPLES_PER_BUCKET = 64
 
 @dataclass(frozen=True)
 class _Route:
-    """The positions `sent` to `buckets`, in that order, and those `spared` because one of them, `stand_ins`, is equal."""
+    """The positions `sent` to `buckets`, in order, and those `spared` because the sent ones `stand_ins` equal them."""
 
     sent: np.ndarray
     buckets: np.ndarray
@@ -75,10 +75,12 @@ def _splitters(blocks: DataFrame, width: int, bytes_per_bucket: int) -> np.ndarr
         for block in map(Block.of, single_rows(batches)):
             random = np.random.default_rng(block.number)
             count = random.poisson(len(block.data) * _SAMPLES_PER_BUCKET / bytes_per_bucket)
-            drawn = sliding_window_view(np.pad(block.data, (0, width)), width)[random.integers(len(block.data), size=count)]
+            windows = sliding_window_view(np.pad(block.data, (0, width)), width)
+            drawn = windows[random.integers(len(block.data), size=count)]
             yield pa.record_batch({"window": byte_strings(drawn, width * np.arange(count + 1)).cast(pa.binary())})
 
-    in_order = blocks.mapInArrow(sample, "window binary").orderBy("window").withColumn("n", F.monotonically_increasing_id())
+    sampled = blocks.mapInArrow(sample, "window binary")
+    in_order = sampled.orderBy("window").withColumn("n", F.monotonically_increasing_id())
     chosen = in_order.where(F.col("n") % _SAMPLES_PER_BUCKET == 0).select("window").toArrow()
     return np.unique(np.array(chosen["window"].to_pylist(), f"S{width}"))[1:]
 
@@ -147,7 +149,8 @@ class _Sorter:
             order, differs = windows.sort(keys)
             ranks = np.empty_like(order)
             ranks[order] = np.cumsum(differs) - 1
-            return replies(inbox, sizes, [ranks], [name_bytes]).append_column("names", [np.full(len(sizes), differs.sum())])
+            distinct = np.full(len(sizes), differs.sum())
+            return replies(inbox, sizes, [ranks], [name_bytes]).append_column("names", [distinct])
 
         answered = self._ask(windows, rank, f"{MESSAGES}, names long", ids=False)
         counts = answered.rows.select("sender", "names").distinct().toArrow()
@@ -158,7 +161,8 @@ class _Sorter:
 
         def attach(row: pa.Table, route: _Route, ranks: np.ndarray) -> pa.Table:
             block = Block.of(row)
-            names, by_position = first_names.value[route.buckets] + ranks.astype(np.int64), np.empty(len(block.data), np.int64)
+            names = first_names.value[route.buckets] + ranks.astype(np.int64)
+            by_position = np.empty(len(block.data), np.int64)
             by_position[route.sent], by_position[route.spared] = names, names[route.stand_ins]
             column = [[packed([by_position[windows.starts(block)]], [name_bytes])]]
             return row.select(kept.names).append_column(windows.column, column)

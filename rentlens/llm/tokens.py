@@ -1,6 +1,7 @@
 """Turning texts into token ids with a tokenizer of the `tokenizers` library."""
 
 import os
+import string
 from itertools import chain
 
 import numpy as np
@@ -8,27 +9,54 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rentlens.llm.arrays import offsets_of
+from rentlens.llm.arrays import byte_strings, offsets_of
 from rentlens.llm.words import BETWEEN_SPACES, Words, text_chunks
 
 MAX_REMEMBERED_WORDS = 2_000_000
 
-_PROBE = " It's  a <b>tëst</b>:\t12 345,\r\n\n(Über-all)\v́x\fΣΑΣ 漢字 ... 's 🙂 "
+_PROBE = " It's  A <b>tëst</b>:\t12 345,\r\n\nThe (Über-all)\v\u0301x\fΣΑΣ 漢字 ... 's, Word, e.g. it's. 🙂 End."
+_IS_LETTER, _IS_STOP = (np.isin(np.arange(256), list(kind.encode())) for kind in (string.ascii_letters, ".,"))
+_LOWER_CASE_BIT = 0x20
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of some texts, and how many each has."""
+    words = Words.of(texts, BETWEEN_SPACES)
+    return byte_strings(words.data, np.append(words.starts, len(words.data))), words.counts
+
+
+def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Like `_words`, but with fewer distinct ones: without initial capitals, and with final stops and commas apart."""
+    words = Words.of(texts, BETWEEN_SPACES)
+    data, starts = words.data, words.starts
+    data[starts[_IS_LETTER[data[starts]] & _IS_LETTER[data[starts + 1]]]] |= _LOWER_CASE_BIT
+    is_closed = _IS_STOP[data[words.ends - 1]] & _IS_LETTER[data[words.ends - 2]]
+    spaces = words.ends[is_closed]
+    data[spaces - 1], data[spaces] = data[spaces], data[spaces - 1]
+    offsets = np.sort(np.concatenate([starts, spaces, [len(data)]]), kind="stable")
+    return byte_strings(data, offsets), words.counts + np.bincount(words.texts[is_closed], minlength=len(texts))
 
 
 class Encoder:
     """Encodes whole texts, without added special tokens.
 
-    Many tokenizers drop white space and treat the words between it independently. With such a one, each
-    distinct word is encoded once and then remembered for as long as the worker keeps this object.
+    Many tokenizers drop white space and treat the words between it independently, and some ignore case. A probe
+    tells which this one does. Each distinct word is then encoded once, and remembered while the worker lives.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *parts = (self._tokenizer.encode(text, add_special_tokens=False) for text in [_PROBE, *_PROBE.split()])
-        self._by_word = whole.ids == [token for part in parts for token in part.ids]
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([" ".join([_PROBE, *added, *map(str.capitalize, added)])])
+
+        def ids_of(units: pa.Array) -> list[int]:
+            strings = units.cast(pa.large_string()).to_pylist()
+            return [token for text in strings for token in self._tokenizer.encode(text, add_special_tokens=False).ids]
+
+        faithful = (split for split in (_plain_words, _words) if ids_of(split(probe)[0]) == ids_of(probe))
+        self._split = next(faithful, None)
         self._forget()
 
     def _forget(self) -> None:
@@ -59,13 +87,9 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The list of ids of each text. A null text has none."""
-        if not self._by_word:
+        if not self._split:
             return self._encode_each(texts)
-        every_word, counts = [], []
-        for chunk in text_chunks(texts):
-            words = Words.of(texts[chunk], BETWEEN_SPACES)
-            every_word.append(words.with_spaces())
-            counts.append(words.counts)
+        every_word, counts = zip(*(self._split(texts[chunk]) for chunk in text_chunks(texts)), strict=True)
         coded = pa.concat_arrays(every_word).dictionary_encode()
         by_word = self._encode_distinct(coded.dictionary).take(coded.indices)
         return pa.LargeListArray.from_arrays(by_word.offsets.take(offsets_of(np.concatenate(counts))), by_word.values)

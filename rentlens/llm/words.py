@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rentlens.llm.arrays import bounded_slices, byte_strings, flat_bytes, owners
+from rentlens.llm.arrays import bounded_slices, flat_bytes, owners
 from rentlens.llm.frames import spare_name
 from rentlens.llm.hashing import xxh64
 
@@ -71,10 +71,6 @@ class Words:
     def hashes(self) -> np.ndarray:
         return xxh64(self.data, self.starts, self.ends)
 
-    def with_spaces(self) -> pa.LargeBinaryArray:
-        """Each word with the space after it."""
-        return byte_strings(self.data, np.append(self.starts, len(self.data)))
-
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts with about `limit` bytes each."""

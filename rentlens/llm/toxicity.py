@@ -4,6 +4,7 @@ Spark counts all terms of the labelled examples and selects those that mark abus
 them, and then scores any number of documents without a shuffle.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +24,8 @@ REJECT_FROM = 0.5
 
 # A word also counts as its first bytes, so that the forms of one stem share their evidence.
 _STEM_BYTES = (4, 6)
-# A term is selected if it raises the odds of abuse this many times, with this log-likelihood ratio.
-_MIN_ODDS_RATIO, _MIN_EVIDENCE = 40.0, 8.0
+# A term is selected only if it raises the odds of abuse this many times.
+_MIN_ODDS_RATIO = 40.0
 # The L1 penalty falls with a term's examples, so that common terms explain what rare ones only happen to share.
 _LASSO, _RIDGE = 2.0, 0.001
 
@@ -92,19 +93,22 @@ def _marking_terms(examples: DataFrame, max_terms: int) -> HashSet:
         .groupBy("term")
         .agg(F.count_if(is_flagged).alias("flagged"), F.count("*").alias("holders"))
     )
+    tested = stored(counts.where("holders > 1"), "term-counts")
     flagged, clean = F.col("flagged"), F.col("holders") - F.col("flagged")
     evidence = surprise(flagged, rate) + surprise(clean, 1 - rate)
-    marking = counts.where((flagged * (1 - rate) >= _MIN_ODDS_RATIO * clean * rate) & (evidence >= _MIN_EVIDENCE))
+    # Among n terms, chance alone gives about one a log-likelihood ratio of log(n).
+    beyond_chance = evidence > math.log(tested.count() + 1)
+    marking = tested.where((flagged * (1 - rate) >= _MIN_ODDS_RATIO * clean * rate) & beyond_chance)
     best = marking.orderBy(evidence.desc(), "term").limit(max_terms).select("term").collect()
     return HashSet(np.sort(np.array([row.term for row in best], np.int64).view(np.uint64)))
 
 
-def _graded_by_intensity(flags: np.ndarray, terms_held: np.ndarray, levels: int) -> np.ndarray:
-    """0 for clean examples. The flagged ones fall into `levels` grades of similar size, by the terms they hold."""
+def _graded_by_intensity(flags: np.ndarray, intensities: np.ndarray, levels: int) -> np.ndarray:
+    """0 for clean examples. The flagged ones fall into `levels` grades of similar size."""
     if not flags.any():
         return flags
-    borders = np.quantile(terms_held[flags > 0], np.arange(1, levels) / levels)
-    return flags * (1 + np.searchsorted(borders, terms_held))
+    borders = np.quantile(intensities[flags > 0], np.arange(1, levels) / levels)
+    return flags * (1 + np.searchsorted(borders, intensities))
 
 
 def fit_toxicity(
@@ -117,9 +121,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit the model on at most `max_examples` documents that have a grade in the column `label`; 0 is clean.
 
-    If the labels are only flags, the flagged examples are divided into `flag_levels` grades by how many abusive
-    terms they hold. Copies of a text count once per label, null labels not at all, and negative ones as clean.
-    Without examples of both kinds no term is selected, and the model rejects nothing.
+    If the labels are only flags, the flagged examples are divided into `flag_levels` grades by the weight of
+    the abusive terms that they hold. Copies of a text count once per label, null labels not at all, and negative
+    ones as clean. Without examples of both kinds no term is selected, and the model rejects nothing.
     """
     labelled = labelled_sample(docs, labels, label, max_examples)
     sample = labelled.groupBy("text", "label").agg(F.min("doc_id").alias("id"))
@@ -132,12 +136,15 @@ def fit_toxicity(
     held = with_text_columns(examples, term_lists, "held array<int>")
     table = held.select("id", "label", "held").toArrow().sort_by("id")
     features, grades = table["held"].combine_chunks(), np.maximum(table["label"].to_numpy(), 0)
-    if grades.max(initial=0) <= 1:
-        grades = _graded_by_intensity(grades, features.value_lengths().to_numpy(), flag_levels)
-
     columns, rows = features.flatten().to_numpy(), features.value_parent_indices().to_numpy()
     sizes = np.bincount(columns, minlength=len(terms.ordered))
     rows_with = np.split(rows[np.argsort(columns, kind="stable")], offsets_of(sizes))[1:-1]
-    grade_count = max(2, int(grades.max(initial=0)) + 1)
-    weights, thresholds = ordinal.fit(rows_with, grades, grade_count, _LASSO / (sizes + 1), _RIDGE)
+
+    def fitted(given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return ordinal.fit(rows_with, given, int(given.max(initial=1)) + 1, _LASSO / (sizes + 1), _RIDGE)
+
+    weights, thresholds = fitted(grades)
+    if len(thresholds) == 1 < flag_levels:
+        intensities = np.bincount(rows, weights[columns], len(grades))
+        weights, thresholds = fitted(_graded_by_intensity(grades, intensities, flag_levels))
     return ToxicityModel(HashSet(terms.ordered[weights > 0]), weights[weights > 0], thresholds)

@@ -2,13 +2,13 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.ml import trees
+from rentlens.ml.boosting import TreeSettings
 from rentlens.ml.stages import load_stage, save_stage
-from rentlens.ml.trees import TreeSettings
+from rentlens.ml.trees import TreeModel
 from rentlens.operators.lookups import lookup_side, small_table
 from rentlens.operators.metrics import regression_metrics
 from rentlens.operators.profile import with_overall_scope
@@ -18,17 +18,16 @@ from rentlens.session import run_together, scratch_path
 from rentlens.settings import SEED, Features, TreeSearch
 from rentlens.sources.tables import read_document, read_table, write_document, write_table
 
-# Each tree level is a Spark job, so the ready-made queries grow small models unless the session asks for more.
-MAX_TREES_SETTING = "spark.rentlens.maxTrees"
-SEARCH_MAX_TREES_SETTING = "spark.rentlens.searchMaxTrees"
-_DEFAULT_TREE_BUDGETS = {MAX_TREES_SETTING: 20, SEARCH_MAX_TREES_SETTING: 3}
+# Session settings with which a run can shorten the search of the ready-made queries.
+SEARCH_SETTINGS = {"candidates": "spark.rentlens.searchCandidates", "max_trees": "spark.rentlens.searchMaxTrees"}
 
 _PRICE_BAND = 1000
 
 
-def tree_budget(spark: SparkSession, setting: str) -> int:
-    """How many trees the session allows a ready-made query, under one of the two settings above."""
-    return int(spark.conf.get(setting, str(_DEFAULT_TREE_BUDGETS[setting])))
+def session_search(spark: SparkSession) -> TreeSearch:
+    """The full search, unless the session has any of `SEARCH_SETTINGS`."""
+    given = {field: spark.conf.get(setting, None) for field, setting in SEARCH_SETTINGS.items()}
+    return TreeSearch(**{field: int(value) for field, value in given.items() if value})
 
 
 @dataclass(frozen=True)
@@ -48,9 +47,9 @@ class ModelFolder:
         """One of the published tables: train, test, search, predictions or metrics."""
         return read_table(self.spark, self.path(name))
 
-    def model(self) -> PipelineModel:
+    def model(self) -> TreeModel:
         """The saved model with its category encodings."""
-        return load_stage(self.spark, PipelineModel, self.path("model"))
+        return load_stage(self.spark, TreeModel, self.path("model"))
 
     def split(self, rows: DataFrame, test_share: float = datasets.TEST_SHARE, **note: str) -> None:
         """Publish `train` and `test`."""
@@ -67,9 +66,9 @@ class ModelFolder:
         """Publish the `tree_settings` for `train` to read."""
         write_document(self.spark, self.path("tree_settings"), asdict(settings), **note)
 
-    def train(self, max_trees: int | None = None, **note: str) -> None:
+    def train(self, **note: str) -> None:
         """Fit the saved settings to the training side, and publish the `model`."""
-        settings = TreeSettings(**read_document(self.spark, self.path("tree_settings"))).limited_to(max_trees)
+        settings = TreeSettings(**read_document(self.spark, self.path("tree_settings")))
         model = trees.fit_trees(self.table("train"), self.keys, settings, self.features, self.seed)
         save_stage(self.spark, model, self.path("model"), **note)
 
@@ -94,7 +93,7 @@ def _search_report(spark: SparkSession, candidates: list[trees.Candidate], best:
     rows = []
     for number, candidate in enumerate(candidates, 1):
         drawn = candidate.settings
-        others = f"min_leaf_rows={drawn.min_leaf_rows}, row_share={drawn.row_share:.4f}"
+        others = f"l2_penalty={drawn.l2_penalty:.4f}, bagging_temperature={drawn.bagging_temperature:.4f}"
         described = (drawn.trees, candidate.trees_grown, drawn.learning_rate, drawn.depth, others)
         for fold, score in enumerate(zip(candidate.fold_rows, candidate.fold_rmse, strict=True), 1):
             rows.append((number, fold, *described, *score, candidate.mean_rmse, candidate is best))
@@ -113,17 +112,16 @@ def _split_past_listings(spark: SparkSession, tables: str) -> ModelFolder:
 
 
 def train_on_past_listings(spark: SparkSession, tables: str) -> ModelFolder:
-    """Split the past listings and train a model on them, with large steps that suit a small tree budget."""
+    """Split the past listings and train a model on them with the default settings."""
     folder = _split_past_listings(spark, tables)
-    folder.choose(TreeSettings(trees=tree_budget(spark, MAX_TREES_SETTING), learning_rate=0.4, depth=4))
+    folder.choose(TreeSettings())
     folder.train()
     return folder
 
 
 def tune_price_model(spark: SparkSession, tables: str) -> DataFrame:
     """Choose tree settings by random search with five-fold cross-validation, and save the best."""
-    search = TreeSearch(max_trees=tree_budget(spark, SEARCH_MAX_TREES_SETTING))
-    return _split_past_listings(spark, tables).tune(search)
+    return _split_past_listings(spark, tables).tune(session_search(spark))
 
 
 def train_price_model(spark: SparkSession, tables: str) -> DataFrame:

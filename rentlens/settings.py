@@ -88,23 +88,18 @@ class TreeSearch:
     trees: tuple[int, int] = (500, 1999)
     learning_rate: tuple[float, float] = (0.01, 0.3)
     depth: tuple[int, int] = (4, 11)
-    min_leaf_rows: tuple[int, int] = (1, 10)
-    row_share: tuple[float, float] = (0.5, 1.0)
+    l2_penalty: tuple[float, float] = (0.01, 10.0)
+    bagging_temperature: tuple[float, float] = (0.0, 1.0)
     max_trees: int | None = None
-    parallel_fits: int = 8
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that the way from scrapes to an evaluated model depends on.
-
-    `max_trees` limits the final model, as `search.max_trees` limits the trial fits.
-    """
+    """Everything that the way from scrapes to an evaluated model depends on."""
 
     paths: Paths
     seed: int = SEED
     test_share: float = 0.2
-    max_trees: int | None = None
     enrichment: EnrichmentRules = EnrichmentRules()
     features: Features = Features()
     search: TreeSearch = TreeSearch()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlens.ml import trees
-from rentlens.plans import tree_models
+from rentlens.plans import datasets, tree_models
 from rentlens.plans.enrichment_sql import ENRICH_LISTINGS
 from rentlens.schemas import STATION_FLAGS
 from rentlens.settings import Features, TreeSearch
@@ -69,6 +69,26 @@ def test_search_saves_its_best_candidate(spark, trained, tmp_path):
     assert read_document(spark, folder.path("tree_settings"))["trees"] == best.trees.iloc[0]
 
 
+def test_the_saved_model_has_all_the_trees_of_its_saved_settings(spark, trained):
+    settings = read_document(spark, trained.path("tree_settings"))
+    assert trained.model().forest.features.shape == (settings["trees"], settings["depth"]) == (500, 6)
+
+
+def test_the_full_search_grows_every_tree_that_it_draws(spark, tables):
+    report = tree_models.tune_price_model(spark, tables).toPandas()
+    best = report[report.is_best]
+    assert len(report) == 100 and report.trees_grown.equals(report.trees) and report.trees.min() >= 500
+    assert best.candidate.nunique() == 1 and best.rmse.mean() == pytest.approx(report.mean_rmse.min())
+    assert best.rmse.mean() < 0.75 * datasets.modelling_rows(spark, tables).agg(F.stddev("price")).first()[0]
+
+
+def test_a_single_stump_finds_the_best_split_and_the_means_of_its_sides(spark):
+    rows = spark.range(400).selectExpr("id", "id % 4 AS rooms", "if(id % 4 IN (0, 3), 900, 100) AS price")
+    stump = trees.TreeSettings(trees=1, learning_rate=1, depth=1, l2_penalty=0, bagging_temperature=0)
+    model = trees.fit_trees(rows, ["id"], stump, Features(numeric=(), categorical=("rooms",)))
+    assert tuples(trees.predict(model, rows).select("price", "predicted").distinct()) == [(100, 100), (900, 900)]
+
+
 def test_predictions_rise_with_the_price_band(spark, large_tables):
     bands = tree_models.error_by_price_band(spark, large_tables).toPandas().set_index("band_start").sort_index()
     assert bands.test_rows.sum() == math.ceil(bands.all_rows.sum() / 5)

@@ -14,11 +14,12 @@ from rentlens.plans import workflow
 from rentlens.plans.cleaning_sql import CLEAN_LISTINGS
 from rentlens.plans.enrichment_sql import ENRICH_LISTINGS
 from rentlens.plans.ingest import LandingTable
+from rentlens.plans.tree_models import SEARCH_SETTINGS
 from rentlens.settings import Settings, read_settings
-from rentlens.sources.tables import read_table
+from rentlens.sources.tables import read_document, read_table
 from rentlens.streaming.listings import read_scores
 from tests import map_formats
-from tests.support import box, scrape_body, sighting, tuples
+from tests.support import box, configured, scrape_body, sighting, tuples
 
 
 def _home(draw: random.Random, number: int) -> dict:
@@ -41,8 +42,7 @@ def town(tmp_path_factory):
     paths = {"raw": "raw", "boroughs": "boroughs.geojson", "fare_zones": "zones.kml", "noise_contours": "noise"}
     settings = {
         "paths": {name: str(folder / path) for name, path in {**paths, "output": "out"}.items()},
-        "max_trees": 3,
-        "search": {"candidates": 2, "folds": 2, "depth": [2, 3], "max_trees": 2},
+        "search": {"candidates": 2, "folds": 2, "trees": [14, 16], "learning_rate": [0.8, 0.9], "depth": [2, 3]},
     }
     (folder / "settings.yaml").write_text(yaml.safe_dump(settings))
     return folder
@@ -77,7 +77,10 @@ def test_a_stopped_run_resumes_and_a_change_redoes_only_later_stages(spark, sett
     unbroken, resumed = (read_table(spark, run.paths.result("metrics")).first() for run in (settings, again))
     assert tuple(resumed) == pytest.approx(tuple(unbroken), rel=1e-12)
     assert workflow.run_stages(spark, again) == []
-    assert workflow.run_stages(spark, replace(again, max_trees=1)) == ["train", "evaluate"]
+    shorter = replace(again, search=replace(again.search, max_trees=1))
+    assert workflow.run_stages(spark, shorter) == ["tune", "train", "evaluate"]
+    saved = read_document(spark, shorter.paths.result("tree_settings"))
+    assert len(workflow.model_folder(spark, shorter).model().forest.leaves) == saved["trees"] > 1
 
 
 def test_a_new_input_file_makes_cleaning_run_again(spark, settings, tmp_path):
@@ -125,7 +128,8 @@ def test_the_example_settings_show_the_defaults(spark):
 
 
 def test_model_from_the_given_scrapes_beats_the_mean(spark, tables, duck):
-    [report] = workflow.raw_to_price_model(spark, tables).collect()
+    with configured(spark, {SEARCH_SETTINGS["candidates"]: 4, SEARCH_SETTINGS["max_trees"]: 3}):
+        [report] = workflow.raw_to_price_model(spark, tables).collect()
     stages = ("FROM raw_listings", CLEAN_LISTINGS, ENRICH_LISTINGS)
     assert list(report[:3]) == [duck.sql(f"SELECT count(*) FROM ({sql})").fetchall()[0][0] for sql in stages]
     assert report.test_rows == math.ceil(report.enriched_rows / 5) == report.enriched_rows - report.train_rows

@@ -6,15 +6,19 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.plans import workflow
 from rentlens.plans.catalog import Query, ready_made_queries
 from rentlens.session import build_session
 from rentlens.settings import SettingsError, read_settings
 from rentlens.sources import scrapes
+from rentlens.sources.files import DropFolder
 from rentlens.sources.tables import read_table, write_table
 from rentlens.streaming import listings
 
+_SECONDS_BETWEEN_LISTINGS = 10
+
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = read_settings(spark, args.settings)
@@ -28,15 +32,23 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     (write_table(result, args.output) if args.output else result).show()
 
 
+def _follow(drop: DropFolder, job: StreamingQuery, keeps_running: bool) -> None:
+    while not job.awaitTermination(_SECONDS_BETWEEN_LISTINGS):
+        if keeps_running:
+            drop.note_arrivals()
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    listings.ingest_files(scrapes.watch_scrape_folder(spark, args.folder), args.landing, args.every).awaitTermination()
+    drop = scrapes.drop_folder(spark, args.folder, args.landing)
+    _follow(drop, listings.ingest_files(scrapes.watch_scrape_folder(drop), args.landing, args.every), bool(args.every))
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = read_settings(spark, args.settings)
+    settings, drop = read_settings(spark, args.settings), scrapes.drop_folder(spark, args.folder, args.output)
     model, city = workflow.model_folder(spark, settings).model(), workflow.saved_city_map(spark, settings)
-    arrivals = scrapes.sightings(scrapes.parse_files(scrapes.watch_scrape_folder(spark, args.folder)))
-    listings.score_sightings(arrivals, model, city, args.output, settings.enrichment, args.every).awaitTermination()
+    arrivals = scrapes.sightings(scrapes.parse_files(scrapes.watch_scrape_folder(drop)))
+    job = listings.score_sightings(arrivals, model, city, args.output, settings.enrichment, args.every)
+    _follow(drop, job, bool(args.every))
 
 
 def _find_query(name: str) -> Query:

@@ -43,16 +43,20 @@ class LandingTable:
         if identified < rows:
             log.warning("Rejected %d of %d scraped rows, which have no id", rows - identified, rows)
         if identified:
-            self._table.upsert(landing_rows(sightings), rewrite=True)
+            self._table.upsert(landing_rows(sightings))
         return rows - identified
 
     def load_batch(self, sightings: DataFrame, batch: tuple[str, int]) -> None:
-        """Add one batch of a stream without rewriting the table. A replayed batch changes nothing."""
+        """Merge one batch of a stream. A replayed batch changes nothing."""
         self._table.upsert(landing_rows(sightings), batch=batch)
 
     def read(self) -> DataFrame:
         return self._table.read().drop(*SCRAPE_ORDER)
 
+    def read_ids(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the ids that occur in `wanted`."""
+        return self._table.read_keys(wanted).drop(*SCRAPE_ORDER)
+
 
 def landing_rows(sightings: DataFrame) -> DataFrame:
     """The sightings that have an id, in the landing layout and with their scrape order."""

@@ -15,11 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Spark would otherwise start a task for each file of a streaming batch, just to look up its size.
-LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
-
 SESSION_DEFAULTS = {
-    **LISTING_SETTINGS,
+    # Spark would otherwise start a task for each file of a streaming batch, just to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -1,18 +1,20 @@
 """Upserts into a Parquet table that holds one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rentlens.operators.dedupe import first_per_key, last_per_key
 from rentlens.operators.lookups import lookup_side
 from rentlens.sources import tables
 from rentlens.sources.tables import Version
 
-_LOAD = "_load"
+_LOAD, _BUCKET = "_load", "bucket_of_key"
 MAX_PENDING_LOADS = 64
+MAX_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,7 @@ class KeyedTable:
     Rows that tie on `order` count in the order of their loads. An upsert writes only its own rows and
     reading resolves them against the base, so frequent small loads do not rewrite a large table.
     Pending loads are folded into one when they are many, and into a new base once they are as large as it is.
+    A base or load of more than `bucket_rows` is divided by a hash of the key, so a lookup reads only some of it.
     """
 
     spark: SparkSession
@@ -29,6 +32,7 @@ class KeyedTable:
     keys: Sequence[str]
     order: Sequence[str] = ()
     keep_first: bool = False
+    bucket_rows: int = 1 << 18
 
     def exists(self) -> bool:
         return tables.current_version(self.spark, self.path) is not None
@@ -41,10 +45,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         version = tables.published_version(self.spark, self.path)
-        base = tables.read_version(self.spark, version, slice(1))
+        base, pending = self._stored(version, slice(1)), self._stored(version, slice(1, None))
         if len(version.folders) == 1:
             return base.drop(_LOAD)
-        touched = self._distinct_keys(tables.read_version(self.spark, version, slice(1, None)))
+        touched = self._distinct_keys(pending)
         untouched = base.join(touched, list(self.keys), "left_anti")
         return untouched.unionByName(self._rows_of(version, touched)).select(base.columns).drop(_LOAD)
 
@@ -53,8 +57,8 @@ class KeyedTable:
         version = tables.published_version(self.spark, self.path)
         return self._rows_of(version, self._distinct_keys(wanted)).drop(_LOAD)
 
-    def upsert(self, rows: DataFrame, *, rewrite: bool = False, batch: tuple[str, int] | None = None) -> None:
-        """Apply a load wholly or not at all; `rewrite` folds everything into a new base at once.
+    def upsert(self, rows: DataFrame, *, batch: tuple[str, int] | None = None) -> None:
+        """Apply a load wholly or not at all.
 
         `batch` is a stream's name and batch number. A batch that was applied before is skipped.
         """
@@ -66,16 +70,35 @@ class KeyedTable:
                 return
             batches[stream] = number
         load = rows.withColumn(_LOAD, F.lit(version.number if version else 0))
-        kept = self._folders_to_keep(version) if version and not rewrite else 0
+        kept = self._folders_to_keep(version) if version else 0
         if version:
-            load = tables.read_version(self.spark, version, slice(kept, None)).unionByName(load)
+            load = self._stored(version, slice(kept, None)).unionByName(load)
         self._write(version, self._winners(load), kept, batches)
 
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).alias(_BUCKET)
+
+    def _stored(self, version: Version, folders: slice, wanted: Collection[int] | None = None) -> DataFrame:
+        """The rows of some folders, or at least those in the `wanted` ones of `MAX_BUCKETS` buckets."""
+        places = []
+        for folder in version.folders[folders]:
+            if folder not in version.note.get("buckets", {}):
+                places.append(f"{self.path}/{folder}")
+                continue
+            count, filled = version.note["buckets"][folder]
+            read = filled if wanted is None else {bucket % count for bucket in wanted}.intersection(filled)
+            places += [f"{self.path}/{folder}/{_BUCKET}={bucket}" for bucket in read]
+        return self.spark.read.schema(StructType.fromJson(version.note["schema"])).parquet(*places)
+
     def _distinct_keys(self, rows: DataFrame) -> DataFrame:
         return lookup_side(rows.select(*self.keys).distinct())
 
     def _rows_of(self, version: Version, keys: DataFrame) -> DataFrame:
-        return self._winners(tables.read_version(self.spark, version).join(keys, list(self.keys), "left_semi"))
+        wanted = None
+        if version.note.get("buckets"):
+            as_stored = keys.to(self._stored(version, slice(0)).select(*self.keys).schema)
+            wanted = [bucket for (bucket,) in as_stored.select(self._bucket(MAX_BUCKETS)).distinct().collect()]
+        return self._winners(self._stored(version, slice(None), wanted).join(keys, list(self.keys), "left_semi"))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         pick = first_per_key if self.keep_first else last_per_key
@@ -89,9 +112,16 @@ class KeyedTable:
         return 1 if len(pending) >= MAX_PENDING_LOADS else len(version.folders)
 
     def _write(self, previous: Version | None, rows: DataFrame, kept: int, batches: dict[str, int]) -> None:
+        folders, sizes = (previous.folders[:kept], previous.note["rows"][:kept]) if kept else ([], [])
+        buckets = {name: layout for name in folders if (layout := previous.note.get("buckets", {}).get(name))}
         folder = tables.new_folder()
         rows.write.parquet(f"{self.path}/{folder}")
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}").count()
-        folders, sizes = (previous.folders[:kept], previous.note["rows"][:kept]) if kept else ([], [])
-        note = {"schema": rows.schema.jsonValue(), "rows": [*sizes, written], "batches": batches}
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
+        size = written.count()
+        if size > self.bucket_rows:
+            folder, count = tables.new_folder(), min(1 << (size // self.bucket_rows).bit_length(), MAX_BUCKETS)
+            divided = written.select("*", self._bucket(count))
+            divided.repartition(count, _BUCKET).write.partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
+            buckets[folder] = count, [bucket for (bucket,) in divided.select(_BUCKET).distinct().collect()]
+        note = {"schema": rows.schema.jsonValue(), "rows": [*sizes, size], "buckets": buckets, "batches": batches}
         tables.commit(self.spark, self.path, previous, [*folders, folder], note)

@@ -5,9 +5,8 @@ and the next start resumes from its saved progress.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -54,28 +53,22 @@ def for_each_batch(
     return start(stream.sparkSession, writer, progress, interval)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. For use with `for_each_batch`.
-
-    Unlike `dropDuplicates` this is an aggregation, so each task merges its own repeats before the shuffle.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").select(stream.columns)
-
-
-def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's first row, for sinks that only append.
+def for_first_arrivals(
+    stream: DataFrame, handle: Callable[[DataFrame, BatchId], None], progress: str, interval: str | None
+) -> StreamingQuery:
+    """Like `for_each_batch`, but each distinct row is handled once, in the batch that first brings it.
 
-    `dropDuplicates` alone would send all copies of a row to one task, so each task first merges the equal
-    rows within each of its Arrow batches.
+    A row is new if the batch holds as many copies as have ever come. Unlike `dropDuplicates`, counting them
+    is an aggregation, so each task merges its own repeats before the shuffle.
     """
+    columns = stream.columns
 
-    def merge_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    def handle_new(tallies: DataFrame, batch: BatchId) -> None:
+        balances = tallies.groupBy(columns).agg(F.sum("_copies").alias("_earlier"))
+        handle(balances.where("_earlier = 0").select(columns), batch)
 
-    return stream.mapInArrow(merge_equal, stream.schema).dropDuplicates(list(keys))
+    ever = stream.groupBy(columns).agg(F.count("*").alias("_copies"))
+    return for_each_batch(ever.union(stream.withColumn("_copies", F.lit(-1))), handle_new, progress, interval)
 
 
 def add_to_summary(

@@ -1,6 +1,5 @@
 """Streams that keep tables of listings current. Arrival order, repeats, replays and restarts change no result."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,12 +13,9 @@ from rentlens.settings import EnrichmentRules
 from rentlens.sources import scrapes
 from rentlens.sources.keyed import KeyedTable
 from rentlens.sources.problems import log_problems
-from rentlens.streaming.batches import BatchId, for_each_batch, start, without_repeats
+from rentlens.streaming.batches import BatchId, for_each_batch
 
 _SCORE_KEY = [*SCRAPE_ORDER, "borough_id", "zone_id"]
-_SCORED = (
-    "batch_file string, batch_pos int, borough_id bigint, zone_id bigint, id bigint, price bigint, predicted double"
-)
 
 
 def file_reports(spark: SparkSession, landing: str) -> KeyedTable:
@@ -61,22 +57,31 @@ def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     return only_usable(_first_sightings(spark, path).read()).drop(*SCRAPE_ORDER)
 
 
+def _scores(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _SCORE_KEY, keep_first=True)
+
+
 def score_sightings(
     sightings: DataFrame,
-    model: PipelineModel,
+    model: trees.TreeModel,
     city: CityMap,
     path: str,
     rules: EnrichmentRules = DEFAULT_RULES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Clean, enrich and price every sighting as it arrives, and append each exactly once to `path`."""
-    scored = trees.predict(model, enrich(only_usable(typed_sightings(sightings)), city, rules))
-    # Repeats go last, so that only these few columns are shuffled.
-    fresh = without_repeats(scored.select(*_SCORE_KEY, "id", "price", "predicted"), _SCORE_KEY)
-    writer = fresh.writeStream.format("parquet").option("path", f"{path}/rows")
-    return start(sightings.sparkSession, writer, f"{path}/_progress", interval)
+    """Clean, enrich and price every sighting as it arrives, and add each exactly once to the scores at `path`."""
+
+    def score(arrived: DataFrame, batch: BatchId) -> None:
+        scored = trees.predict(model, enrich(only_usable(typed_sightings(arrived)), city, rules))
+        scores = _scores(arrived.sparkSession, path)
+        # Repeats go last, so that only these few columns are shuffled.
+        with cached(scored.select(*_SCORE_KEY, "id", "price", "predicted")) as narrow:
+            known = scores.read_keys(narrow) if scores.exists() else narrow.limit(0)
+            scores.upsert(narrow.join(known, _SCORE_KEY, "left_anti"), batch=batch)
+
+    return for_each_batch(sightings, score, f"{path}/_progress", interval)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """The rows that `score_sightings` has committed."""
-    return spark.read.schema(_SCORED).parquet(f"{path}/rows")
+    return _scores(spark, path).read()

@@ -10,7 +10,7 @@ from rentlens.plans.sightings import NEWLY_LISTED, POSITION, PRICE_REDUCED, rent
 from rentlens.schemas import SCRAPE_ORDER
 from rentlens.session import cached
 from rentlens.sources.keyed import KeyedTable
-from rentlens.streaming.batches import BatchId, add_to_summary, first_arrivals, for_each_batch
+from rentlens.streaming.batches import BatchId, add_to_summary, for_each_batch, for_first_arrivals
 
 
 def _state_changes(arrived: DataFrame, states: KeyedTable) -> DataFrame:
@@ -76,4 +76,4 @@ def keep_daily_updates(sightings: DataFrame, path: str, interval: str | None = N
         ones = [(F.col("counter") == counter).cast("bigint").alias(counter) for counter in counted_under]
         add_to_summary(fresh.select("update_date", *ones), ["update_date"], path, batch)
 
-    return for_each_batch(first_arrivals(events), update, f"{path}/_progress", interval)
+    return for_first_arrivals(events, update, f"{path}/_progress", interval)

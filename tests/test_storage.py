@@ -9,12 +9,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rentlens.operators.lookups import small_table
+from rentlens.plans.ingest import LandingTable
 from rentlens.session import checkpointed, scratch_path, shared_folder
 from rentlens.sources import keyed, tables
 from rentlens.sources.database import DatabaseTable, embedded_database_url
 from rentlens.sources.json_records import read_json_records, write_json_records
 from rentlens.sources.keyed import KeyedTable
-from tests.support import tuples
+from tests.support import sighting, sightings, tuples
 
 FAILURES = (Py4JJavaError, PySparkException)
 
@@ -142,3 +143,27 @@ def test_a_load_that_the_database_refuses_leaves_no_trace(spark, prices):
     with pytest.raises(FAILURES):
         prices.upsert(_load(spark, (1, 0, 11.0), (2, 0, 20.0), (3, 0, -1.0)))
     assert tuples(prices.read()) == [(1, 10.0)]
+
+
+def test_a_small_load_neither_reads_nor_rewrites_the_base(spark, tmp_path):
+    landing = LandingTable(spark, str(tmp_path))
+    landing.load(sightings(spark, *[sighting(id, pos=id) for id in range(50)]))
+    contents = {file: file.read_bytes() for file in tmp_path.glob("data-*/*.parquet")}
+    # The base is spoilt for the duration of the load, which would fail if it touched it.
+    for file in contents:
+        file.write_bytes(b"unreadable")
+    landing.load(sightings(spark, sighting(7, "b.json", price="£7")))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert tables.current_version(spark, str(tmp_path)).note["rows"] == [50, 1]
+    assert landing.read().count() == 50 and tuples(landing.read().where("price = '£7'"), "id") == [(7,)]
+
+
+def test_looking_up_a_few_keys_reads_a_few_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], bucket_rows=100)
+    table.create(spark.range(2000).withColumn("value", F.lit("old")))
+    table.upsert(spark.range(1990, 2190).withColumn("value", F.lit("new")))
+    found = table.read_keys(small_table(spark, [(5,), (1995,), (-1,)], "id int"))
+    assert tuples(found) == [(5, "old"), (1995, "new")]
+    assert len(found.inputFiles()) <= 6 < 32 <= len(table.read().inputFiles())
+    assert tuples(table.read().groupBy("value").count()) == [("new", 200), ("old", 1990)]

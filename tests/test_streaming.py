@@ -5,13 +5,14 @@ from datetime import date
 import pytest
 
 from rentlens.operators.lookups import small_table
+from rentlens.plans.cleaning import run_cleaning
 from rentlens.plans.geography import tiled_boroughs
 from rentlens.plans.ingest import LandingTable
 from rentlens.schemas import POLYGONS
 from rentlens.sources import tables
-from rentlens.sources.scrapes import watch_scrape_folder
+from rentlens.sources.scrapes import drop_folder, watch_scrape_folder
 from rentlens.streaming import listings, summaries
-from rentlens.streaming.batches import add_to_summary, start, watch_sightings, without_repeats
+from rentlens.streaming.batches import add_to_summary, for_first_arrivals, watch_sightings
 from tests.support import box, scrape_body, sighting, sightings, tuples
 
 
@@ -54,7 +55,7 @@ def test_a_late_file_never_overwrites_a_later_one(spark, tmp_path, output):
     for wave in waves:
         for name, body in wave.items():
             (folder / name).write_text(body)
-        listings.ingest_files(watch_scrape_folder(spark, str(folder)), output).awaitTermination()
+        listings.ingest_files(watch_scrape_folder(drop_folder(spark, str(folder), output)), output).awaitTermination()
     assert tuples(LandingTable(spark, output).read(), "id", "price") == [(1, "£2"), (2, None)]
     assert tuples(listings.file_reports(spark, output).read(), "file_name", "status", "records_without_id") == [
         ("1.json", "ok", 0),
@@ -65,6 +66,35 @@ def test_a_late_file_never_overwrites_a_later_one(spark, tmp_path, output):
     ]
 
 
+def test_no_file_is_lost_for_its_name_or_for_being_empty(spark, tmp_path, output):
+    folder, names = tmp_path / "drop", [".c.json", "2024-08-28T10:00:00.json", "_b.json", "a=[1] %20é.json"]
+    folder.mkdir()
+    for number, name in enumerate(names):
+        (folder / name).write_text(scrape_body(sighting(number)))
+    (folder / "zero.json").touch()
+    ids, statuses = [(number,) for number in range(4)], [*((name, "ok") for name in names), ("zero.json", "missing")]
+    assert tuples(run_cleaning(spark, str(folder), f"{output}-batch"), "id") == ids
+    assert tuples(tables.read_table(spark, f"{output}-batch_files"), "file_name", "status") == statuses
+    listings.ingest_files(watch_scrape_folder(drop_folder(spark, str(folder), output)), output).awaitTermination()
+    assert tuples(LandingTable(spark, output).read(), "id") == ids
+    assert tuples(listings.file_reports(spark, output).read(), "file_name", "status") == statuses
+
+
+def test_a_running_stream_takes_what_is_noted_later_and_reports_a_file_that_has_gone(spark, tmp_path, output):
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    (folder / "1.json").write_text(scrape_body(sighting(1)))
+    drop = drop_folder(spark, str(folder), output)
+    arrivals = watch_scrape_folder(drop)
+    (folder / "1.json").rename(folder / "2.json")
+    running = listings.ingest_files(arrivals, output, "100 milliseconds")
+    drop.note_arrivals()
+    running.processAllAvailable()
+    running.stop()
+    reports = listings.file_reports(spark, output).read()
+    assert tuples(reports, "file_name", "status") == [("1.json", "missing"), ("2.json", "ok")]
+
+
 def test_the_first_sighting_decides_however_late_it_comes(spark, deliver, output):
     def job(stream):
         return listings.keep_cleaned(stream, output)
@@ -121,8 +151,10 @@ def test_totals_refuse_a_stream_that_starts_over(spark, output):
 
 def test_repeats_are_appended_once_within_and_across_batches(spark, deliver, output):
     def job(stream):
-        writer = without_repeats(stream.select("id", "price"), ["id"]).writeStream.option("path", output)
-        return start(spark, writer.format("parquet"), f"{output}_progress", None)
+        def append(fresh, _):
+            fresh.write.mode("append").parquet(output)
+
+        return for_first_arrivals(stream.select("id", "price"), append, f"{output}_progress", None)
 
     deliver(job, *[sighting(1)] * 500, sighting(2, price=None), sighting(2, price=None))
     deliver(job, sighting(1), sighting(3, price="£3"))

@@ -7,7 +7,7 @@ exact results at a cost quadratic in the distinct vectors; `vector_cells` offers
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -66,7 +66,12 @@ class DistinctVectors:
         )
         owners = rows.select("row_id", "digest").join(vectors.drop("embedding").hint("merge"), "digest")
         salt = F.pmod(F.xxhash64("row_id"), _salts("copies")).alias("salt")
-        return cls(vectors.drop("digest"), owners.select("vector_id", "row_id", salt), vectors.count())
+        return cls(vectors.drop("digest"), checkpointed(owners.select("vector_id", "row_id", salt)), vectors.count())
+
+    def by_row(self, results: DataFrame) -> DataFrame:
+        """Give each `row_id` the result of its vector. The rows of a much-copied vector are spread by their salt."""
+        salts = self.vectors.select("vector_id", F.explode(F.sequence(F.lit(0), _salts("copies") - 1)).alias("salt"))
+        return self.rows.join(results.join(salts.hint("merge"), "vector_id").hint("merge"), ["vector_id", "salt"])
 
     def complete_tiling(self, tile_side: int = TILE_SIDE) -> Tiling:
         """The tiling in which all vectors meet."""
@@ -155,10 +160,17 @@ class _KeepBest(Reducer):
         return hits.pick(np.arange(len(hits.visitor)) - np.searchsorted(hits.visitor, hits.visitor) < self.count)
 
 
+class _KeepWorst(_KeepBest):
+    """Keeps each visitor's `count` least similar residents, with their similarities negated."""
+
+    def add(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> None:
+        super().add(visiting, visited, -cosines)
+
+
 def matching_vectors(tiling: Tiling, threshold: float) -> DataFrame:
     """The meetings with a similarity above `threshold`, once each, with `vector_id` <= `other_id`."""
-    one_way = replace(tiling, halved=False)
-    found = one_way.compare(partial(_KeepMatches, threshold), f"{_MATCHES}, copies bigint, other_copies bigint")
+    schema = f"{_MATCHES}, copies bigint, other_copies bigint"
+    found = tiling.compare(partial(_KeepMatches, threshold), schema, both_ways=False)
     return found.groupBy("vector_id", "other_id", "copies", "other_copies").agg(F.max("similarity").alias("similarity"))
 
 
@@ -181,7 +193,7 @@ def neighbour_counts(distinct: DistinctVectors, tiling: Tiling, thresholds: Sequ
     totals = F.array(*[F.sum(F.col("counts")[at]) for at in range(len(thresholds))]).alias("counts")
     partial_counts = tiling.compare(partial(_KeepCounts, thresholds), "vector_id bigint, counts array<bigint>")
     counts = partial_counts.groupBy("vector_id").agg(totals)
-    return distinct.rows.join(checkpointed(counts), "vector_id").select("row_id", "counts")
+    return distinct.by_row(counts).select("row_id", "counts")
 
 
 def _shortlist(matches: DataFrame, count: int) -> DataFrame:
@@ -199,18 +211,26 @@ def _ranked(matches: DataFrame, count: int) -> DataFrame:
 
 
 def nearest_neighbours(distinct: DistinctVectors, tiling: Tiling, count: int) -> DataFrame:
-    """Per `row_id` and `place` up to `count`, the `neighbour_row_id` and `similarity` among the vectors it meets.
+    """Per `row_id` and `place` up to `count`, the `neighbour_row_id` and `similarity` among the vectors it meets."""
+    return _leading_matches(distinct, tiling, _KeepBest, count)
 
-    All rows of a vector share one list that is one entry too long, from which each strikes itself out.
-    """
-    candidates = _shortlist(tiling.compare(partial(_KeepBest, count + 1), _MATCHES), count + 1)
+
+def farthest_rows(distinct: DistinctVectors, tiling: Tiling, count: int) -> DataFrame:
+    """Per `row_id` and `place` up to `count`, the `other_row_id` with the greatest cosine `distance`, from 0 to 2."""
+    leading = _leading_matches(distinct, tiling, _KeepWorst, count)
+    return leading.selectExpr("row_id", "place", "neighbour_row_id AS other_row_id", "1 + similarity AS distance")
+
+
+def _leading_matches(distinct: DistinctVectors, tiling: Tiling, keep: type[_KeepBest], count: int) -> DataFrame:
+    """All rows of a vector share one list that is one entry too long, from which each strikes itself out."""
+    candidates = _shortlist(tiling.compare(partial(keep, count + 1), _MATCHES), count + 1)
     first_rows = top_per_group(distinct.rows, ["vector_id"], ["row_id"], count + 1)
     expanded = candidates.join(first_rows.selectExpr("vector_id AS other_id", "row_id"), "other_id")
     best = _ranked(expanded.selectExpr("vector_id", "row_id AS other_id", "similarity"), count + 1)
     lists = best.groupBy("vector_id").agg(F.expr("sort_array(collect_list(struct(place, other_id, similarity))) best"))
     others = F.expr(f"slice(filter(best, entry -> entry.other_id != row_id), 1, {count})")
     return (
-        distinct.rows.join(checkpointed(lists), "vector_id")
+        distinct.by_row(lists)
         .select("row_id", F.posexplode(others).alias("position", "entry"))
         .selectExpr("row_id", "position + 1 AS place", "entry.other_id AS neighbour_row_id", "entry.similarity")
     )

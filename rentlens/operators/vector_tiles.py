@@ -1,8 +1,8 @@
 """Comparing vectors tile by tile.
 
-A tile is a bounded set of visiting vectors and a bounded set of resident ones. Spark routes vectors to
-their tiles with a shuffle. A task multiplies the two sets and reduces the products at once, so that only
-matches, counts or best neighbours leave it, and a table of all pairs never exists.
+A tile is a bounded set of visiting vectors and a bounded set of resident ones. A task multiplies the two
+sets and reduces the products at once, so that only matches, counts or best neighbours leave it, and a table of
+all pairs never exists.
 
 Vector tables have the columns `vector_id`, `copies` and `embedding`.
 """
@@ -11,16 +11,20 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rentlens.operators.matrices import to_matrix, unit_rows
+from rentlens.session import scratch_path
+from rentlens.sources import storage
 
 # One side of a tile is about 25 MB at 384 dimensions.
 TILE_SIDE = 16_384
@@ -87,43 +91,55 @@ def _meetings(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[np.ndar
             yield wishers[visits[cell]], at_home
 
 
-def _reduce_tile(rows: pa.Table, new_reducer: ReducerFactory, halved: bool) -> Iterator[list | None]:
+def _reduce_routed(rows: pa.Table, new_reducer: ReducerFactory) -> Iterator[list | None]:
     visitor_rows, resident_rows = rows.filter(rows["cell"].is_null()), rows.filter(rows["cell"].is_valid())
     if not visitor_rows.num_rows or not resident_rows.num_rows:
         return
     visitors, residents = Vectors(visitor_rows), Vectors(resident_rows)
     reducer = new_reducer(visitors, residents)
-    mirror = new_reducer(residents, visitors) if halved and visitors.ids[0] not in residents.ids else None
     for visiting, visited in _meetings(visitor_rows, resident_rows):
         for some, cosines in cosine_blocks(visitors, visiting, residents, visited):
             yield reducer.add(some, visited, cosines)
-            if mirror:
-                yield mirror.add(visited, some, cosines.T)
+    yield reducer.finish()
+
+
+def _reduce_blocks(one: Vectors, other: Vectors, new_reducer: ReducerFactory, both_ways: bool) -> Iterator[list | None]:
+    reducer, mirror = new_reducer(one, other), new_reducer(other, one) if both_ways else None
+    visited = np.arange(len(other.ids))
+    for some, cosines in cosine_blocks(one, np.arange(len(one.ids)), other, visited):
+        yield reducer.add(some, visited, cosines)
+        if mirror:
+            yield mirror.add(visited, some, cosines.T)
     yield reducer.finish()
     if mirror:
         yield mirror.finish()
 
 
-@dataclass(frozen=True)
-class Tiling:
-    """Who meets whom. In each `tile`, numbered below `tiles`, a visitor meets the residents of its `cells`.
+def _as_batches(results: Iterator[list | None], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(columns, schema=schema) for columns in results if columns and len(columns[0]))
 
-    If `halved`, a tile whose two sides differ also stands for its mirror image.
-    """
+
+class Tiling(ABC):
+    """Which vectors meet."""
+
+    @abstractmethod
+    def compare(self, new_reducer: ReducerFactory, schema: str, both_ways: bool = True) -> DataFrame:
+        """The rows that the reducers keep from all tiles. Unless `both_ways`, a pair may meet in one order only."""
+
+
+@dataclass(frozen=True)
+class RoutedTiling(Tiling):
+    """Vectors are shuffled to each `tile`, numbered below `tiles`. A visitor meets the residents of its `cells`."""
 
     visitors: DataFrame
     residents: DataFrame
     tiles: int
-    halved: bool = False
 
-    def compare(self, new_reducer: ReducerFactory, schema: str) -> DataFrame:
-        """The rows that the reducers keep from all tiles."""
-        arrow_schema, halved = to_arrow_schema(StructType.fromDDL(schema)), self.halved
+    def compare(self, new_reducer: ReducerFactory, schema: str, both_ways: bool = True) -> DataFrame:
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for columns in _reduce_tile(pa.Table.from_batches(batches), new_reducer, halved):
-                if columns and len(columns[0]):
-                    yield pa.record_batch(columns, schema=arrow_schema)
+            return _as_batches(_reduce_routed(pa.Table.from_batches(batches), new_reducer), arrow_schema)
 
         tasks, shared = min(self.tiles, _MAX_TASKS), ("tile", "vector_id", "copies", "embedding")
         visitors, residents = self.visitors.select(*shared, "cells"), self.residents.select(*shared, "cell")
@@ -133,20 +149,42 @@ class Tiling:
         return dealt.groupBy("task", "tile").applyInArrow(compare_tile, schema)
 
 
-def complete_tiling(vectors: DataFrame, count: int, tile_side: int = TILE_SIDE) -> Tiling:
-    """Tiles in which each of `count` vectors meets every vector exactly once, itself included."""
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    parts = max(math.ceil(count / tile_side), math.isqrt(4 * cores))
-    own, other = spread(parts), F.col("other").cast("bigint")
+@dataclass(frozen=True)
+class CompleteTiling(Tiling):
+    """Every vector meets every vector once, itself included.
 
-    def tile(lower: Column, higher: Column) -> Column:
-        return F.shiftright(higher * (higher + 1), 1) + lower
+    The vectors lie once in the files `blocks`. A task is given numbers of tiles and reads their two files, so
+    what is shuffled does not grow with the number of tiles.
+    """
 
-    visitors = vectors.withColumn("other", F.explode(F.sequence(own, F.lit(parts - 1))))
-    residents = vectors.withColumn("other", F.explode(F.sequence(F.lit(0), own)))
-    return Tiling(
-        visitors.withColumns({"tile": tile(own, other), "cells": F.array(F.lit(0))}),
-        residents.withColumns({"tile": tile(other, own), "cell": F.lit(0)}),
-        tiles=parts * (parts + 1) // 2,
-        halved=True,
-    )
+    spark: SparkSession
+    blocks: list[str]
+
+    def compare(self, new_reducer: ReducerFactory, schema: str, both_ways: bool = True) -> DataFrame:
+        arrow_schema, blocks = to_arrow_schema(StructType.fromDDL(schema)), self.blocks
+
+        def read(block: int) -> Vectors:
+            system, location = storage.arrow_location(blocks[block])
+            with system.open_input_file(location) as file:
+                return Vectors(pq.ParquetFile(file).read(use_threads=False))
+
+        def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tiles = (tile for batch in batches for tile in batch["id"].to_pylist())
+            for higher, row in groupby(tiles, lambda tile: (math.isqrt(8 * tile + 1) - 1) // 2):
+                residents = read(higher)
+                for lower in (tile - higher * (higher + 1) // 2 for tile in row):
+                    visitors = read(lower) if lower < higher else residents
+                    results = _reduce_blocks(visitors, residents, new_reducer, both_ways and lower < higher)
+                    yield from _as_batches(results, arrow_schema)
+
+        count = len(blocks) * (len(blocks) + 1) // 2
+        return self.spark.range(count, numPartitions=max(1, min(count, _MAX_TASKS))).mapInArrow(compare_tiles, schema)
+
+
+def complete_tiling(vectors: DataFrame, count: int, tile_side: int = TILE_SIDE) -> CompleteTiling:
+    """Write `count` vectors to the shared folder in blocks of about `tile_side` at most."""
+    spark = vectors.sparkSession
+    parts = max(math.ceil(count / tile_side), math.isqrt(4 * spark.sparkContext.defaultParallelism))
+    folder = storage.qualified(spark, scratch_path(spark, "vector-blocks"))
+    vectors.select("vector_id", "copies", "embedding").repartition(parts, "vector_id").write.parquet(folder)
+    return CompleteTiling(spark, [f"{folder}/{name}" for name in storage.names(spark, folder, "*.parquet")])

@@ -174,14 +174,16 @@ def neighbour_count_boxplots(spark: SparkSession, tables: str) -> DataFrame:
     """Summarize how many neighbours the descriptions have at each threshold, to choose one."""
     levels = ", ".join(f"{percent}, above_{percent}" for percent in THRESHOLD_PERCENTS)
     counts = neighbour_counts(spark, tables).selectExpr(f"explode(map({levels})) AS (threshold_percent, neighbours)")
-    return quantiles.boxplot_stats(counts, ["threshold_percent"], "neighbours").selectExpr(
+    thresholds = small_table(spark, zip(THRESHOLD_PERCENTS), "threshold_percent int")
+    boxes = quantiles.boxplot_stats(counts, ["threshold_percent"], "neighbours")
+    return thresholds.join(boxes, "threshold_percent", "left").selectExpr(
         "threshold_percent",
         "mean",
         *quantiles.QUARTILES,
         "whisker_low",
         "whisker_high",
         "bigint(maximum) AS maximum",
-        "outliers_low + outliers_high AS outliers",
+        "zeroifnull(outliers_low + outliers_high) AS outliers",
     )
 
 
@@ -191,6 +193,13 @@ def nearest_descriptions(spark: SparkSession, tables: str) -> DataFrame:
     return similarity.nearest_neighbours(distinct, distinct.complete_tiling(), NEIGHBOURS)
 
 
+def farthest_descriptions(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the ten least alike descriptions for every listing, exactly, by cosine distance."""
+    distinct = _distinct(spark, tables)
+    farthest = similarity.farthest_rows(distinct, distinct.complete_tiling(), NEIGHBOURS)
+    return farthest.withColumn("distance", F.round("distance", _DECIMALS))
+
+
 def nearest_descriptions_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Find ten nearly best matches for every description, by comparing nearby vectors only."""
     distinct = _distinct(spark, tables)

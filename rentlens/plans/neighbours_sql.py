@@ -75,3 +75,9 @@ STRIDED_SIMILARITY_SAMPLE = f"""
     FROM (SELECT *, greatest(10, ceil(n / 2000)::BIGINT) AS stride FROM {COSINES})
     WHERE position % stride = 0 AND other_position % stride = 0 AND position <= other_position
 """
+
+FARTHEST_DESCRIPTIONS = f"""
+    SELECT row_id, row_number() OVER (PARTITION BY row_id ORDER BY round(similarity, 12), other_id)::INTEGER AS place,
+           other_id AS other_row_id, round(1 - similarity, 9) AS distance
+    FROM {COSINES} WHERE row_id <> other_id QUALIFY place <= 10
+"""

@@ -1,17 +1,18 @@
 """Similarity searches and decompositions against dense NumPy matrices."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentlens.operators import similarity
+from rentlens.operators import similarity, vector_cells
 from rentlens.operators.lookups import small_table
 from rentlens.operators.similarity import DistinctVectors
 from rentlens.operators.vector_cells import nearby_tiling
 from rentlens.plans import neighbours
-from tests.support import duckdb_over, tuples
+from tests.support import duckdb_over, physical_plan, tuples
 
 
 def _table(spark, vectors):
@@ -65,6 +66,32 @@ def test_nearest_equal_brute_force_with_ties_to_the_smaller_id(crowd, distinct):
     assert [row[2] for row in found] == expected.ravel().tolist()
 
 
+def test_farthest_equal_brute_force_with_ties_to_the_smaller_id(crowd, distinct):
+    expected = np.argsort(_cosines(crowd).round(10) + 9 * np.eye(len(crowd)), axis=1, kind="stable")[:, :4]
+    found = tuples(similarity.farthest_rows(distinct, distinct.complete_tiling(100), 4))
+    assert [row[2] for row in found] == expected.ravel().tolist()
+
+
+def test_exact_tiles_shuffle_no_vector_and_a_much_copied_one_is_salted(distinct):
+    plan = physical_plan(similarity.neighbour_counts(distinct, distinct.complete_tiling(20), [0.9]))
+    assert re.search(r"MapInArrow.*\n.*Range \(0, 231,", plan)
+    assert distinct.rows.groupBy("vector_id", "salt").count().agg(F.max("count")).first()[0] < 256
+
+
+def test_rare_pairs_just_above_the_threshold_are_found(spark):
+    draw, count, planted = np.random.default_rng(6), 20_000, 100
+    vectors = draw.normal(size=(count, 96))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    probes = vector_cells._fetch_draw(DistinctVectors.of(_table(spark, vectors.tolist())), 512, 0, "calibration")
+    first, second = draw.permutation(np.setdiff1d(np.arange(count), probes["vector_id"]))[: 2 * planted].reshape(2, -1)
+    aside = vectors[second] - (vectors[second] * vectors[first]).sum(axis=1, keepdims=True) * vectors[first]
+    vectors[second] = 0.755 * vectors[first] + math.sqrt(1 - 0.755**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    distinct = DistinctVectors.of(_table(spark, vectors.tolist()))
+    pairs = similarity.similar_pairs(distinct, nearby_tiling(distinct, 0.98, 200, 0.75), 0.75)
+    found = tuples(pairs, "row_id_a", "row_id_b")
+    assert len(set(found) & {tuple(sorted(pair)) for pair in zip(first, second, strict=True)}) >= 96
+
+
 def test_no_tile_outgrows_its_bound_when_one_cell_is_crowded(spark):
     draw = np.random.default_rng(4)
     one_direction = np.outer(np.arange(1, 301), [1, 0, 0, 0])

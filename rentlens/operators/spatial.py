@@ -4,10 +4,12 @@ A layer is cut into one row per shape and tile. A tile wholly inside a shape car
 matches at once. A tile on a border carries only the edges that reach into it, and what the rest of the
 shape contributes to a ray cast eastwards from the tile. The work per point is therefore a few edges,
 however detailed the shape, and a point meets each shape once, so nothing has to be deduplicated.
+
+Each shape has the tile size that suits it, out of a few. A point is looked up once per size.
 """
 
-import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +17,12 @@ from pyspark.sql import functions as F
 from rentlens.operators import shapes
 from rentlens.operators.formulas import derive
 from rentlens.operators.lookups import lookup_side
+from rentlens.session import checkpointed
 
 _TILES_PER_VERTEX = 2
+# Tile sizes step by this many doublings, so that shapes of roughly one size share theirs.
+_DOUBLINGS_PER_STEP = 4
+_POINT_TILE = ("_scale", "_column", "_row")
 
 # Positive if the point (_x, _y) lies west of the upward edge e, and 0 if it lies on e's line.
 _SIDE = "((e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1))"
@@ -34,62 +40,98 @@ _SHAPE_HOLDS_POINT = f"""
 class TiledLayer:
     """A polygon layer prepared for joins with points. A shape holds its borders, but not its holes."""
 
+    layer: DataFrame
     tiles: DataFrame
-    tile_size: float
+    tile_sizes: list[float]
     attributes: list[str]
 
+    @classmethod
+    def of(cls, layer: DataFrame) -> "TiledLayer":
+        """Cut up a layer in which each shape has its tile `_size`."""
+        kept, on_border = shapes.attributes(layer), F.col("edges").isNotNull()
+        borders = F.when(F.every(on_border), F.collect_list(F.struct("crossings", "edges"))).alias("_borders")
+        tiles = lookup_side(_polygon_tiles(layer).groupBy(*kept, "_tile_y", "_tile_x").agg(borders))
+        sizes = sorted(size for (size,) in tiles.select("_size").distinct().collect())
+        return cls(layer, tiles, sizes or [1.0], [name for name in kept if name != "_size"])
+
     def join(self, points: DataFrame, how: str = "inner", x: str = "longitude", y: str = "latitude") -> DataFrame:
         """One row per point and shape that holds it, with the shape's attributes. Works on streams too.
 
         With `how="left"`, a point in no shape, or without coordinates, gives one row with null attributes.
         """
-        matched = self._located(points, x, y).join(self.tiles, self._same_tile() & F.expr(_SHAPE_HOLDS_POINT), how)
-        return matched.select(*points.columns, *self.attributes)
+        holds, columns = _same_tile() & F.expr(_SHAPE_HOLDS_POINT), [*points.columns, *self.attributes]
+        if how == "inner" or len(self.tile_sizes) == 1:
+            return _located(points, x, y, self.tile_sizes).join(self.tiles, holds, how).select(columns)
+
+        def outside(rest: DataFrame, size: float) -> DataFrame:
+            return _located(rest, x, y, [size]).join(self.tiles, holds, "left_anti").select(points.columns)
+
+        unmatched = reduce(outside, self.tile_sizes, points)
+        return self.join(points, "inner", x, y).unionByName(unmatched, allowMissingColumns=True)
 
     def count_points(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """The attributes of each shape that holds points, and their number as `points`.
 
         Points are counted per place and per tile first, so only places near a border meet a shape singly.
         """
-        places = self._located(points.groupBy(x, y).agg(F.count("*").alias("points")), x, y)
-        per_tile = places.groupBy("_column", "_row").agg(F.sum("points").alias("points"))
-        inner = per_tile.join(self.tiles.where("_borders IS NULL"), self._same_tile())
-        near_border = places.join(
-            self.tiles.where("_borders IS NOT NULL"), self._same_tile() & F.expr(_SHAPE_HOLDS_POINT)
-        )
+        distinct = checkpointed(points.groupBy(x, y).agg(F.count("*").alias("points")))
+        fitted = self.fitted_to(distinct, x, y)
+        places = _located(distinct, x, y, fitted.tile_sizes)
+        per_tile = places.groupBy(*_POINT_TILE).agg(F.sum("points").alias("points"))
+        inner = per_tile.join(fitted.tiles.where("_borders IS NULL"), _same_tile())
+        near_border = places.join(fitted.tiles.where("_borders IS NOT NULL"), _same_tile() & F.expr(_SHAPE_HOLDS_POINT))
         counts = inner.select(*self.attributes, "points").union(near_border.select(*self.attributes, "points"))
         return counts.groupBy(*self.attributes).agg(F.sum("points").alias("points"))
 
-    def _located(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        tile = {"_x": x, "_y": y, "_column": f"floor({x} / {{size}})", "_row": f"floor({y} / {{size}})"}
-        return derive(points, tile, size=self.tile_size)
+    def border_loads(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
+        """Per shape, its number of `tiles` and of `candidates`, the points that must be tested against its edges."""
+        per_tile = _located(points, x, y, self.tile_sizes).groupBy(*_POINT_TILE).agg(F.count("*").alias("_points"))
+        candidates = F.zeroifnull(F.sum(F.when(F.col("_borders").isNotNull(), F.col("_points")))).alias("candidates")
+        loaded = per_tile.join(self.tiles, _same_tile(), "right")
+        return loaded.groupBy(*self.attributes).agg(F.count("*").alias("tiles"), candidates)
 
-    @staticmethod
-    def _same_tile() -> Column:
-        return F.expr("_column = _tile_x AND _row = _tile_y")
+    def fitted_to(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> "TiledLayer":
+        """The same layer with smaller tiles for the shapes whose borders are crowded with these points."""
+        # Halving a tile halves the candidates and makes up to four times the tiles, so they meet at a cube root.
+        halvings = F.floor(F.log2(F.greatest(F.col("candidates") / F.col("tiles"), F.lit(1))) / 3)
+        shape = F.struct(*self.attributes).alias("_shape")
+        loads = self.border_loads(points, x, y).select(shape, halvings.alias("_halvings"))
+        crowded = checkpointed(loads.where("_halvings > 0"))
+        if crowded.isEmpty():
+            return self
+        layer = self.layer.join(crowded, F.struct(*self.attributes) == F.col("_shape"), "left")
+        size = F.col("_size") / F.pow(F.lit(2), F.zeroifnull("_halvings"))
+        return TiledLayer.of(layer.withColumn("_size", size).drop("_shape", "_halvings"))
+
+
+def _located(points: DataFrame, x: str, y: str, sizes: list[float]) -> DataFrame:
+    sized = points.withColumn("_scale", F.explode(F.lit(sizes)) if len(sizes) > 1 else F.lit(sizes[0]))
+    return derive(sized, {"_x": x, "_y": y, "_column": f"floor({x} / _scale)", "_row": f"floor({y} / _scale)"})
+
+
+def _same_tile() -> Column:
+    return F.expr("_scale = _size AND _column = _tile_x AND _row = _tile_y")
 
 
 def tile_layer(layer: DataFrame, tile_size: float | None = None) -> TiledLayer:
     """Prepare a layer whose attributes tell its shapes apart. Null shapes hold nothing.
 
-    `tile_size` affects speed only. By default it gives about as many tiles as the layer has edges.
+    `tile_size` affects speed only. By default each shape gets about as many tiles as it has edges.
     """
-    tile_size = tile_size or _balanced_tile_size(layer)
-    kept = shapes.attributes(layer)
-    on_border = F.col("edges").isNotNull()
-    borders = F.when(F.every(on_border), F.collect_list(F.struct("crossings", "edges")))
-    tiles = _polygon_tiles(layer, tile_size).groupBy(*kept, "_tile_y", "_tile_x").agg(borders.alias("_borders"))
-    return TiledLayer(lookup_side(tiles), tile_size, kept)
+    return TiledLayer.of(layer.withColumn("_size", F.lit(float(tile_size)) if tile_size else _balanced_size(layer)))
 
 
-def _balanced_tile_size(layer: DataFrame) -> float:
-    rings = layer.select(F.explode(F.flatten("polygons")).alias("ring"))
+def _balanced_size(layer: DataFrame) -> Column:
+    """Each shape's own best tile size, rounded to a step from the one that is typical of the layer."""
     square = "(pow(array_max(ring.x) - array_min(ring.x), 2) + pow(array_max(ring.y) - array_min(ring.y), 2)) / 2"
-    area, corners = rings.selectExpr(f"sum({square})", "sum(size(ring))").first()
-    return math.sqrt(area / (corners * _TILES_PER_VERTEX)) if area else 1.0
+    area = F.expr(f"aggregate(flatten(polygons), 0D, (area, ring) -> area + {square})")
+    own = F.log2(F.try_divide(area, F.size(F.flatten(F.flatten("polygons"))) * _TILES_PER_VERTEX)) / 2
+    typical = round(layer.agg(F.percentile_approx(own, 0.5)).first()[0] or 0)
+    steps = F.zeroifnull(F.round((own - typical) / _DOUBLINGS_PER_STEP))
+    return F.pow(F.lit(2), typical + _DOUBLINGS_PER_STEP * steps)
 
 
-def _polygon_tiles(layer: DataFrame, tile_size: float) -> DataFrame:
+def _polygon_tiles(layer: DataFrame) -> DataFrame:
     """Per polygon, its border tiles with their `edges` and `crossings`, and its inner tiles with null edges.
 
     A ray from a point crosses the edges of its own tile, and those wholly east of it in the same row of
@@ -102,15 +144,14 @@ def _polygon_tiles(layer: DataFrame, tile_size: float) -> DataFrame:
     reaches = derive(
         shapes.edges(layer),
         {
-            "_west": "floor(least(x1, x2) / {size})",
-            "_east": "floor(greatest(x1, x2) / {size})",
-            "_south": "floor(y1 / {size})",
+            "_west": "floor(least(x1, x2) / _size)",
+            "_east": "floor(greatest(x1, x2) / _size)",
+            "_south": "floor(y1 / _size)",
             "_east_y": "if(x1 > x2, y1, y2)",
         },
-        {"_tile_y": "explode(sequence(_south, floor(y2 / {size})))"},
+        {"_tile_y": "explode(sequence(_south, floor(y2 / _size)))"},
         {"_tile_x": "explode(sequence(_west, _east))"},
-        {"leaves_at": "if(_east > _tile_x AND floor(_east_y / {size}) = _tile_y, _east_y, NULL)"},
-        size=tile_size,
+        {"leaves_at": "if(_east > _tile_x AND floor(_east_y / _size) = _tile_y, _east_y, NULL)"},
     )
     border_tiles = (
         reaches.repartition(*kept, "_tile_y")

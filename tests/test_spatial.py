@@ -72,6 +72,27 @@ def test_counting_points_equals_counting_the_join(spark, true_matches):
     assert dict(tuples(counts)) == Counter(name for *_, name in true_matches * 2)
 
 
+def test_one_huge_shape_among_thousands_of_small_ones_adds_few_candidates(spark):
+    plots = {f"{x} {y}": [[box(x, y, x + 0.8, y + 0.8)]] for x, y in product(range(50), repeat=2)}
+    tiled, draw = tile_layer(layer(spark, {**plots, "world": [[box(-9000, -9000, 9000, 9000)]]})), random.Random(1)
+    places = [(draw.uniform(0, 50), draw.uniform(0, 50)) for _ in range(5000)]
+    expected = Counter(f"{int(x)} {int(y)}" for x, y in places if x % 1 <= 0.8 and y % 1 <= 0.8) + Counter(world=5000)
+    assert dict(tuples(tiled.count_points(_points(spark, places)))) == expected
+    assert tiled.border_loads(_points(spark, places)).agg(F.sum("candidates")).first()[0] < 3 * len(places)
+    joined = tiled.join(_points(spark, [(0.5, 0.5), (0.9, 0.9), (9001.0, 0.0), (None, 0.0)]), "left")
+    assert Counter(row.name for row in joined.collect()) == {"0 0": 1, "world": 2, None: 2}
+
+
+def test_tiles_shrink_where_points_crowd_a_border(spark):
+    tiled = tile_layer(layer(spark, {"busy": [[box(0.1, 0.1, 0.9, 0.9)]], "quiet": [[box(5.1, 5.1, 5.9, 5.9)]]}))
+    lattice = ("(id % 300 + 0.5D) / 300 AS longitude", "(id div 300 + 0.5D) / 300 AS latitude")
+    points = spark.range(90_000).selectExpr(*lattice)
+    (_, _, before), quiet = tuples(tiled.border_loads(points))
+    (_, _, after), quiet_after = tuples(tiled.fitted_to(points).border_loads(points))
+    assert after < before / 5 and quiet_after == quiet
+    assert tuples(tiled.count_points(points)) == [("busy", 240 * 240)]
+
+
 def _hexagon(grid: HexGrid, q: int, r: int) -> list:
     x, y = _centre(grid, q, r)
     turns = [k * math.pi / 3 for k in range(6)]

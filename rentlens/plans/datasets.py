@@ -90,13 +90,22 @@ def fit_text_design_encoder(train: DataFrame, embedder: TextEmbedder) -> Pipelin
     return PipelineModel([*reader.stages, *fit_design_encoder(reader.transform(train)).stages])
 
 
-def design_matrix(spark: SparkSession, tables: str, encoder_path: str) -> tuple[DataFrame, PipelineModel]:
-    """The encoded rows of all three splits, and the encoder, which is fitted on the training rows and saved."""
+def design_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """The modelling rows that have a stored vector, with their features and their three-way `split`."""
     columns = modelling_rows(spark, tables).select("row_id", "price", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
-    rows = split_with_vectors(columns, input_table(spark, tables, "description_vectors"), TRAIN_VAL_TEST)
+    return split_with_vectors(columns, input_table(spark, tables, "description_vectors"), TRAIN_VAL_TEST)
+
+
+def design_matrix(rows: DataFrame, encoder_path: str) -> tuple[DataFrame, PipelineModel]:
+    """The encoded rows of all three splits, and the encoder, which is fitted on the training rows and saved."""
     return _encode_with_saved(fit_design_encoder(rows.where("split = 'train'")), rows, encoder_path)
 
 
+def text_design_matrix(rows: DataFrame, embedder: TextEmbedder, encoder_path: str) -> tuple[DataFrame, PipelineModel]:
+    """Like `design_matrix`, for rows that have a raw `description` in place of an embedding."""
+    return _encode_with_saved(fit_text_design_encoder(rows.where("split = 'train'"), embedder), rows, encoder_path)
+
+
 def _encode_with_saved(fitted: PipelineModel, rows: DataFrame, path: str) -> tuple[DataFrame, PipelineModel]:
     save_stage(rows.sparkSession, fitted, path)
     encoder = load_stage(rows.sparkSession, PipelineModel, path)
@@ -175,11 +184,10 @@ def target_density_by_split(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_design_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Encode position, text, categories and distances into one vector per row, fitted on training rows only."""
-    return design_matrix(spark, tables, scratch_path(spark, "design-encoder"))[0]
+    return design_matrix(design_rows(spark, tables), scratch_path(spark, "design-encoder"))[0]
 
 
 def build_design_matrix_from_text(spark: SparkSession, tables: str) -> DataFrame:
     """Encode all modelling rows with one saved encoder that also cleans and embeds their raw descriptions."""
     rows = with_split(modelling_rows(spark, tables), ROW_KEY, STRATUM, TRAIN_VAL_TEST, SEED)
-    fitted = fit_text_design_encoder(rows.where("split = 'train'"), TextEmbedder())
-    return _encode_with_saved(fitted, rows, scratch_path(spark, "design-encoder"))[0]
+    return text_design_matrix(rows, TextEmbedder(), scratch_path(spark, "design-encoder"))[0]

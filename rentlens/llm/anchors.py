@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rentlens.llm.arrays import merge_intervals, owners, run_heads
+from rentlens.llm.difference_cover import sort_rows
 from rentlens.llm.hashing import HashSet, eight_bytes_at, scramble
 from rentlens.llm.messages import MESSAGES, addressed, replies, unpacked
 from rentlens.llm.text_blocks import BLOCKS, Block, in_blocks, single_rows
@@ -55,10 +56,9 @@ def _anchor_runs(block: Block, width: int, buckets: int) -> tuple[np.ndarray, np
 def _shared_anchors(inbox: pa.Table) -> pa.Table:
     """Tell each block which of its anchors another block has too, or it has in two documents itself."""
     [flagged], sizes = unpacked(inbox["payload"], [4])
-    anchors = (flagged >> 1).astype(np.uint64)
-    ordered, shared = np.sort(anchors), (flagged & 1).astype(bool)
-    again = ordered[~run_heads(ordered)]
-    shared[HashSet(again[run_heads(again)]).matches(anchors)[0]] = True
+    anchors, shared = flagged >> 1, flagged & 1 == 1
+    order, differs = sort_rows([anchors])
+    shared[order[~(differs & np.roll(differs, -1))]] = True
     return replies(inbox, np.bincount(owners(sizes)[shared], minlength=len(sizes)), [anchors[shared]], [4])
 
 
@@ -70,8 +70,9 @@ def possible_repeats(texts: DataFrame, width: int, block_bytes: int) -> ScratchT
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(Block.of, single_rows(batches)):
             anchors, begins, _ = _anchor_runs(block, width, buckets)
-            order = np.argsort(anchors)
-            firsts, ids = np.flatnonzero(run_heads(anchors[order])), block.origins(begins)[0][order]
+            order, differs = sort_rows([anchors])
+            ids = np.repeat(block.ids, np.diff(np.searchsorted(begins, block.offsets))).take(order)
+            firsts = np.flatnonzero(differs)
             distinct = anchors[order[firsts]]
             flagged = distinct << 1 | (np.minimum.reduceat(ids, firsts) < np.maximum.reduceat(ids, firsts))
             yield from addressed(block.number, distinct >> _SENT_BITS, [flagged], [4]).to_batches()

@@ -10,14 +10,18 @@ it shrinks to a third on each level, so the depth of the recursion does not depe
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
 from rentlens.llm.arrays import run_heads
+from rentlens.llm.hashing import eight_bytes_at
 from rentlens.llm.text_blocks import Block
 
 # By the residues of two positions: after how many steps both lie in the sample.
-_STEPS_TO_SAMPLE = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]], np.int8)
+_STEPS_TO_SAMPLE = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]])
+# By the residue of one position: the steps to the nearer and to the farther sampled one among the next three.
+_NEXT_IN_SAMPLE = np.array([[1, 0, 0], [2, 1, 2]])
 
 
 @dataclass(frozen=True)
@@ -56,91 +60,121 @@ class Windows:
         """Where a block keeps the names of these windows."""
         return f"names_{self.depth}_{self.sampled}"
 
-    @property
-    def _carried_symbols(self) -> list[int]:
-        return [0, 1, *range(3 * self.inner.width, self.width)] if self.inner else list(range(self.width))
-
     def starts(self, block: Block) -> np.ndarray:
         """At which bytes of a block one of the windows starts."""
         period = np.arange(3**self.sampled)
         in_sample = (period[:, None] // 3 ** np.arange(self.sampled) % 3).all(axis=1)
-        return block.fits(self.byte_width) & np.tile(in_sample, len(block.data) // len(period) + 1)[: len(block.data)]
+        return block.fits(self.byte_width) & _tiled(in_sample, len(block.data))
+
+    def _symbol_bytes(self, name_bytes: int) -> int:
+        return name_bytes if self.symbols else self.stride
+
+    def _words(self, name_bytes: int) -> list[range]:
+        """The symbols that travel with a window, in runs that fit a 64-bit word. `inner` covers the others."""
+        per_word = 1 if self.symbols and self.inner else min(2, 8 // self._symbol_bytes(name_bytes))
+        carried = [range(2), range(3 * self.inner.width, self.width)] if self.inner else [range(self.width)]
+        return [run[first : first + per_word] for run in carried for first in range(0, len(run), per_word)]
 
     def key_widths(self, name_bytes: int) -> list[int]:
         """The bytes that each column of `keys` takes."""
-        symbols = [name_bytes if self.symbols else self.stride] * len(self._carried_symbols)
-        return [1, name_bytes, name_bytes, *symbols] if self.inner else symbols
-
-    def keys(self, block: Block, at: np.ndarray, names_of: Callable[["Windows"], np.ndarray]) -> list[np.ndarray]:
-        """What `sort` has to know of the windows `at` some positions. `names_of` gives names by byte position."""
-        symbols = names_of(self.symbols) if self.symbols else _as_numbers(block.data, self.stride)
-        carried = [symbols[step * self.stride :][at] for step in self._carried_symbols]
+        words = [len(run) * self._symbol_bytes(name_bytes) for run in self._words(name_bytes)]
+        return [1, name_bytes, name_bytes, *words] if self.inner else words
+
+    def keys(self, block: Block, at: np.ndarray, names_of: "NamesOf", name_bytes: int) -> list[np.ndarray]:
+        """What `sort` has to know of the windows `at` some positions."""
+        if self.symbols:
+            names = names_of(self.symbols)
+            symbols = [[names[step * self.stride :].take(at) for step in run] for run in self._words(name_bytes)]
+            words = [reduce(lambda high, low: high.astype(np.uint64) << 8 * name_bytes | low, run) for run in symbols]
+        else:
+            loads, runs = eight_bytes_at(block.data), self._words(name_bytes)
+            words = [loads[run.start * self.stride :][at].byteswap() >> 64 - 8 * self.stride * len(run) for run in runs]
         if not self.inner:
-            return carried
-        residue, ranks = (at // self.stride % 3).astype(np.uint8), names_of(self.inner)
-        nearer, farther = ranks[at + self.stride * (residue == 0)], ranks[at + self.stride * (2 - (residue == 1))]
-        return [residue, nearer, farther, *carried]
+            return words
+        residue = _tiled(np.repeat(np.arange(3, dtype=np.uint8), self.stride), len(block.data)).take(at)
+        ranks = names_of(self.inner)
+        return [residue, *(ranks.take(at + (self.stride * steps).take(residue)) for steps in _NEXT_IN_SAMPLE), *words]
 
-    def sort(self, keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def sort(self, keys: Sequence[np.ndarray], name_bytes: int) -> tuple[np.ndarray, np.ndarray]:
         """The order of some windows, and in that order which of them differ from the one before."""
-        return _merge(*keys) if self.inner else sort_rows(keys)
+        if not self.inner:
+            return sort_rows(keys)
+        (residue, nearer, farther, *words), bits = keys, 8 * self._symbol_bytes(name_bytes)
 
+        def common_key(steps: int, rows: np.ndarray) -> list[np.ndarray]:
+            """The symbols before the sample is reached, the rank there, and the symbols after what that rank covers."""
+            rank = np.where(residue == 0, nearer, farther) if steps == 1 else farther if steps else nearer
+            before, after, covered = [], [], steps + 3 * self.inner.width
+            for run, word in zip(self._words(name_bytes), words, strict=True):
+                if run.start < steps:
+                    before.append(word.take(rows) >> bits * max(0, run.stop - steps))
+                elif run.stop > covered:
+                    after.append(word.take(rows) & (1 << bits * min(len(run), run.stop - covered)) - 1)
+            return [*before, rank.take(rows), *after]
 
-def _as_numbers(data: np.ndarray, size: int) -> np.ndarray:
-    """The big-endian number of one or three bytes at each position."""
-    return data if size == 1 else data[:-2].astype(np.uint32) << 16 | data[1:-1].astype(np.uint32) << 8 | data[2:]
+        return _merge(residue, common_key)
 
 
-def _digits(columns: Sequence[np.ndarray], digit_bits: int) -> list[np.ndarray]:
-    """The bits in which the rows differ, regrouped into as few digits as possible, the highest first."""
-    digits, free = [np.zeros(len(columns[0]), np.uint64)], digit_bits
-    for column in columns:
-        values = (column - column.min()).astype(np.uint64)
-        bits = int(values.max()).bit_length()
-        while bits:
-            if not free:
-                digits, free = [*digits, np.zeros_like(values)], digit_bits
-            taken = min(bits, free)
-            bits, free = bits - taken, free - taken
-            digits[-1] = digits[-1] << taken | values >> bits & ((1 << taken) - 1)
-    return digits
+# From some windows to their names, by byte position in a block.
+NamesOf = Callable[[Windows], np.ndarray]
+
+
+def _tiled(pattern: np.ndarray, size: int) -> np.ndarray:
+    return np.frombuffer(pattern.tobytes() * (size // len(pattern) + 1), pattern.dtype, size)
 
 
 def sort_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The stable order of rows of unsigned numbers, and in that order which differ from the row before.
 
-    This is a radix sort with wide digits. Each shares a word with its row number, which sorts much faster
-    than an indirect comparison.
+    The leading bits in which the rows differ share a word with the row number, which sorts much faster than an
+    indirect comparison. Only the runs that this leaves undecided are sorted further.
     """
-    order = np.arange(len(columns[0]))
-    if not len(order):
-        return order, np.zeros(0, bool)
-    row_bits, rows = len(order).bit_length(), order.astype(np.uint64)
-    digits = _digits(columns, 64 - row_bits)
-    for digit in reversed(digits):
-        order = order[np.sort(digit[order] << row_bits | rows).view(np.int64) & ((1 << row_bits) - 1)]
-    return order, run_heads(*(digit[order] for digit in digits))
-
-
-def _merge(
-    residue: np.ndarray, nearer: np.ndarray, farther: np.ndarray, *symbols: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the suffixes of the three residues, and compare the windows of neighbours.
-
-    Each two residues have a common key: the symbols before they reach the sample, the rank there, and the symbols
-    after what that rank covers. A suffix's place is the sum of its places in its two pairs, less that among its own.
+    count = len(columns[0])
+    if not count:
+        return np.zeros(0, np.int64), np.zeros(0, bool)
+    row_bits, leading, rest = count.bit_length(), np.zeros(count, np.uint64), list(columns)
+    free = 64 - row_bits
+    while rest and free:
+        values = rest.pop(0)
+        values = values - values.min()
+        bits = int(values.max()).bit_length()
+        if bits > free:
+            rest.insert(0, values & (1 << bits - free) - 1)
+            values, bits = values >> bits - free, free
+        leading <<= bits
+        leading |= values
+        free -= bits
+    leading <<= row_bits
+    leading |= np.arange(count, dtype=np.uint64)
+    leading.sort()
+    order, differs = leading.view(np.int64) & (1 << row_bits) - 1, run_heads(leading >> row_bits)
+    if rest:
+        rest, run = [column.take(order) for column in rest], np.cumsum(differs)
+        is_undecided = np.zeros(count + 1, bool)
+        is_undecided[run[run_heads(*rest) & ~differs]] = True
+        again = np.flatnonzero(is_undecided.take(run))
+        finer, differs[again] = sort_rows([column.take(again) for column in (run.view(np.uint64), *rest)])
+        order[again] = order[again[finer]]
+    return order, differs
+
+
+def _merge(residue: np.ndarray, common_key: Callable[[int, np.ndarray], list]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the suffixes outside the sample into it, and compare the windows of neighbours.
+
+    Each two residues have a common key. The sample, which is two of them, is sorted by its own. A suffix outside
+    it follows as many of each sampled residue as precede it by their common key.
     """
-    leading, trailing = symbols[:2], symbols[2:]
-    twice_place, classes = np.zeros(len(residue), np.int64), np.zeros((3, len(residue)), np.int32)
-    for steps, rank in enumerate((nearer, np.where(residue == 0, nearer, farther), farther)):
+    classes, orders = np.zeros((3, len(residue)), np.int32), []
+    for steps in range(3):
         pair = np.flatnonzero(residue != -steps % 3)
-        order, differs = sort_rows([key[pair] for key in (*leading[:steps], rank, *trailing[steps:])])
-        pair, places = pair[order], np.arange(len(pair))
-        is_one_kind = residue[pair] == (1 - steps) % 3
-        of_that_kind = np.cumsum(is_one_kind)
-        twice_place[pair] += 2 * places - np.where(is_one_kind, of_that_kind - 1, places - of_that_kind)
-        classes[steps, pair] = np.cumsum(differs)
-    order = np.empty_like(twice_place)
-    order[twice_place >> 1] = np.arange(len(order))
-    steps = _STEPS_TO_SAMPLE[residue[order[:-1]], residue[order[1:]]]
-    return order, np.append(True, classes[steps, order[:-1]] != classes[steps, order[1:]])
+        order, differs = sort_rows(common_key(steps, pair))
+        orders.append(pair.take(order))
+        classes[steps][orders[-1]] = np.cumsum(differs, dtype=np.int32)
+    sample, with_ones, with_twos = orders
+    among_ones, among_twos = (np.flatnonzero(residue.take(pair) == 0) for pair in (with_ones, with_twos))
+    is_outside, order = np.zeros(len(residue), bool), np.empty(len(residue), np.int64)
+    is_outside[among_ones + among_twos - np.arange(len(among_ones))] = True
+    order[np.flatnonzero(is_outside)], order[np.flatnonzero(~is_outside)] = with_ones.take(among_ones), sample
+    kinds = residue.take(order)
+    shared_key = (len(residue) * _STEPS_TO_SAMPLE).take(3 * kinds[:-1] + kinds[1:])
+    return order, np.append(True, classes.take(shared_key + order[:-1]) != classes.take(shared_key + order[1:]))

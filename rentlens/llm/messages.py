@@ -26,8 +26,9 @@ def _unsigned(width: int) -> np.dtype:
 def _planes(columns: Sequence[np.ndarray], widths: Sequence[int]) -> np.ndarray:
     planes = np.empty((sum(widths), len(columns[0])), np.uint8)
     for column, width, first in zip(columns, widths, offsets_of(widths)):
-        kind = _unsigned(width)
-        planes[first : first + width] = column.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T[:width]
+        values = np.ascontiguousarray(column.astype(_unsigned(width), copy=False))
+        for byte in range(width):
+            planes[first + byte] = values.view(np.uint8)[byte :: values.itemsize]
     return planes
 
 
@@ -51,7 +52,7 @@ def unpacked(payloads: pa.Array | pa.ChunkedArray, widths: Sequence[int]) -> tup
 def addressed(sender: int, receivers: np.ndarray, columns: Sequence[np.ndarray], widths: Sequence[int]) -> pa.Table:
     """One row of `MESSAGES` for each run of equal `receivers`."""
     planes, firsts = _planes(columns, widths), np.flatnonzero(run_heads(receivers))
-    payloads = [part.tobytes() for part in np.split(planes, firsts, axis=1)[1:]]
+    payloads = [part.copy().tobytes() for part in np.split(planes, firsts, axis=1)[1:]]
     return pa.table(
         {
             "receiver": receivers[firsts].astype(np.int64),

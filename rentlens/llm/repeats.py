@@ -16,6 +16,8 @@ from rentlens.operators.lookups import lookup_side
 MIN_REPEAT_BYTES = 50
 BLOCK_BYTES = 3 << 19
 
+# Several small buckets sort faster than a large one, and spread more evenly over the tasks.
+_BUCKETS_PER_BLOCK = 2
 _TEXT = ["id", "text_key"]
 
 
@@ -43,7 +45,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, block_byt
     texts = keyed.select(*_TEXT, "text")
     copies = _later_copies(texts, min_bytes)
     distinct = texts.join(lookup_side(copies.select(_TEXT)), _TEXT, "left_anti")
-    found = repeated_spans(possible_repeats(distinct, min_bytes, block_bytes), min_bytes, block_bytes)
+    excerpts = possible_repeats(distinct, min_bytes, block_bytes)
+    found = repeated_spans(excerpts, min_bytes, block_bytes // _BUCKETS_PER_BLOCK)
 
     listed = F.collect_set(spans.span(F.col("start"), F.col("end"))).alias("removed")
     by_text = found.union(copies).groupBy(_TEXT).agg(listed).withColumn("removed", spans.merged(F.col("removed")))

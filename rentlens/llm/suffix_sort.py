@@ -5,6 +5,7 @@ which are ranges of the suffix array. Each bucket is sorted in one task and answ
 asked, so no positions travel. Every step is stored, and is removed once the next one is.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,9 +24,10 @@ from rentlens.sources.scratch import ScratchTable
 
 # The application holds one splitter and one count per bucket. Beyond this many, buckets grow instead.
 MAX_BUCKETS = 1 << 22
-# Buckets are sorted in up to this many waves, so that only a share of the keys is on disk at any time.
-WAVES = 4
+# Buckets are sorted in waves, so that the keys on disk never exceed about this many times the text.
+MAX_KEY_BYTES_PER_BYTE = 8
 
+_WINDOWS_AT_ONCE = 1 << 14
 _SAMPLES_PER_BUCKET = 64
 
 
@@ -39,29 +41,38 @@ class _Route:
     stand_ins: np.ndarray
 
 
+def _slots(border_heads: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Twice the number of borders below each head, plus one if the next border equals it.
+
+    All heads take each step of the binary search together, which leaves the processor no branches to mispredict.
+    """
+    below, step = np.zeros(len(heads), np.int64), len(border_heads)
+    while step := step // 2:
+        below += step * (border_heads[step - 1 :].take(below) < heads)
+    return 2 * below + (border_heads.take(below) == heads)
+
+
 def _route(block: Block, windows: Windows, splitters: np.ndarray, wave: range) -> _Route:
     """Find the bucket of each window, among those of the `wave`. Bucket b ends with splitter b.
 
     A window that is frequent enough to overload a bucket is a splitter itself, and each block sends it only once.
     """
-    width = windows.byte_width
+    width, at, loads = windows.byte_width, np.flatnonzero(windows.starts(block)), eight_bytes_at(block.data)
     borders, unused_bits = splitters.astype(f"S{width}"), 8 * max(0, 8 - width)
-    border_heads = np.append(borders.astype("S8").view(">u8").astype(np.uint64), ~np.uint64(0)) >> unused_bits
-    heads = eight_bytes_at(block.data)[:-1].view(">u8").astype(np.uint64) >> unused_bits
-    lowest = border_heads[wave.start - 1] if wave.start else 0
-    at = np.flatnonzero(windows.starts(block) & (heads >= lowest) & (heads <= border_heads[wave.stop - 1]))
-    buckets = np.searchsorted(border_heads, heads[at])
+    border_heads = np.full(1 << len(borders).bit_length(), ~np.uint64(0))
+    border_heads[: len(borders)] = borders.astype("S8").view(">u8") >> unused_bits
+    slots = np.empty(len(at), np.min_scalar_type(2 * len(borders) + 2))
+    for some in (slice(first, first + _WINDOWS_AT_ONCE) for first in range(0, len(at), _WINDOWS_AT_ONCE)):
+        slots[some] = _slots(border_heads, loads[at[some]].byteswap() >> unused_bits)
 
-    unsure = np.flatnonzero(border_heads[buckets] == heads[at])
+    unsure = np.flatnonzero(slots & 1 == 1)
     texts = sliding_window_view(block.data, width)[at[unsure]].view(borders.dtype).ravel()
-    buckets[unsure] = np.searchsorted(borders, texts)
-    is_border = np.zeros(len(at), bool)
-    is_border[unsure] = np.searchsorted(borders, texts, "right") > buckets[unsure]
-
-    ours = np.flatnonzero((buckets >= wave.start) & (buckets < wave.stop))
-    slots = (2 * buckets + is_border)[ours].astype(np.min_scalar_type(2 * wave.stop))
-    order = np.argsort(slots, kind="stable")
-    at, slots = at[ours[order]], slots[order]
+    below = np.searchsorted(borders, texts)
+    slots[unsure] = 2 * below + ((below < len(borders)) & (np.append(borders, b"")[below] == texts))
+
+    ours = np.flatnonzero((slots >= 2 * wave.start) & (slots < 2 * wave.stop))
+    ours = ours.take(np.argsort(slots.take(ours), kind="stable"))
+    at, slots = at.take(ours), slots.take(ours)
     spared = np.zeros(len(at), bool)
     spared[1:] = (slots[1:] == slots[:-1]) & (slots[1:] & 1 == 1)
     left_out = np.flatnonzero(spared)
@@ -96,8 +107,12 @@ class _Sorter:
         splitters = _splitters(blocks.rows, width, bucket_bytes)
         self.blocks, self.splitters, self.buckets = blocks, context.broadcast(splitters), range(len(splitters) + 1)
         self.name_bytes, self.id_bytes = bytes_for(size), bytes_for(last_id - self.first_id)
-        per_wave = max(-(-len(self.buckets) // WAVES), 2 * context.defaultParallelism)
-        self.waves = [self.buckets[first : first + per_wave] for first in self.buckets[::per_wave]]
+        self.least_wave = 2 * context.defaultParallelism
+
+    def _waves(self, windows: Windows, key_bytes: int) -> list[range]:
+        count = math.ceil((2 / 3) ** windows.sampled * key_bytes / MAX_KEY_BYTES_PER_BYTE)
+        size = max(math.ceil(len(self.buckets) / count), self.least_wave)
+        return [self.buckets[first : first + size] for first in self.buckets[::size]]
 
     def _ask(self, windows: Windows, answer: Callable[[pa.Table], pa.Table], schema: str, ids: bool) -> ScratchTable:
         """Send the keys of the windows, and their `ids` if wanted, to the buckets, and store what those answer."""
@@ -114,7 +129,8 @@ class _Sorter:
             block = Block.of(row)
             route = _route(block, windows, splitters.value, wave)
             owners = [np.repeat(block.ids - first_id, block.sizes)[route.sent]] if ids else []
-            return addressed(block.number, route.buckets, windows.keys(block, route.sent, names_of) + owners, widths)
+            keys = windows.keys(block, route.sent, names_of, name_bytes)
+            return addressed(block.number, route.buckets, keys + owners, widths)
 
         def answers(wave: range) -> DataFrame:
             def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,8 +138,9 @@ class _Sorter:
 
             return self.blocks.rows.mapInArrow(send, MESSAGES).groupBy("receiver").applyInArrow(answer, schema)
 
-        answered = ScratchTable(answers(self.waves[0]), "suffix-answers")
-        for wave in self.waves[1:]:
+        first, *later = self._waves(windows, sum(widths))
+        answered = ScratchTable(answers(first), "suffix-answers")
+        for wave in later:
             answered.append(answers(wave))
         return answered
 
@@ -146,7 +163,7 @@ class _Sorter:
 
         def rank(inbox: pa.Table) -> pa.Table:
             keys, sizes = unpacked(inbox["payload"], windows.key_widths(name_bytes))
-            order, differs = windows.sort(keys)
+            order, differs = windows.sort(keys, name_bytes)
             ranks = np.empty_like(order)
             ranks[order] = np.cumsum(differs) - 1
             distinct = np.full(len(sizes), differs.sum())
@@ -179,11 +196,11 @@ class _Sorter:
 
     def later_occurrences(self, windows: Windows) -> DataFrame:
         """Merge all suffixes, and mark in each run with equal windows those that are not in its first document."""
-        widths = [*windows.key_widths(self.name_bytes), self.id_bytes]
+        name_bytes, widths = self.name_bytes, [*windows.key_widths(self.name_bytes), self.id_bytes]
 
         def judge(inbox: pa.Table) -> pa.Table:
             (*keys, ids), sizes = unpacked(inbox["payload"], widths)
-            order, differs = windows.sort(keys)
+            order, differs = windows.sort(keys, name_bytes)
             ids, is_later = ids[order], np.empty(len(order), bool)
             is_later[order] = ids > np.minimum.reduceat(ids, np.flatnonzero(differs))[np.cumsum(differs) - 1]
             return replies(inbox, sizes, [is_later], [1])

@@ -43,9 +43,8 @@ class Block:
 
     def fits(self, width: int) -> np.ndarray:
         """At which bytes a window of `width` stays within its piece. No piece is shorter than that."""
-        inside = np.ones(len(self.data), bool)
-        inside[ranges(self.offsets[1:] - width + 1, np.full(len(self.sizes), width - 1))] = False
-        return inside
+        runs = np.column_stack([self.sizes - width + 1, np.full(len(self.sizes), width - 1)])
+        return np.repeat(np.tile([True, False], len(self.sizes)), runs.ravel())
 
     def origins(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The id, the text key and the place in that text of each position."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rentlens.llm.arrays import byte_strings, offsets_of
 from rentlens.llm.tiers import pack, step_groups
 from rentlens.llm.tokens import Encoder
-from rentlens.llm.words import text_chunks
+from rentlens.llm.words import prefer_small_batches, text_chunks
 from rentlens.session import broadcast_object
 
 TIERS = (512, 1024, 2048, 4096)
@@ -27,17 +27,20 @@ _PLAN = ("start", "length", "sequence_id", "offset", "window", "step_id", "rank"
 _SCHEMA = f"doc_id long, doc_tokens long, {', '.join(f'{name} long' for name in _PLAN)}, token_ids binary"
 # Sequences and steps are numbered within their partition, in this many low bits of their ids.
 _LOCAL_ID_BITS = 36
+_BYTES_PER_PLANNED_ROW = 128
 
 
 def _pools(batches: Iterator[pa.RecordBatch], pool_bytes: int) -> Iterator[pa.RecordBatch]:
     """The rows again, in batches with about `pool_bytes` of text."""
-    rest = []
-    for batch in batches:
-        rows = pa.concat_batches([*rest, batch])
-        pools = [rows[chunk] for chunk in text_chunks(rows["text"], pool_bytes)]
-        yield from pools[:-1]
-        rest = pools[-1:]
-    yield from rest
+    waiting, size = [], 0
+    for rows in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], pool_bytes // 16)):
+        waiting.append(rows)
+        size += rows.nbytes + _BYTES_PER_PLANNED_ROW * len(rows)
+        if size >= pool_bytes:
+            pool, waiting, size = pa.concat_batches(waiting), [], 0
+            yield pool
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _plan(
@@ -87,6 +90,7 @@ def pack_documents(
             origin = {"doc_id": pool["doc_id"].take(document), "doc_tokens": lengths[document]}
             yield pa.record_batch({**origin, **plan, "token_ids": ids})
 
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # In a fixed order, a task that runs again after a failure makes the same sequences.
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, _SCHEMA)

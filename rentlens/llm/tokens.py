@@ -73,9 +73,17 @@ class Encoder:
             parts.append(pa.LargeListArray.from_arrays(offsets_of([len(own) for own in ids]), flat))
         return pa.concat_arrays(parts)
 
+    def _coded(self, texts: pa.Array) -> tuple[pa.DictionaryArray, tuple[np.ndarray, ...]]:
+        """All words as indices into the distinct ones, and chunk by chunk how many words each text has."""
+        words, counts = zip(*(self._split(texts[chunk]) for chunk in text_chunks(texts)), strict=True)
+        coded = pa.chunked_array(words).dictionary_encode()
+        return coded.combine_chunks() if len(coded) else words[0].dictionary_encode(), counts
+
     def _encode_distinct(self, words: pa.Array) -> pa.LargeListArray:
         if len(self._words) > MAX_REMEMBERED_WORDS:
             self._forget()
+        # Arrow would otherwise keep what the large arrays of the steps before have left free.
+        pa.default_memory_pool().release_unused()
         places = np.full(len(words), -1)
         wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
@@ -83,13 +91,16 @@ class Encoder:
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
         self._words = pa.concat_arrays([self._words, new])
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The list of ids of each text. A null text has none."""
         if not self._split:
             return self._encode_each(texts)
-        every_word, counts = zip(*(self._split(texts[chunk]) for chunk in text_chunks(texts)), strict=True)
-        coded = pa.concat_arrays(every_word).dictionary_encode()
-        by_word = self._encode_distinct(coded.dictionary).take(coded.indices)
-        return pa.LargeListArray.from_arrays(by_word.offsets.take(offsets_of(np.concatenate(counts))), by_word.values)
+        coded, counts = self._coded(texts)
+        ids, by_text = self._encode_distinct(coded.dictionary), []
+        for first, own in zip(offsets_of([own.sum() for own in counts]), counts):
+            by_word = ids.take(coded.indices.slice(first, own.sum()))
+            by_text.append(pa.LargeListArray.from_arrays(by_word.offsets.take(offsets_of(own)), by_word.values))
+        return pa.concat_arrays(by_text)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from rentlens.llm.hashing import xxh64
 
 # Tasks work on about this much text at a time, which keeps their arrays in the processor's cache.
 CHUNK_BYTES = 1 << 19
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SPACE = ord(" ")
 _WHITE_SPACE = b" \t\n\v\f\r"
@@ -77,11 +78,21 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 64, limit)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time from now on, unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. With texts, each batch takes several times 64 MB outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(8 * CHUNK_BYTES))
+
+
 def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
     """Add the columns that `compute` derives from a chunk of texts, in place of any with the same names.
 
     Only the text goes to Python, and every row stays as it is otherwise.
     """
+    prefer_small_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 

@@ -9,6 +9,7 @@ context of a text's first word. Tokens and n-grams are told apart by their 64-bi
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,7 +23,8 @@ from rentlens.llm.arrays import find, offsets_of, owners, ranges, run_heads
 from rentlens.llm.frames import stored
 from rentlens.llm.hashing import chain
 from rentlens.llm.messages import MESSAGES, addressed, replies, unpacked
-from rentlens.llm.words import LOWER_BETWEEN_SPACES, Words, text_chunks, with_text_columns
+from rentlens.llm.words import BATCH_BYTES_SETTING, LOWER_BETWEEN_SPACES, Words, text_chunks, with_text_columns
+from rentlens.session import default_settings
 from rentlens.sources.scratch import ScratchTable
 
 MAX_BROADCAST_BYTES = 256 << 20
@@ -31,6 +33,7 @@ BLOCK_BYTES = 8 << 20
 
 _END = np.uint64(0x5BD1E9955BD1E995)
 _BASE_PRIOR = 0.1
+_SCORED_AT_ONCE_BYTES = 2 << 20
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 _SCORES_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
 _SEGMENT_ARRAYS = ("words", "tokens", "token_counts")
@@ -169,7 +172,11 @@ class LanguageModel:
             counts = _Counts(*shared.value)
             return scorer.scores(chunk, lambda keys: counts.filter.levels(keys, scorer.highest_level), counts.exact)
 
-        return with_text_columns(texts, score_chunk, _SCORES_SCHEMA).drop("text")
+        # The scores are stored at once, so that the executors can let go of the model.
+        with _batches_of(texts, _SCORED_AT_ONCE_BYTES):
+            scores = stored(with_text_columns(texts, score_chunk, _SCORES_SCHEMA).drop("text"), "text-scores")
+        shared.destroy()
+        return scores
 
     def _gathered(self) -> _Counts:
         """All segments, copied into place one by one. A range without any n-gram gets one empty word."""
@@ -221,6 +228,10 @@ class LanguageModel:
         return together.applyInArrow(score_block, f"doc_id long, {_SCORES_SCHEMA}")
 
 
+def _batches_of(docs: DataFrame, size: int) -> AbstractContextManager:
+    return default_settings(docs.sparkSession, {BATCH_BYTES_SETTING: str(size)})
+
+
 def _text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0] or 0
 
@@ -257,6 +268,7 @@ def fit_language_model(
     totals = ["train_tokens", "vocabulary", "filter_words"]
     schema = "segment long, words binary, tokens binary, token_counts binary, " + ", ".join(f"{x} long" for x in totals)
     counted = docs.select("text").mapInArrow(count, MESSAGES)
-    segments = ScratchTable(counted.groupBy("receiver").applyInArrow(build, schema), "ngram-filter").rows
+    with _batches_of(docs, block_bytes * 3 // 4):
+        segments = ScratchTable(counted.groupBy("receiver").applyInArrow(build, schema), "ngram-filter").rows
     sums = segments.agg(*[F.zeroifnull(F.sum(name)) for name in totals]).first()
     return LanguageModel(segments, segment_count, settings, *sums)

@@ -134,7 +134,8 @@ def fit_toxicity(
         return [lists_by_row(*_present(terms, texts), len(texts))]
 
     held = with_text_columns(examples, term_lists, "held array<int>")
-    table = held.select("id", "label", "held").toArrow().sort_by("id")
+    # The bound holds here too, because one labelled id may have any number of texts.
+    table = held.select("id", "label", "held").orderBy(F.xxhash64("id"), "id", "held").limit(max_examples).toArrow()
     features, grades = table["held"].combine_chunks(), np.maximum(table["label"].to_numpy(), 0)
     columns, rows = features.flatten().to_numpy(), features.value_parent_indices().to_numpy()
     sizes = np.bincount(columns, minlength=len(terms.ordered))

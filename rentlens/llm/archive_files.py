@@ -3,7 +3,6 @@
 A table of archives has a `file_name` and either the `file_bytes` or a `path` that every executor can open.
 """
 
-import gzip
 import io
 import uuid
 import zlib
@@ -19,11 +18,12 @@ from pyspark.sql.types import StructType
 from rentlens.sources.storage import arrow_location
 
 # What reading a damaged gzip stream raises. Failures of the storage are not among them, and fail the task.
-BROKEN_COMPRESSION = (EOFError, zlib.error, gzip.BadGzipFile)
+BROKEN_COMPRESSION = (EOFError, zlib.error)
 MAX_LINE_BYTES = 1 << 24
 
 _GZIP_MAGIC = b"\x1f\x8b"
-_BUFFER_BYTES = 1 << 20
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_BUFFER_BYTES, _INFLATED_AT_ONCE = 1 << 20, 8 << 10
 _BATCH_BYTES, _ROW_BYTES = 8 << 20, 1024
 
 
@@ -31,6 +31,28 @@ def archive_columns(archives: DataFrame) -> DataFrame:
     return archives.select("file_name", "file_bytes" if "file_bytes" in archives.columns else "path")
 
 
+class _Members(io.RawIOBase):
+    """The content of many small gzip members. `gzip.GzipFile` copies its whole input buffer after each one."""
+
+    def __init__(self, source: BinaryIO):
+        self._source, self._member, self._waiting = source, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        while (given := self._waiting or self._source.read(_INFLATED_AT_ONCE)) or self._member:
+            member = self._member or zlib.decompressobj(_GZIP_FORMAT)
+            content = member.decompress(given, len(target))
+            self._member, self._waiting = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+            if content:
+                target[: len(content)] = content
+                return len(content)
+            if not given and self._member:
+                raise EOFError("the file ends within a gzip member")
+        return 0
+
+
 @contextmanager
 def opened(archive: dict) -> Iterator[BinaryIO]:
     """The content of a row of such a table, unzipped if need be. Null content is empty."""
@@ -40,7 +62,8 @@ def opened(archive: dict) -> Iterator[BinaryIO]:
     else:
         raw = io.BytesIO(archive.get("file_bytes") or b"")
     with io.BufferedReader(raw, _BUFFER_BYTES) as stream:
-        yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
+        is_zipped = stream.peek(2).startswith(_GZIP_MAGIC)
+        yield io.BufferedReader(_Members(stream), _BUFFER_BYTES) if is_zipped else stream
 
 
 @contextmanager
@@ -65,7 +88,7 @@ def read_declared(stream: BinaryIO, length: int) -> bytes:
 
 def gzip_member(content: bytes) -> bytes:
     """Records are compressed one by one, so that a reader can seek to any."""
-    return gzip.compress(content, compresslevel=1, mtime=0)
+    return zlib.compress(content, level=1, wbits=_GZIP_FORMAT)
 
 
 def map_archives(archives: DataFrame, rows_of: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:

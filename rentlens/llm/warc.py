@@ -44,7 +44,8 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 def record_bytes(fields: Mapping[str, str | None], block: bytes) -> bytes:
     """A record with those `fields` that have a value, and with the digest and the length of its block."""
     fields = {**fields, "WARC-Block-Digest": labelled_digest(block), "Content-Length": str(len(block))}
-    lines = (_CONTROL.sub(lambda x: f"%{ord(x[0]):02X}", f"{name}: {value}") for name, value in fields.items() if value)
+    stated = (f"{name}: {value}" for name, value in fields.items() if value)
+    lines = (line if line.isprintable() else _CONTROL.sub(lambda odd: f"%{ord(odd[0]):02X}", line) for line in stated)
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 

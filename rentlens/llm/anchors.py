@@ -12,14 +12,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rentlens.llm.arrays import merge_intervals, owners, run_heads
+from rentlens.llm.arrays import find, merge_intervals, owners, run_heads
 from rentlens.llm.difference_cover import sort_rows
-from rentlens.llm.hashing import HashSet, eight_bytes_at, scramble
+from rentlens.llm.hashing import eight_bytes_at, scramble
 from rentlens.llm.messages import MESSAGES, addressed, replies, unpacked
 from rentlens.llm.text_blocks import BLOCKS, Block, in_blocks, single_rows
 from rentlens.sources.scratch import ScratchTable
 
-# About every eighth byte starts an anchor, so a task can take this many times the text that it could sort.
+# About every sixth byte starts an anchor, so a task can take this many times the text that it could sort.
 _BLOCK_FACTOR = 4
 _EXCERPTS_PER_BLOCK = 1 << 8
 _WINDOWS_AT_ONCE = 1 << 15
@@ -28,8 +28,8 @@ _SENT_BITS = 31
 
 
 def _smallest_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """For each window of `width`, the smallest hash of a substring that has about three quarters of that length."""
-    gram = max(min(width, 8), round(0.72 * width))
+    """For each window of `width`, the smallest hash of a substring that has four fifths of that length."""
+    gram = max(min(width, 8), round(0.8 * width))
     loads, grams = eight_bytes_at(data) << 8 * max(0, 8 - gram), len(data) - gram + 1
     places = [*range(0, gram - 8, 8), max(0, gram - 8)]
     smallest = np.zeros(grams, np.uint64)
@@ -81,7 +81,8 @@ def possible_repeats(texts: DataFrame, width: int, block_bytes: int) -> ScratchT
         block, ([low_bits], sizes) = Block.of(row), unpacked(inbox["payload"], [4])
         shared = np.repeat(inbox["sender"].to_numpy().astype(np.uint64), sizes) << _SENT_BITS | low_bits
         anchors, begins, ends = _anchor_runs(block, width, buckets)
-        passing, _ = HashSet(np.sort(shared)).matches(anchors)
+        order, _ = sort_rows([anchors])
+        passing = np.sort(order[find(np.sort(shared), anchors.take(order)) >= 0])
         regions = merge_intervals(begins[passing], ends[passing])
         rows = [part.row() for part in block.excerpts(*regions, block_bytes, count(block.number * _EXCERPTS_PER_BLOCK))]
         return pa.Table.from_batches(rows) if rows else row.slice(0, 0)

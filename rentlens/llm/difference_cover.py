@@ -5,7 +5,8 @@ the names form a string of two thirds the length, whose suffixes are sorted in t
 both reach the sample within two steps, so the ranks of the sample then merge all suffixes.
 
 Finding repeats needs suffixes in the order of their first symbols only. That prefix is called a window here, and
-it shrinks to a third on each level, so the depth of the recursion does not depend on the text.
+it shrinks to a third on each level, so the depth of the recursion does not depend on the text. Three bytes tell
+little apart, so the triples of the first level are of machine words, which spares the largest level below it.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,6 +19,7 @@ from rentlens.llm.arrays import run_heads
 from rentlens.llm.hashing import eight_bytes_at
 from rentlens.llm.text_blocks import Block
 
+_WORD_BYTES = 4
 # By the residues of two positions: after how many steps both lie in the sample.
 _STEPS_TO_SAMPLE = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]])
 # By the residue of one position: the steps to the nearer and to the farther sampled one among the next three.
@@ -26,30 +28,32 @@ _NEXT_IN_SAMPLE = np.array([[1, 0, 0], [2, 1, 2]])
 
 @dataclass(frozen=True)
 class Windows:
-    """The windows of `width` symbols on level `depth`, where a symbol stands for 3**depth bytes.
+    """The windows of `width` symbols on one level. `strides` are the bytes per symbol on the levels down to it.
 
     They start at the byte positions that are in the sample of the first `sampled` levels. Their symbols are the
-    names of the windows `symbols`, but bytes and triples of bytes name themselves. The names of the windows
-    `inner`, one level down, rank their sample. Windows that have none are short enough to be sorted directly.
+    names of the windows `symbols`, or else bytes. The names of the windows `inner`, one level down, rank their
+    sample. Windows that have none are short enough to be sorted directly.
     """
 
-    depth: int
+    strides: tuple[int, ...]
     width: int
     sampled: int
     symbols: "Windows | None" = None
     inner: "Windows | None" = None
 
     @classmethod
-    def plan(cls, width: int, depth: int = 0, symbols: "Windows | None" = None) -> "Windows":
+    def plan(cls, width: int, strides: tuple[int, ...] = (1,), symbols: "Windows | None" = None) -> "Windows":
         """All windows of a level, with the recursion below them."""
-        if width < 5:
-            return cls(depth, width, depth, symbols)
-        triples = cls(depth, 3, depth + 1, symbols) if depth else None
-        return cls(depth, width, depth, symbols, cls.plan((width - 2) // 3, depth + 1, triples))
+        depth, thirds = len(strides) - 1, (width - 2) // 3
+        if thirds < 1:
+            return cls(strides, width, depth, symbols)
+        word = 1 if symbols else min(thirds, _WORD_BYTES)
+        triples = cls(strides, 3 * word, depth + 1, symbols)
+        return cls(strides, width, depth, symbols, cls.plan(thirds // word, (*strides, triples.byte_width), triples))
 
     @property
     def stride(self) -> int:
-        return 3**self.depth
+        return self.strides[-1]
 
     @property
     def byte_width(self) -> int:
@@ -58,21 +62,25 @@ class Windows:
     @property
     def column(self) -> str:
         """Where a block keeps the names of these windows."""
-        return f"names_{self.depth}_{self.sampled}"
+        return f"names_{self.stride}_{self.sampled}"
 
     def starts(self, block: Block) -> np.ndarray:
         """At which bytes of a block one of the windows starts."""
-        period = np.arange(3**self.sampled)
-        in_sample = (period[:, None] // 3 ** np.arange(self.sampled) % 3).all(axis=1)
+        period = np.arange(3 * self.stride)
+        in_sample = (period[:, None] // np.array(self.strides[: self.sampled]) % 3).all(axis=1)
         return block.fits(self.byte_width) & _tiled(in_sample, len(block.data))
 
+    @property
+    def _ranked_symbols(self) -> int:
+        return self.inner.byte_width // self.stride
+
     def _symbol_bytes(self, name_bytes: int) -> int:
-        return name_bytes if self.symbols else self.stride
+        return name_bytes if self.symbols else 1
 
     def _words(self, name_bytes: int) -> list[range]:
         """The symbols that travel with a window, in runs that fit a 64-bit word. `inner` covers the others."""
-        per_word = 1 if self.symbols and self.inner else min(2, 8 // self._symbol_bytes(name_bytes))
-        carried = [range(2), range(3 * self.inner.width, self.width)] if self.inner else [range(self.width)]
+        per_word = 8 // self._symbol_bytes(name_bytes)
+        carried = [range(2), range(self._ranked_symbols, self.width)] if self.inner else [range(self.width)]
         return [run[first : first + per_word] for run in carried for first in range(0, len(run), per_word)]
 
     def key_widths(self, name_bytes: int) -> list[int]:
@@ -88,7 +96,7 @@ class Windows:
             words = [reduce(lambda high, low: high.astype(np.uint64) << 8 * name_bytes | low, run) for run in symbols]
         else:
             loads, runs = eight_bytes_at(block.data), self._words(name_bytes)
-            words = [loads[run.start * self.stride :][at].byteswap() >> 64 - 8 * self.stride * len(run) for run in runs]
+            words = [loads[run.start :][at].byteswap() >> 64 - 8 * len(run) for run in runs]
         if not self.inner:
             return words
         residue = _tiled(np.repeat(np.arange(3, dtype=np.uint8), self.stride), len(block.data)).take(at)
@@ -104,7 +112,7 @@ class Windows:
         def common_key(steps: int, rows: np.ndarray) -> list[np.ndarray]:
             """The symbols before the sample is reached, the rank there, and the symbols after what that rank covers."""
             rank = np.where(residue == 0, nearer, farther) if steps == 1 else farther if steps else nearer
-            before, after, covered = [], [], steps + 3 * self.inner.width
+            before, after, covered = [], [], steps + self._ranked_symbols
             for run, word in zip(self._words(name_bytes), words, strict=True):
                 if run.start < steps:
                     before.append(word.take(rows) >> bits * max(0, run.stop - steps))

@@ -70,9 +70,11 @@ def _route(block: Block, windows: Windows, splitters: np.ndarray, wave: range) -
     below = np.searchsorted(borders, texts)
     slots[unsure] = 2 * below + ((below < len(borders)) & (np.append(borders, b"")[below] == texts))
 
-    ours = np.flatnonzero((slots >= 2 * wave.start) & (slots < 2 * wave.stop))
-    ours = ours.take(np.argsort(slots.take(ours), kind="stable"))
-    at, slots = at.take(ours), slots.take(ours)
+    place_bits = len(block.data).bit_length()
+    word = np.promote_types(np.min_scalar_type(2 * wave.stop << place_bits), np.uint32)
+    ours = (slots >= 2 * wave.start) & (slots < 2 * wave.stop)
+    in_order = np.sort((slots.astype(word) << place_bits | at.astype(word)).compress(ours))
+    at, slots = (in_order & (1 << place_bits) - 1).astype(np.int64), in_order >> place_bits
     spared = np.zeros(len(at), bool)
     spared[1:] = (slots[1:] == slots[:-1]) & (slots[1:] & 1 == 1)
     left_out = np.flatnonzero(spared)
@@ -209,8 +211,10 @@ class _Sorter:
             block, is_later = Block.of(row), is_later.astype(bool)
             # Pieces are in the order of their ids, so a stand-in has the smallest id of those that it stands for.
             after_stand_in = block.origins(route.spared)[0] > block.origins(route.sent[route.stand_ins])[0]
-            at = np.sort(np.append(route.sent[is_later], route.spared[is_later[route.stand_ins] | after_stand_in]))
-            begins, ends = merge_intervals(at, at + windows.width)
+            marked = np.zeros(len(block.data), bool)
+            marked[route.sent], marked[route.spared] = is_later, is_later[route.stand_ins] | after_stand_in
+            firsts, stops = np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2).T
+            begins, ends = merge_intervals(firsts, stops + windows.width - 1)
             ids, text_keys, starts = block.origins(begins)
             return pa.table({"id": ids, "text_key": text_keys, "start": starts, "end": starts + ends - begins})
 

@@ -1,17 +1,20 @@
-"""Moving small tables around, always behind a check that they are small."""
+"""Joins to lookup tables, and moving small tables around, always behind a check that they are small."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from rentlens.session import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.rentlens.broadcastLimitBytes"
+HOT_KEY_ROWS_SETTING = "spark.rentlens.hotKeyRows"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
+_DEFAULT_HOT_KEY_ROWS = 100_000
 _HASH_ENTRY_BYTES = 64
 
 
@@ -31,18 +34,70 @@ def _bytes_in_memory(value: str, kind: DataType, depth: int = 0) -> str:
     return "8L"
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Compute the smaller side of a join once, measure it, and choose the join by its size.
+@dataclass(frozen=True)
+class Lookup:
+    """The smaller side of a join, computed once and measured, with the columns by which it is looked up.
 
-    A side within `spark.rentlens.broadcastLimitBytes` is broadcast, which spares the large side its
-    shuffle. A larger one is joined by sort-merge, where adaptive execution splits hot keys. Spark's own
-    estimate cannot decide this, because it does not see how many rows an explode or aggregate yields.
+    A side within `spark.rentlens.broadcastLimitBytes` is broadcast, which spares the large side its shuffle.
+    Spark's own estimate cannot decide this, because it does not see how many rows an explode or aggregate yields.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    rows = checkpointed(rows)
-    columns = " + ".join(_bytes_in_memory(f"`{field.name}`", field.dataType) for field in rows.schema)
-    [(size,)] = rows.selectExpr(f"zeroifnull(sum({_HASH_ENTRY_BYTES} + {columns}))").collect()
-    return F.broadcast(rows) if size <= limit else rows.hint("merge")
+
+    rows: DataFrame
+    keys: Sequence[str]
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str] = ()) -> "Lookup":
+        """Store and measure `rows`."""
+        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+        rows = checkpointed(rows)
+        columns = " + ".join(_bytes_in_memory(f"`{field.name}`", field.dataType) for field in rows.schema)
+        [(size,)] = rows.selectExpr(f"zeroifnull(sum({_HASH_ENTRY_BYTES} + {columns}))").collect()
+        return cls(rows, keys, size <= limit)
+
+    @property
+    def side(self) -> DataFrame:
+        """The rows, marked for a broadcast or for a sort-merge join."""
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
+
+    def join(self, many: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None) -> DataFrame:
+        """Give each of `many` rows the other columns of the entries whose keys equal its columns `on`.
+
+        `where` is a further condition of the join. If the entries are too large to broadcast, the rows of hot keys
+        are spread over several tasks. That takes a count, so a stream gets it only inside `foreachBatch`.
+        """
+        keys = [f"_key{number}" for number in range(len(self.keys))]
+        conditions = [F.col(own) == F.col(key) for own, key in zip(on, keys, strict=True)]
+        renamed = dict(zip(self.keys, keys, strict=True))
+        if self.is_small or many.isStreaming:
+            entries = self.side.withColumnsRenamed(renamed)
+        else:
+            many, entries = _salted(many, on, self.rows.withColumnsRenamed(renamed), keys)
+            conditions.append(F.col("_salt") == F.col("_copy"))
+        if where is not None:
+            conditions.append(where)
+        return many.join(entries, conditions, how).drop(*keys, "_salt", "_copy")
+
+
+def _salted(many: DataFrame, on: Sequence[str], entries: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with a `_salt`, and one `_copy` of each entry for every salt of its key.
+
+    A key, null included, gets one salt per `spark.rentlens.hotKeyRows` rows, so only the entries of hot keys are
+    multiplied. A row's salt is a hash of its numbers, which are cheap to read and the same when a task runs again.
+    """
+    rows_per_salt = int(many.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    counted = many.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt)).toDF(*keys, "_salts")
+    hot, salts = lookup_side(counted.where("_salts > 1")), F.coalesce("_salts", F.lit(1))
+    same_key = [F.col(own).eqNullSafe(F.col(key)) for own, key in zip(on, keys, strict=True)]
+    numbers = [f"`{field.name}`" for field in many.schema if isinstance(field.dataType, NumericType)]
+    spread = many.join(hot, same_key, "left").withColumn("_salt", F.pmod(F.xxhash64(*on, *numbers), salts))
+    copies = entries.join(hot, keys, "left").withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop(*keys, "_salts"), copies.drop("_salts").hint("merge")
+
+
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """The side of a `Lookup`, for a join of one's own. Beyond the limit, adaptive execution splits its hot keys."""
+    return Lookup.of(rows).side
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from rentlens.operators import shapes
 from rentlens.operators.formulas import derive
-from rentlens.operators.lookups import lookup_side
+from rentlens.operators.lookups import Lookup
 from rentlens.session import checkpointed
 
 _TILES_PER_VERTEX = 2
 # Tile sizes step by this many doublings, so that shapes of roughly one size share theirs.
 _DOUBLINGS_PER_STEP = 4
+_SHAPE_TILE = ("_size", "_tile_x", "_tile_y")
 _POINT_TILE = ("_scale", "_column", "_row")
 
 # Positive if the point (_x, _y) lies west of the upward edge e, and 0 if it lies on e's line.
@@ -41,7 +42,7 @@ class TiledLayer:
     """A polygon layer prepared for joins with points. A shape holds its borders, but not its holes."""
 
     layer: DataFrame
-    tiles: DataFrame
+    tiles: Lookup
     tile_sizes: list[float]
     attributes: list[str]
 
@@ -50,8 +51,8 @@ class TiledLayer:
         """Cut up a layer in which each shape has its tile `_size`."""
         kept, on_border = shapes.attributes(layer), F.col("edges").isNotNull()
         borders = F.when(F.every(on_border), F.collect_list(F.struct("crossings", "edges"))).alias("_borders")
-        tiles = lookup_side(_polygon_tiles(layer).groupBy(*kept, "_tile_y", "_tile_x").agg(borders))
-        sizes = sorted(size for (size,) in tiles.select("_size").distinct().collect())
+        tiles = Lookup.of(_polygon_tiles(layer).groupBy(*kept, "_tile_y", "_tile_x").agg(borders), _SHAPE_TILE)
+        sizes = sorted(size for (size,) in tiles.rows.select("_size").distinct().collect())
         return cls(layer, tiles, sizes or [1.0], [name for name in kept if name != "_size"])
 
     def join(self, points: DataFrame, how: str = "inner", x: str = "longitude", y: str = "latitude") -> DataFrame:
@@ -59,12 +60,12 @@ class TiledLayer:
 
         With `how="left"`, a point in no shape, or without coordinates, gives one row with null attributes.
         """
-        holds, columns = _same_tile() & F.expr(_SHAPE_HOLDS_POINT), [*points.columns, *self.attributes]
+        holds, columns = F.expr(_SHAPE_HOLDS_POINT), [*points.columns, *self.attributes]
         if how == "inner" or len(self.tile_sizes) == 1:
-            return _located(points, x, y, self.tile_sizes).join(self.tiles, holds, how).select(columns)
+            return self.tiles.join(_located(points, x, y, self.tile_sizes), _POINT_TILE, how, holds).select(columns)
 
         def outside(rest: DataFrame, size: float) -> DataFrame:
-            return _located(rest, x, y, [size]).join(self.tiles, holds, "left_anti").select(points.columns)
+            return self.tiles.join(_located(rest, x, y, [size]), _POINT_TILE, "left_anti", holds).select(points.columns)
 
         unmatched = reduce(outside, self.tile_sizes, points)
         return self.join(points, "inner", x, y).unionByName(unmatched, allowMissingColumns=True)
@@ -76,10 +77,10 @@ class TiledLayer:
         """
         distinct = checkpointed(points.groupBy(x, y).agg(F.count("*").alias("points")))
         fitted = self.fitted_to(distinct, x, y)
-        places = _located(distinct, x, y, fitted.tile_sizes)
+        places, tiles = _located(distinct, x, y, fitted.tile_sizes), fitted.tiles.side
         per_tile = places.groupBy(*_POINT_TILE).agg(F.sum("points").alias("points"))
-        inner = per_tile.join(fitted.tiles.where("_borders IS NULL"), _same_tile())
-        near_border = places.join(fitted.tiles.where("_borders IS NOT NULL"), _same_tile() & F.expr(_SHAPE_HOLDS_POINT))
+        inner = per_tile.join(tiles.where("_borders IS NULL"), _same_tile())
+        near_border = places.join(tiles.where("_borders IS NOT NULL"), _same_tile() & F.expr(_SHAPE_HOLDS_POINT))
         counts = inner.select(*self.attributes, "points").union(near_border.select(*self.attributes, "points"))
         return counts.groupBy(*self.attributes).agg(F.sum("points").alias("points"))
 
@@ -87,7 +88,7 @@ class TiledLayer:
         """Per shape, its number of `tiles` and of `candidates`, the points that must be tested against its edges."""
         per_tile = _located(points, x, y, self.tile_sizes).groupBy(*_POINT_TILE).agg(F.count("*").alias("_points"))
         candidates = F.zeroifnull(F.sum(F.when(F.col("_borders").isNotNull(), F.col("_points")))).alias("candidates")
-        loaded = per_tile.join(self.tiles, _same_tile(), "right")
+        loaded = per_tile.join(self.tiles.side, _same_tile(), "right")
         return loaded.groupBy(*self.attributes).agg(F.count("*").alias("tiles"), candidates)
 
     def fitted_to(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> "TiledLayer":

@@ -9,7 +9,7 @@ from rentlens.functions.text import last_word
 from rentlens.operators import quantiles, shapes
 from rentlens.operators.geodesy import grid_layer_to_degrees, grid_points_to_degrees, with_geodesic_miles
 from rentlens.operators.hexgrid import CELL, HexGrid
-from rentlens.operators.lookups import lookup_side
+from rentlens.operators.lookups import Lookup
 from rentlens.operators.spatial import TiledLayer, tile_layer
 from rentlens.plans.inputs import NOISE_ATTRIBUTE, as_polygons
 from rentlens.plans.sightings import POSITION, first_listings, rent
@@ -173,7 +173,7 @@ def cell_noise_overlaps(spark: SparkSession, tables: str) -> DataFrame:
     overlaps = noise_contacts(input_table(spark, tables, "noise_contours")).distinct()
     cells = checkpointed(_city_cells(spark, tables))
     # A left join from the cells could not be split where one cell meets very many contours.
-    noisy = checkpointed(overlaps.join(lookup_side(cells), list(CELL), "left_semi"))
+    noisy = checkpointed(Lookup.of(cells, CELL).join(overlaps, CELL, "left_semi"))
     quiet = cells.join(noisy.select(*CELL).distinct(), list(CELL), "left_anti")
     return noisy.unionByName(quiet, allowMissingColumns=True)
 
@@ -202,11 +202,10 @@ def location_coverage_audit(spark: SparkSession, tables: str) -> DataFrame:
     ):
         found = F.count(layer.attributes[0]).cast("int").alias(matches)
         places = layer.join(places, "left").groupBy(*places.columns).agg(found)
-    cells = lookup_side(_city_cells(spark, tables).withColumn("in_grid", F.lit(True)))
+    cells = Lookup.of(_city_cells(spark, tables).withColumn("in_grid", F.lit(True)), CELL)
     has_point = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     return (
-        GRID.locate(places)
-        .join(cells, list(CELL), "left")
+        cells.join(GRID.locate(places), CELL, "left")
         .fillna({"in_grid": False})
         .groupBy(has_point.alias("has_point"), "borough_matches", "zone_matches", "in_grid")
         .agg(F.sum("count").alias("listings"))
@@ -216,6 +215,6 @@ def location_coverage_audit(spark: SparkSession, tables: str) -> DataFrame:
 def cell_rent_map(spark: SparkSession, tables: str) -> DataFrame:
     """Map the number of listings and their median rent per hexagon cell of the city."""
     located = GRID.locate(first_listings(spark, tables, *POSITION, rent()))
-    in_city = located.join(lookup_side(_city_cells(spark, tables)), list(CELL), "left_semi")
+    in_city = Lookup.of(_city_cells(spark, tables), CELL).join(located, CELL, "left_semi")
     summary = quantiles.summarize(in_city, CELL, "rent", quantiles.MEDIAN)
     return summary.selectExpr(*CELL, "rows AS listings", "median AS median_rent")

@@ -2,13 +2,14 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from rentlens.operators.lookups import BROADCAST_LIMIT_SETTING, lookup_side
+from rentlens.operators.lookups import BROADCAST_LIMIT_SETTING, HOT_KEY_ROWS_SETTING, Lookup, lookup_side
 from rentlens.operators.ranking import top_per_group
 from rentlens.plans import cleaning, datasets, enrichment, geography, ingest
 from rentlens.sources.tables import input_table
-from tests.support import configured, physical_plan
+from tests.support import configured, physical_plan, tuples
 
 
 def _shuffles(plan: str) -> int:
@@ -54,3 +55,26 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
         joined = facts.join(lookup_side(spark.range(1000)), "id")
         assert len(joined.collect()) == 90_100
     assert "skew=true" in physical_plan(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_and_null_keys_are_spread_without_adaptive_execution(spark, how):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 2000 END AS key"
+    facts = spark.range(12_000).selectExpr("id AS fact", key)
+    entries = spark.range(1000).selectExpr("id", "-id AS value")
+    wanted = F.col("fact") % 5 != -F.col("value") % 5
+    settings = {BROADCAST_LIMIT_SETTING: 1000, HOT_KEY_ROWS_SETTING: 50, "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, settings):
+        joined = Lookup.of(entries, ["id"]).join(facts, ["key"], how, wanted)
+        rows = joined.withColumn("task", F.spark_partition_id()).toPandas().sort_values("fact", ignore_index=True)
+    plain = facts.join(entries, (F.col("key") == F.col("id")) & wanted, how).drop("id").orderBy("fact").toPandas()
+    assert rows.drop(columns="task").equals(plain)
+    assert rows.task.value_counts(normalize=True).max() < 0.25
+
+
+def test_enrichment_gives_the_same_rows_with_a_map_too_large_to_broadcast(spark, tables):
+    columns = [*enrichment.ENRICHED_KEY, "q", "r", "noise_class"]
+    with configured(spark, {BROADCAST_LIMIT_SETTING: 10_000, HOT_KEY_ROWS_SETTING: 20}):
+        salted = enrichment.enriched_listings(spark, tables)
+    assert physical_plan(salted).count("SortMergeJoin") == 3
+    assert tuples(salted, *columns) == tuples(enrichment.enriched_listings(spark, tables), *columns)

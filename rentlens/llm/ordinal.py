@@ -1,4 +1,4 @@
-"""Cumulative-link ordinal regression on sparse binary features.
+"""Cumulative-link ordinal regression on sparse features.
 
 One weight vector gives each row a latent score, and P(grade > k) = sigmoid(score - threshold[k]).
 """
@@ -49,24 +49,31 @@ def _best_stretch(scores: np.ndarray, grades: np.ndarray, cuts: np.ndarray, lass
 
 
 def fit(
-    rows_with: list[np.ndarray], grades: np.ndarray, grade_count: int, lasso: np.ndarray, ridge: float
+    rows_with: list[np.ndarray],
+    grades: np.ndarray,
+    grade_count: int,
+    lasso: np.ndarray,
+    ridge: float,
+    values_in: list[np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative weights and rising thresholds of the highest penalised likelihood, by coordinate ascent.
 
-    `rows_with` lists for each feature the rows that have it, and `lasso` is its L1 penalty.
+    For each feature, `rows_with` lists the rows that have it, `values_in` its values there (1 by default), and
+    `lasso` is its L1 penalty.
     """
+    values_in = values_in or [np.ones(len(rows)) for rows in rows_with]
     at_most = np.cumsum(np.bincount(grades, minlength=grade_count) + 0.5)
     cuts = np.concatenate([[-np.inf], np.log(at_most[:-1] / (at_most[-1] - at_most[:-1])), [np.inf]])
     weights, scores = np.zeros(len(rows_with)), np.zeros(len(grades))
     for _ in range(_MAX_ROUNDS):
         before = weights.copy()
-        for feature, rows in enumerate(rows_with):
+        for feature, (rows, values) in enumerate(zip(rows_with, values_in, strict=True)):
             reach, exceed = _bracket(scores[rows], grades[rows], cuts)
-            slope = (1 - reach - exceed).sum() - lasso[feature] - ridge * weights[feature]
-            bend = reach @ (1 - reach) + exceed @ (1 - exceed) + ridge
+            slope = (1 - reach - exceed) @ values - lasso[feature] - ridge * weights[feature]
+            bend = (reach * (1 - reach) + exceed * (1 - exceed)) @ values**2 + ridge
             step = max(min(slope / bend, 1), -1, -weights[feature])
             weights[feature] += step
-            scores[rows] += step
+            scores[rows] += step * values
         if np.abs(weights - before).max(initial=0) < _TOLERANCE:
             break
         _improve_thresholds(scores, grades, cuts)

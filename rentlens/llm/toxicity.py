@@ -31,19 +31,45 @@ _LASSO, _RIDGE = 2.0, 0.001
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every term. Each word gives its stems, the shortest first, and then itself."""
+    """For every word its text, and a row with the hashes of its terms: its stems, the shortest first, then itself."""
     words = Words.of(texts, LOWER_ALPHANUMERIC)
     whole, heads, sizes = words.hashes(), eight_bytes_at(words.data)[words.starts], words.ends - words.starts
     stems = [np.where(sizes >= size, scramble(heads & ((1 << 8 * size) - 1)), whole) for size in _STEM_BYTES]
-    return np.repeat(words.texts, 1 + len(stems)), np.stack([*stems, whole], axis=1).ravel()
+    return words.texts, np.stack([*stems, whole], axis=1)
 
 
-def _present(terms: HashSet, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and one of `terms` that it holds. A word counts only for its first such term."""
+def _pair_runs(holders: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct pair of a text and a hash, in the order of the texts, and how many it has."""
+    # Within one text, the high bits of a hash are enough to tell it from the others.
+    text_bits = int(holders.max(initial=1)).bit_length()
+    keys = holders.astype(np.uint64) << (64 - text_bits) | hashes >> text_bits
+    return np.unique(keys, return_index=True, return_counts=True)[1:]
+
+
+def _forms_by_term(texts: pa.Array) -> list[pa.Array]:
+    """Per text, each of its terms with the number of different words that have it."""
+    holders, terms = _terms(texts)
+    distinct, _ = _pair_runs(holders, terms[:, -1])
+    holders, terms = holders[distinct], terms[distinct]
+    # A word stands in for the stems that it is too short for, and must count only once.
+    counted = np.column_stack([terms[:, :-1] != terms[:, -1:], np.ones(len(terms), bool)])
+    holders, terms = np.repeat(holders, counted.sum(axis=1)), terms[counted]
+    at, forms = _pair_runs(holders, terms)
+    entries = pa.StructArray.from_arrays([terms[at].view(np.int64), forms], ["term", "forms"])
+    return [lists_by_row(holders[at], entries, len(texts))]
+
+
+def _features(terms: HashSet, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, term and value of each sparse feature. A word counts only for the first of `terms` that it has.
+
+    The value is 1 for one use and nears 2 for many, so that no weak term decides by being repeated.
+    """
     holders, hashes = _terms(texts)
-    at, term = terms.matches(hashes)
-    first = run_heads(at // (1 + len(_STEM_BYTES)))
-    return np.divmod(np.unique(holders[at[first]] * (1 << 32) + term[first]), 1 << 32)
+    at, term = terms.matches(hashes.ravel())
+    word = at // hashes.shape[1]
+    first = run_heads(word)
+    pairs, uses = np.unique(holders[word[first]] * (1 << 32) + term[first], return_counts=True)
+    return *np.divmod(pairs, 1 << 32), 2 * uses / (uses + 1)
 
 
 @dataclass(frozen=True)
@@ -55,8 +81,8 @@ class ToxicityModel:
     thresholds: np.ndarray
 
     def _grade(self, texts: pa.Array) -> list[np.ndarray]:
-        holders, term = _present(self.terms, texts)
-        above = ordinal.exceedance(np.bincount(holders, self.weights[term], len(texts)), self.thresholds)
+        holders, term, values = _features(self.terms, texts)
+        above = ordinal.exceedance(np.bincount(holders, self.weights[term] * values, len(texts)), self.thresholds)
         return [above.sum(axis=1), (above >= 0.5).sum(axis=1), above[:, 0], np.bincount(holders, minlength=len(texts))]
 
     def score(self, docs: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
@@ -75,29 +101,30 @@ class ToxicityModel:
 
 
 def _marking_terms(examples: DataFrame, max_terms: int) -> HashSet:
-    """The terms whose documents are flagged far more often than chance explains."""
+    """The terms that lie in flagged documents far more often than chance explains.
 
-    def term_lists(texts: pa.Array) -> list[pa.Array]:
-        holders, hashes = _terms(texts)
-        return [lists_by_row(holders, hashes.view(np.int64), len(texts))]
+    A term counts once for each different word of a document that has it. A stem with many forms can thus be
+    selected from few documents, while repeating one word adds no evidence.
+    """
 
     def surprise(seen: Column, share: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / (F.col("holders") * share))).otherwise(0)
+        return F.when(seen > 0, seen * F.log(seen / (F.col("forms") * share))).otherwise(0)
 
-    is_flagged = F.col("label") > 0
-    flagged_examples, all_examples = examples.agg(F.count_if(is_flagged), F.count("*")).first()
-    rate = (flagged_examples + 0.5) / (all_examples + 1)
-    listed = with_text_columns(examples, term_lists, "terms array<bigint>")
+    listed = with_text_columns(examples, _forms_by_term, "terms array<struct<term: bigint, forms: bigint>>")
+    flagged_forms = F.when(F.col("label") > 0, F.col("forms")).otherwise(0)
     counts = (
-        listed.select("label", F.explode(F.array_distinct("terms")).alias("term"))
+        listed.select("label", F.inline("terms"))
         .groupBy("term")
-        .agg(F.count_if(is_flagged).alias("flagged"), F.count("*").alias("holders"))
+        .agg(F.sum(flagged_forms).alias("flagged"), F.sum("forms").alias("forms"), F.count("*").alias("holders"))
     )
     tested = stored(counts.where("holders > 1"), "term-counts")
-    flagged, clean = F.col("flagged"), F.col("holders") - F.col("flagged")
+    totals = tested.agg(F.count("*"), *[F.zeroifnull(F.sum(name)) for name in ("flagged", "forms")])
+    tested_terms, all_flagged, all_forms = totals.first()
+    rate = (all_flagged + 0.5) / (all_forms + 1)
+    flagged, clean = F.col("flagged"), F.col("forms") - F.col("flagged")
     evidence = surprise(flagged, rate) + surprise(clean, 1 - rate)
     # Among n terms, chance alone gives about one a log-likelihood ratio of log(n).
-    beyond_chance = evidence > math.log(tested.count() + 1)
+    beyond_chance = evidence > math.log(tested_terms + 1)
     marking = tested.where((flagged * (1 - rate) >= _MIN_ODDS_RATIO * clean * rate) & beyond_chance)
     best = marking.orderBy(evidence.desc(), "term").limit(max_terms).select("term").collect()
     return HashSet(np.sort(np.array([row.term for row in best], np.int64).view(np.uint64)))
@@ -130,22 +157,24 @@ def fit_toxicity(
     examples = stored(sample, "toxicity-examples")
     terms = _marking_terms(examples, max_terms)
 
-    def term_lists(texts: pa.Array) -> list[pa.Array]:
-        return [lists_by_row(*_present(terms, texts), len(texts))]
+    def feature_lists(texts: pa.Array) -> list[pa.Array]:
+        holders, *entries = _features(terms, texts)
+        return [lists_by_row(holders, pa.StructArray.from_arrays(entries, ["term", "value"]), len(texts))]
 
-    held = with_text_columns(examples, term_lists, "held array<int>")
+    held = with_text_columns(examples, feature_lists, "held array<struct<term: int, value: float>>")
     # The bound holds here too, because one labelled id may have any number of texts.
     table = held.select("id", "label", "held").orderBy(F.xxhash64("id"), "id", "held").limit(max_examples).toArrow()
     features, grades = table["held"].combine_chunks(), np.maximum(table["label"].to_numpy(), 0)
-    columns, rows = features.flatten().to_numpy(), features.value_parent_indices().to_numpy()
-    sizes = np.bincount(columns, minlength=len(terms.ordered))
-    rows_with = np.split(rows[np.argsort(columns, kind="stable")], offsets_of(sizes))[1:-1]
+    columns, values = (field.to_numpy() for field in features.flatten().flatten())
+    rows, sizes = features.value_parent_indices().to_numpy(), np.bincount(columns, minlength=len(terms.ordered))
+    by_term = np.argsort(columns, kind="stable")
+    rows_with, values_in = (np.split(entries[by_term], offsets_of(sizes))[1:-1] for entries in (rows, values))
 
     def fitted(given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return ordinal.fit(rows_with, given, int(given.max(initial=1)) + 1, _LASSO / (sizes + 1), _RIDGE)
+        return ordinal.fit(rows_with, given, int(given.max(initial=1)) + 1, _LASSO / (sizes + 1), _RIDGE, values_in)
 
     weights, thresholds = fitted(grades)
     if len(thresholds) == 1 < flag_levels:
-        intensities = np.bincount(rows, weights[columns], len(grades))
+        intensities = np.bincount(rows, weights[columns] * values, len(grades))
         weights, thresholds = fitted(_graded_by_intensity(grades, intensities, flag_levels))
     return ToxicityModel(HashSet(terms.ordered[weights > 0]), weights[weights > 0], thresholds)

@@ -50,6 +50,15 @@ def test_given_grades_are_learnt_as_they_are(spark):
     assert fit_toxicity(docs, labels).score(docs.where("doc_id < 4")).toPandas().grade.tolist() == [0, 1, 2, 3]
 
 
+def test_a_stem_is_learnt_from_its_forms_in_few_documents_but_a_repeated_word_is_not(spark):
+    # The insults are made up for the test.
+    abusive = {at: f"{prose(at, 20)} blargs blarged blarging blargish {'snorf ' * 50}" for at in range(2)}
+    docs = documents(spark, {at: prose(at, 20) for at in range(20)} | abusive)
+    labels = small_table(spark, [(at, int(at in abusive)) for at in range(20)], "doc_id long, toxic int")
+    scored = fit_toxicity(docs, labels).score(documents(spark, {1: "blargest blargy blargful", 2: "snorf " * 50}))
+    assert [row.rejected for row in scored.orderBy("doc_id").collect()] == [True, False]
+
+
 def test_held_out_quality_is_predicted(spark, large_tables, labelled):
     rows = queries.quality_scores(spark, large_tables).join(labelled[1], "doc_id").where("held_out").toPandas()
     assert ((rows.predicted == rows.quality).groupby(rows.quality).mean() > 0.95).all()

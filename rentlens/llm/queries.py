@@ -1,4 +1,7 @@
-"""Ready-made corpus queries. Each takes a folder with the tables `documents`, `labels` and `benchmark`."""
+"""Ready-made corpus queries. Each takes a folder with those tables that it needs.
+
+They are `documents`, `labels`, `benchmark`, `pages` and `embeddings`.
+"""
 
 import os
 
@@ -8,11 +11,13 @@ from pyspark.sql import functions as F
 from rentlens.llm import spans
 from rentlens.llm.decontamination import find_contamination
 from rentlens.llm.exact import ExactDeduplicator
-from rentlens.llm.frames import held_out
+from rentlens.llm.extraction import fit_extractor, self_labelled
+from rentlens.llm.frames import held_out, stored, with_group_summary
 from rentlens.llm.language_model import fit_language_model
 from rentlens.llm.licenses import scan_licenses
 from rentlens.llm.packing import pack_documents
 from rentlens.llm.quality import fit_quality
+from rentlens.llm.quantization import fit_quantizer
 from rentlens.llm.repeats import remove_repeats
 from rentlens.llm.simhash import near_duplicate_groups
 from rentlens.llm.toxicity import fit_toxicity
@@ -103,3 +108,25 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
 def license_matches(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, the known licence that its whole text is, or that one of its lines declares."""
     return scan_licenses(_documents(spark, tables))
+
+
+def main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per web page, its article as plain text. The scores are learnt from the pages that mark their own."""
+    pages = input_table(spark, tables, "pages")
+    extracted = fit_extractor(self_labelled(pages)).extract(pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per embedding, its code of one codebook entry for each eighth, its squared error and that of its whole label."""
+    vectors = input_table(spark, tables, "embeddings").select("vec_id", "embedding", "label")
+    quantizer = fit_quantizer(vectors)
+    # Within a struct, a null label is a key like any other.
+    codes = stored(quantizer.encode(vectors).select("vec_id", "code", "error", F.struct("label").alias("key")), "codes")
+    return with_group_summary(codes, ["key"], [F.try_sum("error").alias("label_error")], ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(quantizer.sha256()).alias("codebooks_sha256"),
+    )

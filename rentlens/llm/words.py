@@ -87,10 +87,12 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(8 * CHUNK_BYTES))
 
 
-def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
+def with_text_columns(
+    docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str, source: str = "text"
+) -> DataFrame:
     """Add the columns that `compute` derives from a chunk of texts, in place of any with the same names.
 
-    Only the text goes to Python, and every row stays as it is otherwise.
+    Only the column `source` goes to Python, and every row stays as it is otherwise.
     """
     prefer_small_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
@@ -104,5 +106,5 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Sequence],
     # Marked so that the optimizer does not copy the call into a later filter and run it twice.
     call = F.arrow_udf(apply, fields).asNondeterministic()
     result = spare_name(docs, "result")
-    computed = docs.withColumn(result, call(F.col("text").cast("string")))
+    computed = docs.withColumn(result, call(F.col(source).cast("string")))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)

@@ -163,10 +163,12 @@ class CompleteTiling(Tiling):
     def compare(self, new_reducer: ReducerFactory, schema: str, both_ways: bool = True) -> DataFrame:
         arrow_schema, blocks = to_arrow_schema(StructType.fromDDL(schema)), self.blocks
 
-        def read(block: int) -> Vectors:
+        def read(block: int) -> Vectors | None:
             system, location = storage.arrow_location(blocks[block])
             with system.open_input_file(location) as file:
-                return Vectors(pq.ParquetFile(file).read(use_threads=False))
+                rows = pq.ParquetFile(file).read(use_threads=False)
+            # Spark writes a file for the first partition even if it has no rows.
+            return Vectors(rows) if rows.num_rows else None
 
         def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tiles = (tile for batch in batches for tile in batch["id"].to_pylist())
@@ -174,8 +176,9 @@ class CompleteTiling(Tiling):
                 residents = read(higher)
                 for lower in (tile - higher * (higher + 1) // 2 for tile in row):
                     visitors = read(lower) if lower < higher else residents
-                    results = _reduce_blocks(visitors, residents, new_reducer, both_ways and lower < higher)
-                    yield from _as_batches(results, arrow_schema)
+                    if visitors and residents:
+                        results = _reduce_blocks(visitors, residents, new_reducer, both_ways and lower < higher)
+                        yield from _as_batches(results, arrow_schema)
 
         count = len(blocks) * (len(blocks) + 1) // 2
         return self.spark.range(count, numPartitions=max(1, min(count, _MAX_TASKS))).mapInArrow(compare_tiles, schema)

@@ -1,13 +1,13 @@
 """Grouping rare spellings of words under the common ones from which they differ by one edit.
 
-The vocabulary is one frequency-vector trie that no machine holds. Spark cuts it into subtrees of bounded size, and
-only the crown above them is broadcast. Each word searches the crown, is shuffled to the subtrees that its budget
-reaches, and goes on there.
+The vocabulary is one frequency-vector trie that no machine holds. Spark cuts it into small subtrees, which are packed
+in order into blocks of about equal size, and only the crown above them is broadcast. Each word searches the crown,
+is shuffled once to every block that its budget reaches, and goes on there.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,13 @@ from rentlens.session import broadcast_object
 from rentlens.sources.scratch import ScratchTable
 
 MIN_LENGTH, MIN_COUNT, FORM_RATIO = 6, 5, 5
-SUBTREE_WORDS = 200_000
-# Bounds the broadcast crown. It is enough for tens of billions of distinct words.
+BLOCK_WORDS = 200_000
+# Bounds the broadcast crown. It is enough for billions of distinct words.
 MAX_SUBTREES = 1_000_000
 
 _LETTER = r"[A-Za-zÀ-ÿ]"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_MIN_SUBTREE_WORDS = 20_000
+_MIN_BLOCK_WORDS, _BLOCKS_PER_CORE, _SUBTREES_PER_BLOCK = 4096, 4, 2
 _PAIRS = "word string, n long, other string, other_n long"
 
 
@@ -58,7 +58,7 @@ def _subtrees(vocabulary: DataFrame, subtree_words: int) -> list[tuple[list[int]
             parents = vocabulary.sparkSession.createDataFrame(pa.table({"parent": crowded}))
             below = below.join(F.broadcast(parents), F.slice("counts", 1, depth - 1) == F.col("parent"), "left_semi")
         sizes = below.groupBy(F.slice("counts", 1, depth)).sum("count")
-        nodes = collect_at_most(sizes, MAX_SUBTREES - len(subtrees), "further subtrees; raise subtree_words")
+        nodes = collect_at_most(sizes, MAX_SUBTREES - len(subtrees), "further subtrees; raise block_words")
         crowded = [path for path, words in nodes if words > subtree_words and depth < LETTER_GROUPS]
         subtrees += [(path, words) for path, words in nodes if words <= subtree_words or depth == LETTER_GROUPS]
         if not crowded:
@@ -67,63 +67,68 @@ def _subtrees(vocabulary: DataFrame, subtree_words: int) -> list[tuple[list[int]
     return sorted(subtrees)
 
 
-def _visits(vocabulary: DataFrame, subtree_words: int) -> DataFrame:
-    """Each word once for every `subtree` within its reach, and whether it is a `resident` there.
+def _packed(sizes: list[int], block_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first block of each subtree, and its number of blocks, which is above 1 only for an oversized leaf."""
+    firsts, spans, filled = [], [], math.inf
+    for words in sizes:
+        opens = filled + words > block_words
+        firsts.append(firsts[-1] + opens * spans[-1] if firsts else 0)
+        spans.append(math.ceil(words / block_words))
+        filled = words if opens else filled + words
+    return np.array(firsts, np.int64), np.array(spans, np.int64)
 
-    A leaf that is too large by itself is dealt into `part`s, and its visitors go to all of them.
+
+def _visits(vocabulary: DataFrame, block_words: int) -> DataFrame:
+    """A partition per block, with each word whose budget reaches it, and whether the word is a `resident` there.
+
+    The words of a leaf that is too large by itself are dealt into several blocks, and its visitors go to all of them.
     """
-    subtrees = _subtrees(vocabulary, subtree_words)
+    subtrees = _subtrees(vocabulary, block_words // _SUBTREES_PER_BLOCK)
     paths = np.array([path + [0] * (LETTER_GROUPS - len(path)) for path, _ in subtrees], np.int64)
-    parts = np.array([math.ceil(words / subtree_words) for _, words in subtrees], np.int64)
     crown = Trie(paths, np.array([len(path) for path, _ in subtrees], np.int64))
-    shared = broadcast_object(vocabulary.sparkSession.sparkContext, (crown, parts))
+    layout = _packed([words for _, words in subtrees], block_words)
+    shared = broadcast_object(vocabulary.sparkSession.sparkContext, (crown, *layout))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, part_counts = shared.value
+        trie, firsts, spans = shared.value
         for batch in batches:
             word, subtree, at_home = trie.search(Spellings(batch["word"]).frequency_vectors())
-            columns = [*batch.take(word).columns, subtree, part_counts[subtree], at_home]
-            yield pa.record_batch(columns, ["word", "n", "subtree", "parts", "at_home"])
-
-    routed = vocabulary.mapInArrow(route, "word string, n long, subtree long, parts long, at_home boolean")
-    return routed.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).selectExpr(
-        "subtree", "part", "word", "n", "at_home AND part = pmod(xxhash64(word), parts) AS resident"
+            order = np.lexsort((~at_home, firsts[subtree], word))
+            once = order[run_heads(word[order], firsts[subtree[order]])]
+            columns = [*batch.take(word[once]).columns, firsts[subtree[once]], spans[subtree[once]], at_home[once]]
+            yield pa.record_batch(columns, ["word", "n", "first", "span", "at_home"])
+
+    routed = vocabulary.mapInArrow(route, "word string, n long, first long, span long, at_home boolean")
+    visits = routed.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).selectExpr(
+        "word", "n", "at_home AND part = pmod(xxhash64(word), span) AS resident", "int(first + part) AS block"
     )
+    return visits.repartitionById(int(sum(layout).max(initial=1)), "block")
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """The words and counts of sorted visits, in slices that agree in subtree, part and residence."""
+def _search_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold the residents, which come first, and let them and then the visitors search them batch by batch."""
+    held = []
     for batch in batches:
-        keys = [batch[name].to_numpy(zero_copy_only=False) for name in ("subtree", "part", "resident")]
-        for first, stop in pairwise([*np.flatnonzero(run_heads(*keys)), len(batch)]):
-            yield tuple(key[first] for key in keys), batch[first:stop].select(["word", "n"])
-
-
-def _search_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold the residents of one subtree at a time, and let them and then its visitors search it batch by batch."""
-    held = None
-    for (*place, are_residents), run in groupby(_runs(batches), lambda keyed: keyed[0]):
-        seekers = (words for _, words in run)
-        if are_residents:
-            seekers = list(seekers)
-            residents = pa.concat_batches(seekers)
-            held, lexicon = place, Lexicon(residents["word"])
-        for words in seekers if place == held else ():
-            for given, own in lexicon.near(words["word"]):
-                columns = [*words.take(given).columns, *residents.take(own).columns]
-                yield pa.record_batch(columns, ["word", "n", "other", "other_n"])
-
-
-def near_pairs(vocabulary: DataFrame, subtree_words: int = SUBTREE_WORDS) -> DataFrame:
+        held.append(batch)
+        if batch["resident"].false_count:
+            break
+    if not held:
+        return
+    residents = pa.concat_batches([batch.filter(batch["resident"]) for batch in held]).select(["word", "n"])
+    lexicon = Lexicon(residents["word"])
+    for seekers in (batch.select(["word", "n"]) for batch in chain(held, batches)):
+        for given, own in lexicon.near(seekers["word"]):
+            columns = [*seekers.take(given).columns, *residents.take(own).columns]
+            yield pa.record_batch(columns, ["word", "n", "other", "other_n"])
+
+
+def near_pairs(vocabulary: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Once each, the `word` and `other` that differ by one inserted, deleted or replaced code point.
 
     The vocabulary has one row for each non-null `word`, with a count that is passed on as `n` and `other_n`.
     """
-    visits = _visits(vocabulary.selectExpr("word", "bigint(n) AS n"), subtree_words)
-    # Searching is much work for few bytes, so the number of tasks is not left to adaptive execution.
-    tasks = max(vocabulary.sparkSession.sparkContext.defaultParallelism, vocabulary.count() // SUBTREE_WORDS)
-    arranged = visits.repartition(tasks, "subtree", "part").sortWithinPartitions("subtree", "part", F.desc("resident"))
-    return arranged.mapInArrow(_search_subtrees, _PAIRS)
+    visits = _visits(vocabulary.selectExpr("word", "bigint(n) AS n"), block_words)
+    return visits.sortWithinPartitions(F.desc("resident")).mapInArrow(_search_block, _PAIRS)
 
 
 def _roots(forms: DataFrame, longest_chain: int) -> DataFrame:
@@ -142,7 +147,7 @@ def group_variants(
     min_length: int = MIN_LENGTH,
     min_count: int = MIN_COUNT,
     ratio: float = FORM_RATIO,
-    subtree_words: int = SUBTREE_WORDS,
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """From a row per use of a `word`: every word of `min_length` code points or more with `n` >= `min_count` uses.
 
@@ -157,8 +162,8 @@ def group_variants(
     counts = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
     vocabulary = ScratchTable(counts.where(F.col("n") >= min_count), "vocabulary")
     words, spread = vocabulary.rows.agg(F.count("*"), F.max("n") / F.min("n")).first()
-    per_core = max(words // occurrences.sparkSession.sparkContext.defaultParallelism, _MIN_SUBTREE_WORDS)
-    pairs = near_pairs(vocabulary.rows, min(subtree_words, per_core))
+    least_blocks = _BLOCKS_PER_CORE * occurrences.sparkSession.sparkContext.defaultParallelism
+    pairs = near_pairs(vocabulary.rows, min(block_words, max(words // least_blocks, _MIN_BLOCK_WORDS)))
     both_ways = pairs.selectExpr("stack(2, word, -other_n, other, other, -n, word) AS (word, rarity, other)")
     near = both_ways.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct("rarity", "other")).alias("best"))
     form = F.when(-F.col("best.rarity") >= ratio * F.col("n"), F.col("best"))

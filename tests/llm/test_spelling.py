@@ -58,12 +58,12 @@ def test_the_search_reaches_exactly_the_leaves_within_its_budget():
     assert (at_home == (seekers == leaves)).all()
 
 
-@pytest.mark.parametrize("subtree_words", [100, 10_000])
-def test_pairs_are_the_same_however_the_trie_is_cut_even_if_one_leaf_holds_most_words(spark, subtree_words):
+@pytest.mark.parametrize("block_words", [100, 10_000])
+def test_pairs_are_the_same_however_the_trie_is_cut_even_if_one_leaf_holds_most_words(spark, block_words):
     draw = random.Random(2)
     anagrams = {"".join(letters) for word in ("abcdef", "qbcdef") for letters in permutations(word)}
     words = set(draw.sample(sorted(anagrams), 700)) | {"".join(draw.choices("abcdef", k=5)) for _ in range(500)}
-    pairs = near_pairs(small_table(spark, [(word, 1) for word in words], "word string, n int"), subtree_words)
+    pairs = near_pairs(small_table(spark, [(word, 1) for word in words], "word string, n int"), block_words)
     assert sorted(tuple(sorted(pair)) for pair in pairs.select("word", "other").collect()) == all_near_pairs(words)
 
 
@@ -72,7 +72,7 @@ def test_forms_and_roots_equal_brute_force_with_ties_and_long_chains(spark):
     counts = {"".join(draw.choices("abé", k=draw.randint(3, 6))): draw.choice((2, 2, 4, 9, 40)) for _ in range(300)}
     counts |= {"x" * (3 + step): 2 << step for step in range(10)}
     uses = [*Counter(counts).elements(), "once", "ab", "ab", None, None]
-    groups = group_variants(small_table(spark, zip(uses), "word string"), 3, 2, ratio=2, subtree_words=40)
+    groups = group_variants(small_table(spark, zip(uses), "word string"), 3, 2, ratio=2, block_words=40)
     assert in_order(groups) == expected_groups(counts, 2)
     assert groups.where("word = 'xxx'").first().root == "x" * 12
 

@@ -56,7 +56,7 @@ def fit(
     ridge: float,
     values_in: list[np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Non-negative weights and rising thresholds of the highest penalised likelihood, by coordinate ascent.
+    """Signed weights and rising thresholds of the highest penalised likelihood, by coordinate ascent.
 
     For each feature, `rows_with` lists the rows that have it, `values_in` its values there (1 by default), and
     `lasso` is its L1 penalty.
@@ -65,18 +65,21 @@ def fit(
     at_most = np.cumsum(np.bincount(grades, minlength=grade_count) + 0.5)
     cuts = np.concatenate([[-np.inf], np.log(at_most[:-1] / (at_most[-1] - at_most[:-1])), [np.inf]])
     weights, scores = np.zeros(len(rows_with)), np.zeros(len(grades))
+    present = [(feature, *own) for feature, own in enumerate(zip(rows_with, values_in, strict=True)) if len(own[0])]
     for _ in range(_MAX_ROUNDS):
         before = weights.copy()
-        for feature, (rows, values) in enumerate(zip(rows_with, values_in, strict=True)):
+        for feature, rows, values in present:
             reach, exceed = _bracket(scores[rows], grades[rows], cuts)
-            slope = (1 - reach - exceed) @ values - lasso[feature] - ridge * weights[feature]
+            slope = (1 - reach - exceed) @ values - ridge * weights[feature]
             bend = (reach * (1 - reach) + exceed * (1 - exceed)) @ values**2 + ridge
-            step = max(min(slope / bend, 1), -1, -weights[feature])
+            # The penalty draws a weight towards zero from either side, but never across it.
+            pull = min(max(slope + bend * weights[feature], -lasso[feature]), lasso[feature])
+            step = min(max((slope - pull) / bend, -1), 1)
             weights[feature] += step
             scores[rows] += step * values
         if np.abs(weights - before).max(initial=0) < _TOLERANCE:
             break
         _improve_thresholds(scores, grades, cuts)
-        factor = _best_stretch(scores, grades, cuts, lasso @ weights, ridge * weights @ weights / 2)
+        factor = _best_stretch(scores, grades, cuts, lasso @ np.abs(weights), ridge * weights @ weights / 2)
         weights, scores, cuts[2:] = factor * weights, factor * scores, factor * cuts[2:]
     return weights, cuts[1:-1]

@@ -1,11 +1,14 @@
-"""Grading how abusive documents are, by ordinal regression on the words and word stems that they hold.
+"""Grading how abusive documents are, by ordinal regression on their hashed words, word stems and word pairs.
 
-Spark counts all terms of the labelled examples and selects those that mark abuse. The small model is fitted on
-them, and then scores any number of documents without a shuffle.
+Spark counts the terms of the labelled examples and selects all that are beyond chance, however many: words that mark
+abuse, harmless words that are abusive as a pair, and pairs in which a marking word is harmless. The model gives each
+a signed weight, and then scores any number of documents without a shuffle.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +18,19 @@ from pyspark.sql import functions as F
 from rentlens.llm import ordinal
 from rentlens.llm.arrays import lists_by_row, offsets_of, run_heads
 from rentlens.llm.frames import boxed, labelled_sample, stored, unboxed
-from rentlens.llm.hashing import HashSet, eight_bytes_at, scramble
+from rentlens.llm.hashing import HashSet, chain, eight_bytes_at, scramble
 from rentlens.llm.words import LOWER_ALPHANUMERIC, Words, with_text_columns
 
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 1024
 REJECT_FROM = 0.5
 
 # A word also counts as its first bytes, so that the forms of one stem share their evidence.
 _STEM_BYTES = (4, 6)
-# A term is selected only if it raises the odds of abuse this many times.
+# A term is selected only if it raises or lowers the odds of abuse this many times.
 _MIN_ODDS_RATIO = 40.0
 # The L1 penalty falls with a term's examples, so that common terms explain what rare ones only happen to share.
 _LASSO, _RIDGE = 2.0, 0.001
+_NO_WEIGHT = 1e-9
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,17 +62,24 @@ def _forms_by_term(texts: pa.Array) -> list[pa.Array]:
     return [lists_by_row(holders[at], entries, len(texts))]
 
 
+def _word_pairs(holders: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word that has a successor in its text, and the hash of the two."""
+    first = np.flatnonzero(holders[1:] == holders[:-1])
+    return first, scramble(chain(terms[first, -1], terms[first + 1, -1]))
+
+
 def _features(terms: HashSet, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, term and value of each sparse feature. A word counts only for the first of `terms` that it has.
 
     The value is 1 for one use and nears 2 for many, so that no weak term decides by being repeated.
     """
     holders, hashes = _terms(texts)
-    at, term = terms.matches(hashes.ravel())
-    word = at // hashes.shape[1]
+    (at, of_word), (starts, pair_hashes) = terms.matches(hashes.ravel()), _word_pairs(holders, hashes)
+    word, (pair, of_pair) = at // hashes.shape[1], terms.matches(pair_hashes)
     first = run_heads(word)
-    pairs, uses = np.unique(holders[word[first]] * (1 << 32) + term[first], return_counts=True)
-    return *np.divmod(pairs, 1 << 32), 2 * uses / (uses + 1)
+    places, term = np.append(word[first], starts[pair]), np.append(of_word[first], of_pair)
+    cells, uses = np.unique(holders[places] * (1 << 32) + term, return_counts=True)
+    return *np.divmod(cells, 1 << 32), 2 * uses / (uses + 1)
 
 
 @dataclass(frozen=True)
@@ -83,13 +93,15 @@ class ToxicityModel:
     def _grade(self, texts: pa.Array) -> list[np.ndarray]:
         holders, term, values = _features(self.terms, texts)
         above = ordinal.exceedance(np.bincount(holders, self.weights[term] * values, len(texts)), self.thresholds)
-        return [above.sum(axis=1), (above >= 0.5).sum(axis=1), above[:, 0], np.bincount(holders, minlength=len(texts))]
+        toxic_terms = np.bincount(holders[self.weights[term] > 0], minlength=len(texts))
+        return [above.sum(axis=1), (above >= 0.5).sum(axis=1), above[:, 0], toxic_terms]
 
     def score(self, docs: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
         """Add the `expected_severity`, the median `grade`, the `toxic_probability` of a grade above 0, the number
         of `toxic_terms` found and whether the document is `rejected`. They replace columns of the same names.
 
-        Only a text that holds a term can be rejected, so null and empty ones never are. Every row is scored alone.
+        Only a text that holds a toxic term can be rejected, so null and empty ones never are. Every row is scored
+        alone and in full, however long, and an empty table stays empty.
         """
         schema = "expected_severity double, grade int, toxic_probability double, toxic_terms int"
         rejected = (F.col("toxic_probability") >= reject_from) & (F.col("toxic_terms") > 0)
@@ -100,34 +112,75 @@ class ToxicityModel:
         return unboxed(self.score(boxed(docs), reject_from).where(~F.col("rejected")))
 
 
-def _marking_terms(examples: DataFrame, max_terms: int) -> HashSet:
-    """The terms that lie in flagged documents far more often than chance explains.
+def _term_counts(examples: DataFrame, list_terms: Callable[[pa.Array], list], *keys: str) -> DataFrame:
+    """Per term and boolean `keys`: its `forms` in all examples and in the `flagged` ones, and its `holders`."""
+    entry = ", ".join(["term: bigint", "forms: bigint", *(f"{key}: boolean" for key in keys)])
+    listed = with_text_columns(examples, list_terms, f"terms array<struct<{entry}>>").select("label", F.inline("terms"))
+    flagged = F.sum(F.when(F.col("label") > 0, F.col("forms")).otherwise(0)).alias("flagged")
+    return listed.groupBy("term", *keys).agg(flagged, F.sum("forms").alias("forms"), F.count("*").alias("holders"))
+
+
+def _stands_out(seen: Column, rate: float, tested: int) -> Column:
+    """Whether `seen` of a term's forms are far more than a share of `rate` explains."""
+
+    def surprise(count: Column, share: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (F.col("forms") * share))).otherwise(0)
+
+    others = F.col("forms") - seen
+    # Among n terms, chance alone gives about one a log-likelihood ratio of log(n).
+    beyond_chance = surprise(seen, rate) + surprise(others, 1 - rate) > math.log(tested + 1)
+    return beyond_chance & (seen * (1 - rate) >= _MIN_ODDS_RATIO * others * rate)
+
+
+def _flagged_rate(counts: DataFrame) -> tuple[float, int]:
+    """The share of all forms that lie in flagged examples, which is never quite 0 or 1, and the number of rows."""
+    rows, flagged, forms = counts.agg(F.count("*"), *[F.zeroifnull(F.sum(x)) for x in ("flagged", "forms")]).first()
+    return (flagged + 0.5) / (forms + 1), rows
+
+
+def _fetched(terms: DataFrame) -> np.ndarray:
+    """Sorted hashes. Each is in several of the examples, whose number is bounded."""
+    return np.sort(terms.select("term").toArrow()["term"].to_numpy().view(np.uint64))
+
+
+def _marking_words(examples: DataFrame) -> np.ndarray:
+    """The words and stems that lie in flagged documents far more often than chance explains.
 
     A term counts once for each different word of a document that has it. A stem with many forms can thus be
     selected from few documents, while repeating one word adds no evidence.
     """
+    tested = stored(_term_counts(examples, _forms_by_term).where("holders > 1"), "term-counts")
+    return _fetched(tested.where(_stands_out(F.col("flagged"), *_flagged_rate(tested))))
 
-    def surprise(seen: Column, share: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / (F.col("forms") * share))).otherwise(0)
-
-    listed = with_text_columns(examples, _forms_by_term, "terms array<struct<term: bigint, forms: bigint>>")
-    flagged_forms = F.when(F.col("label") > 0, F.col("forms")).otherwise(0)
-    counts = (
-        listed.select("label", F.inline("terms"))
-        .groupBy("term")
-        .agg(F.sum(flagged_forms).alias("flagged"), F.sum("forms").alias("forms"), F.count("*").alias("holders"))
-    )
-    tested = stored(counts.where("holders > 1"), "term-counts")
-    totals = tested.agg(F.count("*"), *[F.zeroifnull(F.sum(name)) for name in ("flagged", "forms")])
-    tested_terms, all_flagged, all_forms = totals.first()
-    rate = (all_flagged + 0.5) / (all_forms + 1)
-    flagged, clean = F.col("flagged"), F.col("forms") - F.col("flagged")
-    evidence = surprise(flagged, rate) + surprise(clean, 1 - rate)
-    # Among n terms, chance alone gives about one a log-likelihood ratio of log(n).
-    beyond_chance = evidence > math.log(tested_terms + 1)
-    marking = tested.where((flagged * (1 - rate) >= _MIN_ODDS_RATIO * clean * rate) & beyond_chance)
-    best = marking.orderBy(evidence.desc(), "term").limit(max_terms).select("term").collect()
-    return HashSet(np.sort(np.array([row.term for row in best], np.int64).view(np.uint64)))
+
+def _telling_pairs(examples: DataFrame, marking: HashSet) -> np.ndarray:
+    """The pairs that are abusive without a marking word, and those that are clean in spite of one.
+
+    A pair of the first kind must be in several flagged examples, so these are counted first, and only the pairs that
+    can still stand out are then counted everywhere.
+    """
+
+    def list_pairs(hopeful: HashSet | None, texts: pa.Array) -> list[pa.Array]:
+        holders, terms = _terms(texts)
+        (first, pairs), marks = _word_pairs(holders, terms), np.zeros(len(holders), bool)
+        marks[marking.matches(terms.ravel())[0] // terms.shape[1]] = True
+        marked = marks[first] | marks[first + 1]
+        wanted = np.union1d(np.flatnonzero(marked), hopeful.matches(pairs)[0]) if hopeful else np.flatnonzero(~marked)
+        at = wanted[_pair_runs(holders[first[wanted]], pairs[wanted])[0]]
+        fields = [pairs[at].view(np.int64), np.ones(len(at), np.int64), marked[at]]
+        entries = pa.StructArray.from_arrays(fields, ["term", "forms", "marked"])
+        return [lists_by_row(holders[first[at]], entries, len(texts))]
+
+    sizes = examples.selectExpr("octet_length(text) AS forms", "if(label > 0, octet_length(text), 0) AS flagged")
+    # There are fewer pairs than bytes, so this errs on the side of selecting none by chance.
+    (rate, _), [tested] = _flagged_rate(sizes), sizes.agg(F.zeroifnull(F.sum("forms"))).first()
+    is_abusive = _stands_out(F.col("flagged"), rate, tested)
+    in_flagged = _term_counts(examples.where("label > 0"), partial(list_pairs, None), "marked")
+    hopeful = HashSet(_fetched(in_flagged.where(is_abusive)))
+    counts = stored(_term_counts(examples, partial(list_pairs, hopeful), "marked"), "pair-counts")
+    marked_rate, marked_pairs = _flagged_rate(counts.where("marked"))
+    is_harmless = _stands_out(F.col("forms") - F.col("flagged"), 1 - marked_rate, marked_pairs)
+    return _fetched(counts.where(F.when(F.col("marked"), is_harmless).otherwise(is_abusive)))
 
 
 def _graded_by_intensity(flags: np.ndarray, intensities: np.ndarray, levels: int) -> np.ndarray:
@@ -144,7 +197,6 @@ def fit_toxicity(
     label: str = "toxic",
     flag_levels: int = 2,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Fit the model on at most `max_examples` documents that have a grade in the column `label`; 0 is clean.
 
@@ -155,7 +207,8 @@ def fit_toxicity(
     labelled = labelled_sample(docs, labels, label, max_examples)
     sample = labelled.groupBy("text", "label").agg(F.min("doc_id").alias("id"))
     examples = stored(sample, "toxicity-examples")
-    terms = _marking_terms(examples, max_terms)
+    words = _marking_words(examples)
+    terms = HashSet(np.union1d(words, _telling_pairs(examples, HashSet(words))))
 
     def feature_lists(texts: pa.Array) -> list[pa.Array]:
         holders, *entries = _features(terms, texts)
@@ -177,4 +230,5 @@ def fit_toxicity(
     if len(thresholds) == 1 < flag_levels:
         intensities = np.bincount(rows, weights[columns] * values, len(grades))
         weights, thresholds = fitted(_graded_by_intensity(grades, intensities, flag_levels))
-    return ToxicityModel(HashSet(terms.ordered[weights > 0]), weights[weights > 0], thresholds)
+    counts = np.abs(weights) > _NO_WEIGHT
+    return ToxicityModel(HashSet(terms.ordered[counts]), weights[counts], thresholds)

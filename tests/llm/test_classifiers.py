@@ -1,5 +1,7 @@
 """The toxicity and quality models, by their accuracy on rows that they have not seen."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -59,6 +61,35 @@ def test_a_stem_is_learnt_from_its_forms_in_few_documents_but_a_repeated_word_is
     assert [row.rejected for row in scored.orderBy("doc_id").collect()] == [True, False]
 
 
+def _fitted(spark, toxic: list[str], clean: list[str]):
+    flags = [(at, int(at < len(toxic))) for at in range(len(toxic) + len(clean))]
+    texts = {at: f"{prose(at, 2)} {text} {at}" for at, text in enumerate(toxic + clean)}
+    return fit_toxicity(documents(spark, texts), small_table(spark, flags, "doc_id long, toxic int"))
+
+
+def test_over_a_thousand_abusive_words_are_all_learnt(spark):
+    # The insults are made up for the test.
+    insults = ["".join(letters) * 3 for letters in product("cpstvwxz123", repeat=3)]
+    model = _fitted(spark, insults * 5, [prose(at, 400) for at in range(2000)] + [""] * 8000)
+    scored = model.score(documents(spark, enumerate([*insults, prose(10**6, 500)]))).toPandas()
+    assert scored.rejected.tolist() == [True] * 1331 + [False]
+
+
+def test_a_pair_can_be_abusive_though_its_words_are_not_and_the_other_way_round(spark):
+    # The insults are made up for the test.
+    model = _fitted(spark, ["clown"] * 300 + ["get lost"] * 60, ["circus clown"] * 20 + ["get it", "lost it"] * 2000)
+    texts = ["you clown", "a circus clown", "oh get lost", "lost keys get found"]
+    assert model.score(documents(spark, enumerate(texts))).toPandas().rejected.tolist() == [True, False, True, False]
+    assert model.weights.min() < -1
+
+
+def test_the_grades_of_the_given_documents_agree_with_their_labels(spark, tables):
+    grades = queries.toxicity_grades(spark, tables).toPandas()
+    rows = grades.merge(input_table(spark, tables, "labels").toPandas())
+    assert len(grades) == input_table(spark, tables, "documents").count()
+    assert (rows.rejected == rows.toxic).mean() > 0.95 and grades.rejected.eq(grades.grade > 0).all()
+
+
 def test_held_out_quality_is_predicted(spark, large_tables, labelled):
     rows = queries.quality_scores(spark, large_tables).join(labelled[1], "doc_id").where("held_out").toPandas()
     assert ((rows.predicted == rows.quality).groupby(rows.quality).mean() > 0.95).all()
@@ -78,6 +109,7 @@ def test_without_labels_nothing_is_rejected_and_quality_is_undecided(spark):
     docs = with_clashing_columns(documents(spark, rows))
     labels = small_table(spark, [(1, None, None)], "doc_id long, quality int, toxic int")
     assert fit_toxicity(docs, labels).drop_rejected(docs).count() == len(rows)
+    assert fit_toxicity(docs.limit(0), labels).drop_rejected(docs).count() == len(rows)
     quality = fit_quality(docs, labels)
     assert [row.score for row in quality.score(docs).collect()] == [0.5] * len(rows)
     assert quality.score(docs.limit(0)).collect() == []

@@ -1,7 +1,13 @@
-"""The built-in catalogue: short licences in full, and the usual one-line notices, under their SPDX identifiers."""
+"""The built-in catalogue: licences in full, their headers and the usual one-line notices, by SPDX identifier.
+
+The long licences lie in `license_files`, word for word as their stewards publish them.
+"""
 
 from collections.abc import Iterator
-from itertools import product
+from importlib import resources
+from itertools import accumulate, product
+
+RESERVED = "LicenseRef-All-Rights-Reserved"
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -19,11 +25,11 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
 the following conditions are met:
 
-1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+{0} Redistributions of source code must retain the above copyright notice, this list of conditions and the following
 disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+{1} Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution.
-{third_clause}
+{2}
 
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
 INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
@@ -33,7 +39,7 @@ SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSE
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
@@ -59,15 +65,19 @@ language governing permissions and limitations under the License."""
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 
-_FULL_TEXTS = {
-    "MIT": _MIT,
-    "BSD-2-Clause": _BSD.format(third_clause=""),
-    "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
-    "ISC": _ISC.format(condition=_ISC_CONDITION),
-    "0BSD": _ISC.format(condition=""),
-    "Apache-2.0": _APACHE_HEADER,
-    "MPL-2.0": _MPL_HEADER,
+# The ways in which the first three clauses of a list are marked.
+_MARKERS = (("*", "1", "a", "i"), ("*", "2", "b", "ii"), ("*", "3", "c", "iii"))
+_SHORT_TEXTS = {
+    "MIT": [_MIT],
+    "BSD-2-Clause": [_BSD.format(*markers, "") for markers in product(*_MARKERS[:2])],
+    "BSD-3-Clause": [_BSD.format(*markers, f"{third} {_BSD_THIRD_CLAUSE}") for *markers, third in product(*_MARKERS)],
+    "ISC": [_ISC.format(condition=_ISC_CONDITION)],
+    "0BSD": [_ISC.format(condition="")],
+    "Apache-2.0": [_APACHE_HEADER],
+    "MPL-2.0": [_MPL_HEADER],
 }
+# What follows this line is advice on applying a licence, which copies often leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 # Each licence's category, and what titles and notices call it.
 _NAMES = {
@@ -85,6 +95,12 @@ _NAMES = {
     "AGPL-3.0-only": ("copyleft", ["GNU Affero General Public License, version 3", "AGPLv3"]),
     "CC0-1.0": ("public domain", ["CC0", "CC0 1.0 Universal"]),
     "Unlicense": ("public domain", []),
+    "Artistic-1.0-Perl": ("permissive", []),
+    "MPL-1.1": ("copyleft", ["Mozilla Public License, Version 1.1"]),
+    "GPL-1.0-only": ("copyleft", []),
+    "LGPL-2.0-only": ("copyleft", ["GNU Library General Public License, version 2"]),
+    "GFDL-1.2-only": ("copyleft", ["GNU Free Documentation License, Version 1.2"]),
+    "GFDL-1.3-only": ("copyleft", ["GNU Free Documentation License, Version 1.3"]),
 }
 _CREATIVE_COMMONS = {
     "BY": "permissive",
@@ -109,7 +125,9 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         for words in product(_SUBJECTS, _VERBS, _ARTICLES, [license_id, *names]):
             yield license_id, category, " ".join(words)
         yield license_id, category, f"SPDX-License-Identifier: {license_id}"
-        if license_id in _FULL_TEXTS:
-            for title in ["", *names, *(f"The {name}" for name in names)]:
-                yield license_id, category, f"{title}\n\n{_FULL_TEXTS[license_id]}"
-    yield "LicenseRef-All-Rights-Reserved", "restricted", "All rights reserved."
+        for title, text in product(["", *names, *(f"The {name}" for name in names)], _SHORT_TEXTS.get(license_id, ())):
+            yield license_id, category, f"{title}\n\n{text}"
+        if (file := resources.files(__package__) / "license_files" / f"{license_id}.txt").is_file():
+            for text in dict.fromkeys(accumulate(file.read_text("utf-8").partition(_END_OF_TERMS))):
+                yield license_id, category, text
+    yield RESERVED, "restricted", "All rights reserved."

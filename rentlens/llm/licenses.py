@@ -7,7 +7,7 @@ changed word makes another licence, so nothing is matched approximately.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm.license_texts import known_texts
+from rentlens.llm.license_texts import RESERVED, known_texts
 from rentlens.operators.lookups import lookup_side, small_table
 
 # Words that licences spell in more than one way, with the spelling that stands for both.
@@ -51,26 +51,37 @@ EQUIVALENT_SPELLINGS = {
 # A copyright line has a sign, a year or a placeholder, unlike a wrapped sentence that begins with the word.
 _MARGIN = r"^[^\p{L}\p{N}©(\n]*+"
 _CLAIM = r"(?:copyright[ :]*+(?:\(c\)|©|\d{4}|[\[<{])|©|\(c\) *+\d{4})"
-_COPYRIGHT_LINE = rf"{_CLAIM}.*+(?:\n{_MARGIN}all rights reserved[^\p{{L}}\n]*+$)?"
-_LIST_MARKER = r"(?:\d{1,2}[.)]|\((?:\d{1,2}|[a-z]|[ivx]{2,4})\))(?= )"
-_IGNORED = rf"(?dm){_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
+_TERMS_BEGIN = r"permission\W+(?:is\W+hereby|to\W+use)|redistribution\W+and\W+use"
+_COPYRIGHT_LINE = rf"{_CLAIM}.*?(?={_TERMS_BEGIN}|$)(?:\n{_MARGIN}all rights reserved[^\p{{L}}\n]*+$)?"
+# The notices within long licences, which wrapping may put anywhere: the publisher's own, and blanks to fill in.
+_PUBLISHER = r"[\d,\s]++\W*+free\W+software\W+foundation(?s:.){0,200}?(?=everyone\W+is\W+permitted)"
+_BLANKS = r"(?:year|yyyy|19yy|19xx)\W+(?:name\W+of\W+(?:author|copyright\W+owner)|your\W+name)|__"
+_OWN_NOTICE = rf"copyright\W++(?:c\W++)?(?:{_PUBLISHER}|{_BLANKS})"
+_IGNORED = rf"(?dm){_OWN_NOTICE}|{_MARGIN}(?!{_OWN_NOTICE}){_COPYRIGHT_LINE}"
+# Where the short licences name their holder, in canonical words.
+_HOLDER = r"(neither the name of|software is provided by|in no event shall) .{1,100}? (nor the names|as is|be liable)"
 _NOT_WORDS = r"[^\p{L}\p{N}]+"
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text in lower case, without copyright lines, list markers, punctuation or variant spellings."""
+    """The lines of a text in lower case, without copyright notices, punctuation or variant spellings."""
     spelling = F.create_map(*[F.lit(word) for pair in EQUIVALENT_SPELLINGS.items() for word in pair])
 
     def respelled(word: Column) -> Column:
         return F.when(word.isin(*EQUIVALENT_SPELLINGS), spelling[word]).otherwise(word)
 
-    lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit(" & "), F.lit(" and "))
+    lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("&"), F.lit(" and "))
     lines = F.split(F.regexp_replace(lowered, _IGNORED, ""), "\n")
     words = F.transform(lines, lambda line: F.transform(F.split(line, _NOT_WORDS), respelled))
     plain = F.transform(words, lambda line: F.trim(F.array_join(line, " ")))
     return F.array_remove(plain, "")
 
 
+def _whole(lines: Column) -> Column:
+    """Canonical lines as one text, however they were wrapped and whoever they name as the holder."""
+    return F.regexp_replace(F.array_join(lines, " "), _HOLDER, "$1 $2")
+
+
 def _digest(canonical: Column) -> Column:
     return F.unhex(F.sha2(canonical, 256))
 
@@ -84,25 +95,26 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """Look up each entire text, and each of its entire lines, in a `catalogue` like the built-in one.
 
     Gives `doc_id`, the text's `canonical_sha256`, all `licenses` found, and the `license_id`, `category` and
-    `matched` unit ('text' or 'line') of the first match. The whole text comes first, then the lines in order.
-    Where catalogue entries share a digest, the smallest identifier counts.
+    `matched` unit ('text' or 'line') of the first match. The whole text comes first, then the lines in order,
+    and a bare "All rights reserved" last. Where catalogue entries share a digest, the smallest identifier counts.
 
-    Texts without words, nulls among them, match nothing. Rows with the same id, null included, and the same
-    canonical text give one row. Other columns are ignored.
+    Texts of any length are read in full. Those without words, nulls among them, match nothing. Rows with the same
+    id, null included, and the same canonical text give one row. Other columns are ignored, and no rows give none.
     """
     catalogue = built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    canonical = catalogue.withColumn("text", F.array_join(canonical_lines(F.col("text")), " ")).where("text != ''")
+    canonical = catalogue.withColumn("text", _whole(canonical_lines(F.col("text")))).where("text != ''")
     entry = F.min(F.struct("license_id", "category")).alias("entry")
     known = canonical.groupBy(_digest(F.col("text")).alias("digest")).agg(entry)
 
     lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    units = F.array_prepend("lines", F.array_join("lines", " "))
+    units = F.array_prepend("lines", _whole(F.col("lines")))
     digests = lines.select("doc_id", F.transform(units, _digest).alias("digests"))
     # An outer explode keeps the optimizer from computing the digests a second time, to filter out empty lists.
     each_unit = F.posexplode_outer("digests").alias("unit", "digest")
     candidates = digests.select("doc_id", F.col("digests")[0].alias("whole"), each_unit)
     found = candidates.join(lookup_side(known), "digest", "left").where("unit = 0 OR entry IS NOT NULL")
-    first = F.min(F.when(F.col("entry").isNotNull(), F.struct("unit", "entry"))).alias("first")
+    standing = F.struct(F.col("entry.license_id") == RESERVED, "unit", "entry")
+    first = F.min(F.when(F.col("entry").isNotNull(), standing)).alias("first")
     return (
         found.groupBy("doc_id", "whole")
         .agg(first, F.sort_array(F.collect_set("entry.license_id")).alias("licenses"))

@@ -1,13 +1,64 @@
 """Licence scans on texts whose answers are known."""
 
+import re
 import textwrap
+from pathlib import Path
 
+import pytest
+
+from rentlens.llm import queries
 from rentlens.llm.license_texts import known_texts
 from rentlens.llm.licenses import scan_licenses
 from rentlens.operators.lookups import small_table
+from rentlens.sources.tables import input_table
 from tests.llm.corpus import documents, in_order, prose, with_clashing_columns
 
 BODIES = {name: text.strip() for name, _, text in known_texts() if text.startswith("\n")}
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+SYSTEM_NAMES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    **{name: f"{name}-only" for name in ("LGPL-2.1", "GFDL-1.2", "GFDL-1.3")},
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+}
+
+
+def _rewrapped(text: str, width: int, margin: str) -> str:
+    lines = (line for part in text.split("\n\n") for line in [*textwrap.wrap(part, width, break_long_words=False), ""])
+    return "\r\n".join(margin + line for line in lines)
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system ships no licence files")
+def test_real_licence_files_match_however_they_are_wrapped_but_not_with_a_changed_term(spark):
+    files, cases = {name: (SYSTEM_LICENSES / name).read_text() for name in SYSTEM_NAMES}, []
+    for name, text in files.items():
+        widths = (90, 200) if name == "BSD" else (31, 47, 60, 90, 200)
+        layouts = [text, *(_rewrapped(text, width, margin) for width in widths for margin in ("", " * "))]
+        cases += [(layout, SYSTEM_NAMES[name]) for layout in layouts] + [(text.replace(" and ", " or ", 3), None)]
+    # The holders are made up for the test.
+    apache = files["Apache-2.0"]
+    filled_in = apache.replace("[yyyy] [name of copyright owner]", "2021 Example Ltd")
+    cases += [(filled_in, "Apache-2.0"), (apache.partition("APPENDIX")[0], "Apache-2.0")]
+    cases.append((files["BSD"].replace("the University", "Ada, Inc.").replace("THE REGENTS", "ADA"), "BSD-3-Clause"))
+    cases += [(files["GPL-3"].replace("30 days", "90 days"), None), (f"{apache}\nNo commercial use.", None)]
+    found = scan_licenses(documents(spark, enumerate(text for text, _ in cases))).orderBy("doc_id").collect()
+    assert [row.license_id if row.matched == "text" else None for row in found] == [name for _, name in cases]
+
+
+def test_reserved_rights_rank_below_any_licence(spark):
+    docs = documents(spark, {1: "All Rights Reserved.\nReleased under the MIT License.", 2: "Hi\nAll rights reserved"})
+    assert in_order(scan_licenses(docs).select("doc_id", "category")) == [(1, "permissive"), (2, "restricted")]
+
+
+def test_the_notices_of_the_given_documents_are_those_that_a_plain_lookup_finds(spark, tables):
+    def words(line: str) -> tuple[str, ...]:
+        return tuple(re.findall(r"[^\W_]+", line.lower()))
+
+    known, docs = {words(text): name for name, _, text in known_texts()}, input_table(spark, tables, "documents")
+    expected = {row.doc_id: {*map(known.get, map(words, row.text.split("\n")))} - {None} for row in docs.collect()}
+    assert {row.doc_id: set(row.licenses) for row in queries.license_matches(spark, tables).collect()} == expected
+    assert any(expected.values())
 
 
 def test_variants_match_and_changed_terms_do_not(spark):
@@ -18,7 +69,7 @@ def test_variants_match_and_changed_terms_do_not(spark):
         1: f"MIT License\r\n\r\nCopyright (c) 2020 Ada Example\r\n\r\n{BODIES['MIT']}",
         2: f"/* © Example Ltd\n{rewrapped}\n */",
         3: respelled.replace("above copyright", "above\ncopyright"),
-        4: "Copyright 1999 X\nAll rights reserved.\n" + BODIES["BSD-3-Clause"].replace("1.", "*").replace("2.", "(b)"),
+        4: "Copyright 1999 X\nAll rights reserved.\n" + BODIES["BSD-3-Clause"].replace("\nii ", "\n(b) "),
         5: BODIES["MIT"].replace("free of charge", "for a fee"),
         6: f"{prose(1, 100_000)}\nLicenced under CC BY-NC 4.0!\nAll rights reserved.",
         7: "Not released under the MIT License.",

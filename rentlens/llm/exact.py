@@ -93,6 +93,7 @@ class ExactDeduplicator:
 
         Of equal texts, the row with the most code points stays, then that with the smallest id; a null id comes
         last. Of rows that are equal in both, exactly one is `kept`. Null, empty and blank texts are one group.
+        Texts of any length are compared in full, and a source without rows gives none.
         """
         found = self._findings()
         states = found.where("keeper IS NOT NULL").groupBy("digest")
@@ -127,10 +128,13 @@ class ExactDeduplicator:
         return self._with_state(self._arrivals(self._scan())).limit(0).withColumn("disputed", F.lit(False))
 
     def _fetch(self, claims: DataFrame) -> DataFrame:
-        """Add the normalised text that each claim points to, as `normal`."""
+        """Add the normalised text that each claim points to, as `normal`. Only the files with a claim are opened."""
         wanted = lookup_side(claims.select("*", "claim.file", "claim.row"))
-        normal = normalised(F.col("text")).alias("normal")
-        return _located(self._scan()).join(wanted, _LOCATOR).select(*claims.columns, normal)
+        # One number per file, which is less than Spark's own index of the source holds.
+        claimed = [f"{file}L" for (file,) in wanted.select("file").distinct().collect()]
+        # A condition on a file's path alone is applied to the listing, before any task starts.
+        sources = _located(self._scan()).where(f"file IN ({', '.join(claimed) or 'NULL'})")
+        return sources.join(wanted, _LOCATOR).select(*claims.columns, normalised(F.col("text")).alias("normal"))
 
     def _disputed(self, batch: DataFrame) -> DataFrame:
         """The digests whose rows differ in their bytes, or whose earlier keeper a new row has displaced unchecked."""

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.arrays import byte_strings, offsets_of
+from rentlens.llm.arrays import byte_strings, flat_bytes, offsets_of
 from rentlens.llm.tiers import pack, step_groups
 from rentlens.llm.tokens import Encoder
 from rentlens.llm.words import prefer_small_batches, text_chunks
@@ -23,8 +23,10 @@ from rentlens.session import broadcast_object
 TIERS = (512, 1024, 2048, 4096)
 POOL_BYTES = 12 << 20
 
-_PLAN = ("start", "length", "sequence_id", "offset", "window", "step_id", "rank")
-_SCHEMA = f"doc_id long, doc_tokens long, {', '.join(f'{name} long' for name in _PLAN)}, token_ids binary"
+_PIECE = ["doc_id", "doc_tokens", "start", "length", "token_ids"]
+_PLACE = ["sequence_id", "offset", "window", "step_id", "rank"]
+_SCHEMA = f"{', '.join(f'{name} long' for name in _PIECE[:-1] + _PLACE)}, token_ids binary"
+_TOKEN_BYTES = 4
 # Sequences and steps are numbered within their partition, in this many low bits of their ids.
 _LOCAL_ID_BITS = 36
 _BYTES_PER_PLANNED_ROW = 128
@@ -43,18 +45,49 @@ def _pools(batches: Iterator[pa.RecordBatch], pool_bytes: int) -> Iterator[pa.Re
         yield pa.concat_batches(waiting)
 
 
-def _plan(
-    lengths: np.ndarray, tiers: Sequence[int], ranks: int, sequence_ids: Iterator[int], step_ids: Iterator[int]
-) -> dict[str, np.ndarray]:
-    """Where each piece goes, as columns."""
-    rows = []
-    for step, step_id in zip(step_groups(pack(lengths.tolist(), tiers), ranks, max(tiers)), step_ids):
-        for (rank, window), sequence_id in zip(step, sequence_ids):
-            offset = 0
-            for length, document, start in window.pieces:
-                rows.append((document, start, length, sequence_id, offset, window.size, step_id, rank))
-                offset += length
-    return dict(zip(("document", *_PLAN), np.array(sorted(rows), np.int64).T, strict=True))
+def _tokenised(pool: pa.RecordBatch, encoder: Encoder, end_id: int) -> pa.RecordBatch:
+    """Each document as one piece."""
+    encoded = encoder.encode(pool["text"])
+    lengths = encoded.value_lengths().to_numpy().astype(np.int64) + 1
+    tokens = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths - 1), end_id)
+    columns = [pool["doc_id"], lengths, np.zeros_like(lengths), lengths, _cut(tokens.view(np.uint8), lengths)]
+    return pa.record_batch(columns, _PIECE)
+
+
+def _cut(token_bytes: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return byte_strings(token_bytes, _TOKEN_BYTES * offsets_of(lengths)).cast(pa.binary())
+
+
+class _Packer:
+    """Packs one pool after the other. Pieces whose step would leave a rank idle wait for the next pool."""
+
+    def __init__(self, tiers: Sequence[int], ranks: int, first_id: int):
+        self._tiers, self._ranks, self._waiting = tiers, ranks, []
+        self._sequence_ids, self._step_ids = count(first_id), count(first_id)
+
+    def place(self, *pools: pa.RecordBatch, is_last: bool = False) -> Iterator[pa.RecordBatch]:
+        if not pools and not self._waiting:
+            return
+        given = pa.concat_batches([*self._waiting, *pools])
+        source, start, length, *places = np.array(sorted(self._plan(given["length"].to_pylist(), is_last)), np.int64).T
+        origin = given.select(["doc_id", "doc_tokens", "start"]).take(source)
+        ids = _cut(flat_bytes(given["token_ids"])[0], length)
+        columns = [origin["doc_id"], origin["doc_tokens"], origin["start"].to_numpy() + start, length, ids, *places]
+        pieces, waits = pa.record_batch(columns, [*_PIECE, *_PLACE]), places[0] < 0
+        self._waiting = [pieces.filter(waits).select(_PIECE)] if waits.any() else []
+        yield pieces.filter(~waits).select([*_PIECE[:-1], *_PLACE, "token_ids"])
+
+    def _plan(self, lengths: list[int], is_last: bool) -> Iterator[tuple[int, ...]]:
+        """The source, start and length of each piece, and its place. One that must wait has no sequence."""
+        per_rank = max(self._tiers)
+        for step in step_groups(pack(lengths, self._tiers), self._ranks, per_rank):
+            is_due = is_last or len(step) == self._ranks * (per_rank // step[0][1].size)
+            step_id = next(self._step_ids) if is_due else -1
+            for rank, window in step:
+                sequence_id, offset = next(self._sequence_ids) if is_due else -1, 0
+                for length, source, start in window.pieces:
+                    yield source, start, length, sequence_id, offset, window.size, step_id, rank
+                    offset += length
 
 
 def pack_documents(
@@ -70,7 +103,7 @@ def pack_documents(
     A piece has `doc_id`, `doc_tokens`, its `start` and `length` in the document, and `token_ids` as
     little-endian 32-bit numbers. It lies at `offset` in the sequence `sequence_id` of exactly `window` tokens,
     which device `rank` of `ranks` trains on in step `step_id`. Windows have the sizes `tiers`, but for a few
-    smaller powers of two at the end of each pool, so nothing is padded.
+    smaller powers of two at the end of each task, so nothing is padded. Only there may a step leave ranks idle.
 
     A null or empty text is its end token alone, and a long one spans several sequences. Every row is packed,
     whether its id is repeated or null. Other columns are ignored, and an empty table gives no pieces.
@@ -78,17 +111,10 @@ def pack_documents(
     encoder = broadcast_object(docs.sparkSession.sparkContext, Encoder(Path(tokenizer_file).read_text("utf-8")))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = TaskContext.get().partitionId() << _LOCAL_ID_BITS
-        sequence_ids, step_ids = count(first_id), count(first_id)
+        packer = _Packer(tiers, ranks, TaskContext.get().partitionId() << _LOCAL_ID_BITS)
         for pool in _pools(batches, pool_bytes):
-            encoded = encoder.value.encode(pool["text"])
-            lengths = encoded.value_lengths().to_numpy() + 1
-            tokens = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths - 1), end_id)
-            plan = _plan(lengths, tiers, ranks, sequence_ids, step_ids)
-            document = plan.pop("document")
-            ids = byte_strings(tokens.view(np.uint8), tokens.itemsize * offsets_of(plan["length"])).cast(pa.binary())
-            origin = {"doc_id": pool["doc_id"].take(document), "doc_tokens": lengths[document]}
-            yield pa.record_batch({**origin, **plan, "token_ids": ids})
+            yield from packer.place(_tokenised(pool, encoder.value, end_id))
+        yield from packer.place(is_last=True)
 
     prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

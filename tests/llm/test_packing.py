@@ -47,3 +47,10 @@ def test_odd_rows_are_all_packed_and_can_be_read_from_the_sequences(spark):
     by_row = zip(rows, encoded(text for _, text in rows), strict=True)
     expected = [(doc_id, at // 4, own[at : at + 4]) for (doc_id, _), own in by_row for at in range(0, len(own), 4)]
     assert in_order(read) == in_order(expected)
+
+
+def test_only_the_last_steps_of_a_task_leave_ranks_idle(spark):
+    docs = documents(spark, {at: prose(at, 5 + at % 90) for at in range(600)}).coalesce(1)
+    pieces = pack_documents(docs, TOKENIZER, 2, tiers=(32, 128), ranks=4, pool_bytes=8000).toPandas()
+    is_full = pieces.groupby("step_id").length.sum() == 4 * 128
+    assert len(is_full) > 100 and is_full[:-7].all()

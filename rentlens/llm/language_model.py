@@ -1,44 +1,47 @@
 """Scoring texts with an n-gram model whose counts lie in a log-frequency Bloom filter.
 
 Every n-gram of the training texts is counted, and none is pruned. Tasks merge their own repeats before the
-shuffle, and each range of n-gram hashes becomes one segment of the filter. A model within the broadcast limit
-goes to every worker. A larger one stays where it is, and the n-grams of the texts to be scored go to it.
+shuffle, and each range of n-gram hashes becomes one segment of the filter. The filter is broadcast to the workers.
+One beyond the limit is broadcast part after part, and each part is probed for the n-grams of its own range only, so
+the texts are read twice however many parts there are.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token, which is also the
 context of a text's first word. Tokens and n-grams are told apart by their 64-bit hashes.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm import bloom
-from rentlens.llm.arrays import find, offsets_of, owners, ranges, run_heads
+from rentlens.llm.arrays import bounded_slices, find, offsets_of, owners, ranges, run_heads
 from rentlens.llm.frames import stored
 from rentlens.llm.hashing import chain
 from rentlens.llm.messages import MESSAGES, addressed, replies, unpacked
-from rentlens.llm.words import BATCH_BYTES_SETTING, LOWER_BETWEEN_SPACES, Words, text_chunks, with_text_columns
-from rentlens.session import default_settings
+from rentlens.llm.words import LOWER_BETWEEN_SPACES, Words, batches_of, text_chunks, with_text_columns
 from rentlens.sources.scratch import ScratchTable
 
 MAX_BROADCAST_BYTES = 256 << 20
 # The text that a task counts or looks up at once, and the training text that makes one segment per order.
 BLOCK_BYTES = 8 << 20
+# The most receivers to which a block of counts is sent in one shuffle.
+FAN_OUT = 1024
 
 _END = np.uint64(0x5BD1E9955BD1E995)
 _BASE_PRIOR = 0.1
 _SCORED_AT_ONCE_BYTES = 2 << 20
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 _SCORES_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
-_SEGMENT_ARRAYS = ("words", "tokens", "token_counts")
 # Bytes on the way to a segment: key, order and count. On the way back: level and exact count.
 _COUNTED, _ANSWERED = [8, 1, 4], [1, 8]
+_MAX_SENT_COUNT = 2**32 - 1
 
 # From sorted distinct keys to their levels, or to their exact counts as single tokens.
 Lookup = Callable[[np.ndarray], np.ndarray]
@@ -159,85 +162,136 @@ class LanguageModel:
 
         `score` is that of the filter's smoothed n-grams, and `base_score` that of exact token counts plus 0.1, as a
         yardstick. A null or empty text is its end token alone. Rows with repeated or null ids are scored like any
-        other, and further columns are ignored. Whether the model fits `max_broadcast_bytes` changes no score.
+        other, and further columns are ignored. Texts of any length are scored in full, and an empty table stays empty.
+        The model goes to the workers in parts of `max_broadcast_bytes`, whose number changes no score.
         """
         floors = bloom.level_floors(self.settings.count_base)
         scorer = _Scorer(self.settings, floors, self.train_tokens, self.vocabulary)
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        if 8 * self.filter_words + 16 * self.vocabulary > max_broadcast_bytes:
-            return self._score_by_shuffle(texts, scorer)
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(self._gathered()))
+        sizes = np.zeros((2, self.segment_count), np.int64)
+        for segment, *size in self.segments.select("segment", "filter_words", "vocabulary").collect():
+            sizes[:, segment] = size
+        parts = list(bounded_slices(8 * sizes[0] + 16 * sizes[1], max_broadcast_bytes))
+        if len(parts) > 1:
+            return self._score_in_parts(texts, scorer, sizes, parts)
+        shared = self._broadcast(sizes, parts[0])
 
         def score_chunk(chunk: pa.Array) -> list[np.ndarray]:
             counts = _Counts(*shared.value)
             return scorer.scores(chunk, lambda keys: counts.filter.levels(keys, scorer.highest_level), counts.exact)
 
         # The scores are stored at once, so that the executors can let go of the model.
-        with _batches_of(texts, _SCORED_AT_ONCE_BYTES):
+        with batches_of(docs.sparkSession, _SCORED_AT_ONCE_BYTES):
             scores = stored(with_text_columns(texts, score_chunk, _SCORES_SCHEMA).drop("text"), "text-scores")
         shared.destroy()
         return scores
 
-    def _gathered(self) -> _Counts:
-        """All segments, copied into place one by one. A range without any n-gram gets one empty word."""
-        sizes = np.tile([[1], [0]], self.segment_count)
-        for segment, *size in self.segments.select("segment", "filter_words", "vocabulary").collect():
-            sizes[:, segment] = size
-        word_offsets, token_offsets = map(offsets_of, sizes)
+    def _broadcast(self, sizes: np.ndarray, part: slice) -> Broadcast:
+        """The `_Counts` of some segments, copied into place one by one. Any other segment gets one empty word."""
+        own_sizes = np.zeros_like(sizes)
+        own_sizes[:, part] = sizes[:, part]
+        word_offsets, token_offsets = offsets_of(np.maximum(own_sizes[0], 1)), offsets_of(own_sizes[1])
         words, tokens = np.zeros(word_offsets[-1], np.uint64), np.zeros(token_offsets[-1], np.uint64)
         token_counts = np.zeros(len(tokens), np.min_scalar_type(self.train_tokens))
-        for row in self.segments.toLocalIterator():
+        for row in self.segments.where(F.col("segment").between(part.start, part.stop - 1)).toLocalIterator():
             words[word_offsets[row.segment] : word_offsets[row.segment + 1]] = np.frombuffer(row.words, np.uint64)
             own = slice(token_offsets[row.segment], token_offsets[row.segment + 1])
             tokens[own], token_counts[own] = (np.frombuffer(x, np.uint64) for x in (row.tokens, row.token_counts))
-        return _Counts(words, word_offsets, tokens, token_counts)
+        return self.segments.sparkSession.sparkContext.broadcast((words, word_offsets, tokens, token_counts))
 
-    def _score_by_shuffle(self, texts: DataFrame, scorer: _Scorer) -> DataFrame:
-        """Each block of texts asks the segments about its distinct n-grams, and is scored from their answers."""
-        order, segment_count = self.settings.order, self.segment_count
-        block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_text_bytes(texts) // BLOCK_BYTES + 1))
-        blocks = stored(texts.withColumn("block", block), "scored-texts")
+    def _score_in_parts(self, texts: DataFrame, scorer: _Scorer, sizes: np.ndarray, parts: list[slice]) -> DataFrame:
+        """Each block of texts files its distinct n-grams under their parts, and is scored from the parts' answers."""
+        order, segment_count, ends = self.settings.order, self.segment_count, [part.stop for part in parts]
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_text_bytes(texts) // BLOCK_BYTES + 1))
+        # Repeated rows are scored once, so that they cannot crowd one block.
+        blocks = ScratchTable(texts.groupBy("doc_id", "text").count().withColumn("block", block), "scored-texts")
 
         def ask(rows: pa.Table) -> pa.Table:
             keys = np.sort(np.concatenate([keys for _, keys, _ in _counted(rows["text"].combine_chunks(), order)]))
-            return addressed(rows["block"][0].as_py(), bloom.segment_of(keys, segment_count), [keys], [8])
-
-        def answer(segment: pa.Table, inbox: pa.Table) -> pa.Table:
-            if not len(segment) or not len(inbox):
-                return inbox.slice(0, 0)
-            words, *tokens = (np.frombuffer(segment[name][0].as_buffer(), np.uint64) for name in _SEGMENT_ARRAYS)
-            counts = _Counts(words, np.array([0, len(words)]), *tokens)
-            [keys], sizes = unpacked(inbox["payload"], [8])
-            levels = counts.filter.levels(keys, scorer.highest_level)
-            hits = np.flatnonzero(levels)
-            hit_counts = np.bincount(owners(sizes)[hits], minlength=len(sizes))
-            return replies(inbox, hit_counts, [keys[hits], levels[hits], counts.exact(keys[hits])], [8, *_ANSWERED])
+            receivers = np.searchsorted(ends, bloom.segment_of(keys, segment_count), "right")
+            return addressed(rows["block"][0].as_py(), receivers, [keys], [8])
+
+        def answer(shared: Broadcast, inboxes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for inbox in inboxes:
+                counts, ([keys], asked) = _Counts(*shared.value), unpacked(inbox["payload"], [8])
+                levels = counts.filter.levels(keys, scorer.highest_level)
+                hits = np.flatnonzero(levels)
+                found, columns = owners(asked)[hits], [keys[hits], levels[hits], counts.exact(keys[hits])]
+                yield from replies(inbox, np.bincount(found, None, len(asked)), columns, [8, *_ANSWERED]).to_batches()
 
         def score_block(rows: pa.Table, inbox: pa.Table) -> pa.Table:
             (keys, *values), _ = unpacked(inbox.sort_by("sender")["payload"], [8, *_ANSWERED])
             levels, exact = (np.append(column.astype(np.int64), 0) for column in values)
             lookups = (lambda wanted: levels[find(keys, wanted)], lambda wanted: exact[find(keys, wanted)])
             own = rows["text"].combine_chunks()
-            parts = zip(*(scorer.scores(own[chunk], *lookups) for chunk in text_chunks(own)), strict=True)
-            return pa.table([rows["doc_id"], *map(np.concatenate, parts)], ["doc_id", *_SCORES])
+            scores = zip(*(scorer.scores(own[chunk], *lookups) for chunk in text_chunks(own)), strict=True)
+            return pa.table([rows["doc_id"], rows["count"], *map(np.concatenate, scores)], ["doc_id", "n", *_SCORES])
+
+        # In this order, the statistics of the files let each part read its own questions alone.
+        asked = blocks.rows.groupBy("block").applyInArrow(ask, MESSAGES).hint("rebalance", "receiver")
+        questions = ScratchTable(asked.sortWithinPartitions("receiver"), "ngram-questions")
+        answers = ScratchTable(questions.rows.limit(0), "ngram-answers")
+        for number, part in enumerate(parts):
+            shared, own = self._broadcast(sizes, part), questions.rows.where(F.col("receiver") == number)
+            with batches_of(texts.sparkSession, _SCORED_AT_ONCE_BYTES):
+                answers.append(own.mapInArrow(partial(answer, shared), MESSAGES))
+            shared.destroy()
+        questions.discard()
+        together = blocks.rows.groupBy("block").cogroup(answers.rows.groupBy("receiver"))
+        scored = stored(together.applyInArrow(score_block, f"doc_id long, n long, {_SCORES_SCHEMA}"), "text-scores")
+        blocks.discard()
+        answers.discard()
+        return scored.withColumn("n", F.explode(F.sequence(F.lit(1), "n"))).drop("n")
+
+
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0] or 0
 
-        questions = blocks.groupBy("block").applyInArrow(ask, MESSAGES).groupBy("receiver")
-        answered = self.segments.groupBy("segment").cogroup(questions).applyInArrow(answer, MESSAGES)
-        answers = ScratchTable(answered, "ngram-counts")
-        together = blocks.groupBy("block").cogroup(answers.rows.groupBy("receiver"))
-        return together.applyInArrow(score_block, f"doc_id long, {_SCORES_SCHEMA}")
 
+def _merged(payloads: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys of some messages of counts, with their orders and their total counts."""
+    (keys, orders, counts), _ = unpacked(payloads, _COUNTED)
+    by_key = np.argsort(keys)
+    firsts = np.flatnonzero(run_heads(keys[by_key]))
+    return keys[by_key[firsts]], orders[by_key[firsts]], np.add.reduceat(counts[by_key], firsts, dtype=np.uint64)
 
-def _batches_of(docs: DataFrame, size: int) -> AbstractContextManager:
-    return default_settings(docs.sparkSession, {BATCH_BYTES_SETTING: str(size)})
 
+def count_messages(texts: DataFrame, order: int, segments: int, block_bytes: int, fan_out: int) -> list[DataFrame]:
+    """The n-gram counts on each leg of their way. Those of the last leg are addressed to their segments.
 
-def _text_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0] or 0
+    If every block wrote to every segment, the rows would grow with the square of the corpus. So a block writes to
+    `fan_out` groups of segments at most, where messages are merged and divided again among the group's subgroups.
+    """
+
+    def sent(span: int, keys: np.ndarray, orders: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
+        # A count that has outgrown its bytes goes as several entries.
+        entries = 1 + (counts.astype(np.int64) - 1) // _MAX_SENT_COUNT
+        if len(keys) < entries.sum():
+            at, done = owners(entries), ranges(np.zeros_like(entries), entries) * _MAX_SENT_COUNT
+            keys, orders, counts = keys[at], orders[at], np.minimum(counts[at].astype(np.int64) - done, _MAX_SENT_COUNT)
+        return addressed(0, bloom.segment_of(keys, segments) // span, [keys, orders, counts], _COUNTED).to_batches()
+
+    def count(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in (batch["text"][block] for batch in batches for block in text_chunks(batch["text"], block_bytes)):
+            for n, keys, counts in _counted(own, order):
+                yield from sent(span, keys, np.full(len(keys), n), counts)
+
+    def relay(span: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda inbox: pa.Table.from_batches(sent(span, *_merged(inbox["payload"])))
+
+    span = 1
+    while span * fan_out < segments:
+        span *= fan_out
+    legs = [texts.mapInArrow(partial(count, span), MESSAGES)]
+    while span > 1:
+        # A group has as many relays as segments, so each takes in about as much as one segment.
+        relays = legs[-1].withColumn("sender", F.pmod(F.xxhash64("payload"), F.lit(span))).groupBy("receiver", "sender")
+        legs.append(relays.applyInArrow(relay(span := span // fan_out), MESSAGES))
+    return legs
 
 
 def fit_language_model(
-    docs: DataFrame, settings: ModelSettings = ModelSettings(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, settings: ModelSettings = ModelSettings(), block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
 ) -> LanguageModel:
     """Count the n-grams of every row's `text`, repeated rows each time, into a filter that grows with them.
 
@@ -247,18 +301,9 @@ def fit_language_model(
     segment_count = max(parallelism, _text_bytes(docs) * max(1, settings.order - 1) // block_bytes)
     floors = bloom.level_floors(settings.count_base)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"][block] for batch in batches for block in text_chunks(batch["text"], block_bytes)):
-            for n, keys, counts in _counted(texts, settings.order):
-                columns = [keys, np.full(len(keys), n), counts]
-                yield from addressed(0, bloom.segment_of(keys, segment_count), columns, _COUNTED).to_batches()
-
     def build(inbox: pa.Table) -> pa.Table:
-        (keys, orders, counts), _ = unpacked(inbox["payload"], _COUNTED)
-        by_key = np.argsort(keys)
-        firsts = np.flatnonzero(run_heads(keys[by_key]))
-        keys, is_token = keys[by_key[firsts]], orders[by_key[firsts]] == 1
-        counts = np.add.reduceat(counts[by_key], firsts, dtype=np.uint64)
+        keys, orders, counts = _merged(inbox["payload"])
+        is_token = orders == 1
         words = bloom.build_segment(keys, bloom.quantise(counts, floors), settings.bits_per_entry)
         arrays = {"words": words, "tokens": keys[is_token], "token_counts": counts[is_token]}
         totals = {"train_tokens": counts[is_token].sum(), "vocabulary": is_token.sum(), "filter_words": len(words)}
@@ -267,8 +312,8 @@ def fit_language_model(
 
     totals = ["train_tokens", "vocabulary", "filter_words"]
     schema = "segment long, words binary, tokens binary, token_counts binary, " + ", ".join(f"{x} long" for x in totals)
-    counted = docs.select("text").mapInArrow(count, MESSAGES)
-    with _batches_of(docs, block_bytes * 3 // 4):
+    counted = count_messages(docs.select("text"), settings.order, segment_count, block_bytes, fan_out)[-1]
+    with batches_of(docs.sparkSession, block_bytes * 3 // 4):
         segments = ScratchTable(counted.groupBy("receiver").applyInArrow(build, schema), "ngram-filter").rows
     sums = segments.agg(*[F.zeroifnull(F.sum(name)) for name in totals]).first()
     return LanguageModel(segments, segment_count, settings, *sums)

@@ -1,6 +1,7 @@
 """Splitting batches of texts into words, and running such batch functions over a table."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,11 +15,13 @@ from pyspark.sql.types import StructType
 from rentlens.llm.arrays import bounded_slices, flat_bytes, owners
 from rentlens.llm.frames import spare_name
 from rentlens.llm.hashing import xxh64
+from rentlens.session import default_settings
 
 # Tasks work on about this much text at a time, which keeps their arrays in the processor's cache.
 CHUNK_BYTES = 1 << 19
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_SMALL_BATCHES = str(8 * CHUNK_BYTES)
 _SPACE = ord(" ")
 _WHITE_SPACE = b" \t\n\v\f\r"
 _NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -84,7 +87,20 @@ def prefer_small_batches(spark: SparkSession) -> None:
     Spark's default suits narrow rows. With texts, each batch takes several times 64 MB outside the JVM's heap.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(8 * CHUNK_BYTES))
+        spark.conf.set(BATCH_BYTES_SETTING, _SMALL_BATCHES)
+
+
+@contextmanager
+def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Send about `size` bytes at a time while the block runs, unless the session has a limit of its own."""
+    if was_preferred := spark.conf.get(BATCH_BYTES_SETTING, None) == _SMALL_BATCHES:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    try:
+        with default_settings(spark, {BATCH_BYTES_SETTING: str(size)}):
+            yield
+    finally:
+        if was_preferred:
+            prefer_small_batches(spark)
 
 
 def with_text_columns(

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from rentlens.llm import queries
-from rentlens.llm.language_model import ModelSettings, fit_language_model
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from rentlens.llm.language_model import ModelSettings, count_messages, fit_language_model
+from tests.llm.corpus import documents, in_order, prose, with_clashing_columns
 
 END = b"\n"
 TRAIN = [(at, prose(at % 30, 200)) for at in range(40)] + [(40, None), (40, None), (None, "An an\tAN")]
@@ -38,7 +38,7 @@ def exact_scores(settings: ModelSettings) -> list[list[float]]:
     return scores
 
 
-def test_scores_are_near_those_of_exact_counts_with_or_without_a_broadcast(spark):
+def test_scores_are_near_those_of_exact_counts_in_one_broadcast_or_many(spark):
     settings = ModelSettings(order=3)
     model = fit_language_model(with_clashing_columns(documents(spark, TRAIN)), settings, block_bytes=4000)
     docs, expected = with_clashing_columns(documents(spark, SCORED), "block"), np.array(exact_scores(settings))
@@ -48,6 +48,17 @@ def test_scores_are_near_those_of_exact_counts_with_or_without_a_broadcast(spark
     np.testing.assert_allclose(far, near, rtol=1e-12)
 
 
+def test_counts_that_go_through_relays_make_the_same_filter(spark):
+    direct, relayed = (fit_language_model(documents(spark, TRAIN), block_bytes=2000, fan_out=n) for n in (1000, 3))
+    assert direct.segment_count > 9 and in_order(direct.segments) == in_order(relayed.segments)
+
+
+def test_the_rows_of_each_shuffle_grow_in_proportion_to_the_corpus(spark):
+    for blocks in (8, 32, 128):
+        texts = documents(spark, {at: prose(at, 500) for at in range(blocks)}).select("text")
+        assert max(leg.count() for leg in count_messages(texts, 1, blocks, 4000, fan_out=8)) <= 8 * blocks
+
+
 def test_context_helps_on_held_out_documents(spark, tables):
     rows = queries.language_model_scores(spark, tables).toPandas()
     seen, unseen = rows[~rows.held_out], rows[rows.held_out]

@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.frames import stored, with_group_summary
+from rentlens.llm.frames import with_group_summary
+from rentlens.sources.scratch import ScratchTable
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -53,7 +54,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other")).where("node > other")
-    links = stored(links.distinct(), "links")
-    while not _only_stars(links):
-        links = stored(_large_star(stored(_small_star(links), "links")), "links")
-    return links.withColumnRenamed("other", "component")
+    current = ScratchTable(links.distinct(), "links")
+    while not _only_stars(current.rows):
+        for step in (_small_star, _large_star):
+            earlier, current = current, ScratchTable(step(current.rows), "links")
+            earlier.discard()
+    return current.rows.withColumnRenamed("other", "component")

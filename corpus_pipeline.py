@@ -2,17 +2,18 @@
 
 Each stage takes the documents that the one before kept, and the folder with the tables `documents`, `labels` and
 `benchmark`. The first four only drop rows and leave all columns as they are, also ones that they do not know. A
-null text counts as empty, one of several equal rows stays, and an empty table gives an empty result.
+null text counts as empty, one of several equal rows stays, and an empty table gives an empty result. Texts of any
+length are read in full. Of equal texts the longest stays, and ties and near copies go to the smallest `doc_id`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.llm.decontamination import drop_contaminated
 from rentlens.llm.exact import drop_exact_duplicates
-from rentlens.llm.frames import stored
 from rentlens.llm.queries import training_pieces
 from rentlens.llm.simhash import drop_near_duplicates
 from rentlens.llm.toxicity import fit_toxicity
+from rentlens.sources.scratch import ScratchTable
 from rentlens.sources.tables import input_table
 
 
@@ -53,7 +54,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
-    docs = input_table(spark, sf_dir, "documents")
+    docs, earlier = input_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        result = ScratchTable(stage(spark, docs, sf_dir), name)
+        if earlier:
+            earlier.discard()
+        docs, earlier = result.rows, result
     return docs

@@ -5,20 +5,18 @@ import difflib
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.plans import workflow
 from rentlens.plans.catalog import Query, ready_made_queries
 from rentlens.session import build_session
 from rentlens.settings import SettingsError, read_settings
 from rentlens.sources import scrapes
-from rentlens.sources.files import DropFolder
+from rentlens.sources.drop_folder import SHARES
+from rentlens.sources.files import MAX_BATCH_BYTES
 from rentlens.sources.tables import read_table, write_table
 from rentlens.streaming import listings
 
-_SECONDS_BETWEEN_LISTINGS = 10
-
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = read_settings(spark, args.settings)
@@ -32,23 +30,20 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     (write_table(result, args.output) if args.output else result).show()
 
 
-def _follow(drop: DropFolder, job: StreamingQuery, keeps_running: bool) -> None:
-    while not job.awaitTermination(_SECONDS_BETWEEN_LISTINGS):
-        if keeps_running:
-            drop.note_arrivals()
+def _arrivals(spark: SparkSession, args: argparse.Namespace, job_path: str) -> DataFrame:
+    batch_bytes = MAX_BATCH_BYTES if args.every else None
+    return scrapes.watch_scrape_folder(spark, args.folder, job_path, shares=args.shares, batch_bytes=batch_bytes)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    drop = scrapes.drop_folder(spark, args.folder, args.landing)
-    _follow(drop, listings.ingest_files(scrapes.watch_scrape_folder(drop), args.landing, args.every), bool(args.every))
+    listings.ingest_files(_arrivals(spark, args, args.landing), args.landing, args.every).awaitTermination()
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings, drop = read_settings(spark, args.settings), scrapes.drop_folder(spark, args.folder, args.output)
+    settings = read_settings(spark, args.settings)
     model, city = workflow.model_folder(spark, settings).model(), workflow.saved_city_map(spark, settings)
-    arrivals = scrapes.sightings(scrapes.parse_files(scrapes.watch_scrape_folder(drop)))
-    job = listings.score_sightings(arrivals, model, city, args.output, settings.enrichment, args.every)
-    _follow(drop, job, bool(args.every))
+    arrivals = scrapes.sightings(scrapes.parse_files(_arrivals(spark, args, args.output)))
+    listings.score_sightings(arrivals, model, city, args.output, settings.enrichment, args.every).awaitTermination()
 
 
 def _find_query(name: str) -> Query:
@@ -87,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for stream in (ingest, score):
         stream.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
+        stream.add_argument("--shares", type=int, default=SHARES, help="how many tasks list the folder")
     return parser
 
 

@@ -1,81 +1,69 @@
 """Folders of files as tables with one row per file.
 
 Parsers take such tables, so they serve both loose files and files bundled into Parquet. Spark's own file sources
-pass over empty files and names that start with a dot or an underscore, and fail on names with a colon. Paths are
-therefore listed into a table here, and the executors read their bytes.
+pass over empty files and names that start with a dot or an underscore, and fail on names with a colon. The executors
+therefore list the paths into a table, and read their bytes.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fnmatch import fnmatchcase
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rentlens.operators.lookups import small_table
 from rentlens.sources import storage
+from rentlens.sources.listing import list_files
 
 MAX_BATCH_BYTES = 16 << 30
 
-_LISTING = "file_name string, path string, length long, modified long"
 _TASK_BYTES = 128 << 20
 # Opening a file takes about as long as reading this much of it.
 _OPENING_BYTES = 64 << 10
 _ARROW_BATCH_BYTES = 16 << 20
 
 
-def list_files(spark: SparkSession, path: str, *patterns: str, recursive: bool = True) -> DataFrame:
-    """`file_name`, relative to `path`, the full `path`, `length` and `modified` of each file that matches a pattern."""
-    storage.require(spark, path)
-    root = storage.qualified(spark, path)
-    system, location = storage.arrow_location(root)
-    top = system.get_file_info(location)
-    entries = [top] if top.is_file else system.get_file_info(fs.FileSelector(location, recursive=recursive))
-    rows = (
-        (inside[1:] or entry.base_name, root + inside, entry.size, entry.mtime_ns)
-        for entry, inside in ((entry, entry.path[len(location) :]) for entry in entries)
-        if entry.is_file and any(fnmatchcase(entry.base_name, pattern) for pattern in patterns)
-    )
-    return small_table(spark, rows, _LISTING)
+def reading_tasks(listing: DataFrame) -> int:
+    """How many tasks should share the reading of the listed files."""
+    work = 0 if listing.isStreaming else listing.agg(F.sum(F.col("length") + _OPENING_BYTES)).first()[0] or 0
+    return max(listing.sparkSession.sparkContext.defaultParallelism, work // _TASK_BYTES)
 
 
-def _work(listing: DataFrame) -> int:
-    return listing.agg(F.sum(F.col("length") + _OPENING_BYTES)).first()[0] or 0
+def whole_file(entry: dict) -> bytes | None:
+    """The content of a listed file, or None if it has gone. One that may not be read fails, to be tried again."""
+    system, location = storage.arrow_location(entry["path"])
+    try:
+        with system.open_input_stream(location, compression=None) as stream:
+            return stream.read()
+    except FileNotFoundError:
+        return None
 
 
-def _contents(listing: DataFrame, tasks: int) -> DataFrame:
-    """`file_name` and `file_bytes`, which are null for a file that has gone or may not be read."""
-
-    def content(path: str) -> bytes | None:
-        system, location = storage.arrow_location(path)
-        try:
-            with system.open_input_stream(location, compression=None) as stream:
-                return stream.read()
-        except (FileNotFoundError, PermissionError):
-            return None
+def with_bytes(rows: DataFrame, kept: Sequence[str], fetch: Callable[[dict], bytes | None]) -> DataFrame:
+    """The `kept` columns, and as `file_bytes` what `fetch` reads for each row. A task holds few files at a time."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             waiting, size = [], 0
-            for done, path in enumerate(batch["path"].to_pylist(), 1):
-                waiting.append(content(path))
+            for done, row in enumerate(batch.to_pylist(), 1):
+                waiting.append(fetch(row))
                 size += len(waiting[-1] or b"")
                 if size >= _ARROW_BATCH_BYTES or done == len(batch):
-                    names = batch["file_name"][done - len(waiting) : done]
-                    yield pa.record_batch({"file_name": names, "file_bytes": pa.array(waiting, pa.binary())})
+                    own = batch[done - len(waiting) : done].select(kept)
+                    yield own.append_column("file_bytes", pa.array(waiting, pa.binary()))
                     waiting, size = [], 0
 
-    return listing.repartition(tasks, "path").mapInArrow(read, "file_name string, file_bytes binary")
+    return rows.mapInArrow(read, f"{rows.select(*kept).schema.toDDL()}, file_bytes binary")
+
+
+def contents(listing: DataFrame) -> DataFrame:
+    """`file_name` and `file_bytes` of a listing, or of a stream of one. The bytes of a file that has gone are null."""
+    return with_bytes(listing.repartition(reading_tasks(listing), "path"), ["file_name"], whole_file)
 
 
 def read_files(spark: SparkSession, path: str, pattern: str = "*", recursive: bool = True) -> DataFrame:
     """`file_name`, relative to `path`, and `file_bytes` of each file that matches `pattern`."""
-    listing = list_files(spark, path, pattern, recursive=recursive)
-    return _contents(listing, max(spark.sparkContext.defaultParallelism, _work(listing) // _TASK_BYTES))
+    return contents(list_files(spark, path, pattern, recursive=recursive))
 
 
 def stream_reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
@@ -84,33 +72,6 @@ def stream_reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
-@dataclass(frozen=True)
-class DropFolder:
-    """The files that arrive in `folder` or below it. Each is entered once in the table `ledger`, which streams follow.
-
-    A file must appear whole: write it under a name that does not match `pattern` first, and then rename it.
-    """
-
-    spark: SparkSession
-    folder: str
-    pattern: str
-    ledger: str
-    batch_bytes: int = MAX_BATCH_BYTES
-
-    def note_arrivals(self) -> None:
-        """Enter the files that are new. Call this before a stream starts, and again whenever it should look."""
-        arrivals = list_files(self.spark, self.folder, self.pattern)
-        if is_started := storage.last_name(self.spark, self.ledger, "*.parquet"):
-            arrivals = arrivals.join(self.spark.read.schema(_LISTING).parquet(self.ledger), "file_name", "left_anti")
-        if (batches := math.ceil(_work(arrivals) / self.batch_bytes)) or not is_started:
-            arrivals.repartition(max(batches, 1), "file_name").write.mode("append").parquet(self.ledger)
-
-    def stream(self) -> DataFrame:
-        """The entered files with the columns of `read_files`. Each part of the ledger is one batch."""
-        entries = stream_reader(self.spark, 1).schema(_LISTING).parquet(self.ledger)
-        return _contents(entries, self.spark.sparkContext.defaultParallelism)
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of the files under `path`. No content is read."""
     digest = F.bit_xor(F.xxhash64("path", "length", "modified"))

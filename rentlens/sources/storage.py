@@ -33,6 +33,12 @@ def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
+def describe(path: str) -> fs.FileInfo:
+    """What lies at a `qualified` path, for code that cannot call the JVM."""
+    system, location = arrow_location(path)
+    return system.get_file_info(location)
+
+
 def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in `folder` that match a glob pattern."""
     system, location = locate(spark, f"{folder}/{pattern}")

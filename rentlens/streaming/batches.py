@@ -21,6 +21,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Without this, a Python source that is to catch up would stop after replaying a batch that had failed.
+_CATCH_UP = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
 
 # A stream's identity, which lasts as long as its saved progress, and the number of one of its batches.
 BatchId = tuple[str, int]
@@ -36,7 +38,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, progress: str, interval
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # Spark cannot merge the partitions of a stream with state, and its default of 200 overwhelms one machine.
     few_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STATE_SETTINGS | (few_partitions if runs_in_one_process(spark) else {})):
+    with default_settings(spark, _STATE_SETTINGS | _CATCH_UP | (few_partitions if runs_in_one_process(spark) else {})):
         return writer.option("checkpointLocation", progress).start()
 
 

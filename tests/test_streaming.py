@@ -10,7 +10,7 @@ from rentlens.plans.geography import tiled_boroughs
 from rentlens.plans.ingest import LandingTable
 from rentlens.schemas import POLYGONS
 from rentlens.sources import tables
-from rentlens.sources.scrapes import drop_folder, watch_scrape_folder
+from rentlens.sources.scrapes import watch_scrape_folder
 from rentlens.streaming import listings, summaries
 from rentlens.streaming.batches import add_to_summary, for_first_arrivals, watch_sightings
 from tests.support import box, scrape_body, sighting, sightings, tuples
@@ -55,7 +55,7 @@ def test_a_late_file_never_overwrites_a_later_one(spark, tmp_path, output):
     for wave in waves:
         for name, body in wave.items():
             (folder / name).write_text(body)
-        listings.ingest_files(watch_scrape_folder(drop_folder(spark, str(folder), output)), output).awaitTermination()
+        listings.ingest_files(watch_scrape_folder(spark, str(folder), output), output).awaitTermination()
     assert tuples(LandingTable(spark, output).read(), "id", "price") == [(1, "£2"), (2, None)]
     assert tuples(listings.file_reports(spark, output).read(), "file_name", "status", "records_without_id") == [
         ("1.json", "ok", 0),
@@ -75,22 +75,23 @@ def test_no_file_is_lost_for_its_name_or_for_being_empty(spark, tmp_path, output
     ids, statuses = [(number,) for number in range(4)], [*((name, "ok") for name in names), ("zero.json", "missing")]
     assert tuples(run_cleaning(spark, str(folder), f"{output}-batch"), "id") == ids
     assert tuples(tables.read_table(spark, f"{output}-batch_files"), "file_name", "status") == statuses
-    listings.ingest_files(watch_scrape_folder(drop_folder(spark, str(folder), output)), output).awaitTermination()
+    listings.ingest_files(watch_scrape_folder(spark, str(folder), output), output).awaitTermination()
     assert tuples(LandingTable(spark, output).read(), "id") == ids
     assert tuples(listings.file_reports(spark, output).read(), "file_name", "status") == statuses
 
 
-def test_a_running_stream_takes_what_is_noted_later_and_reports_a_file_that_has_gone(spark, tmp_path, output):
+def test_a_restart_replays_its_batch_reports_a_file_that_has_gone_and_catches_up(spark, tmp_path, output, monkeypatch):
+    def die(*_):
+        raise RuntimeError("lost the application")
+
     folder = tmp_path / "drop"
     folder.mkdir()
     (folder / "1.json").write_text(scrape_body(sighting(1)))
-    drop = drop_folder(spark, str(folder), output)
-    arrivals = watch_scrape_folder(drop)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost the application"):
+        patch.setattr(tables, "commit", die)
+        listings.ingest_files(watch_scrape_folder(spark, str(folder), output), output).awaitTermination()
     (folder / "1.json").rename(folder / "2.json")
-    running = listings.ingest_files(arrivals, output, "100 milliseconds")
-    drop.note_arrivals()
-    running.processAllAvailable()
-    running.stop()
+    listings.ingest_files(watch_scrape_folder(spark, str(folder), output), output).awaitTermination()
     reports = listings.file_reports(spark, output).read()
     assert tuples(reports, "file_name", "status") == [("1.json", "missing"), ("2.json", "ok")]
 

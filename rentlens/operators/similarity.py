@@ -26,8 +26,9 @@ from rentlens.session import checkpointed
 
 # Similarities this close count as equal, and the smaller id goes first.
 TIE_TOLERANCE = 1e-12
-_COPIES_PER_SALT = 256
-_MATCHES = "vector_id bigint, other_id bigint, similarity double"
+MATCHES = "vector_id bigint, other_id bigint, similarity double"
+
+_COPIES_PER_SALT, _LANES = 256, 4096
 
 
 def with_directions(rows: DataFrame) -> DataFrame:
@@ -56,17 +57,21 @@ class DistinctVectors:
     def of(cls, table: DataFrame) -> "DistinctVectors":
         """Collapse equal embeddings, which are recognized by a 128-bit digest."""
         digest = F.struct(*[F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low")])
-        rows = with_directions(table).withColumn("digest", digest)
+        lane = F.pmod(F.xxhash64("row_id"), F.lit(_LANES))
+        rows = with_directions(table).withColumns({"digest": digest, "lane": lane})
         vectors = checkpointed(
             rows.groupBy("digest").agg(
                 F.min("row_id").alias("vector_id"),
                 F.count("*").alias("copies"),
                 F.first("embedding").alias("embedding"),
+                F.collect_set("lane").alias("lanes"),
             )
         )
-        owners = rows.select("row_id", "digest").join(vectors.drop("embedding").hint("merge"), "digest")
-        salt = F.pmod(F.xxhash64("row_id"), _salts("copies")).alias("salt")
-        return cls(vectors.drop("digest"), checkpointed(owners.select("vector_id", "row_id", salt)), vectors.count())
+        # A vector goes to each lane that its rows have, so that the copies of one do not meet in one task.
+        ids = vectors.select("digest", F.explode("lanes").alias("lane"), "vector_id", "copies")
+        owners = rows.select("row_id", "digest", "lane").join(ids.hint("merge"), ["digest", "lane"])
+        salted = owners.select("vector_id", "row_id", F.pmod(F.xxhash64("row_id"), _salts("copies")).alias("salt"))
+        return cls(vectors.drop("digest", "lanes"), checkpointed(salted), vectors.count())
 
     def by_row(self, results: DataFrame) -> DataFrame:
         """Give each `row_id` the result of its vector. The rows of a much-copied vector are spread by their salt."""
@@ -169,7 +174,7 @@ class _KeepWorst(_KeepBest):
 
 def matching_vectors(tiling: Tiling, threshold: float) -> DataFrame:
     """The meetings with a similarity above `threshold`, once each, with `vector_id` <= `other_id`."""
-    schema = f"{_MATCHES}, copies bigint, other_copies bigint"
+    schema = f"{MATCHES}, copies bigint, other_copies bigint"
     found = tiling.compare(partial(_KeepMatches, threshold), schema, both_ways=False)
     return found.groupBy("vector_id", "other_id", "copies", "other_copies").agg(F.max("similarity").alias("similarity"))
 
@@ -212,37 +217,52 @@ def _ranked(matches: DataFrame, count: int) -> DataFrame:
 
 def nearest_neighbours(distinct: DistinctVectors, tiling: Tiling, count: int) -> DataFrame:
     """Per `row_id` and `place` up to `count`, the `neighbour_row_id` and `similarity` among the vectors it meets."""
-    return _leading_matches(distinct, tiling, _KeepBest, count)
+    return leading_rows(distinct, tiling.compare(partial(_KeepBest, count + 1), MATCHES), count)
 
 
 def farthest_rows(distinct: DistinctVectors, tiling: Tiling, count: int) -> DataFrame:
     """Per `row_id` and `place` up to `count`, the `other_row_id` with the greatest cosine `distance`, from 0 to 2."""
-    leading = _leading_matches(distinct, tiling, _KeepWorst, count)
+    leading = leading_rows(distinct, tiling.compare(partial(_KeepWorst, count + 1), MATCHES), count)
     return leading.selectExpr("row_id", "place", "neighbour_row_id AS other_row_id", "1 + similarity AS distance")
 
 
-def _leading_matches(distinct: DistinctVectors, tiling: Tiling, keep: type[_KeepBest], count: int) -> DataFrame:
-    """All rows of a vector share one list that is one entry too long, from which each strikes itself out."""
-    candidates = _shortlist(tiling.compare(partial(keep, count + 1), _MATCHES), count + 1)
-    first_rows = top_per_group(distinct.rows, ["vector_id"], ["row_id"], count + 1)
-    expanded = candidates.join(first_rows.selectExpr("vector_id AS other_id", "row_id"), "other_id")
-    best = _ranked(expanded.selectExpr("vector_id", "row_id AS other_id", "similarity"), count + 1)
-    lists = best.groupBy("vector_id").agg(F.expr("sort_array(collect_list(struct(place, other_id, similarity))) best"))
+def nearest_in_stock(seekers: DistinctVectors, stock: DistinctVectors, tiling: Tiling, count: int) -> DataFrame:
+    """Like `nearest_neighbours`, for the rows of one table among those of another, which the tiling lets them visit."""
+    lists = _best_rows(stock, tiling.compare(partial(_KeepBest, count), MATCHES), count)
+    return _one_per_place(seekers.by_row(lists))
+
+
+def leading_rows(distinct: DistinctVectors, matches: DataFrame, count: int) -> DataFrame:
+    """The result of `nearest_neighbours`, from any `MATCHES` that include each vector's with itself.
+
+    All rows of a vector share one list that is one entry too long, from which each strikes itself out.
+    """
     others = F.expr(f"slice(filter(best, entry -> entry.other_id != row_id), 1, {count})")
-    return (
-        distinct.by_row(lists)
-        .select("row_id", F.posexplode(others).alias("position", "entry"))
-        .selectExpr("row_id", "position + 1 AS place", "entry.other_id AS neighbour_row_id", "entry.similarity")
-    )
+    return _one_per_place(distinct.by_row(_best_rows(distinct, matches, count + 1)).withColumn("best", others))
+
+
+def _best_rows(stock: DistinctVectors, matches: DataFrame, count: int) -> DataFrame:
+    """Per `vector_id`, the list of the `best` rows behind its matches."""
+    first_rows = top_per_group(stock.rows, ["vector_id"], ["row_id"], count)
+    expanded = _shortlist(matches, count).join(first_rows.selectExpr("vector_id AS other_id", "row_id"), "other_id")
+    best = _ranked(expanded.selectExpr("vector_id", "row_id AS other_id", "similarity"), count)
+    return best.groupBy("vector_id").agg(F.expr("sort_array(collect_list(struct(place, other_id, similarity))) best"))
+
+
+def _one_per_place(lists: DataFrame) -> DataFrame:
+    entries = lists.select("row_id", F.posexplode("best").alias("at", "entry"))
+    return entries.selectExpr("row_id", "at + 1 AS place", "entry.other_id AS neighbour_row_id", "entry.similarity")
 
 
-def nearest_to(vectors: DataFrame, probes: pa.Table, count: int, above: float = -math.inf) -> DataFrame:
+def nearest_to(
+    vectors: DataFrame, probes: pa.Table, count: int, above: float = -math.inf, from_same_table: bool = True
+) -> DataFrame:
     """For each of a few `probes`, the `count` most similar other vectors, from one scan without a wide shuffle.
 
     Gives the probe's `vector_id`, and the `place`, `other_id` and `similarity` of each match `above` a floor.
     """
     shared = vectors.sparkSession.sparkContext.broadcast(probes)
-    schema = to_arrow_schema(StructType.fromDDL(_MATCHES))
+    schema = to_arrow_schema(StructType.fromDDL(MATCHES))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,8 +273,8 @@ def nearest_to(vectors: DataFrame, probes: pa.Table, count: int, above: float =
                     reducer.add(some, visited, cosines)
                 yield pa.record_batch(reducer.finish(), schema=schema)
 
-    matches = vectors.mapInArrow(scan, _MATCHES).where("vector_id != other_id").where(F.col("similarity") > above)
-    return _ranked(_shortlist(matches, count), count)
+    matches = vectors.mapInArrow(scan, MATCHES).where(F.col("similarity") > above)
+    return _ranked(_shortlist(matches.where("vector_id != other_id") if from_same_table else matches, count), count)
 
 
 def similarity_moments(table: DataFrame) -> tuple[int, float | None, float | None]:

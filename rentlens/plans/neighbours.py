@@ -13,6 +13,7 @@ from rentlens.ml.stages import fit_and_keep
 from rentlens.ml.text import DIMENSIONS
 from rentlens.operators import matrices, quantiles, similarity
 from rentlens.operators.lookups import small_table
+from rentlens.operators.neighbour_graph import NeighbourGraph
 from rentlens.operators.ranking import with_row_index
 from rentlens.operators.similarity import DistinctVectors
 from rentlens.operators.vector_cells import nearby_tiling
@@ -28,7 +29,7 @@ NEIGHBOURS = 10
 SPOT_CHECK_POSITIONS = (662, 21795)
 
 _PAIR_RECALL = 0.98
-_NEIGHBOUR_RECALL = 0.85
+_NEIGHBOUR_RECALL = 0.95
 _CALIBRATION_MATCHES = 200
 _DECIMALS = 9
 
@@ -207,6 +208,20 @@ def nearest_descriptions_approx(spark: SparkSession, tables: str) -> DataFrame:
     return similarity.nearest_neighbours(distinct, tiling, NEIGHBOURS)
 
 
+def nearest_descriptions_by_graph(spark: SparkSession, tables: str) -> DataFrame:
+    """Find ten nearly best matches for every description through neighbours' neighbours, in about linear time."""
+    distinct = _distinct(spark, tables)
+    return similarity.leading_rows(distinct, NeighbourGraph.of(distinct, seed=SEED).matches, NEIGHBOURS)
+
+
+def neighbour_graph_progress(spark: SparkSession, tables: str) -> DataFrame:
+    """Show what each pass of the graph search costs and gains per distinct vector, to size a run on more of them."""
+    distinct = _distinct(spark, tables)
+    passes = enumerate(NeighbourGraph.of(distinct, seed=SEED).passes, 1)
+    rows = [(number, distinct.count, *(total / max(distinct.count, 1) for total in one)) for number, one in passes]
+    return small_table(spark, rows, "pass int, vectors bigint, comparisons_each double, new_links_each double")
+
+
 def similar_to_listing(spark: SparkSession, tables: str) -> DataFrame:
     """Show the ten most similar descriptions of two listings, to check the vectors by eye."""
     matches = checkpointed(neighbours_at(_embedded(spark, tables), SPOT_CHECK_POSITIONS))

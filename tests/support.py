@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,13 @@ def duckdb_over(tables: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stored_vectors(tables: str) -> tuple[np.ndarray, np.ndarray]:
+    """The row ids and the embeddings of the description vectors that have a direction."""
+    rows = duckdb_over(tables).sql("SELECT * FROM description_vectors ORDER BY row_id").fetchall()
+    ids, vectors = zip(*[(row_id, vector) for row_id, vector in rows if vector and any(vector)], strict=True)
+    return np.array(ids), np.array(vectors)
+
+
 def is_close(left, right, tolerance: float = 1e-9) -> bool:
     """Equality of nested values, with some slack for floating-point numbers."""
     if isinstance(left, float) and isinstance(right, float):

@@ -2,6 +2,7 @@
 
 import math
 import re
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from rentlens.operators import similarity, vector_cells
 from rentlens.operators.lookups import small_table
 from rentlens.operators.similarity import DistinctVectors
-from rentlens.operators.vector_cells import nearby_tiling
-from rentlens.plans import neighbours
-from tests.support import duckdb_over, physical_plan, tuples
+from rentlens.operators.vector_cells import nearby_tiling, visiting_tiling
+from rentlens.plans import neighbours, neighbours_sql
+from rentlens.session import run_together
+from tests.support import assert_matches_sql, duckdb_over, physical_plan, stored_vectors, tuples
 
 
 def _table(spark, vectors):
@@ -24,12 +26,6 @@ def _cosines(matrix: np.ndarray) -> np.ndarray:
     return directions @ directions.T
 
 
-def _stored(tables: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = duckdb_over(tables).sql("SELECT * FROM description_vectors ORDER BY row_id").fetchall()
-    ids, vectors = zip(*[(row_id, vector) for row_id, vector in rows if vector and any(vector)], strict=True)
-    return np.array(ids), np.array(vectors)
-
-
 @pytest.fixture(scope="module")
 def crowd():
     """Vectors of which over a third are equal, and some are multiples of each other."""
@@ -108,13 +104,36 @@ def test_tiny_tables_give_as_many_neighbours_as_there_are(spark, size):
     assert similarity.nearest_neighbours(vectors, nearby_tiling(vectors, 0.8), 10).count() == size * (size - 1)
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 5])
+def test_exact_searches_equal_their_sql_with_more_blocks_than_vectors(spark, tmp_path, size):
+    vectors = 1 + np.random.default_rng(size).normal(size=(size, 384)) * np.linspace(0.2, 1, size)[:, None]
+    _table(spark, [*vectors.tolist(), None]).write.parquet(f"{tmp_path}/description_vectors.parquet")
+
+    def compare(name: str) -> None:
+        result = getattr(neighbours, name)(spark, str(tmp_path))
+        assert_matches_sql(result, duckdb_over(str(tmp_path)), getattr(neighbours_sql, name.upper()))
+
+    names = """strided_similarity_sample nearest_descriptions farthest_descriptions neighbour_counts
+        neighbour_count_boxplots similar_description_pairs similar_description_groups"""
+    run_together(spark, [partial(compare, name) for name in names.split()])
+
+
+def test_one_table_finds_its_neighbours_in_another_whose_ids_are_the_same(spark, crowd, distinct):
+    asked = np.vstack([crowd[:50], np.random.default_rng(5).normal(size=(300, 8)).astype(np.float32)])
+    seekers = DistinctVectors.of(_table(spark, asked.tolist()))
+    tiling = visiting_tiling(seekers, distinct, recall=1, neighbours=4, tile_side=60)
+    cosines = _cosines(np.vstack([asked, crowd]))[: len(asked), len(asked) :].round(10)
+    found = tuples(similarity.nearest_in_stock(seekers, distinct, tiling, 4))
+    assert [row[2] for row in found] == np.argsort(-cosines, axis=1, kind="stable")[:, :4].ravel().tolist()
+
+
 def test_moments_without_variance_or_without_rows(spark):
     assert similarity.similarity_moments(_table(spark, [[1.0, 2.0], [2.0, 4.0]])) == (2, pytest.approx(1), 0.0)
     assert similarity.similarity_moments(_table(spark, [None, [0.0, 0.0]])) == (0, None, None)
 
 
 def test_approximate_pairs_are_true_and_nearly_complete(spark, large_tables):
-    ids, vectors = _stored(large_tables)
+    ids, vectors = stored_vectors(large_tables)
     cosines, found = _cosines(vectors), neighbours.similar_pairs_approx(spark, large_tables).toPandas()
     first, second = np.searchsorted(ids, found.row_id_a), np.searchsorted(ids, found.row_id_b)
     np.testing.assert_allclose(found.similarity, cosines[first, second], atol=1e-9)
@@ -125,14 +144,14 @@ def test_approximate_pairs_are_true_and_nearly_complete(spark, large_tables):
 
 
 def test_approximate_counts_are_close_lower_bounds(spark, large_tables):
-    cosines = _cosines(_stored(large_tables)[1])
+    cosines = _cosines(stored_vectors(large_tables)[1])
     exact = np.column_stack([(cosines > level).sum(axis=1) for level in (0.6, 0.65, 0.7, 0.75)])
     found = np.array(tuples(neighbours.neighbour_counts_approx(spark, large_tables)))[:, 1:]
     assert (found >= 1).all() and (found <= exact).all() and (found.sum(axis=0) >= 0.95 * exact.sum(axis=0)).all()
 
 
 def test_approximate_neighbours_are_nearly_the_best(spark, large_tables):
-    ids, vectors = _stored(large_tables)
+    ids, vectors = stored_vectors(large_tables)
     cosines = _cosines(vectors) - 9 * np.eye(len(ids))
     best = -np.sort(-cosines, axis=1)[:, :10]
     found = neighbours.nearest_descriptions_approx(spark, large_tables).toPandas().sort_values(["row_id", "place"])
@@ -140,7 +159,7 @@ def test_approximate_neighbours_are_nearly_the_best(spark, large_tables):
     others = np.searchsorted(ids, found.neighbour_row_id).reshape(len(ids), 10)
     np.testing.assert_allclose(values, np.take_along_axis(cosines, others, axis=1), atol=1e-9)
     assert not found.duplicated(["row_id", "neighbour_row_id"]).any() and (np.diff(values) < 1e-11).all()
-    assert np.mean(values >= best[:, [-1]] - 1e-6) >= 0.7 and values.mean() >= 0.97 * best.mean()
+    assert np.mean(values >= best[:, [-1]] - 1e-6) >= 0.9 and values.mean() >= 0.97 * best.mean()
 
 
 def test_approximate_search_repeats_exactly(spark, crowd):
@@ -155,21 +174,21 @@ def test_approximate_search_repeats_exactly(spark, crowd):
 
 
 def test_tail_curve_is_the_normal_tail_of_all_cosines(spark, tables):
-    cosines = _cosines(_stored(tables)[1])
+    cosines = _cosines(stored_vectors(tables)[1])
     expected = [math.erfc((step / 100 - cosines.mean()) / cosines.std() / math.sqrt(2)) / 2 for step in range(1, 101)]
     found = [share for _, _, share in tuples(neighbours.similarity_tail_curve(spark, tables))]
     np.testing.assert_allclose(found, expected, rtol=1e-9)
 
 
 def test_variance_curve_equals_a_dense_decomposition(spark, tables):
-    _, vectors = _stored(tables)
+    _, vectors = stored_vectors(tables)
     shares = (vectors @ np.linalg.svd(vectors).Vh.T).var(axis=0) / vectors.var(axis=0).sum()
     expected = np.column_stack([np.arange(1, 385), shares, shares.cumsum()])
     np.testing.assert_allclose(tuples(neighbours.svd_variance_curve(spark, tables)), expected, atol=1e-9)
 
 
 def test_principal_components_equal_a_dense_decomposition(spark, tables):
-    ids, vectors = _stored(tables)
+    ids, vectors = stored_vectors(tables)
     left, strengths, _ = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
     needed = np.argmax(np.cumsum(strengths**2) > 0.95 * np.sum(strengths**2)) + 1
     found = neighbours.pca_by_variance(spark, tables).toPandas().sort_values("row_id")

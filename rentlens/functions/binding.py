@@ -12,6 +12,11 @@ def constant_list(values: list, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
+def constant_map(values: dict, value_type: str) -> Column:
+    """A literal map with text keys, made like a `constant_list`. Spark searches it linearly, so keep it short."""
+    return F.from_json(F.lit(json.dumps(values)), f"map<string,{value_type}>")
+
+
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, evaluating a costly `value` once per row however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -8,7 +8,13 @@ from typing import Any, ClassVar
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter, MLWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLWritable,
+)
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.session import scratch_path
@@ -47,6 +53,34 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         return _DirectWriter(self)
 
 
+class _TableWriter(_DirectWriter):
+    def saveImpl(self, path: str) -> None:
+        self.instance.table.write.parquet(f"{path}/table")
+        super().saveImpl(path)
+
+
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> "TableStage":
+        stage = super().load(path)
+        stage.table = self.sparkSession.read.parquet(f"{path}/table")
+        return stage
+
+
+class TableStage(Stage):
+    """A stage that also has a `table`, which may be of any size and is saved beside the parameters."""
+
+    def __init__(self, table: DataFrame | None = None, **values: Any):
+        super().__init__(**values)
+        self.table = table
+
+    def write(self) -> DefaultParamsWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _TableReader(cls)
+
+
 def array_to_text(array: np.ndarray) -> str:
     """An array in a form that a parameter can hold, with every bit kept."""
     buffer = io.BytesIO()

@@ -18,6 +18,11 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 _HASH_ENTRY_BYTES = 64
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which a table may be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def _bytes_in_memory(value: str, kind: DataType, depth: int = 0) -> str:
     """SQL for about the size of a value in Spark's row format."""
     if isinstance(kind, StringType | BinaryType):
@@ -49,11 +54,10 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = ()) -> "Lookup":
         """Store and measure `rows`."""
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
         rows = checkpointed(rows)
         columns = " + ".join(_bytes_in_memory(f"`{field.name}`", field.dataType) for field in rows.schema)
         [(size,)] = rows.selectExpr(f"zeroifnull(sum({_HASH_ENTRY_BYTES} + {columns}))").collect()
-        return cls(rows, keys, size <= limit)
+        return cls(rows, keys, size <= broadcast_limit(rows.sparkSession))
 
     @property
     def side(self) -> DataFrame:

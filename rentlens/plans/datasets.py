@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rentlens.ml.encoders import POSITION_COLUMNS, OneHot, PositionFeatures, PrincipalComponents, RangeScaler
 from rentlens.ml.power import BoxCox, YeoJohnson
 from rentlens.ml.stages import fit_and_keep, load_stage, save_stage
+from rentlens.ml.target_means import TargetMeans, TargetMeansModel
 from rentlens.ml.text import DescriptionCleaner, TextEmbedder
 from rentlens.operators import profile
 from rentlens.operators.sampling import with_shuffle_index, with_split
@@ -191,3 +192,18 @@ def build_design_matrix_from_text(spark: SparkSession, tables: str) -> DataFrame
     """Encode all modelling rows with one saved encoder that also cleans and embeds their raw descriptions."""
     rows = with_split(modelling_rows(spark, tables), ROW_KEY, STRATUM, TRAIN_VAL_TEST, SEED)
     return text_design_matrix(rows, TextEmbedder(), scratch_path(spark, "design-encoder"))[0]
+
+
+def encode_categories_by_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode each category, and the exact site, by its mean rent, without a row's own price entering its encoding."""
+    # Adding zero makes -0.0 and 0.0 one site.
+    site = F.concat_ws(" ", F.col("latitude") + 0.0, F.col("longitude") + 0.0).alias("site")
+    rows = modelling_rows(spark, tables).select("row_id", "price", *CATEGORICAL_FEATURES, site)
+    rows, categories = with_split(rows, ROW_KEY, STRATUM, TRAIN_TEST, SEED), [*CATEGORICAL_FEATURES, "site"]
+    means = TargetMeans(inputCols=categories, outputCols=[f"{name}_rent" for name in categories], labelCol="price")
+    train, path = rows.where("split = 'train'"), scratch_path(spark, "category-rents")
+    save_stage(spark, means.fit(train), path)
+    saved = load_stage(spark, TargetMeansModel, path)
+    test = saved.transform(rows.where("split = 'test'")).withColumn("prior", F.lit(saved["prior"]).cast("double"))
+    encoded = means.encode_in_order(train, ROW_KEY, SEED).unionByName(test, allowMissingColumns=True)
+    return encoded.select("row_id", "split", "place", "price", "prior", *means["outputCols"])

@@ -30,3 +30,21 @@ _SCALED_DISTANCES = ", ".join(
 )
 
 MIN_MAX_SCALE = f"SELECT row_id, {_SCALED_DISTANCES} FROM past_listings"
+
+_EARLIER = "ORDER BY coalesce(place, 1e18) RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP"
+_LEVEL_RENTS = ", ".join(
+    f"""(coalesce(sum(price) OVER (PARTITION BY {name} {_EARLIER}), 0) + prior)
+        / (count(*) OVER (PARTITION BY {name} {_EARLIER}) + 1) AS {name}_rent"""
+    for name in (*CATEGORICAL_FEATURES, "site")
+)
+
+# The order of the training rows is the job's own choice, so this takes `split` and `place` from a table `places`.
+ENCODINGS_FROM_PLACES = f"""
+    SELECT row_id, split, place, price, prior, {_LEVEL_RENTS}
+    FROM (
+        SELECT * REPLACE (coalesce(let_type, 'not_specified') AS let_type,
+                          coalesce(furnish_type, 'uknown') AS furnish_type),
+               [latitude, longitude] AS site, avg(price) OVER ({_EARLIER}) AS prior
+        FROM past_listings JOIN (SELECT row_id, split, place FROM places) USING (row_id)
+    )
+"""

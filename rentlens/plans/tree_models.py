@@ -19,7 +19,11 @@ from rentlens.settings import SEED, Features, TreeSearch
 from rentlens.sources.tables import read_document, read_table, write_document, write_table
 
 # Session settings with which a run can shorten the search of the ready-made queries.
-SEARCH_SETTINGS = {"candidates": "spark.rentlens.searchCandidates", "max_trees": "spark.rentlens.searchMaxTrees"}
+SEARCH_SETTINGS = {
+    "candidates": "spark.rentlens.searchCandidates",
+    "max_trees": "spark.rentlens.searchMaxTrees",
+    "trees_per_step": "spark.rentlens.searchTreesPerStep",
+}
 
 _PRICE_BAND = 1000
 

@@ -81,6 +81,7 @@ class TreeSearch:
     """The size and the inclusive ranges of the random search for tree settings.
 
     `max_trees` stops every fit of the search early, to try the search out or to meet a time budget.
+    `trees_per_step` lets those fits take fewer passes. Neither applies to the final model.
     """
 
     candidates: int = 20
@@ -91,6 +92,7 @@ class TreeSearch:
     l2_penalty: tuple[float, float] = (0.01, 10.0)
     bagging_temperature: tuple[float, float] = (0.0, 1.0)
     max_trees: int | None = None
+    trees_per_step: int = 1
 
 
 @dataclass(frozen=True)

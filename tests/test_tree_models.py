@@ -1,16 +1,20 @@
 """The boosted-tree model: held-out accuracy, persistence and the search."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rentlens.ml import trees
+from rentlens.ml.stages import load_stage, save_stage
+from rentlens.ml.target_means import TargetMeans
 from rentlens.plans import datasets, tree_models
 from rentlens.plans.enrichment_sql import ENRICH_LISTINGS
 from rentlens.schemas import STATION_FLAGS
-from rentlens.settings import Features, TreeSearch
+from rentlens.session import run_together
+from rentlens.settings import SEED, Features, TreeSearch
 from rentlens.sources.tables import read_document
 from tests.support import assert_matches_sql, r_squared, tuples
 
@@ -86,7 +90,44 @@ def test_a_single_stump_finds_the_best_split_and_the_means_of_its_sides(spark):
     rows = spark.range(400).selectExpr("id", "id % 4 AS rooms", "if(id % 4 IN (0, 3), 900, 100) AS price")
     stump = trees.TreeSettings(trees=1, learning_rate=1, depth=1, l2_penalty=0, bagging_temperature=0)
     model = trees.fit_trees(rows, ["id"], stump, Features(numeric=(), categorical=("rooms",)))
-    assert tuples(trees.predict(model, rows).select("price", "predicted").distinct()) == [(100, 100), (900, 900)]
+    # The first rows of each level have no history yet, and may lie on the other side of the split.
+    means = TargetMeans(inputCols=["rooms"], outputCols=["seen"], labelCol="price").encode_in_order(rows, ["id"], SEED)
+    (_, low), (_, high) = tuples(means.groupBy(F.expr("coalesce(seen > 500, false) side")).agg(F.expr("avg(price) m")))
+    assert tuples(trees.predict(model, rows).select("price", "predicted").distinct()) == [(100, low), (900, high)]
+    assert low < 110 and high > 890
+
+
+@pytest.mark.parametrize("temperature", [0, 1])
+def test_the_trees_are_the_same_on_any_number_of_shards(spark, temperature):
+    rows = spark.range(1600).selectExpr("id", "sin(id) x", "cos(3 * id) y", "id % 7 kind", "x * y * 90 + kind price")
+    settings, features = trees.TreeSettings(5, 0.3, 3, bagging_temperature=temperature), Features(("x", "y"), ("kind",))
+    fits = [partial(trees.fit_trees, rows, ["id"], settings, features, shard_rows=1600 // n) for n in (1, 2, 16)]
+    one, two, sixteen = run_together(spark, fits)
+    assert one["trees"] == two["trees"] == sixteen["trees"] and one["gains"] == sixteen["gains"]
+
+
+def test_a_search_scores_alike_on_one_shard_and_on_several(spark):
+    rows = spark.range(600).selectExpr("id", "sin(id) AS x", "id % 7 AS kind", "x * 90 + kind AS price")
+    search, features = TreeSearch(candidates=3, folds=2, depth=(1, 3), max_trees=3), Features(("x",), ("kind",))
+    one, three = (trees.cross_validate(rows, ["id"], search, features, shard_rows=size) for size in (600, 200))
+    np.testing.assert_allclose([own.fold_rmse for own in one], [own.fold_rmse for own in three], rtol=1e-12)
+
+
+@pytest.mark.parametrize(("per_step", "leaves"), [(1, [200, 100, 50, 25]), (2, [150, 150, 37.5, 37.5])])
+def test_each_tree_is_a_step_on_the_residuals_that_the_last_has_left_unless_they_are_grouped(spark, per_step, leaves):
+    rows = spark.range(100).selectExpr("id", "id % 2 AS large", "100 + 800 * large AS price")
+    settings = trees.TreeSettings(trees=4, learning_rate=0.5, depth=1, l2_penalty=0, trees_per_step=per_step)
+    assert trees.fit_trees(rows, ["id"], settings, Features(("large",), ())).forest.leaves[:, 1].tolist() == leaves
+
+
+def test_many_levels_are_learnt_and_a_level_per_row_leaks_no_price(spark, tmp_path):
+    price = "pmod(hash(street), 2000) + pmod(hash(id, 1), 400) AS price"
+    rows = spark.range(96_000).selectExpr("id", "id % 12000 AS street", "id AS flat", price)
+    settings, features = trees.TreeSettings(trees=40, learning_rate=0.3, depth=2), Features((), ("street", "flat"))
+    save_stage(spark, trees.fit_trees(rows.where("id >= 12000"), ["id"], settings, features), str(tmp_path))
+    model = load_stage(spark, trees.TreeModel, str(tmp_path))
+    assert r_squared(trees.predict(model, rows.where("id < 12000")).toPandas()) > 0.9
+    assert dict(trees.feature_importance(model))["flat"] < 5
 
 
 def test_predictions_rise_with_the_price_band(spark, large_tables):

@@ -1,6 +1,6 @@
 """Cleaning of advert text. White space is Unicode's throughout, so no-break spaces count."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -70,19 +70,38 @@ def drop_boilerplate(sentences: Column | str, phrases: Sequence[str] = BOILERPLA
     return F.filter(sentences, lambda sentence: evaluate_once(F.lower(sentence), is_content))
 
 
-def clean_description(text: Column | str, phrases: Sequence[str] = BOILERPLATE_PHRASES) -> Column:
+def clean_description(
+    text: Column | str,
+    phrases: Sequence[str] = BOILERPLATE_PHRASES,
+    splitter: Callable[[Column], Column] = split_sentences,
+) -> Column:
     """The text without links and sales sentences. If no sentence is left, only the links go."""
 
     def keep_content(edited: Column) -> Column:
-        joined = F.array_join(drop_boilerplate(split_sentences(edited), phrases), " ")
-        return evaluate_once(joined, lambda kept: F.when(kept != "", kept).otherwise(edited))
+        return content_or_all(splitter(edited), edited, phrases)
 
-    return evaluate_once(space_after_periods(strip_urls(text)), keep_content)
+    return evaluate_once(edit_description(text), keep_content)
+
+
+def edit_description(text: Column | str) -> Column:
+    """The text as it is split into sentences: without links, and with a space after every period."""
+    return space_after_periods(strip_urls(text))
+
+
+def content_or_all(sentences: Column, edited: Column, phrases: Sequence[str] = BOILERPLATE_PHRASES) -> Column:
+    """The sentences without sales phrases as one text, or the whole `edited` text if there are none."""
+    joined = F.array_join(drop_boilerplate(sentences, phrases), " ")
+    return evaluate_once(joined, lambda kept: F.when(kept != "", kept).otherwise(edited))
+
+
+def trim_white_space(text: Column | str) -> Column:
+    """The text without white space at either end."""
+    return F.regexp_replace(text, _OUTER_SPACE, "")
 
 
 def strip_code_requests(text: Column | str) -> Column:
     """The trimmed text without requests to quote an agent's code, each cut to the end of its line."""
-    return F.regexp_replace(F.regexp_replace(text, _CODE_REQUEST, ""), _OUTER_SPACE, "")
+    return trim_white_space(F.regexp_replace(text, _CODE_REQUEST, ""))
 
 
 def count_code_requests(text: Column | str) -> Column:

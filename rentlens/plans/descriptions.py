@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.functions import text
+from rentlens.ml.sentences import SentenceBorders, learn_borders
 from rentlens.ml.text import DescriptionCleaner, EncoderFactory, TextEmbedder, with_embedding
 from rentlens.operators.ranking import with_row_index
 from rentlens.operators.sampling import luck
@@ -14,7 +15,7 @@ from rentlens.plans.cleaning import first_usable_sightings
 from rentlens.plans.enrichment import DEFAULT_RULES, ENRICHED_KEY, CityMap, enrich
 from rentlens.plans.sightings import first_listings
 from rentlens.schemas import SCRAPE_ORDER
-from rentlens.session import scratch_path
+from rentlens.session import checkpointed, scratch_path
 from rentlens.settings import SEED, EnrichmentRules
 from rentlens.sources.tables import input_table, write_table
 
@@ -26,7 +27,7 @@ def write_text_dataset(
     sightings: DataFrame,
     city: CityMap,
     output: str,
-    encoder: EncoderFactory | None = None,
+    encoder: EncoderFactory | Transformer | None = None,
     rules: EnrichmentRules = TEXT_DATASET_RULES,
     seed: int = SEED,
 ) -> DataFrame:
@@ -58,6 +59,15 @@ def filter_description_sentences(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def learn_sentence_borders(spark: SparkSession, tables: str) -> DataFrame:
+    """Learn from all descriptions which periods end no sentence, so that the cleaner keeps or drops whole ones."""
+    described, path = first_listings(spark, tables, "description"), scratch_path(spark, "sentence-borders")
+    edited = checkpointed(described.select("id", text.edit_description("description").alias("edited")))
+    learn_borders(edited, "edited").save(spark, path)
+    split = edited.withColumn("sentences", SentenceBorders.load(spark, path).split("edited"))
+    return split.withColumn("clean_description", text.content_or_all(F.col("sentences"), F.col("edited")))
+
+
 def strip_reference_codes(spark: SparkSession, tables: str) -> DataFrame:
     """Cut the agents' requests to quote a code out of the descriptions."""
     return first_listings(spark, tables, "description").select(

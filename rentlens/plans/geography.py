@@ -1,5 +1,7 @@
 """Map layers, the hexagon grid over the city, and where listings lie."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from rentlens.operators import quantiles, shapes
 from rentlens.operators.geodesy import grid_layer_to_degrees, grid_points_to_degrees, with_geodesic_miles
 from rentlens.operators.hexgrid import CELL, HexGrid
 from rentlens.operators.lookups import Lookup
+from rentlens.operators.overlay import intersecting_pairs
 from rentlens.operators.spatial import TiledLayer, tile_layer
 from rentlens.plans.inputs import NOISE_ATTRIBUTE, as_polygons
 from rentlens.plans.sightings import POSITION, first_listings, rent
@@ -178,6 +181,22 @@ def cell_noise_overlaps(spark: SparkSession, tables: str) -> DataFrame:
     return noisy.unionByName(quiet, allowMissingColumns=True)
 
 
+def borough_layer_overlaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Join each borough to the noise contours, fare zones and other boroughs with which it shares a point."""
+    boroughs, zones, contours = map_layers(spark, tables)
+    layers = {
+        "noise": grid_layer_to_degrees(contours.select("contour_id", "noise_class", "polygons")),
+        "zone": zones.select("zone_id", "name", "polygons"),
+        "borough": boroughs.select("borough_id", "name", "polygons"),
+    }
+    others = reduce(DataFrame.union, (layer.select(F.lit(name), "*") for name, layer in layers.items()))
+    named = layers["borough"].withColumnRenamed("name", "borough")
+    pairs = intersecting_pairs(named, others.toDF("layer", "shape_id", "label", "polygons"))
+    pairs = checkpointed(pairs.where("layer != 'borough' OR shape_id != borough_id"))
+    asked = named.select("borough_id", "borough", F.explode(F.lit(list(layers))).alias("layer"))
+    return pairs.unionByName(asked.subtract(pairs.select(asked.columns).distinct()), allowMissingColumns=True)
+
+
 def build_hex_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Build and publish the cell table: each cell with its loudest noise class and lowest fare zone."""
     return write_table(label_cells(*map_layers(spark, tables)), scratch_path(spark, "cells"))

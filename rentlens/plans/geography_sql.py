@@ -280,3 +280,35 @@ CELL_RENT_MAP = f"""
     FROM listings JOIN {cells_of("listings")} USING (latitude, longitude) SEMI JOIN {_CITY_CELLS} USING (q, r)
     GROUP BY q, r
 """
+
+
+def _overlaps(layer: str, vertices: str, labels: str) -> str:
+    """Each borough with the shapes of one layer that it meets: by edge against edge, or by holding a ring's corner."""
+    own_corners, other_corners = (
+        f"(SELECT shape AS owner, y AS latitude, x AS longitude FROM {rows} WHERE vertex_no = 1)"
+        for rows in (_vertices("boroughs", "borough_id"), "points")
+    )
+    return f"""(
+    WITH points AS MATERIALIZED {vertices}, own AS MATERIALIZED {_BOROUGH_EDGES},
+    other AS MATERIALIZED {_edges("points")}, met AS (
+        SELECT a.shape AS borough_id, b.shape AS shape_id FROM own a JOIN other b
+          ON least(a.x1, a.x2) <= greatest(b.x1, b.x2) AND least(b.x1, b.x2) <= greatest(a.x1, a.x2)
+         AND least(a.y1, a.y2) <= greatest(b.y1, b.y2) AND least(b.y1, b.y2) <= greatest(a.y1, a.y2)
+        WHERE ((a.x2 - a.x1) * (b.y1 - a.y1) - (a.y2 - a.y1) * (b.x1 - a.x1))
+            * ((a.x2 - a.x1) * (b.y2 - a.y1) - (a.y2 - a.y1) * (b.x2 - a.x1)) <= 0
+          AND ((b.x2 - b.x1) * (a.y1 - b.y1) - (b.y2 - b.y1) * (a.x1 - b.x1))
+            * ((b.x2 - b.x1) * (a.y2 - b.y1) - (b.y2 - b.y1) * (a.x2 - b.x1)) <= 0
+        UNION SELECT shape, owner FROM {_holders(other_corners, "own")} NATURAL JOIN {other_corners}
+        UNION SELECT owner, shape FROM {_holders(own_corners, "other")} NATURAL JOIN {own_corners}
+    )
+    SELECT borough_id, name AS borough, '{layer}' AS layer, shape_id, label
+    FROM boroughs LEFT JOIN (FROM met WHERE '{layer}' != 'borough' OR shape_id != borough_id) USING (borough_id)
+    LEFT JOIN (SELECT {labels}) AS labels(shape_id, label) USING (shape_id)
+    )"""
+
+
+BOROUGH_LAYER_OVERLAPS = f"""
+    {_overlaps("noise", _NOISE_VERTICES, "contour_id, noise_class FROM noise_contours")}
+    UNION ALL {_overlaps("zone", _vertices("fare_zones", "zone_id"), "zone_id, name FROM fare_zones")}
+    UNION ALL {_overlaps("borough", _vertices("boroughs", "borough_id"), "borough_id, name FROM boroughs")}
+"""

@@ -54,7 +54,7 @@ _CLAIM = r"(?:copyright[ :]*+(?:\(c\)|©|\d{4}|[\[<{])|©|\(c\) *+\d{4})"
 _TERMS_BEGIN = r"permission\W+(?:is\W+hereby|to\W+use)|redistribution\W+and\W+use"
 _COPYRIGHT_LINE = rf"{_CLAIM}.*?(?={_TERMS_BEGIN}|$)(?:\n{_MARGIN}all rights reserved[^\p{{L}}\n]*+$)?"
 # The notices within long licences, which wrapping may put anywhere: the publisher's own, and blanks to fill in.
-_PUBLISHER = r"[\d,\s]++\W*+free\W+software\W+foundation(?s:.){0,200}?(?=everyone\W+is\W+permitted)"
+_PUBLISHER = r"[\d\W]++free\W+software\W+foundation(?s:.){0,200}?(?=everyone\W+is\W+permitted)"
 _BLANKS = r"(?:year|yyyy|19yy|19xx)\W+(?:name\W+of\W+(?:author|copyright\W+owner)|your\W+name)|__"
 _OWN_NOTICE = rf"copyright\W++(?:c\W++)?(?:{_PUBLISHER}|{_BLANKS})"
 _IGNORED = rf"(?dm){_OWN_NOTICE}|{_MARGIN}(?!{_OWN_NOTICE}){_COPYRIGHT_LINE}"

@@ -111,7 +111,10 @@ class _KeepMatches(Reducer):
         self.threshold = threshold
 
     def add(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> list:
-        hits = _Hits.above(self.threshold, visiting, visited, cosines)
+        return self.add_pairs(*_Hits.above(self.threshold, visiting, visited, cosines))
+
+    def add_pairs(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> list:
+        hits = _Hits(visiting, visited, cosines).pick(cosines > self.threshold)
         ids = np.stack([self.visitors.ids[hits.visitor], self.residents.ids[hits.resident]])
         copies = np.stack([self.visitors.copies[hits.visitor], self.residents.copies[hits.resident]])
         in_order = ids[0] <= ids[1]
@@ -126,9 +129,11 @@ class _KeepCounts(Reducer):
         self.thresholds, self.counts = thresholds, np.zeros((len(visitors.ids), len(thresholds)), np.int64)
 
     def add(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> None:
-        hits = _Hits.above(min(self.thresholds), visiting, visited, cosines)
+        self.add_pairs(*_Hits.above(min(self.thresholds), visiting, visited, cosines))
+
+    def add_pairs(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> None:
         for counts, threshold in zip(self.counts.T, self.thresholds, strict=True):
-            np.add.at(counts, hits.visitor, self.residents.copies[hits.resident] * (hits.similarity > threshold))
+            np.add.at(counts, visiting, self.residents.copies[visited] * (cosines > threshold))
 
     def finish(self) -> list:
         return [self.visitors.ids, to_lists(self.counts)]

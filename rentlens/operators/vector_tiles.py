@@ -11,7 +11,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,10 @@ class Reducer(ABC):
     def add(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> list | None:
         """Take in the cosines of the vectors at these positions. Return the columns of any rows that are final."""
 
+    def add_pairs(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> list | None:
+        """Like `add`, for single pairs in place of a matrix. Only reducers with a threshold need this."""
+        raise NotImplementedError
+
     def finish(self) -> list | None:
         """The columns of the rows that are left to give once the whole tile has been seen."""
         return None
@@ -149,6 +153,14 @@ class RoutedTiling(Tiling):
         return dealt.groupBy("task", "tile").applyInArrow(compare_tile, schema)
 
 
+def _read_block(path: str) -> Vectors | None:
+    system, location = storage.arrow_location(path)
+    with system.open_input_file(location) as file:
+        rows = pq.ParquetFile(file).read(use_threads=False)
+    # Spark writes a file for the first partition even if it has no rows.
+    return Vectors(rows) if rows.num_rows else None
+
+
 @dataclass(frozen=True)
 class CompleteTiling(Tiling):
     """Every vector meets every vector once, itself included.
@@ -160,24 +172,26 @@ class CompleteTiling(Tiling):
     spark: SparkSession
     blocks: list[str]
 
+    def sample(self, count: int) -> np.ndarray:
+        """The directions of at most `count` vectors. They are a random draw, because blocks are dealt by hash."""
+        rows = (row for block in map(_read_block, self.blocks) if block for row in block.directions)
+        return np.array(list(islice(rows, count)) or np.empty((0, 1)))
+
+    def _tile_routine(self) -> Callable[..., Iterator[list | None]]:
+        return _reduce_blocks
+
     def compare(self, new_reducer: ReducerFactory, schema: str, both_ways: bool = True) -> DataFrame:
         arrow_schema, blocks = to_arrow_schema(StructType.fromDDL(schema)), self.blocks
-
-        def read(block: int) -> Vectors | None:
-            system, location = storage.arrow_location(blocks[block])
-            with system.open_input_file(location) as file:
-                rows = pq.ParquetFile(file).read(use_threads=False)
-            # Spark writes a file for the first partition even if it has no rows.
-            return Vectors(rows) if rows.num_rows else None
+        reduce_tile = self._tile_routine()
 
         def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tiles = (tile for batch in batches for tile in batch["id"].to_pylist())
             for higher, row in groupby(tiles, lambda tile: (math.isqrt(8 * tile + 1) - 1) // 2):
-                residents = read(higher)
+                residents = _read_block(blocks[higher])
                 for lower in (tile - higher * (higher + 1) // 2 for tile in row):
-                    visitors = read(lower) if lower < higher else residents
+                    visitors = _read_block(blocks[lower]) if lower < higher else residents
                     if visitors and residents:
-                        results = _reduce_blocks(visitors, residents, new_reducer, both_ways and lower < higher)
+                        results = reduce_tile(visitors, residents, new_reducer, both_ways and lower < higher)
                         yield from _as_batches(results, arrow_schema)
 
         count = len(blocks) * (len(blocks) + 1) // 2

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from rentlens.operators import matrices, quantiles, similarity
 from rentlens.operators.lookups import small_table
 from rentlens.operators.neighbour_graph import NeighbourGraph
 from rentlens.operators.ranking import with_row_index
+from rentlens.operators.screening import ScreenedTiling
 from rentlens.operators.similarity import DistinctVectors
 from rentlens.operators.vector_cells import nearby_tiling
 from rentlens.operators.vector_tiles import Tiling, complete_tiling
@@ -42,6 +44,10 @@ def _distinct(spark: SparkSession, tables: str) -> DistinctVectors:
     return DistinctVectors.of(input_table(spark, tables, "description_vectors"))
 
 
+def _exact_above(distinct: DistinctVectors, threshold: float) -> Tiling:
+    return ScreenedTiling.of(distinct.complete_tiling(), threshold)
+
+
 def _positions(embedded: DataFrame) -> tuple[DataFrame, int]:
     """Each `row_id` with its `row_index`, and their number. The vectors themselves are not sorted."""
     numbered = with_row_index(embedded.select("row_id"), ["row_id"])
@@ -125,7 +131,7 @@ def similarity_tail_curve(spark: SparkSession, tables: str) -> DataFrame:
 def similar_description_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Find every pair of closely similar descriptions, exactly."""
     distinct = _distinct(spark, tables)
-    pairs = similarity.similar_pairs(distinct, distinct.complete_tiling(), CLOSE_SIMILARITY)
+    pairs = similarity.similar_pairs(distinct, _exact_above(distinct, CLOSE_SIMILARITY), CLOSE_SIMILARITY)
     distance = vectors.cosine_distance(F.col("similarity"))
     return pairs.withColumns({"similarity": F.round("similarity", _DECIMALS), "distance": F.round(distance, _DECIMALS)})
 
@@ -135,7 +141,7 @@ def similar_description_groups(spark: SparkSession, tables: str) -> DataFrame:
 
     A group goes by its least row id, and is paired with itself if it has copies.
     """
-    matches = similarity.matching_vectors(_distinct(spark, tables).complete_tiling(), CLOSE_SIMILARITY)
+    matches = similarity.matching_vectors(_exact_above(_distinct(spark, tables), CLOSE_SIMILARITY), CLOSE_SIMILARITY)
     return matches.where("vector_id < other_id OR copies > 1").selectExpr(
         "vector_id AS group_a",
         "other_id AS group_b",
@@ -161,7 +167,15 @@ def _counts_per_threshold(distinct: DistinctVectors, tiling: Tiling) -> DataFram
 def neighbour_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count every description's neighbours, itself included, at each of four similarity thresholds."""
     distinct = _distinct(spark, tables)
-    return _counts_per_threshold(distinct, distinct.complete_tiling())
+    return _counts_per_threshold(distinct, _exact_above(distinct, min(THRESHOLD_PERCENTS) / 100))
+
+
+def similarity_pruning_gains(spark: SparkSession, tables: str) -> DataFrame:
+    """Show how much multiplying the exact searches are spared at each threshold, to judge what a run will cost."""
+    tiling = _distinct(spark, tables).complete_tiling()
+    reports = {percent: ScreenedTiling.of(tiling, percent / 100).work() for percent in THRESHOLD_PERCENTS}
+    labelled = (report.select(F.lit(percent).alias("threshold_percent"), "*") for percent, report in reports.items())
+    return reduce(DataFrame.union, labelled)
 
 
 def neighbour_counts_approx(spark: SparkSession, tables: str) -> DataFrame:

@@ -57,8 +57,9 @@ NEIGHBOUR_COUNT_BOXPLOTS = f"""
         FROM ({NEIGHBOUR_COUNTS})
     )
     SELECT threshold_percent, mean, q1, median, q3, whisker_low, whisker_high, maximum,
-           outliers_low + outliers_high AS outliers
-    FROM ({boxplots("counts", "threshold_percent")})
+           coalesce(outliers_low + outliers_high, 0) AS outliers
+    FROM (SELECT unnest([60, 65, 70, 75]) AS threshold_percent)
+    LEFT JOIN ({boxplots("counts", "threshold_percent")}) USING (threshold_percent)
 """
 
 NEAREST_DESCRIPTIONS = f"SELECT row_id, place, other_id AS neighbour_row_id, similarity FROM {_RANKED_NEIGHBOURS}"

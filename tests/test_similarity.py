@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rentlens.operators import similarity, vector_cells
 from rentlens.operators.lookups import small_table
+from rentlens.operators.screening import ScreenedTiling
 from rentlens.operators.similarity import DistinctVectors
 from rentlens.operators.vector_cells import nearby_tiling, visiting_tiling
 from rentlens.plans import neighbours, neighbours_sql
@@ -74,6 +75,23 @@ def test_exact_tiles_shuffle_no_vector_and_a_much_copied_one_is_salted(distinct)
     assert distinct.rows.groupBy("vector_id", "salt").count().agg(F.max("count")).first()[0] < 256
 
 
+@pytest.mark.parametrize("threshold", [-0.5, 0.97])
+def test_screening_changes_no_count_whatever_its_basis(distinct, threshold):
+    complete = distinct.complete_tiling()
+    askew = np.linalg.qr(np.random.default_rng(7).normal(size=(8, 6))).Q
+    screened = ScreenedTiling(complete.spark, complete.blocks, askew, threshold)
+    found, expected = (similarity.neighbour_counts(distinct, one, [threshold, 0.99]) for one in (screened, complete))
+    assert tuples(found) == tuples(expected)
+
+
+def test_screening_spares_most_products_and_loses_no_pair_of_the_given_vectors(spark, large_tables):
+    ids, vectors = stored_vectors(large_tables)
+    found = tuples(neighbours.similar_description_pairs(spark, large_tables), "row_id_a", "row_id_b")
+    assert found == list(map(tuple, ids[np.argwhere(np.triu(_cosines(vectors) > 0.75, 1))]))
+    gains = neighbours.similarity_pruning_gains(spark, large_tables).where("threshold_percent = 75").first()
+    assert gains.spared_share > 0.6 and gains.multiplied < gains.pairs / 500
+
+
 def test_rare_pairs_just_above_the_threshold_are_found(spark):
     draw, count, planted = np.random.default_rng(6), 20_000, 100
     vectors = draw.normal(size=(count, 96))

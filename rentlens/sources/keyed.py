@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rentlens.operators.dedupe import first_per_key, last_per_key
 from rentlens.operators.lookups import lookup_side
-from rentlens.sources import tables
+from rentlens.sources import storage, tables
 from rentlens.sources.tables import Version
 
 _LOAD, _BUCKET = "_load", "bucket_of_key"
@@ -114,14 +114,16 @@ class KeyedTable:
     def _write(self, previous: Version | None, rows: DataFrame, kept: int, batches: dict[str, int]) -> None:
         folders, sizes = (previous.folders[:kept], previous.note["rows"][:kept]) if kept else ([], [])
         buckets = {name: layout for name in folders if (layout := previous.note.get("buckets", {}).get(name))}
-        folder = tables.new_folder()
-        rows.write.parquet(f"{self.path}/{folder}")
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
-        size = written.count()
-        if size > self.bucket_rows:
-            folder, count = tables.new_folder(), min(1 << (size // self.bucket_rows).bit_length(), MAX_BUCKETS)
-            divided = written.select("*", self._bucket(count))
-            divided.repartition(count, _BUCKET).write.partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
-            buckets[folder] = count, [bucket for (bucket,) in divided.select(_BUCKET).distinct().collect()]
+        # Counting reads the keys alone, and spares a large load from being written once more to divide it.
+        folder, size = tables.new_folder(), rows.count()
+        location = f"{self.path}/{folder}"
+        if size <= self.bucket_rows:
+            rows.write.parquet(location)
+        else:
+            count = min(1 << (size // self.bucket_rows).bit_length(), MAX_BUCKETS)
+            divided = rows.select("*", self._bucket(count)).repartition(count, _BUCKET)
+            divided.write.partitionBy(_BUCKET).parquet(location)
+            filled = storage.names(self.spark, location, f"{_BUCKET}=*")
+            buckets[folder] = count, [int(name.partition("=")[2]) for name in filled]
         note = {"schema": rows.schema.jsonValue(), "rows": [*sizes, size], "buckets": buckets, "batches": batches}
         tables.commit(self.spark, self.path, previous, [*folders, folder], note)

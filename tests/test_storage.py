@@ -167,3 +167,4 @@ def test_looking_up_a_few_keys_reads_a_few_buckets(spark, tmp_path):
     assert tuples(found) == [(5, "old"), (1995, "new")]
     assert len(found.inputFiles()) <= 6 < 32 <= len(table.read().inputFiles())
     assert tuples(table.read().groupBy("value").count()) == [("new", 200), ("old", 1990)]
+    assert tables.unused_locations(spark, str(tmp_path)) == []

@@ -128,7 +128,9 @@ def _balanced_size(layer: DataFrame) -> Column:
     area = F.expr(f"aggregate(flatten(polygons), 0D, (area, ring) -> area + {square})")
     own = F.log2(F.try_divide(area, F.size(F.flatten(F.flatten("polygons"))) * _TILES_PER_VERTEX)) / 2
     typical = round(layer.agg(F.percentile_approx(own, 0.5)).first()[0] or 0)
-    steps = F.zeroifnull(F.round((own - typical) / _DOUBLINGS_PER_STEP))
+    # A second size costs every point another lookup, which a shape that is only a little off is not worth.
+    is_unusual = F.abs(own - typical) >= _DOUBLINGS_PER_STEP - 1
+    steps = F.when(is_unusual, F.round((own - typical) / _DOUBLINGS_PER_STEP)).otherwise(0)
     return F.pow(F.lit(2), typical + _DOUBLINGS_PER_STEP * steps)
 
 

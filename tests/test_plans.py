@@ -31,6 +31,10 @@ def test_scans_read_only_what_a_query_needs(spark, tables):
     assert "ReadSchema: struct<id:bigint,batch_file:string,batch_pos:int,coordinates:" in located
 
 
+def test_the_left_join_to_the_boroughs_reads_the_listings_once(spark, tables):
+    assert physical_plan(geography.listings_in_boroughs(spark, tables)).count("FileScan") == 1
+
+
 def test_scrape_files_are_parsed_once(spark, tables):
     assert physical_plan(ingest.read_listing_files(spark, tables)).count("from_json(StructField(content") == 1
 

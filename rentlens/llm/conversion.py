@@ -110,7 +110,8 @@ def convert_archives(
 
     The manifest is a table of archives for `warc.read_warc`. It counts each file's `records` and `revisits` and
     lists the `problems` of its `source`, whose intact records are converted all the same. Rows with one name are
-    one file, a null name is the empty one, and null or empty content gives a file without records.
+    one file, a null name is the empty one, and null or empty content gives a file without records. Records of any
+    length are converted whole, other columns are ignored, and an empty table gives an empty manifest.
     """
     folder = f"{storage.qualified(archives.sparkSession, output)}/warc-{uuid.uuid4().hex}"
     archives = archive_files.archive_columns(archives).fillna("", "file_name").dropDuplicates(["file_name"])

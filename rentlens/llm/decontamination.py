@@ -117,7 +117,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. Every row is judged alone, repeated ones too. Rows of one
     item id are one item, and a null id is matched but not listed. An empty benchmark hits nothing. One whose
-    n-grams measure more than `max_broadcast_bytes` is applied in several passes, with the same result.
+    n-grams measure more than `max_broadcast_bytes` is applied in several passes, with the same result. Texts of
+    any length are scanned in full, and an empty table stays empty.
     """
     grams = stored(_benchmark_grams(benchmark, window), "benchmark-grams")
     size = _BYTES_PER_GRAM + F.length("gram") + F.octet_length(F.array_join("item_ids", "    "))

@@ -108,7 +108,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace `score`, the probability that the document is good. It depends on nothing but the text.
 
-        A null text scores as an empty one, and every row, repeated or not, is scored alone.
+        A null text scores as an empty one, and every row, repeated or not, is scored alone and in full,
+        however long. An empty table stays empty.
         """
         return with_text_columns(docs, lambda texts: [self.forest.probabilities(_matrix(texts))], "score double")
 

@@ -37,7 +37,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, block_byt
 
     A null text is empty, and a text shorter than `min_bytes` stays whole. Rows with one id are all returned and
     take nothing from each other. A null id comes after all others. `block_bytes` is about the number of suffixes
-    that a task holds at once, also of a longer text, and does not affect the result.
+    that a task holds at once, also of a longer text, and does not affect the result. An empty table stays empty.
     """
     if min_bytes < 2:
         raise ValueError("A repeat must have at least two bytes.")

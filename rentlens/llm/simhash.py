@@ -133,7 +133,7 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in `max_distance` bits at most, and links are transitive. Null and empty
     texts have the fingerprint 0 and link like any other. Repeated rows are all returned. A null id counts as
-    the largest long, and other columns are ignored.
+    the largest long, and other columns are ignored. Texts of any length count in full, and no rows give none.
     """
     return _grouped(docs, shingle_words, max_distance).selectExpr("doc_id", "fingerprint", "component AS component_id")
 

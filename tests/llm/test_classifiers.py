@@ -96,6 +96,13 @@ def test_held_out_quality_is_predicted(spark, large_tables, labelled):
     assert rows.score.between(0, 1).all() and rows.predicted.eq(rows.score >= 0.3).all()
 
 
+def test_a_trained_quality_model_scores_odd_rows(spark, labelled):
+    rows = [(1, None), (2, ""), (None, "buy now " * 100_000), (4, prose(1, 80)), (4, prose(1, 80))]
+    scored = fit_quality(*labelled, max_examples=1000).score(with_clashing_columns(documents(spark, rows)))
+    null, empty, spam, once, twice = (row.score for row in scored.select("score").collect())
+    assert 0 <= null == empty <= 1 and 0 <= spam < 0.5 and once == twice
+
+
 def test_statistics_of_known_texts():
     found = text_statistics(pa.array(["Buy now\n\nbuy now\n12 #", None, "", "Fine."]))
     assert found["repeated_line_share"][0] == pytest.approx(1 / 3) and found["repeated_2gram_share"][0] == 1 / 5

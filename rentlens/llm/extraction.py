@@ -8,15 +8,16 @@ small logistic models are fitted to those counts. A linear scan then finds the r
 import math
 from bisect import bisect
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.html_blocks import Block, Cue, read_blocks
+from rentlens.llm.html_blocks import Block, Cue, Element, read_blocks
 from rentlens.llm.ordinal import sigmoid
 from rentlens.llm.words import with_text_columns
 
@@ -55,32 +56,54 @@ def best_region(scores: Sequence[float]) -> slice:
     return best
 
 
-def _core(blocks: list[Block], eligible: list[bool]) -> range:
-    """The blocks of the element whose own paragraphs hold the most unlinked words. A headline triples its claim."""
+def _container(element: Element, blocks: int, more_than: int) -> Element:
+    """The nearest element, from this one outwards, that holds more than so many of the page's blocks."""
+    while element.parent and (element.stop or blocks) - element.first <= more_than:
+        element = element.parent
+    return element
+
+
+def _heaviest(blocks: list[Block], claims: Iterable[tuple[int, Hashable, float]]) -> Hashable:
+    """The claimant with the most unlinked words, of which each claim gives a share. A headline triples them."""
     words, headed = Counter(), set()
-    for block in (block for block, counts in zip(blocks, eligible, strict=True) if counts):
-        own = block.element
-        holder = own.parent if own.parent and (own.stop or len(blocks)) - own.first == 1 else own
-        words[holder] += block.words - block.linked_words
-        if own.name == "h1":
-            headed.add(holder)
-    heaviest = max(words, key=lambda holder: words[holder] * (3 if holder in headed else 1), default=None)
-    return range(heaviest.first, heaviest.stop or len(blocks)) if heaviest else range(0)
+    for at, claimant, share in claims:
+        words[claimant] += share * (blocks[at].words - blocks[at].linked_words)
+        # The name of a site is followed by its menu, and a headline by prose.
+        if share == 1 and blocks[at].element.name == "h1" and not any(x.linked_words for x in blocks[at : at + 2]):
+            headed.add(claimant)
+    return max(words, key=lambda claimant: words[claimant] * (3 if claimant in headed else 1), default=None)
+
+
+def _core(blocks: list[Block], eligible: list[int]) -> range:
+    """The blocks of the element with the most prose in its own paragraphs. That of its sections counts half."""
+
+    @cache
+    def around(section: Element) -> Element:
+        return _container(section, len(blocks), (section.stop or len(blocks)) - section.first)
+
+    own = [(at, _container(blocks[at].element, len(blocks), 1), 1) for at in eligible]
+    holder = _heaviest(blocks, own + [(at, around(section), 0.5) for at, section, _ in own if around(section).parent])
+    return range(holder.first, holder.stop or len(blocks)) if holder else range(0)
 
 
 def _standings(blocks: list[Block], cues: list[Cue]) -> Iterator[int]:
-    """Where each block stands with regard to the best cue of its page."""
+    """Where each block stands with regard to the best cue of its page. Of several articles, one is the page's own."""
     best = max([*cues, Cue.NONE])
-    core = range(0) if best == Cue.ARTICLE else _core(blocks, [cue == best for cue in cues])
+    eligible = [at for at, cue in enumerate(cues) if cue == best]
+    if best == Cue.ARTICLE:
+        own = _heaviest(blocks, ((at, blocks[at].element.article, 1) for at in eligible))
+        core = {at for at in eligible if blocks[at].element.article == own}
+    else:
+        core = _core(blocks, eligible)
     for at, (block, cue) in enumerate(zip(blocks, cues, strict=True)):
         if cue < Cue.NONE:
             yield _INSET if block.element.inset or at in core else _FURNITURE
-        elif cue == Cue.ARTICLE or at in core:
+        elif at in core:
             yield _MARKED if cue >= Cue.MAIN else _CORE
-        elif block.element.name == "h1" or cue == best > Cue.NONE:
+        elif block.element.name == "h1" or Cue.NONE < cue == best < Cue.ARTICLE:
             yield _NAMED
         else:
-            yield _BESIDE if cue < best else _FRINGE
+            yield _FRINGE if best == Cue.NONE else _BESIDE
 
 
 def _kinds(blocks: list[Block], with_cues: bool = True) -> np.ndarray:
@@ -140,8 +163,9 @@ def self_labelled(pages: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> Data
 
     def marked_text(html: str) -> str | None:
         blocks = read_blocks(html)
-        best = max([Cue.MAIN, *(block.element.cue for block in blocks)])
-        return "\n".join(block.text for block in blocks if block.element.cue == best) or None
+        placed = zip(blocks, _standings(blocks, [block.element.cue for block in blocks]), strict=True)
+        marked = (block for block, standing in placed if block.element.cue >= Cue.MAIN and standing != _BESIDE)
+        return "\n".join(block.text for block in marked) or None
 
     def labels(htmls: pa.Array) -> list[pa.Array]:
         return [pa.array(map(marked_text, htmls.to_pylist()), pa.string())]

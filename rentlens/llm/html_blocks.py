@@ -43,7 +43,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class such as `has-sidebar` or `tag-cookies` describes an element without saying what it is.
-_DESCRIBING_WORDS = frozenset("has with without no category tag".split())
+_DESCRIBING_WORDS = frozenset("has with without no layout category tag".split())
 
 
 class Cue(IntEnum):
@@ -59,7 +59,10 @@ class Cue(IntEnum):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element that holds the blocks from `first` up to `stop`. An `inset` is furniture within content."""
+    """An element that holds the blocks from `first` up to `stop`.
+
+    An `inset` is furniture within content. `article` is the first block of the outermost article around it.
+    """
 
     name: str
     parent: "Element | None" = None
@@ -67,6 +70,7 @@ class Element:
     inset: bool = False
     first: int = 0
     stop: int | None = None
+    article: int | None = None
 
 
 @dataclass(slots=True)
@@ -129,6 +133,7 @@ class _Reader:
         above, holder = self._open[-1]
         cue = _inherited(_own_cue(name, attributes, above.cue), above.cue)
         element = Element(name, holder, cue, cue < Cue.NONE and (above.inset or above.cue > Cue.NONE), len(self.blocks))
+        element.article = element.first if above.article is None and cue == Cue.ARTICLE else above.article
         self._open.append((element, element if name in _BREAKING else holder))
         self._open_names[name] += 1
 

@@ -104,6 +104,24 @@ def test_pages_that_label_themselves_teach_the_scores_for_pages_without_any_cue(
     assert word_f1(extractor, held_out) > max(0.99, word_f1(fit_extractor(_labelled(spark, [])), held_out) - 1e-9)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h2>More</h2><p>{other}</article><article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</article>",
+        "<div><h1>{0}</h1><div><p>{1}<p>{2}</div><div><p>{3}<p>{4}</div></div><div>{links}<p>{other}</div>",
+        "<div><h1>{0}</h1><div><p>{1}</div><div><p>{2}</div><div><p>{3}</div><div><p>{4}</div></div>{links}{other}",
+        "<table><tr><td>{links}<td><b>{0}</b><br>{1}<br><br>{2}<br>{3}<br>{4}<td>{links}{other}</table>",
+        "<form>{links}<main><h1>{0}</h1><p>{1}<p>{2}<form>{other}</form><p>{3}<p>{4}</main></form>",
+        "<header><h1>Site</h1></header><h1>{0}</h1><article><p>{1}<p>{2}<ul><li>{3}<li>{4}</ul></article><p>{other}",
+    ],
+    ids=["teasers", "sections", "wrapped paragraphs", "table", "in a form", "headline outside"],
+)
+def test_layouts_that_no_labelled_page_had(extractor, layout):
+    lines = [prose(1, 5), *(f"{prose(seed, 30)}." for seed in range(2, 6))]
+    links = "".join(f"<div><a href=x>{prose(seed, 2)}</a></div>" for seed in range(5))
+    assert extractor.main_text(links + layout.format(*lines, links=links, other=prose(9, 25))) == "\n".join(lines)
+
+
 def test_given_labels_overrule_the_prior(spark):
     def directory(seed: int) -> tuple[str, str]:
         lines = [prose(seed, 30), *(prose(seed + at, 3) for at in range(1, 9))]

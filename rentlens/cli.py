@@ -42,7 +42,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = read_settings(spark, args.settings)
     model, city = workflow.model_folder(spark, settings).model(), workflow.saved_city_map(spark, settings)
-    arrivals = scrapes.sightings(scrapes.parse_files(_arrivals(spark, args, args.output)))
+    arrivals = scrapes.sightings(scrapes.parse_files(scrapes.opened(_arrivals(spark, args, args.output))))
     listings.score_sightings(arrivals, model, city, args.output, settings.enrichment, args.every).awaitTermination()
 
 

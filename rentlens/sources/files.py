@@ -23,10 +23,10 @@ _OPENING_BYTES = 64 << 10
 _ARROW_BATCH_BYTES = 16 << 20
 
 
-def reading_tasks(listing: DataFrame) -> int:
-    """How many tasks should share the reading of the listed files."""
-    work = 0 if listing.isStreaming else listing.agg(F.sum(F.col("length") + _OPENING_BYTES)).first()[0] or 0
-    return max(listing.sparkSession.sparkContext.defaultParallelism, work // _TASK_BYTES)
+def measure(listing: DataFrame) -> tuple[int, int]:
+    """How many tasks should share the reading of the listed files, and the length of the largest."""
+    work, largest = listing.agg(F.sum(F.col("length") + _OPENING_BYTES), F.max("length")).first()
+    return max(listing.sparkSession.sparkContext.defaultParallelism, (work or 0) // _TASK_BYTES), largest or 0
 
 
 def whole_file(entry: dict) -> bytes | None:
@@ -56,14 +56,15 @@ def with_bytes(rows: DataFrame, kept: Sequence[str], fetch: Callable[[dict], byt
     return rows.mapInArrow(read, f"{rows.select(*kept).schema.toDDL()}, file_bytes binary")
 
 
-def contents(listing: DataFrame) -> DataFrame:
+def contents(listing: DataFrame, tasks: int) -> DataFrame:
     """`file_name` and `file_bytes` of a listing, or of a stream of one. The bytes of a file that has gone are null."""
-    return with_bytes(listing.repartition(reading_tasks(listing), "path"), ["file_name"], whole_file)
+    return with_bytes(listing.repartition(tasks, "path"), ["file_name"], whole_file)
 
 
 def read_files(spark: SparkSession, path: str, pattern: str = "*", recursive: bool = True) -> DataFrame:
     """`file_name`, relative to `path`, and `file_bytes` of each file that matches `pattern`."""
-    return contents(list_files(spark, path, pattern, recursive=recursive))
+    listing = list_files(spark, path, pattern, recursive=recursive)
+    return contents(listing, measure(listing)[0])
 
 
 def stream_reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:

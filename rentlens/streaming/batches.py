@@ -5,6 +5,7 @@ and the next start resumes from its saved progress.
 """
 
 import json
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, progress: str, interval
     # Spark cannot merge the partitions of a stream with state, and its default of 200 overwhelms one machine.
     few_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with default_settings(spark, _STATE_SETTINGS | _CATCH_UP | (few_partitions if runs_in_one_process(spark) else {})):
-        return writer.option("checkpointLocation", progress).start()
+        query = writer.option("checkpointLocation", progress).start()
+        # The stream's own thread reads some of the settings from this session, and must be past that.
+        while query.isActive and query.status["message"].startswith("Initializing"):
+            time.sleep(0.01)
+    return query
 
 
 def for_each_batch(

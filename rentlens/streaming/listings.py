@@ -24,10 +24,10 @@ def file_reports(spark: SparkSession, landing: str) -> KeyedTable:
 
 
 def ingest_files(arrivals: DataFrame, landing: str, interval: str | None = None) -> StreamingQuery:
-    """Upsert a stream of scrape files, such as a drop folder's, into the landing table, and report the bad ones."""
+    """Upsert a stream of scrape files, or of their listing, into the landing table, and report the bad ones."""
 
     def load(files: DataFrame, batch: BatchId) -> None:
-        with cached(scrapes.parse_files(files)) as parsed:
+        with cached(scrapes.parse_files(scrapes.opened(files))) as parsed:
             report = scrapes.file_report(parsed)
             file_reports(files.sparkSession, landing).upsert(report, batch=batch)
             log_problems(scrapes.problems(report))

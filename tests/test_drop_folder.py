@@ -45,7 +45,7 @@ def test_a_tree_is_listed_by_tasks_and_no_plan_holds_it(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     found = list_files(spark, str(tmp_path), "*.json")
     assert tuples(found, "file_name", "path", "length") == [(x, f"file:{tmp_path}/{x}", 10) for x in sorted(names[:-1])]
-    assert "LocalTableScan" not in physical_plan(files.contents(found))
+    assert "LocalTableScan" not in physical_plan(files.contents(found, 2))
     top = list_files(spark, str(tmp_path), "*.json", recursive=False)
     assert top.count() == 50 and top.selectExpr("spark_partition_id()").distinct().count() > 1
     assert tuples(list_files(spark, str(tmp_path / "g/h.txt"), "*"), "file_name") == [("h.txt",)]

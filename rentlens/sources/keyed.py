@@ -58,7 +58,7 @@ class KeyedTable:
         return self._rows_of(version, self._distinct_keys(wanted)).drop(_LOAD)
 
     def upsert(self, rows: DataFrame, *, batch: tuple[str, int] | None = None) -> None:
-        """Apply a load wholly or not at all.
+        """Apply a load wholly or not at all. One without rows, as from an idle stream, leaves no folder.
 
         `batch` is a stream's name and batch number. A batch that was applied before is skipped.
         """
@@ -116,6 +116,8 @@ class KeyedTable:
         buckets = {name: layout for name in folders if (layout := previous.note.get("buckets", {}).get(name))}
         # Counting reads the keys alone, and spares a large load from being written once more to divide it.
         folder, size = tables.new_folder(), rows.count()
+        if previous and not size:
+            return
         location = f"{self.path}/{folder}"
         if size <= self.bucket_rows:
             rows.write.parquet(location)

@@ -58,9 +58,9 @@ class KeyedTable:
         return self._rows_of(version, self._distinct_keys(wanted)).drop(_LOAD)
 
     def upsert(self, rows: DataFrame, *, batch: tuple[str, int] | None = None) -> None:
-        """Apply a load wholly or not at all. One without rows, as from an idle stream, leaves no folder.
+        """Apply a load wholly or not at all.
 
-        `batch` is a stream's name and batch number. A batch that was applied before is skipped.
+        `batch` is a stream's name and batch number. A batch that was applied before is skipped, and so is an empty one.
         """
         version = tables.current_version(self.spark, self.path)
         batches = dict(version.note["batches"]) if version else {}
@@ -73,7 +73,7 @@ class KeyedTable:
         kept = self._folders_to_keep(version) if version else 0
         if version:
             load = self._stored(version, slice(kept, None)).unionByName(load)
-        self._write(version, self._winners(load), kept, batches)
+        self._write(version, self._winners(load), kept, batches, unless_empty=bool(version and batch))
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).alias(_BUCKET)
@@ -111,12 +111,14 @@ class KeyedTable:
             return 0
         return 1 if len(pending) >= MAX_PENDING_LOADS else len(version.folders)
 
-    def _write(self, previous: Version | None, rows: DataFrame, kept: int, batches: dict[str, int]) -> None:
+    def _write(
+        self, previous: Version | None, rows: DataFrame, kept: int, batches: dict[str, int], unless_empty: bool = False
+    ) -> None:
         folders, sizes = (previous.folders[:kept], previous.note["rows"][:kept]) if kept else ([], [])
         buckets = {name: layout for name in folders if (layout := previous.note.get("buckets", {}).get(name))}
         # Counting reads the keys alone, and spares a large load from being written once more to divide it.
         folder, size = tables.new_folder(), rows.count()
-        if previous and not size:
+        if unless_empty and not size:
             return
         location = f"{self.path}/{folder}"
         if size <= self.bucket_rows:

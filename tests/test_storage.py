@@ -168,5 +168,5 @@ def test_looking_up_a_few_keys_reads_a_few_buckets(spark, tmp_path):
     assert len(found.inputFiles()) <= 6 < 32 <= len(table.read().inputFiles())
     assert tuples(table.read().groupBy("value").count()) == [("new", 200), ("old", 1990)]
     assert tables.unused_locations(spark, str(tmp_path)) == []
-    table.upsert(found.limit(0))
+    table.upsert(found.limit(0), batch=("idle", 0))
     assert tables.current_version(spark, str(tmp_path)).number == 2

@@ -4,7 +4,7 @@ A Spark row per suffix or n-gram would cost several times its content. Numbers a
 that high bytes, which are much alike within a message, compress well.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ def packed(columns: Sequence[np.ndarray], widths: Sequence[int]) -> bytes:
     return _planes(columns, widths).tobytes()
 
 
-def unpacked(payloads: pa.Array | pa.ChunkedArray, widths: Sequence[int]) -> tuple[list[np.ndarray], np.ndarray]:
+def unpacked(payloads: Iterable[pa.BinaryScalar], widths: Sequence[int]) -> tuple[list[np.ndarray], np.ndarray]:
     """The columns of some payloads, one after the other, and how many rows each payload has."""
     parts = [np.frombuffer(payload.as_buffer(), np.uint8).reshape(sum(widths), -1) for payload in payloads]
     planes, columns = np.concatenate([np.empty((sum(widths), 0), np.uint8), *parts], axis=1), []

@@ -1,14 +1,14 @@
 """Upserts into a Parquet table that holds one row per key."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentlens.operators.dedupe import first_per_key, last_per_key
-from rentlens.operators.lookups import lookup_side
+from rentlens.operators.lookups import Lookup, lookup_side
 from rentlens.sources import storage, tables
 from rentlens.sources.tables import Version
 
@@ -43,19 +43,20 @@ class KeyedTable:
             self._write(None, rows.withColumn(_LOAD, F.lit(0)), kept=0, batches={})
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current row of every key. The base's values are read once, and never ranked."""
         version = tables.published_version(self.spark, self.path)
         base, pending = self._stored(version, slice(1)), self._stored(version, slice(1, None))
         if len(version.folders) == 1:
             return base.drop(_LOAD)
-        touched = self._distinct_keys(pending)
-        untouched = base.join(touched, list(self.keys), "left_anti")
-        return untouched.unionByName(self._rows_of(version, touched)).select(base.columns).drop(_LOAD)
+        changed, keys = self._changed_keys(version), list(self.keys)
+        fresh = self._winners(pending.join(changed, keys, "left_semi"))
+        return base.join(changed, keys, "left_anti").unionByName(fresh).select(base.columns).drop(_LOAD)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `wanted`."""
         version = tables.published_version(self.spark, self.path)
-        return self._rows_of(version, self._distinct_keys(wanted)).drop(_LOAD)
+        keys = lookup_side(wanted.select(*self.keys).distinct())
+        return self._winners(self._rows_of(version, slice(None), keys)).drop(_LOAD)
 
     def upsert(self, rows: DataFrame, *, batch: tuple[str, int] | None = None) -> None:
         """Apply a load wholly or not at all.
@@ -90,15 +91,23 @@ class KeyedTable:
             places += [f"{self.path}/{folder}/{_BUCKET}={bucket}" for bucket in read]
         return self.spark.read.schema(StructType.fromJson(version.note["schema"])).parquet(*places)
 
-    def _distinct_keys(self, rows: DataFrame) -> DataFrame:
-        return lookup_side(rows.select(*self.keys).distinct())
-
-    def _rows_of(self, version: Version, keys: DataFrame) -> DataFrame:
+    def _changed_keys(self, version: Version) -> DataFrame:
+        """The keys whose current row is a pending one, as a side for joins. Their `order` alone decides this."""
+        ranking, pending = [*self.keys, *self.order, _LOAD], self._stored(version, slice(1, None))
+        touched = Lookup.of(pending.select(*self.keys).distinct())
+        if not self.order and not self.keep_first:
+            return touched.side
+        holders = self._rows_of(version, slice(1), touched.side).select(*ranking, F.lit(False).alias("_pending"))
+        winners = self._winners(holders.union(pending.select(*ranking, F.lit(True))))
+        # These are some of the touched keys, so the size measured for those bounds them too.
+        return replace(touched, rows=winners.where("_pending").select(*self.keys)).side
+
+    def _rows_of(self, version: Version, folders: slice, keys: DataFrame) -> DataFrame:
         wanted = None
         if version.note.get("buckets"):
             as_stored = keys.to(self._stored(version, slice(0)).select(*self.keys).schema)
             wanted = [bucket for (bucket,) in as_stored.select(self._bucket(MAX_BUCKETS)).distinct().collect()]
-        return self._winners(self._stored(version, slice(None), wanted).join(keys, list(self.keys), "left_semi"))
+        return self._stored(version, folders, wanted).join(keys, list(self.keys), "left_semi")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         pick = first_per_key if self.keep_first else last_per_key

@@ -1,5 +1,6 @@
 """Published tables, keyed tables and the database sink."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -8,14 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from rentlens.operators.lookups import small_table
+from rentlens.operators.lookups import BROADCAST_LIMIT_SETTING, small_table
 from rentlens.plans.ingest import LandingTable
 from rentlens.session import checkpointed, scratch_path, shared_folder
 from rentlens.sources import keyed, tables
 from rentlens.sources.database import DatabaseTable, embedded_database_url
 from rentlens.sources.json_records import read_json_records, write_json_records
 from rentlens.sources.keyed import KeyedTable
-from tests.support import sighting, sightings, tuples
+from tests.support import configured, physical_plan, sighting, sightings, tuples
 
 FAILURES = (Py4JJavaError, PySparkException)
 
@@ -83,6 +84,22 @@ def test_upserts_equal_a_dictionary_through_pending_loads_and_rewrites(spark, tm
     assert tuples(table.read_keys(_load(spark, (8, 0, 0.0), (77, 0, 0.0)))) == [expected[8]]
 
 
+@pytest.mark.parametrize("broadcast_limit", [1 << 20, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize(
+    ("order", "keep_first", "prices"),
+    [(["turn"], False, [1, 2, 2, 1, 2]), (["turn"], True, [2, 1, 1, 1, 2]), ([], True, [1, 1, 1, 1, 2])],
+    ids=["last by turn", "first by turn", "first load"],
+)
+def test_reading_fetches_each_value_once(spark, tmp_path, order, keep_first, prices, broadcast_limit):
+    table = KeyedTable(spark, str(tmp_path), ["id"], order, keep_first)
+    table.create(_load(spark, *[(key, 5, 1.0) for key in range(4)]).coalesce(1))
+    table.upsert(_load(spark, (0, None, 2.0), (1, 5, 2.0), (2, 6, 2.0), (4, 0, 2.0)))
+    with configured(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        current = table.read()
+    assert len(re.findall(r"ReadSchema: struct<[^>]*price", physical_plan(current))) == 2
+    assert tuples(current, "id", "price") == list(enumerate(prices))
+
+
 def test_many_small_loads_are_folded_without_rewriting_the_base(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_PENDING_LOADS", 2)
     table = KeyedTable(spark, str(tmp_path), ["id"])

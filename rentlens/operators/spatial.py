@@ -8,7 +8,7 @@ however detailed the shape, and a point meets each shape once, so nothing has to
 Each shape has the tile size that suits it, out of a few. A point is looked up once per size.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,6 +63,8 @@ class TiledLayer:
         holds, columns = F.expr(_SHAPE_HOLDS_POINT), [*points.columns, *self.attributes]
         if how == "inner" or len(self.tile_sizes) == 1:
             return self.tiles.join(_located(points, x, y, self.tile_sizes), _POINT_TILE, how, holds).select(columns)
+        if self.tiles.is_small:
+            return self._left_join_in_one_scan(points, x, y).select(columns)
 
         def outside(rest: DataFrame, size: float) -> DataFrame:
             return self.tiles.join(_located(rest, x, y, [size]), _POINT_TILE, "left_anti", holds).select(points.columns)
@@ -70,6 +72,20 @@ class TiledLayer:
         unmatched = reduce(outside, self.tile_sizes, points)
         return self.join(points, "inner", x, y).unionByName(unmatched, allowMissingColumns=True)
 
+    def _left_join_in_one_scan(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        """Give each point a row per tile size and a spare one, which any shape that holds the point removes.
+
+        All rows pass through every join, which is free only while the tiles are broadcast.
+        """
+        holds, is_spare = F.expr(_SHAPE_HOLDS_POINT), F.col("_own_size").isNull()
+        rows = points.withColumn("_own_size", F.explode(F.lit([*self.tile_sizes, None])))
+        for size in self.tile_sizes:
+            spares = _in_tiles_of(F.when(is_spare, size), rows, x, y)
+            rows = self.tiles.join(spares, _POINT_TILE, "left_anti", holds).select(rows.columns)
+        marked = replace(self.tiles, rows=self.tiles.rows.withColumn("_held", F.lit(True)))
+        joined = marked.join(_in_tiles_of(F.col("_own_size"), rows, x, y), _POINT_TILE, "left", holds)
+        return joined.where(is_spare | F.col("_held"))
+
     def count_points(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """The attributes of each shape that holds points, and their number as `points`.
 
@@ -106,7 +122,11 @@ class TiledLayer:
 
 
 def _located(points: DataFrame, x: str, y: str, sizes: list[float]) -> DataFrame:
-    sized = points.withColumn("_scale", F.explode(F.lit(sizes)) if len(sizes) > 1 else F.lit(sizes[0]))
+    return _in_tiles_of(F.explode(F.lit(sizes)) if len(sizes) > 1 else F.lit(sizes[0]), points, x, y)
+
+
+def _in_tiles_of(size: Column, points: DataFrame, x: str, y: str) -> DataFrame:
+    sized = points.withColumn("_scale", size)
     return derive(sized, {"_x": x, "_y": y, "_column": f"floor({x} / _scale)", "_row": f"floor({y} / _scale)"})
 
 

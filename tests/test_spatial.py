@@ -204,3 +204,18 @@ def test_listings_per_file_shape_equal_brute_force(spark, tables, duck):
     expected = sorted((one["file_name"], one["number"], count(one["polygons"])) for one in features if one["polygons"])
     assert any(listings for *_, listings in expected)
     assert tuples(geography.listings_per_file_shape(spark, tables)) == expected
+
+
+@pytest.mark.parametrize("broadcast_limit", [1 << 26, 0], ids=["broadcast", "shuffled"])
+def test_a_left_join_to_shapes_of_very_different_sizes_keeps_each_point(spark, tmp_path, broadcast_limit):
+    areas = {"region": [[box(0, 0, 900, 900)]], "plot": [[box(1, 1, 2, 2)]], "islet": [[box(-3, -3, -2, -2)]]}
+    places = [(1, 1.5, 1.5), (2, 500.0, 9.0), (3, -2.0, -2.5), (4, -9.0, 1.0), (4, -9.0, 1.0), (5, None, 1.0)]
+    small_table(spark, places, "id int, longitude double, latitude double").write.parquet(f"{tmp_path}/points")
+    with configured(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        tiled = tile_layer(layer(spark, areas))
+    joined = tiled.join(spark.read.parquet(f"{tmp_path}/points"), "left").fillna({"name": "none"})
+    assert len(tiled.tile_sizes) > 1
+    if broadcast_limit:
+        assert physical_plan(joined).count("FileScan parquet") == 1
+    held = [(1, "plot"), (1, "region"), (2, "region"), (3, "islet")]
+    assert tuples(joined, "id", "name") == [*held, (4, "none"), (4, "none"), (5, "none")]

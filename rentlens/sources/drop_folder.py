@@ -1,8 +1,8 @@
 """A streaming source for the files that arrive in a folder or below it, whatever their names, sizes and ages.
 
-An offset is the number of a sweep. In a sweep, each of some tasks lists its share of the top-level names and all
-below them, and leaves out what its part of a ledger holds. It enters the rest there before passing it on, so a
-retried task or a replayed batch gives the same files again. The application itself only ever looks at the
+An offset is the number of a sweep. In a sweep, each of some tasks lists its share of the names on the upper levels
+and all below them, and leaves out what its part of a ledger holds. It enters the rest there before passing it on,
+so a retried task or a replayed batch gives the same files again. The application itself only ever looks at the
 modification time of the folder, to see whether a sweep is due.
 """
 
@@ -77,6 +77,7 @@ class _Sweeper(DataSourceStreamReader):
     def __init__(self, options: Mapping[str, str]):
         self._root, self._pattern, self._ledger = options["folder"], options["pattern"], options["ledger"]
         self._shares, self._rescan_seconds = int(options["shares"]), float(options["rescanSeconds"])
+        self._shared_levels = int(options.get("sharedLevels", 0))
         self._share_bytes = float(options.get("batchBytes") or math.inf) / self._shares
         self._offered = self._planned = self._folder_time = 0
 
@@ -96,7 +97,7 @@ class _Sweeper(DataSourceStreamReader):
         return [_Share(number, start["sweep"], end["sweep"]) for number in range(self._shares)]
 
     def read(self, partition: _Share) -> Iterator[pa.RecordBatch]:
-        ledger, sweep = _Ledger(f"{self._ledger}/share-{partition.number}-of-{self._shares}"), partition.sweep
+        ledger, sweep = self._ledger_of(partition.number), partition.sweep
         if sweep == partition.previous_sweep:
             return iter(())
         if (page := ledger.page(sweep)) is None:
@@ -108,11 +109,17 @@ class _Sweeper(DataSourceStreamReader):
         own = page.filter(pc.equal(page["sweep"], sweep)).drop_columns("sweep")
         return iter(own.replace_schema_metadata().to_batches())
 
+    def _ledger_of(self, share: int) -> _Ledger:
+        """Each way of dividing the names has ledgers of its own, since a share knows only the names that it got."""
+        levels = f"-to-level-{self._shared_levels}" if self._shared_levels else ""
+        return _Ledger(f"{self._ledger}/share-{share}-of-{self._shares}{levels}")
+
     def _unknown_files(self, prefix: str, share: int, known: set[str]) -> Iterator[Entry]:
         def is_wanted(name: str) -> bool:
-            return name not in known and (bool(prefix) or is_in_share(name, share, self._shares))
+            return name not in known and (level > self._shared_levels or is_in_share(name, share, self._shares))
 
-        for entry in entries(self._root, prefix, is_wanted):
+        level = prefix.count("/")
+        for entry in entries(self._root, prefix, is_wanted, all_folders=level < self._shared_levels):
             if entry.length is None:
                 yield from self._unknown_files(entry.file_name, share, known)
             elif entry.matches([self._pattern]):
@@ -156,6 +163,7 @@ def watch_files(
     shares: int = SHARES,
     rescan_seconds: float = RESCAN_SECONDS,
     batch_bytes: int | None = None,
+    shared_levels: int = 0,
 ) -> DataFrame:
     """A stream with one row of `listing.list_files` for each name that appears under `folder` and matches `pattern`.
 
@@ -166,9 +174,14 @@ def watch_files(
     Each of the `shares` tasks holds its own known names in memory, so take one per million files or so. If their
     number is changed, all files arrive once more. `batch_bytes` lets a running stream work off a backlog in
     batches of about that size. Leave it out for a stream that is to catch up and stop, which sweeps only once.
+
+    A subfolder falls to one task as a whole. Where one may hold much of the traffic, as with a folder per portal or
+    per day, let all tasks enter the subfolders of the first `shared_levels` levels and divide what lies in them.
+    Each task then reads all names on those levels. Changing this also makes all files arrive once more.
     """
     storage.require(spark, folder)
     spark.dataSource.register(DropFolderSource)
     places = {"folder": storage.qualified(spark, folder), "ledger": storage.qualified(spark, ledger)}
-    limits = {"shares": shares, "rescanSeconds": rescan_seconds, "batchBytes": batch_bytes or ""}
-    return spark.readStream.format(DropFolderSource.name()).load(pattern=pattern, **places, **limits)
+    division = {"shares": shares, "sharedLevels": shared_levels}
+    limits = {"rescanSeconds": rescan_seconds, "batchBytes": batch_bytes or ""}
+    return spark.readStream.format(DropFolderSource.name()).load(pattern=pattern, **places, **division, **limits)

@@ -82,6 +82,22 @@ def test_each_file_comes_once_and_a_replay_gives_its_own_files_only(tmp_path):
     assert [source.sweep(), source.sweep()] == [["old/deep/e.json"], []]
 
 
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["mounted", "object store"])
+@pytest.mark.parametrize(("crowded", "levels"), [("portal", 1), ("portal/monday", 2)])
+def test_all_shares_divide_a_crowded_subfolder(tmp_path, monkeypatch, crowded, levels, is_mounted):
+    if not is_mounted:
+        store = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
+        monkeypatch.setattr(storage, "arrow_location", lambda path: (store, path.removeprefix("file:/")))
+    source = Source(tmp_path, shares=4, sharedLevels=levels)
+    names = [*(f"{crowded}/{at}.json" for at in range(200)), "top.json", "a/b.json", f"{crowded}/c/d/e.json"]
+    drop(tmp_path / "drop", *names)
+    assert source.sweep() == sorted(names)
+    loads = [sum(map(len, source.reader.read(share))) for share in source.reader.partitions(*source.offsets)]
+    assert max(loads) <= 70
+    drop(tmp_path / "drop", f"{crowded}/7.json", f"{crowded}/late.json")
+    assert [source.sweep(), source.sweep()] == [[f"{crowded}/late.json"], []]
+
+
 def test_the_files_of_a_batch_that_nobody_read_come_with_the_next(tmp_path):
     source = Source(tmp_path)
     drop(tmp_path / "drop", "a.json")
@@ -108,12 +124,14 @@ def test_a_sweep_reads_few_pages_of_a_long_ledger(tmp_path):
     assert len(pages) <= 8 and sum(map(len, pages.values())) == 100
 
 
-def test_a_running_stream_finds_new_files_by_itself_and_a_restart_repeats_none(spark, tmp_path):
+@pytest.mark.parametrize("levels", [0, 1])
+def test_a_running_stream_finds_new_files_by_itself_and_a_restart_repeats_none(spark, tmp_path, levels):
     folder, seen = tmp_path / "drop", []
     folder.mkdir()
 
     def start(interval: str | None):
-        arrivals = watch_files(spark, str(folder), "*.json", str(tmp_path / "ledger"), shares=2, rescan_seconds=1)
+        options = {"shares": 2, "rescan_seconds": 1, "shared_levels": levels}
+        arrivals = watch_files(spark, str(folder), "*.json", str(tmp_path / "ledger"), **options)
         return for_each_batch(arrivals, lambda rows, _: seen.extend(rows.collect()), f"{tmp_path}/progress", interval)
 
     running = start("100 milliseconds")

@@ -5,18 +5,17 @@ have equal anchors, so a window whose anchor no other document has is in no othe
 windows mostly share their anchor, which makes this test cheap. It decides nothing about the windows that pass.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rentlens.llm.arrays import find, merge_intervals, owners, run_heads
+from rentlens.llm.arrays import merge_intervals, run_heads
 from rentlens.llm.difference_cover import sort_rows
+from rentlens.llm.exchange import Exchange, Questions, answers_in, answers_of
 from rentlens.llm.hashing import eight_bytes_at, scramble
-from rentlens.llm.messages import MESSAGES, addressed, replies, unpacked
-from rentlens.llm.text_blocks import BLOCKS, Block, in_blocks, single_rows
+from rentlens.llm.text_blocks import BLOCKS, Block, in_blocks
 from rentlens.sources.scratch import ScratchTable
 
 # About every sixth byte starts an anchor, so a task can take this many times the text that it could sort.
@@ -53,43 +52,41 @@ def _anchor_runs(block: Block, width: int, buckets: int) -> tuple[np.ndarray, np
     return anchors % (buckets << _SENT_BITS), begins, ends
 
 
-def _shared_anchors(inbox: pa.Table) -> pa.Table:
-    """Tell each block which of its anchors another block has too, or it has in two documents itself."""
-    [flagged], sizes = unpacked(inbox["payload"], [4])
-    anchors, shared = flagged >> 1, flagged & 1 == 1
-    order, differs = sort_rows([anchors])
+def _shared_anchors(keys: list[np.ndarray]) -> tuple[np.ndarray, int]:
+    """Which anchors of a bucket lie in two blocks, or in two documents of one, and how many different ones it has."""
+    [flagged] = keys
+    shared, (order, differs) = flagged & 1 == 1, sort_rows([flagged >> 1])
     shared[order[~(differs & np.roll(differs, -1))]] = True
-    return replies(inbox, np.bincount(owners(sizes)[shared], minlength=len(sizes)), [anchors[shared]], [4])
+    return shared, np.count_nonzero(differs)
 
 
-def possible_repeats(texts: DataFrame, width: int, block_bytes: int) -> ScratchTable:
+def possible_repeats(texts: DataFrame, width: int, block_bytes: int, fan_out: int) -> ScratchTable:
     """`BLOCKS` of excerpts that hold every window of `width` bytes which two ids of `texts` share."""
     whole = ScratchTable(in_blocks(texts, width, _BLOCK_FACTOR * block_bytes, block_bytes // 2), "text-blocks")
     buckets = max(1, whole.rows.count())
 
-    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in map(Block.of, single_rows(batches)):
-            anchors, begins, _ = _anchor_runs(block, width, buckets)
-            order, differs = sort_rows([anchors])
-            ids = np.repeat(block.ids, np.diff(np.searchsorted(begins, block.offsets))).take(order)
-            firsts = np.flatnonzero(differs)
-            distinct = anchors[order[firsts]]
-            flagged = distinct << 1 | (np.minimum.reduceat(ids, firsts) < np.maximum.reduceat(ids, firsts))
-            yield from addressed(block.number, distinct >> _SENT_BITS, [flagged], [4]).to_batches()
+    def announce(row: pa.RecordBatch) -> Questions:
+        block = Block.of(row)
+        anchors, begins, _ = _anchor_runs(block, width, buckets)
+        order, differs = sort_rows([anchors])
+        ids = np.repeat(block.ids, np.diff(np.searchsorted(begins, block.offsets))).take(order)
+        firsts = np.flatnonzero(differs)
+        distinct = anchors[order[firsts]]
+        flagged = distinct << 1 | (np.minimum.reduceat(ids, firsts) < np.maximum.reduceat(ids, firsts))
+        return Questions(block.number, distinct >> _SENT_BITS, [flagged])
 
     def excerpt(row: pa.Table, inbox: pa.Table) -> pa.Table:
-        block, ([low_bits], sizes) = Block.of(row), unpacked(inbox["payload"], [4])
-        shared = np.repeat(inbox["sender"].to_numpy().astype(np.uint64), sizes) << _SENT_BITS | low_bits
+        block, is_shared = Block.of(row), answers_of(inbox, 1).astype(bool)
         anchors, begins, ends = _anchor_runs(block, width, buckets)
-        order, _ = sort_rows([anchors])
-        passing = np.sort(order[find(np.sort(shared), anchors.take(order)) >= 0])
+        order, differs = sort_rows([anchors])
+        passing = np.sort(order[is_shared[np.cumsum(differs) - 1]])
         regions = merge_intervals(begins[passing], ends[passing])
         rows = [part.row() for part in block.excerpts(*regions, block_bytes, count(block.number * _EXCERPTS_PER_BLOCK))]
         return pa.Table.from_batches(rows) if rows else row.slice(0, 0)
 
-    announced = whole.rows.mapInArrow(announce, MESSAGES).groupBy("receiver")
-    answers = ScratchTable(announced.applyInArrow(_shared_anchors, MESSAGES), "shared-anchors")
-    together = whole.rows.groupBy("block").cogroup(answers.rows.groupBy("receiver"))
+    exchange = Exchange(range(buckets), key_widths=[4], answer_width=1, fan_out=fan_out)
+    answers = ScratchTable(exchange.run(whole.rows, announce, _shared_anchors), "shared-anchors")
+    together = whole.rows.groupBy("block").cogroup(answers_in(answers.rows).groupBy("receiver"))
     excerpts = ScratchTable(together.applyInArrow(excerpt, BLOCKS), "excerpts")
     whole.discard()
     answers.discard()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rentlens.llm import spans
 from rentlens.llm.anchors import possible_repeats
+from rentlens.llm.exchange import FAN_OUT
 from rentlens.llm.frames import BOX, boxed, ordering_id, stored, with_group_summary
 from rentlens.llm.suffix_sort import repeated_spans
 from rentlens.operators.lookups import lookup_side
@@ -29,7 +30,9 @@ def _later_copies(texts: DataFrame, width: int) -> DataFrame:
     return stored(grouped.where("id > first").select(*_TEXT, F.lit(0).alias("start"), "end"), "copies")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Cut out every byte within a string of `min_bytes` that a document with a smaller `doc_id` holds too.
 
     Adds or replaces `removed`, the maximal runs of such bytes in the UTF-8 text, and `kept_bytes`, the rest of it.
@@ -37,7 +40,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, block_byt
 
     A null text is empty, and a text shorter than `min_bytes` stays whole. Rows with one id are all returned and
     take nothing from each other. A null id comes after all others. `block_bytes` is about the number of suffixes
-    that a task holds at once, also of a longer text, and does not affect the result. An empty table stays empty.
+    that a task holds at once, also of a longer text, and `fan_out` the most shuffle rows that they are sent in.
+    Neither affects the result. An empty table stays empty.
     """
     if min_bytes < 2:
         raise ValueError("A repeat must have at least two bytes.")
@@ -45,8 +49,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, block_byt
     texts = keyed.select(*_TEXT, "text")
     copies = _later_copies(texts, min_bytes)
     distinct = texts.join(lookup_side(copies.select(_TEXT)), _TEXT, "left_anti")
-    excerpts = possible_repeats(distinct, min_bytes, block_bytes)
-    found = repeated_spans(excerpts, min_bytes, block_bytes // _BUCKETS_PER_BLOCK)
+    excerpts = possible_repeats(distinct, min_bytes, block_bytes, fan_out)
+    found = repeated_spans(excerpts, min_bytes, block_bytes // _BUCKETS_PER_BLOCK, fan_out)
 
     listed = F.collect_set(spans.span(F.col("start"), F.col("end"))).alias("removed")
     by_text = found.union(copies).groupBy(_TEXT).agg(listed).withColumn("removed", spans.merged(F.col("removed")))

@@ -2,7 +2,7 @@
 
 Every sort of the difference-cover recursion is a sample sort. Blocks send the keys of their windows to buckets,
 which are ranges of the suffix array. Each bucket is sorted in one task and answers in the order in which it was
-asked, so no positions travel. Every step is stored, and is removed once the next one is.
+asked, through an `Exchange`. Every step is stored, and is removed once the next one is.
 """
 
 import math
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from rentlens.llm.arrays import byte_strings, merge_intervals, offsets_of
 from rentlens.llm.difference_cover import Windows
+from rentlens.llm.exchange import Answer, Exchange, Questions, answers_in, answers_of, group_sizes, tallies_in
 from rentlens.llm.hashing import eight_bytes_at
-from rentlens.llm.messages import MESSAGES, addressed, bytes_for, packed, replies, unpacked
+from rentlens.llm.messages import bytes_for, packed, unpacked
 from rentlens.llm.text_blocks import Block, single_rows
 from rentlens.sources.scratch import ScratchTable
 
@@ -101,7 +102,7 @@ def _splitters(blocks: DataFrame, width: int, bytes_per_bucket: int) -> np.ndarr
 class _Sorter:
     """The blocks with the names found so far, and the sorts that add to them."""
 
-    def __init__(self, blocks: ScratchTable, width: int, bucket_bytes: int):
+    def __init__(self, blocks: ScratchTable, width: int, bucket_bytes: int, fan_out: int):
         context = blocks.rows.sparkSession.sparkContext
         pieces = blocks.rows.select(F.inline(F.arrays_zip("ids", "sizes")))
         size, self.first_id, last_id = (x or 0 for x in pieces.agg(F.sum("sizes"), F.min("ids"), F.max("ids")).first())
@@ -109,19 +110,20 @@ class _Sorter:
         splitters = _splitters(blocks.rows, width, bucket_bytes)
         self.blocks, self.splitters, self.buckets = blocks, context.broadcast(splitters), range(len(splitters) + 1)
         self.name_bytes, self.id_bytes = bytes_for(size), bytes_for(last_id - self.first_id)
-        self.least_wave = 2 * context.defaultParallelism
+        self.least_wave, self.fan_out = 2 * context.defaultParallelism, fan_out
 
     def _waves(self, windows: Windows, key_bytes: int) -> list[range]:
-        count = math.ceil((2 / 3) ** windows.sampled * key_bytes / MAX_KEY_BYTES_PER_BYTE)
+        hops = len(group_sizes(len(self.buckets), self.fan_out))
+        count = math.ceil((2 / 3) ** windows.sampled * hops * key_bytes / MAX_KEY_BYTES_PER_BYTE)
         size = max(math.ceil(len(self.buckets) / count), self.least_wave)
         return [self.buckets[first : first + size] for first in self.buckets[::size]]
 
-    def _ask(self, windows: Windows, answer: Callable[[pa.Table], pa.Table], schema: str, ids: bool) -> ScratchTable:
+    def _ask(self, windows: Windows, answer: Answer, answer_width: int, ids: bool) -> ScratchTable:
         """Send the keys of the windows, and their `ids` if wanted, to the buckets, and store what those answer."""
         splitters, name_bytes, first_id = self.splitters, self.name_bytes, self.first_id
         widths = windows.key_widths(name_bytes) + [self.id_bytes] * ids
 
-        def requests(row: pa.RecordBatch, wave: range) -> pa.Table:
+        def questions(row: pa.RecordBatch, wave: range) -> Questions:
             def names_of(named: Windows) -> np.ndarray:
                 [names], _ = unpacked(row[named.column], [name_bytes])
                 by_position = np.zeros(len(block.data), names.dtype)
@@ -132,13 +134,11 @@ class _Sorter:
             route = _route(block, windows, splitters.value, wave)
             owners = [np.repeat(block.ids - first_id, block.sizes)[route.sent]] if ids else []
             keys = windows.keys(block, route.sent, names_of, name_bytes)
-            return addressed(block.number, route.buckets, keys + owners, widths)
+            return Questions(block.number, route.buckets, keys + owners)
 
         def answers(wave: range) -> DataFrame:
-            def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                return (batch for row in single_rows(batches) for batch in requests(row, wave).to_batches())
-
-            return self.blocks.rows.mapInArrow(send, MESSAGES).groupBy("receiver").applyInArrow(answer, schema)
+            exchange = Exchange(wave, widths, answer_width, self.fan_out)
+            return exchange.run(self.blocks.rows, lambda row: questions(row, wave), answer)
 
         first, *later = self._waves(windows, sum(widths))
         answered = ScratchTable(answers(first), "suffix-answers")
@@ -151,10 +151,9 @@ class _Sorter:
         splitters, buckets = self.splitters, self.buckets
 
         def receive(row: pa.Table, inbox: pa.Table) -> pa.Table:
-            [values], _ = unpacked(inbox.sort_by("sender")["payload"], [width])
-            return use(row, _route(Block.of(row), windows, splitters.value, buckets), values)
+            return use(row, _route(Block.of(row), windows, splitters.value, buckets), answers_of(inbox, width))
 
-        together = self.blocks.rows.groupBy("block").cogroup(answered.rows.groupBy("receiver"))
+        together = self.blocks.rows.groupBy("block").cogroup(answers_in(answered.rows).groupBy("receiver"))
         before, self.blocks = self.blocks, ScratchTable(together.applyInArrow(receive, schema), "suffix-blocks")
         before.discard()
         answered.discard()
@@ -163,18 +162,14 @@ class _Sorter:
         """Give each window its rank among all distinct ones, and drop the names of the windows `spent`."""
         name_bytes = self.name_bytes
 
-        def rank(inbox: pa.Table) -> pa.Table:
-            keys, sizes = unpacked(inbox["payload"], windows.key_widths(name_bytes))
+        def rank(keys: list[np.ndarray]) -> tuple[np.ndarray, int]:
             order, differs = windows.sort(keys, name_bytes)
             ranks = np.empty_like(order)
             ranks[order] = np.cumsum(differs) - 1
-            distinct = np.full(len(sizes), differs.sum())
-            return replies(inbox, sizes, [ranks], [name_bytes]).append_column("names", [distinct])
+            return ranks, np.count_nonzero(differs)
 
-        answered = self._ask(windows, rank, f"{MESSAGES}, names long", ids=False)
-        counts = answered.rows.select("sender", "names").distinct().toArrow()
-        per_bucket = np.zeros(len(self.buckets), np.int64)
-        per_bucket[counts["sender"].to_numpy()] = counts["names"].to_numpy()
+        answered = self._ask(windows, rank, name_bytes, ids=False)
+        per_bucket = tallies_in(answered.rows, len(self.buckets))
         first_names = self.blocks.rows.sparkSession.sparkContext.broadcast(offsets_of(per_bucket))
         kept = self.blocks.rows.drop(*[done.column for done in spent if done]).schema
 
@@ -198,14 +193,14 @@ class _Sorter:
 
     def later_occurrences(self, windows: Windows) -> DataFrame:
         """Merge all suffixes, and mark in each run with equal windows those that are not in its first document."""
-        name_bytes, widths = self.name_bytes, [*windows.key_widths(self.name_bytes), self.id_bytes]
+        name_bytes = self.name_bytes
 
-        def judge(inbox: pa.Table) -> pa.Table:
-            (*keys, ids), sizes = unpacked(inbox["payload"], widths)
+        def judge(columns: list[np.ndarray]) -> tuple[np.ndarray, int]:
+            *keys, ids = columns
             order, differs = windows.sort(keys, name_bytes)
             ids, is_later = ids[order], np.empty(len(order), bool)
             is_later[order] = ids > np.minimum.reduceat(ids, np.flatnonzero(differs))[np.cumsum(differs) - 1]
-            return replies(inbox, sizes, [is_later], [1])
+            return is_later, np.count_nonzero(differs)
 
         def as_spans(row: pa.Table, route: _Route, is_later: np.ndarray) -> pa.Table:
             block, is_later = Block.of(row), is_later.astype(bool)
@@ -218,16 +213,16 @@ class _Sorter:
             ids, text_keys, starts = block.origins(begins)
             return pa.table({"id": ids, "text_key": text_keys, "start": starts, "end": starts + ends - begins})
 
-        answered = self._ask(windows, judge, MESSAGES, ids=True)
+        answered = self._ask(windows, judge, 1, ids=True)
         self._deliver(windows, answered, 1, as_spans, "id long, text_key long, start long, end long")
         return self.blocks.rows
 
 
-def repeated_spans(blocks: ScratchTable, width: int, bucket_bytes: int) -> DataFrame:
+def repeated_spans(blocks: ScratchTable, width: int, bucket_bytes: int, fan_out: int) -> DataFrame:
     """`id`, `text_key`, `start` and `end` of the spans covered by windows that a smaller id has too.
 
     Spans of one text may overlap. The table `blocks` is used up.
     """
-    sorter, windows = _Sorter(blocks, width, bucket_bytes), Windows.plan(width)
+    sorter, windows = _Sorter(blocks, width, bucket_bytes, fan_out), Windows.plan(width)
     sorter.rank_sample(windows)
     return sorter.later_occurrences(windows)

@@ -4,6 +4,7 @@ from itertools import groupby
 
 import pytest
 
+from rentlens.llm.exchange import FAN_OUT
 from rentlens.llm.repeats import remove_repeats
 from tests.llm.corpus import documents, in_order, prose, with_clashing_columns
 
@@ -33,10 +34,14 @@ def odd_corpus() -> list[tuple]:
     return rows + [(100 + at, f"{prose(100 + at, 5)} {passage[:80]}{at}") for at in range(40)]
 
 
-@pytest.mark.parametrize(("width", "block_bytes"), [(50, 1500), (11, 1 << 20)], ids=["small blocks", "short repeats"])
-def test_removed_bytes_equal_brute_force(spark, width, block_bytes):
+@pytest.mark.parametrize(
+    ("width", "block_bytes", "fan_out"),
+    [(50, 1500, FAN_OUT), (11, 1 << 20, FAN_OUT), (50, 3000, 4)],
+    ids=["small blocks", "short repeats", "through relays"],
+)
+def test_removed_bytes_equal_brute_force(spark, width, block_bytes, fan_out):
     docs = with_clashing_columns(documents(spark, odd_corpus()), "removed")
-    cut = remove_repeats(docs, width, block_bytes)
+    cut = remove_repeats(docs, width, block_bytes, fan_out)
     assert cut.columns == [*docs.columns, "kept_bytes"]
     assert in_order(cut.selectExpr("doc_id", "size(removed)", "kept_bytes")) == brute_force(odd_corpus(), width)
 

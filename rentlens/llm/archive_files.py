@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rentlens.llm.frames import stored
 from rentlens.sources.storage import arrow_location
 
 # What reading a damaged gzip stream raises. Failures of the storage are not among them, and fail the task.
@@ -108,5 +109,6 @@ def map_archives(archives: DataFrame, rows_of: Callable[[dict], Iterator[dict]],
 
     if "path" in archives.columns:
         # A listing is tiny but stands for much work, which Spark cannot see.
-        archives = archives.repartition(max(1, archives.count()))
+        listing = stored(archives, "archive-listing")
+        archives = listing.repartition(max(1, listing.count()))
     return archives.mapInArrow(run, schema)

@@ -14,12 +14,14 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm.html_blocks import Block, Cue, Element, read_blocks
+from rentlens.llm.html_blocks import Block, Cue, Element, container
 from rentlens.llm.ordinal import sigmoid
+from rentlens.llm.page_cues import read_page
 from rentlens.llm.words import with_text_columns
+from rentlens.sources.tables import read_document, write_document
 
 MAX_LABELLED_PAGES = 10_000
 # A tag that surely lies outside the content cancels this many words that surely lie inside.
@@ -33,6 +35,7 @@ _PRIOR = {
     "length": {"label": -0.5, "line": 0, "passage": 0.5},
     "ending": {"open": -0.5, "sentence": 0.5},
 }
+_FEATURES = [[name, *values] for name, values in _PRIOR.items()]
 _SHAPE = tuple(map(len, _PRIOR.values()))
 _MARKED, _CORE, _NAMED, _FRINGE, _BESIDE, _INSET, _FURNITURE = range(_SHAPE[0])
 _ELEMENTS = {
@@ -56,13 +59,6 @@ def best_region(scores: Sequence[float]) -> slice:
     return best
 
 
-def _container(element: Element, blocks: int, more_than: int) -> Element:
-    """The nearest element, from this one outwards, that holds more than so many of the page's blocks."""
-    while element.parent and (element.stop or blocks) - element.first <= more_than:
-        element = element.parent
-    return element
-
-
 def _heaviest(blocks: list[Block], claims: Iterable[tuple[int, Hashable, float]]) -> Hashable:
     """The claimant with the most unlinked words, of which each claim gives a share. A headline triples them."""
     words, headed = Counter(), set()
@@ -79,9 +75,9 @@ def _core(blocks: list[Block], eligible: list[int]) -> range:
 
     @cache
     def around(section: Element) -> Element:
-        return _container(section, len(blocks), (section.stop or len(blocks)) - section.first)
+        return container(section, len(blocks), (section.stop or len(blocks)) - section.first)
 
-    own = [(at, _container(blocks[at].element, len(blocks), 1), 1) for at in eligible]
+    own = [(at, container(blocks[at].element, len(blocks), 1), 1) for at in eligible]
     holder = _heaviest(blocks, own + [(at, around(section), 0.5) for at, section, _ in own if around(section).parent])
     return range(holder.first, holder.stop or len(blocks)) if holder else range(0)
 
@@ -115,7 +111,7 @@ def _kinds(blocks: list[Block], with_cues: bool = True) -> np.ndarray:
             _ELEMENTS.get(block.element.name, _SHAPE[1] - 1),
             bisect(_LINK_SHARES, block.linked_words / block.words),
             bisect(_LENGTHS, block.words),
-            block.text[-1] in ".!?…。”\"",
+            block.text[-1] in ".!?…。！？”\"",
         )
         for block, standing in zip(blocks, standings, strict=True)
     ]
@@ -129,9 +125,22 @@ class Extractor:
     word_scores: np.ndarray
     tag_scores: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the scores, so that later crawls can be cut down alike."""
+        scores = {"words": self.word_scores.tolist(), "tags": self.tag_scores.tolist()}
+        write_document(spark, path, {"features": _FEATURES, **scores})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Extractor":
+        """The extractor that was last saved at `path`."""
+        saved = read_document(spark, path)
+        if saved["features"] != _FEATURES:
+            raise ValueError(f"The scores at {path} belong to other kinds of block; fit them again.")
+        return cls(np.array(saved["words"]), np.array(saved["tags"]))
+
     def main_text(self, html: str | None) -> str:
         """The blocks of the best region, one to a line, without the adverts and other furniture set into it."""
-        blocks = read_blocks(html or "")
+        blocks = read_page(html or "")
         kinds, words, tags = _kinds(blocks), [block.words for block in blocks], [block.tags for block in blocks]
         region = best_region((self.word_scores[kinds] * words + self.tag_scores[kinds] * tags).tolist())
         return "\n".join(block.text for block in blocks[region] if block.element.cue >= Cue.NONE)
@@ -162,7 +171,7 @@ def self_labelled(pages: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> Data
     """`html` and `text` of at most `max_pages` pages that mark their own content as an article or as the main part."""
 
     def marked_text(html: str) -> str | None:
-        blocks = read_blocks(html)
+        blocks = read_page(html)
         placed = zip(blocks, _standings(blocks, [block.element.cue for block in blocks]), strict=True)
         marked = (block for block, standing in placed if block.element.cue >= Cue.MAIN and standing != _BESIDE)
         return "\n".join(block.text for block in marked) or None
@@ -181,7 +190,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     words, tags = np.zeros((2, 2, math.prod(_SHAPE)), np.int64)
     for page in (page for batch in batches for page in batch.to_pylist()):
-        blocks, lines = read_blocks(page["html"]), {" ".join(line.split()) for line in page["text"].split("\n")}
+        blocks, lines = read_page(page["html"]), {" ".join(line.split()) for line in page["text"].split("\n")}
         is_content = np.array([block.text in lines and block.element.cue >= Cue.NONE for block in blocks], int)
         in_region = np.maximum.accumulate(is_content) & np.maximum.accumulate(is_content[::-1])[::-1]
         for kinds in (_kinds(blocks), _kinds(blocks, with_cues=False)):

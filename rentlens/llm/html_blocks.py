@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from enum import IntEnum
 from html import unescape
@@ -16,6 +17,9 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits. Eight are already beyond the last code point.
 _SURPLUS_DIGITS = re.compile(r"(?<=&#)0*(\d{1,8})\d*")
+# Scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and the common ideographs.
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]+")
+_LETTERS_PER_UNSPACED_WORD = 2
 
 # HTML elements: those whose content is neither markup nor shown, those without content, and those that break lines.
 _RAW_TEXT = {
@@ -59,7 +63,7 @@ class Cue(IntEnum):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element that holds the blocks from `first` up to `stop`.
+    """An element that starts at an `offset` in the page and holds the blocks from `first` up to `stop`.
 
     An `inset` is furniture within content. `article` is the first block of the outermost article around it.
     """
@@ -71,6 +75,7 @@ class Element:
     first: int = 0
     stop: int | None = None
     article: int | None = None
+    offset: int = -1
 
 
 @dataclass(slots=True)
@@ -84,12 +89,24 @@ class Block:
     element: Element
 
 
-def _own_cue(name: str, attributes: str, around: Cue) -> Cue:
+def container(element: Element, blocks: int, more_than: int) -> Element:
+    """The nearest element, from this one outwards, that holds more than so many of the page's blocks."""
+    while element.parent and (element.stop or blocks) - element.first <= more_than:
+        element = element.parent
+    return element
+
+
+def _unspaced_words(text: str) -> int:
+    """About how many words a text has besides those that white space sets apart."""
+    return 0 if text.isascii() else sum(map(len, _UNSPACED.findall(text))) // _LETTERS_PER_UNSPACED_WORD
+
+
+def _own_cue(name: str, attributes: str, around: Cue, is_wrapper: bool) -> Cue:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
     words = {name} & {"header"}
     for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split() if values else ():
         parts = {part.lower() for part in _NAME_PART.findall(label)}
-        words |= set() if parts & _DESCRIBING_WORDS else parts
+        words |= set() if parts & _DESCRIBING_WORDS or (is_wrapper and parts & _FURNITURE_WORDS) else parts
     if name in _FURNITURE_ELEMENTS or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         return Cue.FURNITURE
     if name == "main" or values.get("role") == "main":
@@ -110,8 +127,9 @@ def _inherited(own: Cue, around: Cue) -> Cue:
 
 
 class _Reader:
-    def __init__(self):
+    def __init__(self, wrappers: Container[int]):
         self.blocks: list[Block] = []
+        self._wrappers = wrappers
         # Each open element, with the innermost line-breaking one at or above it.
         self._open, self._open_names = [(root := Element(""), root)], Counter()
         self._pieces, self._linked_words, self._tags = [], 0, 0
@@ -120,9 +138,9 @@ class _Reader:
         element, holder = self._open[-1]
         if element.cue >= min(holder.cue, Cue.NONE):
             self._pieces.append(unescape(_SURPLUS_DIGITS.sub(r"\1", raw) if "&#" in raw else raw))
-            self._linked_words += len(raw.split()) if self._open_names["a"] else 0
+            self._linked_words += len(raw.split()) + _unspaced_words(self._pieces[-1]) if self._open_names["a"] else 0
 
-    def start(self, name: str, attributes: str) -> None:
+    def start(self, name: str, attributes: str, offset: int) -> None:
         if name in _BREAKING:
             self.end_block()
             while name != "br" and ((last := self._open[-1][1].name) == "p" or last in _ENDED_BY.get(name, ())):
@@ -131,9 +149,10 @@ class _Reader:
         if name in _VOID or name in ("html", "head", "body") or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
         above, holder = self._open[-1]
-        cue = _inherited(_own_cue(name, attributes, above.cue), above.cue)
+        cue = _inherited(_own_cue(name, attributes, above.cue, offset in self._wrappers), above.cue)
         element = Element(name, holder, cue, cue < Cue.NONE and (above.inset or above.cue > Cue.NONE), len(self.blocks))
         element.article = element.first if above.article is None and cue == Cue.ARTICLE else above.article
+        element.offset = offset
         self._open.append((element, element if name in _BREAKING else holder))
         self._open_names[name] += 1
 
@@ -149,8 +168,8 @@ class _Reader:
 
     def end_block(self) -> None:
         if words := "".join(self._pieces).split():
-            linked = min(self._linked_words, len(words))
-            self.blocks.append(Block(" ".join(words), len(words), linked, self._tags, self._open[-1][1]))
+            count = len(words) + _unspaced_words(text := " ".join(words))
+            self.blocks.append(Block(text, count, min(self._linked_words, count), self._tags, self._open[-1][1]))
             self._tags = 0
         self._pieces, self._linked_words = [], 0
 
@@ -164,9 +183,12 @@ class _Reader:
                 return
 
 
-def read_blocks(html: str) -> list[Block]:
-    """The non-empty blocks in page order, with character references decoded and white space made single."""
-    reader, at = _Reader(), int(html.startswith("\N{BYTE ORDER MARK}"))
+def read_blocks(html: str, wrappers: Container[int] = ()) -> list[Block]:
+    """The non-empty blocks in page order, with character references decoded and white space made single.
+
+    No class, id or role makes furniture of the elements that start at the offsets in `wrappers`.
+    """
+    reader, at = _Reader(wrappers), int(html.startswith("\N{BYTE ORDER MARK}"))
     while tag := _MARKUP.search(html, at):
         if at < tag.start():
             reader.text(html[at : tag.start()])
@@ -176,7 +198,7 @@ def read_blocks(html: str) -> list[Block]:
         elif name in _RAW_TEXT and not tag["attributes"].endswith("/"):
             at = _RAW_TEXT[name].search(html, at).start()
         elif name:
-            reader.start(name, tag["attributes"])
+            reader.start(name, tag["attributes"], tag.start())
     reader.text(html[at:])
     reader.end_block()
     return reader.blocks

@@ -5,17 +5,19 @@ import random
 import re
 import time
 from collections import Counter
+from dataclasses import astuple
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rentlens.llm import queries
-from rentlens.llm.extraction import best_region, fit_extractor, self_labelled
+from rentlens.llm.extraction import Extractor, best_region, fit_extractor, self_labelled
 from rentlens.llm.html_blocks import read_blocks
 from rentlens.operators.lookups import small_table
-from rentlens.sources.tables import input_table
+from rentlens.sources.tables import input_table, read_document, write_document
 from tests.llm.corpus import in_order, prose, with_clashing_columns
 
 # How three kinds of site open a header, menu, notice, article, sidebar, comment section and footer.
@@ -89,6 +91,13 @@ def test_hostile_pages_take_linear_time(extractor, piece):
     assert time.process_time() - started < 5
 
 
+@pytest.mark.parametrize("piece", ["<div class='ad post'><h1>a</h1>b", "<div><h2>2 comments</h2>a"])
+def test_correcting_the_cues_of_hostile_pages_takes_linear_time(extractor, piece):
+    started = time.process_time()
+    extractor.main_text(piece * 15_000)
+    assert time.process_time() - started < 10
+
+
 def test_words_score_above_zero_and_tags_below(extractor):
     assert (extractor.word_scores > 0).all() and (extractor.tag_scores < 0).all()
 
@@ -122,6 +131,73 @@ def test_layouts_that_no_labelled_page_had(extractor, layout):
     assert extractor.main_text(links + layout.format(*lines, links=links, other=prose(9, 25))) == "\n".join(lines)
 
 
+_LINES = [prose(1, 5), *(f"{prose(seed, 30)}." for seed in range(2, 5))]
+_PARTS = {
+    "article": "<h1>{}</h1><p>{}<p>{}<p>{}</p>".format(*_LINES),
+    "other": f"<p>{prose(9, 40)}.</p>",
+    "links": "".join(f"<div><a href=x>{prose(seed, 2)}</a></div>" for seed in range(5)),
+}
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=content-sidebar-wrap><article>{article}</article><div class=sidebar>{other}</div></div>",
+        "<main><article class='post comments-open'>{article}<div class=share>{other}</div></article></main>",
+        "<div class=right-sidebar><div class=entry>{article}</div><div id=comments>{other}{other}{other}</div></div>",
+        "<article>{article}<h2>3 Comments</h2>{other}<div><h3>Leave a reply</h3>{other}</div>{other}</article>",
+        "<main>{article}<section><h2>Kommentare</h2><div><h4>reader</h4>{other}</div></section></main>",
+        "<div>{article}</div><div><h3>Comments (30)</h3>" + "{other}" * 30 + "</div>",
+        "<article><h1>{0}</h1><p>{1}<div>- Advertisement -</div><p>{2}<p>{3}</article>",
+    ],
+    ids=["wrapper", "state", "layout class", "comments within", "comment section", "many comments", "advert label"],
+)
+def test_markup_that_misleads_or_says_nothing(extractor, layout):
+    assert extractor.main_text(_PARTS["links"] + layout.format(*_LINES, **_PARTS)) == "\n".join(_LINES)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article>{article}<h2>Comments</h2>{other}<h2>Strings</h2>{other}</article>",
+        "<article><h1>Title</h1><h4>3 comments</h4>{other}</article>",
+        "<article><h1>Comments</h1>{other}<h2>Advertisement</h2>{other}</article>",
+    ],
+    ids=["chapter", "byline", "subject"],
+)
+def test_an_article_that_speaks_of_furniture_stays_whole(extractor, layout):
+    page = layout.format(**_PARTS)
+    assert extractor.main_text(page) == "\n".join(block.text for block in read_blocks(page))
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=modal><div class=modal-content><h1>Your privacy</h1>{other}</div></div>",
+        "<div class=masthead><div class=content><h1>Site</h1><p>All the news.</div></div>",
+        "<main><section id=comments><h1>Comments</h1>{other}{other}</section></main>",
+        "<aside><article>{article}</article></aside>",
+    ],
+    ids=["notice", "site name", "comments", "teaser"],
+)
+def test_a_headline_alone_makes_no_article_of_furniture(extractor, layout):
+    assert extractor.main_text(_PARTS["links"] + layout.format(**_PARTS)) == ""
+
+
+def test_prose_without_spaces_outweighs_a_short_notice(extractor):
+    lines = ["天地玄黄宇宙洪荒", *["日月盈昃辰宿列张，寒来暑往秋收冬藏。" * 4] * 3]
+    page = "{links}<div><h1>{}</h1><p>{}<p>{}<p>{}</div>{links}<div>{other}<p>2031</div>".format(*lines, **_PARTS)
+    assert extractor.main_text(page) == "\n".join(lines)
+
+
+def test_saved_scores_come_back_exactly_unless_they_are_for_other_features(spark, extractor, tmp_path):
+    extractor.save(spark, path := str(tmp_path))
+    np.testing.assert_array_equal(astuple(Extractor.load(spark, path)), astuple(extractor))
+    write_document(spark, path, read_document(spark, path) | {"features": []})
+    with pytest.raises(ValueError, match="fit them again"):
+        Extractor.load(spark, path)
+
+
 def test_given_labels_overrule_the_prior(spark):
     def directory(seed: int) -> tuple[str, str]:
         lines = [prose(seed, 30), *(prose(seed + at, 3) for at in range(1, 9))]

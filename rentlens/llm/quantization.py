@@ -12,13 +12,15 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm.arrays import byte_strings, flat_bytes
 from rentlens.llm.frames import spare_name
 from rentlens.llm.gnat import Gnat
 from rentlens.operators.matrices import apply_to_valid, to_lists
+from rentlens.sources.tables import read_document, write_document
 
 PARTS, ENTRIES, ROUNDS, SCALE = 8, 16, 6, 4096
 
@@ -48,6 +50,20 @@ class ProductQuantizer:
         """A digest of the codebooks, by which stored codes can be matched with the quantiser that made them."""
         return hashlib.sha256(",".join(map(str, self.codebooks.ravel().tolist())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the codebooks, without which stored codes mean nothing."""
+        layout = {"shape": self.codebooks.shape, "scale": self.scale}
+        write_document(spark, path, {**layout, "components": self.codebooks.ravel().tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, sha256: str | None = None) -> "ProductQuantizer":
+        """The quantiser that was last saved at `path`. Give the `sha256` of some codes to be sure that it is theirs."""
+        saved = read_document(spark, path)
+        quantizer = cls(np.array(saved["components"], np.int64).reshape(saved["shape"]), saved["scale"])
+        if sha256 not in (None, quantizer.sha256()):
+            raise ValueError(f"The codebooks at {path} are not those that made these codes.")
+        return quantizer
+
     def encode(self, vectors: DataFrame) -> DataFrame:
         """Add each `embedding`'s `code`, a byte per part, and its squared `error` on the integer grid.
 
@@ -66,11 +82,14 @@ class ProductQuantizer:
         return computed.withColumns({name: F.col(result)[name] for name in ("code", "error")}).drop(result)
 
     def decode(self, rows: DataFrame, name: str = "embedding") -> DataFrame:
-        """Add the vector that each `code` stands for, or null for a null code."""
+        """Add the vector that each `code` stands for, or null for a null code. A code that does not fit fails."""
         centres = ((self.codebooks + 0.5) / self.scale).astype(np.float32)
 
         def looked_up(codes: pa.Array) -> pa.Array:
-            entries = flat_bytes(codes)[0].reshape(len(codes), len(centres))
+            entries, lengths = flat_bytes(codes)[0], pc.binary_length(codes).to_numpy()
+            if (lengths != len(centres)).any() or (entries >= centres.shape[1]).any():
+                raise ValueError("These codes were made with other codebooks.")
+            entries = entries.reshape(len(codes), len(centres))
             return to_lists(centres[np.arange(len(centres)), entries].reshape(len(codes), -1))
 
         @F.arrow_udf("array<float>")

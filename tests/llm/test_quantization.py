@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from rentlens.llm import queries
 from rentlens.llm.gnat import Gnat
-from rentlens.llm.quantization import fit_quantizer
+from rentlens.llm.quantization import ProductQuantizer, fit_quantizer
 from rentlens.operators.lookups import small_table
 from rentlens.sources.tables import input_table
 from tests.llm.corpus import in_order, with_clashing_columns
@@ -92,3 +93,23 @@ def test_short_and_huge_vectors_survive_a_round_trip_as_far_as_they_fit(spark):
     plain, empty, huge = (row.embedding for row in quantizer.decode(encoded).collect())
     np.testing.assert_allclose([plain, empty], [[0.5, -0.25, 1, 0], [0] * 4], atol=1 / 4096)
     assert huge[0] > 100_000 and huge[1] < -100_000
+
+
+@pytest.mark.parametrize("count", [0, 300])
+def test_a_reloaded_quantiser_decodes_stored_codes_and_knows_those_of_others(spark, tmp_path, count):
+    vectors = np.random.default_rng(3).normal(size=(count, 4)).astype(np.float32).tolist()
+    rows, path = _table(spark, [(at, vector, 0) for at, vector in enumerate(vectors)]), str(tmp_path)
+    fitted = fit_quantizer(rows, parts=4, entries=256, rounds=1)
+    fitted.save(spark, path)
+    decoded = ProductQuantizer.load(spark, path, fitted.sha256()).decode(fitted.encode(rows), "restored").collect()
+    errors = [np.abs(np.subtract(row.restored, row.embedding)).mean() for row in decoded]
+    assert len(errors) == count and sum(errors) <= 0.01 * count
+    with pytest.raises(ValueError, match="not those that made"):
+        ProductQuantizer.load(spark, path, "0" * 64)
+
+
+@pytest.mark.parametrize("codes", [[b"\0", b"\0\0\0"], [b"\0\3"]], ids=["lengths", "entry"])
+def test_codes_that_do_not_fit_the_codebooks_are_refused(spark, codes):
+    quantizer = ProductQuantizer(np.zeros((2, 3, 1), np.int64), 4096)
+    with pytest.raises(PythonException, match="other codebooks"):
+        quantizer.decode(small_table(spark, zip(codes), "code binary").coalesce(1)).collect()

@@ -4,13 +4,15 @@ An offset is the number of a sweep. In a sweep, each of some tasks lists its sha
 and all below them, and leaves out what its part of a ledger holds. It enters the rest there before passing it on,
 so a retried task or a replayed batch gives the same files again. The application itself only ever looks at the
 modification time of the folder, to see whether a sweep is due.
+
+If a stream is restarted with another division of the names, each new share takes its own from the former ledgers.
 """
 
 import json
 import math
 import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -25,6 +27,22 @@ from rentlens.sources.listing import LISTING, LISTING_LAYOUT, Entry, as_batches,
 SHARES = 8
 RESCAN_SECONDS = 60
 
+_PAGE_LAYOUT = LISTING_LAYOUT.append(pa.field("sweep", pa.int64()))
+# For each name, the length and the modification time with which it last arrived.
+_Versions = Mapping[str, tuple[int, int]]
+
+
+def _raise_flag(path: str) -> None:
+    system, flag = storage.arrow_location(path)
+    if not system.get_file_info(flag).is_file:
+        system.create_dir(flag.rpartition("/")[0])
+        system.open_output_stream(flag).close()
+
+
+def _latest_versions(pages: Iterable[pa.Table]) -> _Versions:
+    columns = (page.select(["file_name", "length", "modified"]).to_pydict().values() for page in pages)
+    return {name: (length, modified) for page in columns for name, length, modified in zip(*page, strict=True)}
+
 
 @dataclass(frozen=True)
 class _Ledger:
@@ -52,9 +70,9 @@ class _Ledger:
         before = [number for page in pages if (number := int(page.file_name.removesuffix(".parquet"))) < sweep]
         return self.pages_until(max(before)) if before else {}
 
-    def enter(self, sweep: int, arrivals: pa.Table, pages: dict[int, pa.Table]) -> None:
+    def enter(self, sweep: int, rows: pa.Table, pages: dict[int, pa.Table]) -> None:
         """Write the page of a sweep, unless another attempt of the task has been quicker."""
-        rows, pages = arrivals.append_column("sweep", pa.repeat(sweep, len(arrivals))), dict(pages)
+        pages = dict(pages)
         while pages and len(pages[max(pages)]) <= 2 * len(rows):
             rows = pa.concat_tables([pages.pop(max(pages)), rows])
         system, location = storage.arrow_location(self.folder)
@@ -79,6 +97,10 @@ class _Sweeper(DataSourceStreamReader):
         self._shares, self._rescan_seconds = int(options["shares"]), float(options["rescanSeconds"])
         self._shared_levels = int(options.get("sharedLevels", 0))
         self._share_bytes = float(options.get("batchBytes") or math.inf) / self._shares
+        self._settle_seconds = float(options.get("settleSeconds", 0))
+        self._follows_changes = str(options.get("followChanges")).lower() == "true"
+        # Each way of dividing the names has ledgers of its own, since a share knows only the names that it got.
+        self._division = f"-of-{self._shares}" + (f"-to-level-{self._shared_levels}" if self._shared_levels else "")
         self._offered = self._planned = self._folder_time = 0
 
     def initialOffset(self) -> dict:
@@ -97,45 +119,69 @@ class _Sweeper(DataSourceStreamReader):
         return [_Share(number, start["sweep"], end["sweep"]) for number in range(self._shares)]
 
     def read(self, partition: _Share) -> Iterator[pa.RecordBatch]:
-        ledger, sweep = self._ledger_of(partition.number), partition.sweep
+        ledger, sweep = _Ledger(f"{self._ledger}/share-{partition.number}{self._division}"), partition.sweep
         if sweep == partition.previous_sweep:
             return iter(())
         if (page := ledger.page(sweep)) is None:
-            pages = ledger.pages_until(partition.previous_sweep)
-            known = {name for earlier in pages.values() for name in earlier["file_name"].to_pylist()}
-            arrivals = self._within_budget(self._unknown_files("", partition.number, known), sweep)
-            ledger.enter(sweep, pa.Table.from_batches(as_batches(arrivals), LISTING_LAYOUT), pages)
+            self._sweep(partition, ledger)
             page = ledger.page(sweep)
         own = page.filter(pc.equal(page["sweep"], sweep)).drop_columns("sweep")
         return iter(own.replace_schema_metadata().to_batches())
 
-    def _ledger_of(self, share: int) -> _Ledger:
-        """Each way of dividing the names has ledgers of its own, since a share knows only the names that it got."""
-        levels = f"-to-level-{self._shared_levels}" if self._shared_levels else ""
-        return _Ledger(f"{self._ledger}/share-{share}-of-{self._shares}{levels}")
-
-    def _unknown_files(self, prefix: str, share: int, known: set[str]) -> Iterator[Entry]:
+    def _sweep(self, share: _Share, ledger: _Ledger) -> None:
+        pages = ledger.pages_until(share.previous_sweep)
+        rows, swept_until = self._inherited(share, max(pages, default=0))
+        # A sweep that was made under another division is being replayed, and must not gain files.
+        if swept_until < share.sweep:
+            found = self._unknown_files("", share.number, _latest_versions([*pages.values(), rows]))
+            arrivals = pa.Table.from_batches(as_batches(self._admitted(found, share.sweep)), LISTING_LAYOUT)
+            rows = pa.concat_tables([rows, arrivals.append_column("sweep", pa.repeat(share.sweep, len(arrivals)))])
+        ledger.enter(share.sweep, rows, pages)
+
+    def _inherited(self, share: _Share, since: int) -> tuple[pa.Table, int]:
+        """What other divisions have entered for a share's names `since` its last page, and their latest sweep."""
+        parts, latest = [_PAGE_LAYOUT.empty_table()], since
+        # Around a handover two divisions hold the previous sweep, and either may have begun this one.
+        handovers = [f"{self._ledger}/handovers/{sweep}" for sweep in (share.previous_sweep, share.sweep)]
+        if 0 < since == share.previous_sweep and not any(storage.describe(flag).is_file for flag in handovers):
+            return parts[0], latest
+        for other in entries(self._ledger, "", lambda name: "-of-" in name and not name.endswith(self._division)):
+            for number, page in _Ledger(other.path).pages_until(share.sweep).items():
+                news, latest = page.filter(pc.greater(page["sweep"], since)), max(latest, number)
+                owned = [self._owns(share.number, name) for name in news["file_name"].to_pylist()]
+                parts.append(news.filter(pa.array(owned, pa.bool_())))
+        if latest > since:
+            _raise_flag(handovers[-1])
+        return pa.concat_tables(parts).group_by(_PAGE_LAYOUT.names).aggregate([]).sort_by("sweep"), latest
+
+    def _owns(self, share: int, name: str) -> bool:
+        return is_in_share("/".join(name.split("/")[: self._shared_levels + 1]), share, self._shares)
+
+    def _unknown_files(self, prefix: str, share: int, known: _Versions) -> Iterator[Entry]:
         def is_wanted(name: str) -> bool:
-            return name not in known and (level > self._shared_levels or is_in_share(name, share, self._shares))
+            return (self._follows_changes or name not in known) and self._owns(share, name)
 
-        level = prefix.count("/")
-        for entry in entries(self._root, prefix, is_wanted, all_folders=level < self._shared_levels):
+        for entry in entries(self._root, prefix, is_wanted, all_folders=prefix.count("/") < self._shared_levels):
             if entry.length is None:
                 yield from self._unknown_files(entry.file_name, share, known)
-            elif entry.matches([self._pattern]):
+            elif entry.matches([self._pattern]) and known.get(entry.file_name) != (entry.length, entry.modified):
                 yield entry
 
-    def _within_budget(self, arrivals: Iterator[Entry], sweep: int) -> Iterator[Entry]:
-        """Files until the share of the batch is full. If any are left, a flag asks for the next sweep at once."""
-        taken = 0
+    def _admitted(self, arrivals: Iterator[Entry], sweep: int) -> Iterator[Entry]:
+        """Settled files until the share of the batch is full. If any are left, a flag asks for another sweep."""
+        taken, any_left = 0, False
         for entry in arrivals:
             if taken >= self._share_bytes:
-                system, flag = storage.arrow_location(self._backlog_flag(sweep))
-                system.create_dir(flag.rpartition("/")[0])
-                system.open_output_stream(flag).close()
-                return
-            taken += entry.length
-            yield entry
+                any_left = True
+                break
+            # A time far in the future comes from a wrong clock, and must not hold its file back.
+            if self._settle_seconds and abs(time.time_ns() - entry.modified) < self._settle_seconds * 1e9:
+                any_left = True
+            else:
+                taken += entry.length
+                yield entry
+        if any_left:
+            _raise_flag(self._backlog_flag(sweep))
 
     def _backlog_flag(self, sweep: int) -> str:
         return f"{self._ledger}/backlog/{sweep}"
@@ -164,24 +210,30 @@ def watch_files(
     rescan_seconds: float = RESCAN_SECONDS,
     batch_bytes: int | None = None,
     shared_levels: int = 0,
+    settle_seconds: float = 0,
+    follow_changes: bool = False,
 ) -> DataFrame:
     """A stream with one row of `listing.list_files` for each name that appears under `folder` and matches `pattern`.
 
-    A file must appear whole: write it under a name that does not match first, and then rename it. A trigger sweeps
-    if the folder's modification time has changed, and at least every `rescan_seconds`, which finds what arrives in
-    subfolders and on object stores. `ledger` is a folder that lasts as long as the stream's saved progress.
+    A trigger sweeps if the folder's modification time has changed, and at least every `rescan_seconds`, which finds
+    what arrives in subfolders and on object stores. `ledger` is a folder that lasts as long as the saved progress.
+
+    A file is best written under a name that does not match, and then renamed. Where senders write in place, a file
+    waits until it has been left alone for `settle_seconds`. With `follow_changes`, a name arrives again whenever its
+    length or modification time has changed, as when a broken upload is repeated. Each sweep then looks up every file.
 
-    Each of the `shares` tasks holds its own known names in memory, so take one per million files or so. If their
-    number is changed, all files arrive once more. `batch_bytes` lets a running stream work off a backlog in
-    batches of about that size. Leave it out for a stream that is to catch up and stop, which sweeps only once.
+    Each of the `shares` tasks holds its own known names in memory, so take one per million files or so.
+    `batch_bytes` lets a running stream work off a backlog in batches of about that size. Leave it out for a stream
+    that is to catch up and stop, which sweeps only once.
 
     A subfolder falls to one task as a whole. Where one may hold much of the traffic, as with a folder per portal or
     per day, let all tasks enter the subfolders of the first `shared_levels` levels and divide what lies in them.
-    Each task then reads all names on those levels. Changing this also makes all files arrive once more.
+    Each task then reads all names on those levels. Both numbers may change at a restart; no file comes twice for it.
     """
     storage.require(spark, folder)
     spark.dataSource.register(DropFolderSource)
     places = {"folder": storage.qualified(spark, folder), "ledger": storage.qualified(spark, ledger)}
     division = {"shares": shares, "sharedLevels": shared_levels}
     limits = {"rescanSeconds": rescan_seconds, "batchBytes": batch_bytes or ""}
-    return spark.readStream.format(DropFolderSource.name()).load(pattern=pattern, **places, **division, **limits)
+    choice = {"pattern": pattern, "settleSeconds": settle_seconds, "followChanges": follow_changes}
+    return spark.readStream.format(DropFolderSource.name()).load(**places, **division, **limits, **choice)

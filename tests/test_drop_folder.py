@@ -1,6 +1,7 @@
 """Listing on the executors, and the streaming source that builds on it. All files are made up for the tests."""
 
 import os
+import random
 import time
 from pathlib import Path
 
@@ -30,6 +31,11 @@ class Source:
         self.reader = DropFolderSource({**places, "shares": 3, "rescanSeconds": 0, **options}).streamReader(None)
         self.offsets = [self.reader.initialOffset()]
 
+    def restarted(self, root: Path, **options: object) -> "Source":
+        successor = Source(root, **options)
+        successor.offsets = list(self.offsets)
+        return successor
+
     def batch(self, number: int) -> list[str]:
         parts = (self.reader.read(share) for share in self.reader.partitions(*self.offsets[number : number + 2]))
         return sorted(name for part in parts for rows in part for name in rows["file_name"].to_pylist())
@@ -98,6 +104,51 @@ def test_all_shares_divide_a_crowded_subfolder(tmp_path, monkeypatch, crowded, l
     assert [source.sweep(), source.sweep()] == [[f"{crowded}/late.json"], []]
 
 
+def test_a_file_that_is_still_being_written_waits_and_keeps_a_sweep_due(tmp_path):
+    source, now = Source(tmp_path, rescanSeconds=3600, settleSeconds=600), time.time()
+    drop(tmp_path / "drop", "growing.json", "settled.json", "wrong clock.json")
+    os.utime(tmp_path / "drop/settled.json", (0, now - 601))
+    os.utime(tmp_path / "drop/wrong clock.json", (0, now + 86_400))
+    assert [source.sweep(), source.sweep()] == [["settled.json", "wrong clock.json"], []]
+    os.utime(tmp_path / "drop/growing.json", (0, now - 601))
+    assert [source.sweep(), source.sweep()] == [["growing.json"], []]
+    assert source.offsets[-1] == source.offsets[-2]
+
+
+def test_a_followed_file_comes_once_per_change_even_back_to_an_earlier_state(tmp_path):
+    source = Source(tmp_path, followChanges=True)
+    drop(tmp_path / "drop", "steady.json")
+    source.sweep()
+    for content, modified in [("[", 1), ("[]", 1), ("{}", 2), ("[", 1)]:
+        drop(tmp_path / "drop", "a/b.json", content=content)
+        os.utime(tmp_path / "drop/a/b.json", (0, modified))
+        assert [source.sweep(), source.sweep()] == [["a/b.json"], []]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_any_changes_of_the_division_repeat_no_file_and_alter_no_replay(tmp_path, seed):
+    draw, source = random.Random(seed), Source(tmp_path, followChanges=True)
+    for length in range(1, 16):
+        names = {f"{draw.choice(['', 'a/', 'a/b/', 'c/d/e/'])}{draw.randrange(20)}.json" for _ in range(8)}
+        before = source.batch(len(source.offsets) - 2) if length > 1 else None
+        drop(tmp_path / "drop", *names, content="x" * length)
+        division = {"shares": draw.choice([1, 2, 12]), "sharedLevels": draw.randrange(3)}
+        source = source.restarted(tmp_path, followChanges=True, **division)
+        if before and draw.random() < 0.5:
+            assert source.batch(len(source.offsets) - 2) == before
+        assert source.sweep() == sorted(names)
+
+
+def test_a_sweep_that_broke_off_loses_no_file_under_a_new_division(tmp_path):
+    source, names = Source(tmp_path), [f"{at:02d}.json" for at in range(30)]
+    drop(tmp_path / "drop", *names)
+    source.offsets.append(source.reader.latestOffset())
+    source.reader.read(source.reader.partitions(*source.offsets)[0])
+    source = source.restarted(tmp_path, shares=5)
+    replayed = source.batch(0)
+    assert 0 < len(replayed) < 30 and sorted(replayed + source.sweep()) == names
+
+
 def test_the_files_of_a_batch_that_nobody_read_come_with_the_next(tmp_path):
     source = Source(tmp_path)
     drop(tmp_path / "drop", "a.json")

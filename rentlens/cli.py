@@ -32,7 +32,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _arrivals(spark: SparkSession, args: argparse.Namespace, job_path: str) -> DataFrame:
     batch_bytes = MAX_BATCH_BYTES if args.every else None
-    return scrapes.watch_scrape_folder(spark, args.folder, job_path, shares=args.shares, batch_bytes=batch_bytes)
+    options = {name: getattr(args, name) for name in ("shares", "shared_levels", "settle_seconds", "follow_changes")}
+    return scrapes.watch_scrape_folder(spark, args.folder, job_path, batch_bytes=batch_bytes, **options)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -42,8 +43,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = read_settings(spark, args.settings)
     model, city = workflow.model_folder(spark, settings).model(), workflow.saved_city_map(spark, settings)
-    arrivals = scrapes.sightings(scrapes.parse_files(scrapes.opened(_arrivals(spark, args, args.output))))
-    listings.score_sightings(arrivals, model, city, args.output, settings.enrichment, args.every).awaitTermination()
+    arrivals = _arrivals(spark, args, args.output)
+    listings.score_files(arrivals, model, city, args.output, settings.enrichment, args.every).awaitTermination()
 
 
 def _find_query(name: str) -> Query:
@@ -83,6 +84,9 @@ def _parser() -> argparse.ArgumentParser:
     for stream in (ingest, score):
         stream.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
         stream.add_argument("--shares", type=int, default=SHARES, help="how many tasks list the folder")
+        stream.add_argument("--shared-levels", type=int, default=0, help="levels of subfolders that all tasks divide")
+        stream.add_argument("--settle-seconds", type=float, default=0, help="how long a file must lie unchanged")
+        stream.add_argument("--follow-changes", action="store_true", help="read a file again when it is replaced")
     return parser
 
 

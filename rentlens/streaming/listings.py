@@ -1,5 +1,9 @@
 """Streams that keep tables of listings current. Arrival order, repeats, replays and restarts change no result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,20 +22,31 @@ from rentlens.streaming.batches import BatchId, for_each_batch
 _SCORE_KEY = [*SCRAPE_ORDER, "borough_id", "zone_id"]
 
 
-def file_reports(spark: SparkSession, landing: str) -> KeyedTable:
-    """The status and record counts of every file that `ingest_files` has seen for a landing table."""
-    return KeyedTable(spark, f"{landing}_files", ["file_name"])
+def file_reports(spark: SparkSession, path: str) -> KeyedTable:
+    """The latest status and record counts of every file that `ingest_files` or `score_files` has seen for `path`."""
+    return KeyedTable(spark, f"{path}_files", ["file_name"])
+
+
+@contextmanager
+def _reported_sightings(files: DataFrame, path: str, batch: BatchId) -> Iterator[DataFrame]:
+    """The records of a batch of files, which are parsed once for them and for their `file_reports`."""
+    with cached(scrapes.parse_files(scrapes.opened(files))) as parsed:
+        report = scrapes.file_report(parsed)
+        file_reports(files.sparkSession, path).upsert(report, batch=batch)
+        log_problems(scrapes.problems(report))
+        yield scrapes.sightings(parsed)
 
 
 def ingest_files(arrivals: DataFrame, landing: str, interval: str | None = None) -> StreamingQuery:
-    """Upsert a stream of scrape files, or of their listing, into the landing table, and report the bad ones."""
+    """Upsert a stream of scrape files, or of their listing, into the landing table, and report the bad ones.
+
+    A broken file loads nothing, so it may come again whole. A good one that comes again withdraws none of its
+    earlier records: they rank with the new ones by their positions, and give way at the same position.
+    """
 
     def load(files: DataFrame, batch: BatchId) -> None:
-        with cached(scrapes.parse_files(scrapes.opened(files))) as parsed:
-            report = scrapes.file_report(parsed)
-            file_reports(files.sparkSession, landing).upsert(report, batch=batch)
-            log_problems(scrapes.problems(report))
-            LandingTable(files.sparkSession, landing).load_batch(scrapes.sightings(parsed), batch)
+        with _reported_sightings(files, landing, batch) as sightings:
+            LandingTable(files.sparkSession, landing).load_batch(sightings, batch)
 
     return for_each_batch(arrivals, load, f"{landing}/_progress", interval)
 
@@ -61,6 +76,17 @@ def _scores(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _SCORE_KEY, keep_first=True)
 
 
+def _add_scores(
+    model: trees.TreeModel, city: CityMap, path: str, rules: EnrichmentRules, arrived: DataFrame, batch: BatchId
+) -> None:
+    scored = trees.predict(model, enrich(only_usable(typed_sightings(arrived)), city, rules))
+    scores = _scores(arrived.sparkSession, path)
+    # Repeats go last, so that only these few columns are shuffled.
+    with cached(scored.select(*_SCORE_KEY, "id", "price", "predicted")) as narrow:
+        known = scores.read_keys(narrow) if scores.exists() else narrow.limit(0)
+        scores.upsert(narrow.join(known, _SCORE_KEY, "left_anti"), batch=batch)
+
+
 def score_sightings(
     sightings: DataFrame,
     model: trees.TreeModel,
@@ -70,18 +96,26 @@ def score_sightings(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Clean, enrich and price every sighting as it arrives, and add each exactly once to the scores at `path`."""
+    return for_each_batch(sightings, partial(_add_scores, model, city, path, rules), f"{path}/_progress", interval)
+
+
+def score_files(
+    arrivals: DataFrame,
+    model: trees.TreeModel,
+    city: CityMap,
+    path: str,
+    rules: EnrichmentRules = DEFAULT_RULES,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """`score_sightings` for a stream of scrape files or of their listing. Large ones are split, bad ones reported."""
 
-    def score(arrived: DataFrame, batch: BatchId) -> None:
-        scored = trees.predict(model, enrich(only_usable(typed_sightings(arrived)), city, rules))
-        scores = _scores(arrived.sparkSession, path)
-        # Repeats go last, so that only these few columns are shuffled.
-        with cached(scored.select(*_SCORE_KEY, "id", "price", "predicted")) as narrow:
-            known = scores.read_keys(narrow) if scores.exists() else narrow.limit(0)
-            scores.upsert(narrow.join(known, _SCORE_KEY, "left_anti"), batch=batch)
+    def score(files: DataFrame, batch: BatchId) -> None:
+        with _reported_sightings(files, path, batch) as sightings:
+            _add_scores(model, city, path, rules, sightings, batch)
 
-    return for_each_batch(sightings, score, f"{path}/_progress", interval)
+    return for_each_batch(arrivals, score, f"{path}/_progress", interval)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that `score_sightings` has committed."""
+    """The rows that `score_sightings` or `score_files` has committed."""
     return _scores(spark, path).read()

@@ -17,7 +17,7 @@ from rentlens.plans.ingest import LandingTable
 from rentlens.plans.tree_models import SEARCH_SETTINGS
 from rentlens.settings import Settings, read_settings
 from rentlens.sources.tables import read_document, read_table
-from rentlens.streaming.listings import read_scores
+from rentlens.streaming.listings import file_reports, read_scores
 from tests import map_formats
 from tests.support import box, configured, scrape_body, sighting, tuples
 
@@ -99,6 +99,16 @@ def test_score_command_prices_a_drop_folder(spark, town, settings, tmp_path):
     assert len(streamed) == 200 and set(in_batch) <= set(streamed)
 
 
+def test_score_command_reports_a_broken_upload_and_prices_its_repeat(spark, town, settings, tmp_path):
+    (folder := tmp_path / "drop").mkdir()
+    whole, output = (town / "raw" / "a.json").read_text(), str(tmp_path / "scores")
+    for body, shares, status, count in [(whole[:999], "2", "broken", 0), (whole, "3", "ok", 200)]:
+        (folder / "a.json").write_text(body)
+        cli.main(["score", str(town / "settings.yaml"), str(folder), output, "--follow-changes", "--shares", shares])
+        assert tuples(file_reports(spark, output).read(), "file_name", "status") == [("a.json", status)]
+        assert read_scores(spark, output).count() == count
+
+
 def test_ingest_and_query_commands(spark, town, tables, tmp_path):
     cli.main(["ingest", str(town / "raw"), str(tmp_path / "landing")])
     assert LandingTable(spark, str(tmp_path / "landing")).read().count() == 200

@@ -41,6 +41,11 @@ def as_vectors(rows: DataFrame, key: str = "row_id") -> DataFrame:
     return rows.selectExpr(f"{key} AS vector_id", "1L AS copies", "embedding")
 
 
+def embedding_digest() -> Column:
+    """128 bits by which equal embeddings are recognized."""
+    return F.struct(*[F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low")])
+
+
 def _salts(copies: str) -> Column:
     return F.ceil(F.col(copies) / _COPIES_PER_SALT)
 
@@ -55,10 +60,9 @@ class DistinctVectors:
 
     @classmethod
     def of(cls, table: DataFrame) -> "DistinctVectors":
-        """Collapse equal embeddings, which are recognized by a 128-bit digest."""
-        digest = F.struct(*[F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low")])
+        """Collapse equal embeddings."""
         lane = F.pmod(F.xxhash64("row_id"), F.lit(_LANES))
-        rows = with_directions(table).withColumns({"digest": digest, "lane": lane})
+        rows = with_directions(table).withColumns({"digest": embedding_digest(), "lane": lane})
         vectors = checkpointed(
             rows.groupBy("digest").agg(
                 F.min("row_id").alias("vector_id"),

@@ -14,7 +14,7 @@ from rentlens.ml.stages import fit_and_keep
 from rentlens.ml.text import DIMENSIONS
 from rentlens.operators import matrices, quantiles, similarity
 from rentlens.operators.lookups import small_table
-from rentlens.operators.neighbour_graph import NeighbourGraph
+from rentlens.operators.neighbour_graph import WIDTH, NeighbourGraph
 from rentlens.operators.ranking import with_row_index
 from rentlens.operators.screening import ScreenedTiling
 from rentlens.operators.similarity import DistinctVectors
@@ -22,7 +22,7 @@ from rentlens.operators.vector_cells import nearby_tiling
 from rentlens.operators.vector_tiles import Tiling, complete_tiling
 from rentlens.session import checkpointed
 from rentlens.settings import SEED
-from rentlens.sources.tables import input_table
+from rentlens.sources.tables import current_version, input_table, read_version, write_table
 
 CLOSE_SIMILARITY = 0.75
 THRESHOLD_PERCENTS = (60, 65, 70, 75)
@@ -80,6 +80,19 @@ def heat_map(embedded: DataFrame, min_stride: int = 10, max_side: int = 2000) ->
     )
 
 
+def refresh_neighbours(embedded: DataFrame, path: str, count: int = NEIGHBOURS) -> DataFrame:
+    """Publish at `path` about the `count` nearest rows of every `row_id`, starting from what the last run found.
+
+    `embedded` is the whole table as it stands now. The graph is published first, at `<path>_graph`, with the `passes`
+    that it took in its note. Any earlier graph is a valid start, so a run that stops in between is simply repeated.
+    """
+    spark, distinct = embedded.sparkSession, DistinctVectors.of(embedded)
+    saved = current_version(spark, f"{path}_graph")
+    graph = NeighbourGraph.of(distinct, max(WIDTH, 3 * count), SEED, earlier=saved and read_version(spark, saved))
+    write_table(graph.lists, f"{path}_graph", passes=[one._asdict() for one in graph.passes])
+    return write_table(similarity.leading_rows(distinct, graph.matches, count), path)
+
+
 def vector_norm_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Check that the stored description vectors have unit length."""
     lengths = input_table(spark, tables, "description_vectors").select(vectors.length("embedding").alias("length"))

@@ -5,33 +5,32 @@ import pyarrow as pa
 import pytest
 
 from rentlens.operators import similarity
+from rentlens.operators.lookups import small_table
 from rentlens.operators.matrices import to_lists, unit_rows
-from rentlens.operators.neighbour_graph import NeighbourGraph
+from rentlens.operators.neighbour_graph import NeighbourGraph, _Layout
 from rentlens.operators.similarity import DistinctVectors
 from rentlens.plans import neighbours
-from tests.support import stored_vectors, tuples
+from rentlens.session import checkpointed
+from rentlens.sources.tables import published_version
+from tests.support import neighbour_recall, stored_vectors, tuples
 
 
-def _distinct(spark, vectors: np.ndarray) -> DistinctVectors:
+def _table(spark, vectors: np.ndarray):
     rows = pa.table({"row_id": np.arange(len(vectors)), "embedding": to_lists(vectors.astype(np.float32))})
-    return DistinctVectors.of(spark.createDataFrame(rows))
+    return spark.createDataFrame(rows)
+
 
+def _distinct(spark, vectors: np.ndarray) -> DistinctVectors:
+    return DistinctVectors.of(_table(spark, vectors))
 
-def _recall(found, ids: np.ndarray, vectors: np.ndarray) -> float:
-    """The share of the neighbours that are as similar as the true tenth. All reported similarities must be true."""
-    rows, directions = found.toPandas().sort_values(["row_id", "place"]), unit_rows(vectors)
-    assert rows.row_id.tolist() == np.repeat(ids, 10).tolist() and rows.row_id.ne(rows.neighbour_row_id).all()
-    assert not rows.duplicated(["row_id", "neighbour_row_id"]).any()
-    values, others = rows.similarity.to_numpy().reshape(-1, 10), np.searchsorted(ids, rows.neighbour_row_id)
-    true = np.einsum("ik,ijk->ij", directions, directions[others.reshape(-1, 10)])
-    np.testing.assert_allclose(values, true, atol=1e-6)
-    tenth = [np.partition(some @ directions.T, -11, axis=1)[:, [-11]] for some in np.array_split(directions, 20)]
-    return np.mean(values >= np.concatenate(tenth) - 1e-6)
+
+def _products(graph: NeighbourGraph) -> int:
+    return sum(one.comparisons for one in graph.passes)
 
 
 def test_nearly_all_true_neighbours_of_the_given_vectors_are_found(spark, large_tables):
-    recall = _recall(neighbours.nearest_descriptions_by_graph(spark, large_tables), *stored_vectors(large_tables))
-    assert recall >= 0.95
+    found = neighbours.nearest_descriptions_by_graph(spark, large_tables)
+    assert neighbour_recall(found, *stored_vectors(large_tables)) >= 0.95
 
 
 def test_comparisons_per_vector_stay_nearly_flat_on_ten_times_the_rows(spark):
@@ -39,8 +38,8 @@ def test_comparisons_per_vector_stay_nearly_flat_on_ten_times_the_rows(spark):
     for count in (2_000, 20_000):
         vectors = np.random.default_rng(1).normal(size=(count, 12))
         graph = NeighbourGraph.of(distinct := _distinct(spark, vectors), width=20)
-        assert _recall(similarity.leading_rows(distinct, graph.matches, 10), np.arange(count), vectors) >= 0.95
-        costs.append(sum(one.comparisons for one in graph.passes) / count)
+        assert neighbour_recall(similarity.leading_rows(distinct, graph.matches, 10), np.arange(count), vectors) >= 0.95
+        costs.append(_products(graph) / count)
     assert costs[1] < 1.5 * costs[0] and costs[1] < count / 3
 
 
@@ -59,3 +58,41 @@ def test_tiny_tables_are_searched_exactly(spark, count):
     found = tuples(similarity.leading_rows(distinct, NeighbourGraph.of(distinct).matches, 10))
     expected = np.argsort(-unit_rows(vectors) @ unit_rows(vectors).T, axis=1)[:, 1:]
     assert [row[2] for row in found] == expected.ravel().tolist()
+
+
+def test_an_update_finds_the_changed_links_for_a_fraction_of_the_products(spark):
+    pool = np.random.default_rng(4).normal(size=(4040, 12))
+    before, now = pool[:4000], pool[:39:-1]
+    first = NeighbourGraph.of(_distinct(spark, before), width=20)
+    second = NeighbourGraph.of(distinct := _distinct(spark, now), width=20, earlier=first.lists)
+    found = checkpointed(similarity.leading_rows(distinct, second.matches, 10))
+    assert neighbour_recall(found, np.arange(4000), now) >= 0.95
+    assert _products(second) < _products(first) / 10
+    # The first forty rows are new. Links from and to them are too few to show in the recall of all.
+    true = np.argsort(-unit_rows(now) @ unit_rows(now).T, axis=1)[:, 1:11]
+    links = {(row, other) for row, others in enumerate(true.tolist()) for other in others}
+    for end in (0, 1):
+        changed = {link for link in links if link[end] < 40}
+        assert len(changed & set(tuples(found, "row_id", "neighbour_row_id"))) >= 0.95 * len(changed)
+
+
+def test_leaving_out_the_circles_without_a_newcomer_changes_nothing(spark):
+    codes = np.random.default_rng(5).integers(-127, 128, (60, 8), np.int8)
+    rows = [
+        (node, bytes(code), [(node + 1) % 60, (node + 7) % 60], [1 << 21, 1 << 22], [False, node % 20 == 0])
+        for node, code in enumerate(codes)
+    ]
+    layout = "node long, code binary, others array<long>, gaps array<int>, fresh array<boolean>"
+    graph = small_table(spark, rows, layout)
+    full, quiet = (_Layout(2, 4, 15).descend(graph, 0, is_quiet).drop("comparisons") for is_quiet in (False, True))
+    assert (expected := tuples(full)) == tuples(quiet) and any(any(row[3]) for row in expected)
+
+
+def test_published_neighbours_follow_a_table_that_fills_stands_still_shrinks_and_empties(spark, tmp_path):
+    pool, path, passes = np.random.default_rng(6).normal(size=(9, 4)), str(tmp_path / "neighbours"), []
+    for vectors in (pool[:0], pool[:6], pool[:6], pool[4:], pool[:0]):
+        found = tuples(neighbours.refresh_neighbours(_table(spark, vectors), path))
+        expected = np.argsort(-unit_rows(vectors) @ unit_rows(vectors).T, axis=1)[:, 1:]
+        assert [row[2] for row in found] == expected.ravel().tolist()
+        passes.append(bool(published_version(spark, f"{path}_graph").note["passes"]))
+    assert passes == [False, True, False, True, False]

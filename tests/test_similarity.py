@@ -215,3 +215,9 @@ def test_principal_components_equal_a_dense_decomposition(spark, tables):
     np.testing.assert_allclose(np.abs(scores), np.abs(left * strengths)[:, :needed], atol=1e-8)
     np.testing.assert_allclose(found.score_length, np.linalg.norm(scores, axis=1))
     assert len(np.unique(scores, axis=0)) == len(np.unique(vectors, axis=0))
+
+
+def test_a_seeker_is_stored_once_however_many_blocks_it_visits(spark, distinct):
+    seekers = DistinctVectors.of(_table(spark, np.random.default_rng(8).normal(size=(200, 8)).tolist()))
+    tiling = visiting_tiling(seekers, distinct, recall=1, tile_side=40)
+    assert (tiling.visitors.count(), tiling.residents.count()) == (seekers.count, distinct.count)

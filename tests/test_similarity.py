@@ -221,3 +221,8 @@ def test_a_seeker_is_stored_once_however_many_blocks_it_visits(spark, distinct):
     seekers = DistinctVectors.of(_table(spark, np.random.default_rng(8).normal(size=(200, 8)).tolist()))
     tiling = visiting_tiling(seekers, distinct, recall=1, tile_side=40)
     assert (tiling.visitors.count(), tiling.residents.count()) == (seekers.count, distinct.count)
+
+
+def test_best_matches_leave_the_tasks_once_however_many_blocks_are_visited(distinct):
+    tiling = nearby_tiling(distinct, 1, neighbours=4, tile_side=40)
+    assert tiling.compare(partial(similarity._KeepBest, 5), similarity.MATCHES).count() == 5 * distinct.count

@@ -226,3 +226,11 @@ def test_a_seeker_is_stored_once_however_many_blocks_it_visits(spark, distinct):
 def test_best_matches_leave_the_tasks_once_however_many_blocks_are_visited(distinct):
     tiling = nearby_tiling(distinct, 1, neighbours=4, tile_side=40)
     assert tiling.compare(partial(similarity._KeepBest, 5), similarity.MATCHES).count() == 5 * distinct.count
+
+
+def test_counts_leave_the_tasks_once_however_many_blocks_are_visited(crowd, distinct):
+    tiling = nearby_tiling(distinct, 1, 200, 0.6, tile_side=40)
+    sent = tiling.compare(partial(similarity._KeepCounts, [0.6]), "vector_id bigint, counts array<bigint>")
+    expected = (_cosines(crowd) > 0.6).sum(axis=1, keepdims=True)
+    assert sent.count() == distinct.count
+    assert tuples(similarity.neighbour_counts(distinct, tiling, [0.6])) == list(enumerate(expected.tolist()))

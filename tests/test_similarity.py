@@ -234,3 +234,13 @@ def test_counts_leave_the_tasks_once_however_many_blocks_are_visited(crowd, dist
     expected = (_cosines(crowd) > 0.6).sum(axis=1, keepdims=True)
     assert sent.count() == distinct.count
     assert tuples(similarity.neighbour_counts(distinct, tiling, [0.6])) == list(enumerate(expected.tolist()))
+
+
+def test_a_pair_search_copies_no_vector_and_keeps_pairs_that_single_precision_cannot_tell(spark):
+    vectors = np.random.default_rng(9).normal(size=(200, 8)).astype(np.float32).astype(np.float64)
+    threshold = np.sort(np.triu(_cosines(vectors), 1), axis=None)[-50] - 1e-11
+    distinct = DistinctVectors.of(_table(spark, vectors.tolist()))
+    tiling = nearby_tiling(distinct, 1, 200, threshold, tile_side=20)
+    found = tuples(similarity.similar_pairs(distinct, tiling, threshold), "row_id_a", "row_id_b")
+    assert tiling.visitors.count() == distinct.count
+    assert found == list(map(tuple, np.argwhere(np.triu(_cosines(vectors) > threshold, 1))))

@@ -17,6 +17,11 @@ MAX_PENDING_LOADS = 64
 MAX_BUCKETS = 1 << 16
 
 
+def _parts(rows: int, rows_each: int) -> int:
+    """A power of two, so that any finer division of a hash splits the parts of a coarser one."""
+    return min(1 << (rows // rows_each).bit_length(), MAX_BUCKETS)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which, per non-null key, the last row by `order` wins, or the first if `keep_first`.
@@ -25,6 +30,7 @@ class KeyedTable:
     reading resolves them against the base, so frequent small loads do not rewrite a large table.
     Pending loads are folded into one when they are many, and into a new base once they are as large as it is.
     A base or load of more than `bucket_rows` is divided by a hash of the key, so a lookup reads only some of it.
+    A task writes about `task_rows` of it at most.
     """
 
     spark: SparkSession
@@ -33,6 +39,7 @@ class KeyedTable:
     order: Sequence[str] = ()
     keep_first: bool = False
     bucket_rows: int = 1 << 18
+    task_rows: int = 1 << 16
 
     def exists(self) -> bool:
         return tables.current_version(self.spark, self.path) is not None
@@ -133,8 +140,10 @@ class KeyedTable:
         if size <= self.bucket_rows:
             rows.write.parquet(location)
         else:
-            count = min(1 << (size // self.bucket_rows).bit_length(), MAX_BUCKETS)
-            divided = rows.select("*", self._bucket(count)).repartition(count, _BUCKET)
+            count, writers = _parts(size, self.bucket_rows), _parts(size, min(self.bucket_rows, self.task_rows))
+            # A finer division of the same hash gives each task a part of one bucket. Hashing the buckets' numbers
+            # would give some tasks several whole ones.
+            divided = rows.repartitionById(writers, self._bucket(writers).cast("int")).select("*", self._bucket(count))
             divided.write.partitionBy(_BUCKET).parquet(location)
             filled = storage.names(self.spark, location, f"{_BUCKET}=*")
             buckets[folder] = count, [int(name.partition("=")[2]) for name in filled]

@@ -187,3 +187,21 @@ def test_looking_up_a_few_keys_reads_a_few_buckets(spark, tmp_path):
     assert tables.unused_locations(spark, str(tmp_path)) == []
     table.upsert(found.limit(0), batch=("idle", 0))
     assert tables.current_version(spark, str(tmp_path)).number == 2
+
+
+def _rows_per_writer(table: KeyedTable) -> list[int]:
+    writer = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("writer")
+    return [rows for _, rows in table.read().select(writer).groupBy("writer").count().collect()]
+
+
+def test_no_task_writes_several_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], bucket_rows=1000)
+    table.create(spark.range(12_000))
+    assert max(_rows_per_writer(table)) <= 1000
+
+
+def test_tasks_share_a_large_bucket_and_lookups_still_find_every_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], bucket_rows=4000, task_rows=1000)
+    table.upsert(spark.range(12_000))
+    assert max(_rows_per_writer(table)) <= 1000
+    assert tuples(table.read_keys(spark.range(5, 7))) == [(5,), (6,)] and table.read().count() == 12_000

@@ -2,12 +2,14 @@
 
 import math
 from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
-from rentlens.ml import trees
+from rentlens.ml import boosting, trees
 from rentlens.ml.stages import load_stage, save_stage
 from rentlens.ml.target_means import TargetMeans
 from rentlens.plans import datasets, tree_models
@@ -143,3 +145,29 @@ def test_every_fresh_listing_is_priced_better_than_by_the_mean(spark, tables, du
     expected = f"SELECT id, borough_id, zone_id, price FROM ({ENRICH_LISTINGS})"
     assert_matches_sql(scored.drop("predicted", "residual"), duck, expected)
     assert r_squared(scored.toPandas()) > 0
+
+
+def _sharded_fit(spark, trees_wanted: int, shards: int) -> list:
+    draw = np.random.default_rng(0)
+    bins, luck = draw.integers(8, size=(5, 1200), dtype=np.uint8), draw.integers(1 << 64, size=1200, dtype=np.uint64)
+    targets = 10.0 * bins[0] + bins[1] * bins[2]
+    fit = boosting.Fit(trees.TreeSettings(trees_wanted, 0.3, 3), targets.mean(), np.ptp(targets), np.full(5, 8), SEED)
+    parts = np.array_split(np.arange(1200), shards)
+    fields = [(bins[:, at], targets[at], luck[at], {0: np.full(len(at), fit.bias)}) for at in parts]
+    [outcome] = boosting.boost(spark.sparkContext.parallelize(fields, shards), shards, [fit], keep_trees=True)
+    return [part.tolist() for part in (*outcome.forest, outcome.gains)]
+
+
+def test_passes_with_small_histograms_shuffle_nothing_and_store_the_shards_rarely(spark):
+    with (
+        patch.object(RDD, "reduceByKey", autospec=True, side_effect=RDD.reduceByKey) as shuffles,
+        patch.object(RDD, "persist", autospec=True, side_effect=RDD.persist) as stores,
+    ):
+        sharded = _sharded_fit(spark, 34, 3)
+    assert shuffles.call_count == 1 and stores.call_count == 5
+    assert sharded == _sharded_fit(spark, 34, 1)
+
+
+def test_histograms_too_large_to_fetch_are_merged_by_the_executors_to_the_same_trees(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_FETCHED_BINS", 0)
+    assert _sharded_fit(spark, 2, 12) == _sharded_fit(spark, 2, 1)

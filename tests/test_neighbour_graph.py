@@ -8,11 +8,12 @@ from rentlens.operators import similarity
 from rentlens.operators.lookups import small_table
 from rentlens.operators.matrices import to_lists, unit_rows
 from rentlens.operators.neighbour_graph import NeighbourGraph, _Layout
+from rentlens.operators.shelves import Shelves
 from rentlens.operators.similarity import DistinctVectors
 from rentlens.plans import neighbours
 from rentlens.session import checkpointed
 from rentlens.sources.tables import published_version
-from tests.support import neighbour_recall, stored_vectors, tuples
+from tests.support import neighbour_recall, physical_plan, stored_vectors, tuples
 
 
 def _table(spark, vectors: np.ndarray):
@@ -96,3 +97,22 @@ def test_published_neighbours_follow_a_table_that_fills_stands_still_shrinks_and
         assert [row[2] for row in found] == expected.ravel().tolist()
         passes.append(bool(published_version(spark, f"{path}_graph").note["passes"]))
     assert passes == [False, True, False, True, False]
+
+
+def test_matches_get_their_true_similarities_without_a_shuffle_of_vectors(spark):
+    vectors = np.random.default_rng(7).normal(size=(40, 6)).astype(np.float32).astype(float)
+    matches = NeighbourGraph.of(_distinct(spark, vectors), 5, settled=1).matches
+    assert "Exchange" not in physical_plan(matches)
+    own, other, found = zip(*tuples(matches), strict=True)
+    assert len(found) == 40 * 6
+    np.testing.assert_allclose(found, (unit_rows(vectors) @ unit_rows(vectors).T)[own, other], atol=1e-14)
+
+
+def test_shelves_give_the_wanted_rows_whether_they_lie_close_or_far_apart(spark):
+    def arrange(shelf, _):
+        return {"wide": np.repeat(100 * shelf + np.arange(100)[:, None], 1000, axis=1), "rows": 100}
+
+    shelves = Shelves.write(spark.range(3).toDF("block"), 3, 100, arrange)
+    for wanted in ([], [0, 1, 1, 5, 90, 99, 200, 299]):
+        assert shelves.take("wide", np.array(wanted, int)).tolist() == [[number] * 1000 for number in wanted]
+    assert shelves.totals["rows"] == 300

@@ -3,11 +3,13 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
 from rentlens.operators import similarity
 from rentlens.operators.lookups import small_table
 from rentlens.operators.matrices import to_lists, unit_rows
-from rentlens.operators.neighbour_graph import NeighbourGraph, _Layout
+from rentlens.operators.neighbour_graph import NeighbourGraph, _Layout, _tickets
 from rentlens.operators.shelves import Shelves
 from rentlens.operators.similarity import DistinctVectors
 from rentlens.plans import neighbours
@@ -116,3 +118,27 @@ def test_shelves_give_the_wanted_rows_whether_they_lie_close_or_far_apart(spark)
     for wanted in ([], [0, 1, 1, 5, 90, 99, 200, 299]):
         assert shelves.take("wide", np.array(wanted, int)).tolist() == [[number] * 1000 for number in wanted]
     assert shelves.totals["rows"] == 300
+
+
+def test_waves_spare_proposals_and_change_no_link(spark, monkeypatch):
+    distinct = _distinct(spark, np.random.default_rng(8).normal(size=(1024, 8)))
+    apply, sent = GroupedData.applyInArrow, []
+
+    def counted(*arguments):
+        rows = apply(*arguments)
+        if "body" in rows.columns:
+            sent[-1] += (rows := checkpointed(rows)).agg(F.sum(F.length("body"))).first()[0]
+        return rows
+
+    def links(busy: float) -> list[tuple]:
+        monkeypatch.setattr("rentlens.operators.neighbour_graph._BUSY", busy)
+        sent.append(0)
+        return tuples(NeighbourGraph.of(distinct, 10, block_vectors=8, settled=1).matches)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    assert links(0) == links(1) and sent[0] < 0.75 * sent[1]
+
+
+def test_the_lots_of_admirers_are_the_hash_of_their_link_and_pass(spark):
+    links = spark.range(50).selectExpr("id", "id * 7919 AS centre", "xxhash64(id, id * 7919, 3) AS lot").toArrow()
+    assert _tickets(links["id"].to_numpy(), links["centre"].to_numpy(), 3).tolist() == links["lot"].to_pylist()

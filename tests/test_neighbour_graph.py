@@ -142,3 +142,13 @@ def test_waves_spare_proposals_and_change_no_link(spark, monkeypatch):
 def test_the_lots_of_admirers_are_the_hash_of_their_link_and_pass(spark):
     links = spark.range(50).selectExpr("id", "id * 7919 AS centre", "xxhash64(id, id * 7919, 3) AS lot").toArrow()
     assert _tickets(links["id"].to_numpy(), links["centre"].to_numpy(), 3).tolist() == links["lot"].to_pylist()
+
+
+def test_earlier_lists_are_renumbered_whole_without_a_row_per_link(spark):
+    rows = [(0, [2, 1, 5], [7, 7, 9], "a"), (1, [3], [4], "b"), (2, [], [], "c"), (3, [0], [1], "gone")]
+    earlier = small_table(spark, rows, "node long, others array<long>, gaps array<int>, digest string")
+    nodes = small_table(spark, enumerate(["c", "new", "b", "a"]), "node long, digest string")
+    found = _Layout(3, 4, 1).with_earlier_links(checkpointed(nodes), checkpointed(earlier))
+    assert "Generate" not in physical_plan(found)
+    kept = {row.digest: (list(map(tuple, row.kept)), row.lost) for row in found.collect()}
+    assert kept == {"a": ([(7, 0), (7, 2)], 1), "b": ([], 1), "c": ([], 0), "new": ([], 0)}

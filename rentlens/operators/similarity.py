@@ -157,6 +157,8 @@ class _KeepBest(Reducer):
         self.count, self.found = count, []
         # Each visitor's best similarities so far, the least of them first.
         self.best = np.full((len(visitors.ids), count), -np.inf)
+        if visitors.floors is not None:
+            self.best[:] = visitors.floors[:, None]
 
     def move_on(self, residents: Vectors) -> None:
         super().move_on(residents)
@@ -174,6 +176,10 @@ class _KeepBest(Reducer):
         hits = _Hits.above(floor, visiting, self.residents.ids[visited], pooled[:, : len(visited)])
         self.found.append(self._trimmed(hits))
 
+    def add_pairs(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> None:
+        hits = _Hits(visiting, self.residents.ids[visited], cosines)
+        self.found.append(hits.pick(cosines > self.best[visiting, 0] - TIE_TOLERANCE))
+
     def finish(self) -> list:
         hits = self._leading()
         return [self.visitors.ids[hits.visitor], hits.resident, hits.similarity]
@@ -200,6 +206,9 @@ class _KeepWorst(_KeepBest):
     def add(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> None:
         super().add(visiting, visited, -cosines)
 
+    def add_pairs(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> None:
+        super().add_pairs(visiting, visited, -cosines)
+
 
 def matching_vectors(tiling: Tiling, threshold: float) -> DataFrame:
     """The meetings with a similarity above `threshold`, once each, with `vector_id` <= `other_id`."""
@@ -246,7 +255,7 @@ def _ranked(matches: DataFrame, count: int) -> DataFrame:
 
 def nearest_neighbours(distinct: DistinctVectors, tiling: Tiling, count: int) -> DataFrame:
     """Per `row_id` and `place` up to `count`, the `neighbour_row_id` and `similarity` among the vectors it meets."""
-    return leading_rows(distinct, tiling.compare(partial(_KeepBest, count + 1), MATCHES), count)
+    return leading_rows(distinct, tiling.for_best(count + 1).compare(partial(_KeepBest, count + 1), MATCHES), count)
 
 
 def farthest_rows(distinct: DistinctVectors, tiling: Tiling, count: int) -> DataFrame:

@@ -11,7 +11,8 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
+from functools import partial
+from itertools import groupby, islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,12 @@ from rentlens.sources import storage
 TILE_SIDE = 16_384
 _PRODUCTS_AT_ONCE, _ROUGH_PRODUCTS_AT_ONCE = 1 << 22, 1 << 19
 _MAX_TASKS = 100_000
+# A patch of a tile that is nearly square multiplies faster than a strip of the same area.
+_PATCH_VISITORS, _PATCH_RESIDENTS, _PAIRS_AT_ONCE = 1024, 2048, 256
+# Fetching two vectors for one product takes as long as this many products within a matrix product.
+SINGLE_PAIR_COST = 64
+# Floors come from one block in so many, so about that many times the wanted matches pass them.
+_BLOCKS_PER_SAMPLED = 12
 
 
 class Vectors:
@@ -38,6 +45,7 @@ class Vectors:
         self.ids = rows["vector_id"].to_numpy()
         self.copies = rows["copies"].to_numpy()
         self.directions = unit_rows(to_matrix(rows["embedding"]))
+        self.floors = rows["floor"].to_numpy() if "floor" in rows.column_names else None
 
 
 class Reducer(ABC):
@@ -59,7 +67,7 @@ class Reducer(ABC):
         """Take in the cosines of the vectors at these positions. Return the columns of any rows that are final."""
 
     def add_pairs(self, visiting: np.ndarray, visited: np.ndarray, cosines: np.ndarray) -> list | None:
-        """Like `add`, for single pairs in place of a matrix. Only reducers with a threshold need this."""
+        """Like `add`, for single pairs in place of a matrix. Only reducers with a floor need this."""
         raise NotImplementedError
 
     def finish(self) -> list | None:
@@ -81,6 +89,32 @@ def cosine_blocks(
         yield some, visitors.directions[some] @ hosts
 
 
+def patches(visitors: int, residents: int) -> Iterator[tuple[slice, slice]]:
+    """The rows and columns of the bounded parts of a tile of this size."""
+    for down, across in product(range(0, visitors, _PATCH_VISITORS), range(0, residents, _PATCH_RESIDENTS)):
+        yield slice(down, down + _PATCH_VISITORS), slice(across, across + _PATCH_RESIDENTS)
+
+
+def reduce_passing(
+    reducer: Reducer, mirror: Reducer | None, rows: slice, columns: slice, passing: np.ndarray
+) -> Iterator[list | None]:
+    """Give the reducers the exact cosines of the pairs of a patch that are `passing`.
+
+    Where so many pass that fetching them singly would cost more, the patch is multiplied as a matrix.
+    """
+    own, others = reducer.visitors.directions[rows], reducer.residents.directions[columns]
+    if np.count_nonzero(passing) * SINGLE_PAIR_COST > passing.size:
+        visiting, visited = rows.start + np.arange(len(own)), columns.start + np.arange(len(others))
+        yield reducer.add(visiting, visited, cosines := own @ others.T)
+        yield mirror and mirror.add(visited, visiting, cosines.T)
+        return
+    down, across = np.divmod(np.flatnonzero(passing), len(others))
+    parts = np.split(np.stack([down, across]), range(_PAIRS_AT_ONCE, len(down), _PAIRS_AT_ONCE), axis=1)
+    cosines = np.concatenate([np.einsum("ij,ij->i", own[a], others[b]) for a, b in parts])
+    yield reducer.add_pairs(rows.start + down, columns.start + across, cosines)
+    yield mirror and mirror.add_pairs(columns.start + across, rows.start + down, cosines)
+
+
 def spread(parts: Column | int) -> Column:
     """A number below `parts` that scatters vectors evenly."""
     return F.pmod(F.xxhash64("vector_id"), parts)
@@ -136,6 +170,33 @@ def _reduce_blocks(one: Vectors, other: Vectors, new_reducer: ReducerFactory, bo
         yield mirror.finish()
 
 
+def _floors(own: Vectors, sample: list[str], count: int, sign: int) -> np.ndarray:
+    """Each vector's `count`-th best signed cosine in some blocks, less twice what single precision can lose."""
+    rough, best = sign * own.directions.astype(np.float32), np.full((len(own.ids), count), -np.inf, np.float32)
+    for block in filter(None, map(_read_block, sample)):
+        hosts = block.directions.astype(np.float32)
+        for rows, columns in patches(len(rough), len(hosts)):
+            scores, leaders = rough[rows] @ hosts[columns].T, best[rows]
+            gaining = scores.max(axis=1) > leaders[:, 0]
+            leaders[gaining] = np.partition(np.hstack([scores[gaining], leaders[gaining]]), -count)[:, -count:]
+    return best[:, 0] - 2 * (rough.shape[1] + 4) * np.finfo(np.float32).eps
+
+
+def _reduce_floored(
+    one: Vectors, other: Vectors, new_reducer: ReducerFactory, both_ways: bool, sign: int
+) -> Iterator[list | None]:
+    reducer, mirror = new_reducer(one, other), new_reducer(other, one) if both_ways else None
+    own, others = sign * one.directions.astype(np.float32), other.directions.astype(np.float32)
+    for rows, columns in patches(len(own), len(others)):
+        scores = own[rows] @ others[columns].T
+        passing = scores > one.floors[rows, None]
+        if mirror:
+            passing |= scores > other.floors[columns]
+        yield from reduce_passing(reducer, mirror, rows, columns, passing)
+    yield reducer.finish()
+    yield mirror and mirror.finish()
+
+
 def _as_batches(results: Iterator[list | None], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch(columns, schema=schema) for columns in results if columns and len(columns[0]))
 
@@ -147,6 +208,10 @@ class Tiling(ABC):
     def compare(self, new_reducer: ReducerFactory, schema: str, both_ways: bool = True) -> DataFrame:
         """The rows that the reducers keep from all tiles. Unless `both_ways`, a pair may meet in one order only."""
 
+    def for_best(self, count: int, sign: int = 1) -> "Tiling":
+        """The same meetings, for reducers that keep a vector's `count` greatest cosines, or with sign -1 its least."""
+        return self
+
 
 @dataclass(frozen=True)
 class RoutedTiling(Tiling):
@@ -225,6 +290,19 @@ class CompleteTiling(Tiling):
         rows = (row for block in map(_read_block, self.blocks) if block for row in block.directions)
         return np.array(list(islice(rows, count)) or np.empty((0, 1)))
 
+    def for_best(self, count: int, sign: int = 1) -> Tiling:
+        if not (blocks := self.blocks):
+            return self
+        sample, schema = blocks[::-_BLOCKS_PER_SAMPLED], self.spark.read.parquet(blocks[0]).schema.add("floor", "float")
+
+        def add_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (_read_rows(blocks[number]) for batch in batches for number in batch["id"].to_pylist()):
+                if rows.num_rows:
+                    yield from rows.append_column("floor", [_floors(Vectors(rows), sample, count, sign)]).to_batches()
+
+        floored = _task_numbers(self.spark, len(blocks)).mapInArrow(add_floors, schema)
+        return _FlooredTiling(self.spark, write_blocks(floored), sign)
+
     def _tile_routine(self) -> Callable[..., Iterator[list | None]]:
         return _reduce_blocks
 
@@ -245,6 +323,20 @@ class CompleteTiling(Tiling):
         return _task_numbers(self.spark, len(blocks) * (len(blocks) + 1) // 2).mapInArrow(compare_tiles, schema)
 
 
+@dataclass(frozen=True)
+class _FlooredTiling(CompleteTiling):
+    """Every vector has a `floor` that enough others are known to beat, so no pair below it can be among its best.
+
+    Tiles are multiplied in single precision, and only the pairs above a floor exactly. Their number per vector does
+    not grow with the table, and so neither does what the tiles send on.
+    """
+
+    sign: int
+
+    def _tile_routine(self) -> Callable[..., Iterator[list | None]]:
+        return partial(_reduce_floored, sign=self.sign)
+
+
 def complete_tiling(vectors: DataFrame, count: int, tile_side: int = TILE_SIDE) -> CompleteTiling:
     """Write `count` vectors to the shared folder in blocks of about `tile_side` at most."""
     spark = vectors.sparkSession

@@ -244,3 +244,23 @@ def test_a_pair_search_copies_no_vector_and_keeps_pairs_that_single_precision_ca
     found = tuples(similarity.similar_pairs(distinct, tiling, threshold), "row_id_a", "row_id_b")
     assert tiling.visitors.count() == distinct.count
     assert found == list(map(tuple, np.argwhere(np.triu(_cosines(vectors) > threshold, 1))))
+
+
+def test_exact_tiles_send_on_only_matches_that_beat_a_floor(distinct, monkeypatch):
+    monkeypatch.setattr(similarity, "leading_rows", lambda _, matches, __: matches)
+    tiling = distinct.complete_tiling(32)
+    assert similarity.nearest_neighbours(distinct, tiling, 4).count() < 3 * len(tiling.blocks) * distinct.count
+
+
+@pytest.fixture(scope="module")
+def near_copies():
+    """Groups of vectors whose cosines differ by less than single precision can tell."""
+    draw = np.random.default_rng(10)
+    spread = np.repeat(draw.normal(size=(600, 16)), 6, axis=0) + draw.normal(0, 1e-4, (3600, 16))
+    return spread.astype(np.float32).astype(np.float64)
+
+
+def test_the_nearest_of_near_copies_is_exact(spark, near_copies):
+    vectors = DistinctVectors.of(_table(spark, near_copies.tolist()))
+    found = [row[3] for row in tuples(similarity.nearest_neighbours(vectors, vectors.complete_tiling(), 1))]
+    np.testing.assert_allclose(found, (_cosines(near_copies) - 9 * np.eye(3600)).max(axis=1), rtol=0, atol=5e-12)

@@ -264,3 +264,16 @@ def test_the_nearest_of_near_copies_is_exact(spark, near_copies):
     vectors = DistinctVectors.of(_table(spark, near_copies.tolist()))
     found = [row[3] for row in tuples(similarity.nearest_neighbours(vectors, vectors.complete_tiling(), 1))]
     np.testing.assert_allclose(found, (_cosines(near_copies) - 9 * np.eye(3600)).max(axis=1), rtol=0, atol=5e-12)
+
+
+def test_exact_tiles_send_on_only_far_rows_that_beat_a_floor(distinct, monkeypatch):
+    sent, leading_rows, tiling = [], similarity.leading_rows, distinct.complete_tiling(32)
+    monkeypatch.setattr(similarity, "leading_rows", lambda *given: sent.append(given[1]) or leading_rows(*given))
+    similarity.farthest_rows(distinct, tiling, 4)
+    assert sent[0].count() < 3 * len(tiling.blocks) * distinct.count
+
+
+def test_the_farthest_of_near_copies_is_exact(spark, near_copies):
+    vectors = DistinctVectors.of(_table(spark, near_copies.tolist()))
+    found = [row[3] for row in tuples(similarity.farthest_rows(vectors, vectors.complete_tiling(), 1))]
+    np.testing.assert_allclose(found, 1 - _cosines(near_copies).min(axis=1), rtol=0, atol=5e-12)

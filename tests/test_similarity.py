@@ -5,14 +5,17 @@ import re
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rentlens.operators import similarity, vector_cells
+from rentlens.operators import screening, similarity, vector_cells
 from rentlens.operators.lookups import small_table
+from rentlens.operators.matrices import to_lists
 from rentlens.operators.screening import ScreenedTiling
 from rentlens.operators.similarity import DistinctVectors
 from rentlens.operators.vector_cells import nearby_tiling, visiting_tiling
+from rentlens.operators.vector_tiles import Vectors
 from rentlens.plans import neighbours, neighbours_sql
 from rentlens.session import run_together
 from tests.support import assert_matches_sql, duckdb_over, physical_plan, stored_vectors, tuples
@@ -277,3 +280,18 @@ def test_the_farthest_of_near_copies_is_exact(spark, near_copies):
     vectors = DistinctVectors.of(_table(spark, near_copies.tolist()))
     found = [row[3] for row in tuples(similarity.farthest_rows(vectors, vectors.complete_tiling(), 1))]
     np.testing.assert_allclose(found, 1 - _cosines(near_copies).min(axis=1), rtol=0, atol=5e-12)
+
+
+@pytest.fixture(scope="module")
+def crowded_corner():
+    """One side of a tile of several patches, whose first vectors are all close to each other."""
+    vectors = np.random.default_rng(11).normal(size=(4200, 16))
+    vectors[:400] += 9
+    return Vectors(pa.table({"vector_id": np.arange(4200), "copies": [1] * 4200, "embedding": to_lists(vectors)}))
+
+
+def test_counts_are_exact_across_crowded_and_sparse_patches(crowded_corner):
+    side, counter = crowded_corner, partial(similarity._KeepCounts, [0.8])
+    *_, (_, counts), (_, mirrored) = screening._reduce_screened(side, side, counter, True, np.eye(16), 0.8)
+    expected = (_cosines(side.directions) > 0.8).sum(axis=1, keepdims=True).tolist()
+    assert counts.to_pylist() == mirrored.to_pylist() == expected

@@ -295,3 +295,11 @@ def test_counts_are_exact_across_crowded_and_sparse_patches(crowded_corner):
     *_, (_, counts), (_, mirrored) = screening._reduce_screened(side, side, counter, True, np.eye(16), 0.8)
     expected = (_cosines(side.directions) > 0.8).sum(axis=1, keepdims=True).tolist()
     assert counts.to_pylist() == mirrored.to_pylist() == expected
+
+
+def test_a_crowd_has_only_its_own_patch_multiplied_in_full(crowded_corner):
+    side = crowded_corner
+    *_, work, _ = screening._reduce_screened(side, side, screening._CountWork, False, np.eye(16), 0.97)
+    multiplied = _cosines(side.directions) > 0.97
+    multiplied[: 4200 // 5, : 4200 // 3] = True
+    assert work == [[multiplied.size], [multiplied.sum()]]

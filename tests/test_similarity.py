@@ -303,3 +303,11 @@ def test_a_crowd_has_only_its_own_patch_multiplied_in_full(crowded_corner):
     multiplied = _cosines(side.directions) > 0.97
     multiplied[: 4200 // 5, : 4200 // 3] = True
     assert work == [[multiplied.size], [multiplied.sum()]]
+
+
+def test_centres_take_one_shuffle_of_sums_and_each_has_a_resident(distinct, monkeypatch):
+    calls, cell_sums = [], vector_cells._cell_sums
+    monkeypatch.setattr(vector_cells, "_cell_sums", lambda *given: calls.append(1) or cell_sums(*given))
+    centres = vector_cells._fit_centres(distinct, 0)
+    homes = vector_cells._nearest_cells(distinct.vectors.toArrow()["embedding"], centres, 1)
+    assert len(calls) == 1 and len(np.unique(homes)) == len(centres)

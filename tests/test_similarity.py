@@ -2,7 +2,10 @@
 
 import math
 import re
+import time
+from contextlib import suppress
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -311,3 +314,25 @@ def test_centres_take_one_shuffle_of_sums_and_each_has_a_resident(distinct, monk
     centres = vector_cells._fit_centres(distinct, 0)
     homes = vector_cells._nearest_cells(distinct.vectors.toArrow()["embedding"], centres, 1)
     assert len(calls) == 1 and len(np.unique(homes)) == len(centres)
+
+
+def _shuffle_files(spark) -> dict[Path, int]:
+    disks, sizes = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager(), {}
+    for file in (file for folder in disks.localDirsString() for file in Path(folder).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[file] = file.stat().st_size
+    return sizes
+
+
+def _shuffled_share_left(spark, store) -> float:
+    """The size of the shuffle files that `store` leaves behind, as a share of that of the vectors it is given."""
+    noise = "transform(sequence(1, 512), at -> float(hash(id, at))) AS embedding"
+    rows, earlier = spark.range(1000).selectExpr("id AS row_id", noise), _shuffle_files(spark)
+    store(rows)
+    # Spark removes the files in the background.
+    time.sleep(1)
+    return sum(size for file, size in _shuffle_files(spark).items() if file not in earlier) / (1000 * 512 * 4)
+
+
+def test_collapsing_equal_vectors_leaves_no_shuffled_copy_on_disk(spark):
+    assert _shuffled_share_left(spark, DistinctVectors.of) < 0.25

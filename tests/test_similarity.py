@@ -18,7 +18,7 @@ from rentlens.operators.matrices import to_lists
 from rentlens.operators.screening import ScreenedTiling
 from rentlens.operators.similarity import DistinctVectors
 from rentlens.operators.vector_cells import nearby_tiling, visiting_tiling
-from rentlens.operators.vector_tiles import Vectors
+from rentlens.operators.vector_tiles import Vectors, write_blocks
 from rentlens.plans import neighbours, neighbours_sql
 from rentlens.session import run_together
 from tests.support import assert_matches_sql, duckdb_over, physical_plan, stored_vectors, tuples
@@ -336,3 +336,7 @@ def _shuffled_share_left(spark, store) -> float:
 
 def test_collapsing_equal_vectors_leaves_no_shuffled_copy_on_disk(spark):
     assert _shuffled_share_left(spark, DistinctVectors.of) < 0.25
+
+
+def test_writing_blocks_leaves_no_shuffled_copy_on_disk(spark):
+    assert _shuffled_share_left(spark, lambda rows: write_blocks(rows.repartition(4, "row_id"))) == 0

@@ -171,3 +171,8 @@ def test_passes_with_small_histograms_shuffle_nothing_and_store_the_shards_rarel
 def test_histograms_too_large_to_fetch_are_merged_by_the_executors_to_the_same_trees(spark, monkeypatch):
     monkeypatch.setattr(boosting, "_FETCHED_BINS", 0)
     assert _sharded_fit(spark, 2, 12) == _sharded_fit(spark, 2, 1)
+
+
+def test_deep_trees_get_fewer_shards_whose_size_stays_bounded():
+    assert [trees._shard_count(10_000_000, depth) for depth in (1, 6, 10, 11, 16)] == [100, 100, 77, 39, 39]
+    assert trees._shard_count(600, 11, shard_rows=200) == 3

@@ -176,3 +176,12 @@ def test_histograms_too_large_to_fetch_are_merged_by_the_executors_to_the_same_t
 def test_deep_trees_get_fewer_shards_whose_size_stays_bounded():
     assert [trees._shard_count(10_000_000, depth) for depth in (1, 6, 10, 11, 16)] == [100, 100, 77, 39, 39]
     assert trees._shard_count(600, 11, shard_rows=200) == 3
+
+
+@pytest.mark.parametrize("lanes", [4, 6, 8])
+def test_the_lanes_of_a_search_get_every_fit_once_and_about_equal_work(lanes):
+    drawn = trees.draw_settings(TreeSearch(), SEED)
+    shares = trees._share_out(drawn, lanes)
+    levels = [sum(drawn[number].trees * drawn[number].depth for number in share) for share in shares]
+    assert sorted(number for share in shares for number in share) == list(range(len(drawn)))
+    assert max(levels) < 1.15 * np.mean(levels)

@@ -185,3 +185,10 @@ def test_the_lanes_of_a_search_get_every_fit_once_and_about_equal_work(lanes):
     levels = [sum(drawn[number].trees * drawn[number].depth for number in share) for share in shares]
     assert sorted(number for share in shares for number in share) == list(range(len(drawn)))
     assert max(levels) < 1.15 * np.mean(levels)
+
+
+@pytest.mark.parametrize(("levels", "width"), [(0, 1), (6, 1), (8, 1), (9, 2), (16, 2)])
+def test_nodes_take_as_few_bytes_as_their_depth_allows(levels, width):
+    wanted = np.arange(1 << levels)
+    nodes = boosting._nodes(wanted >> np.arange(levels)[::-1, None] & 1 == 1)
+    assert nodes.tolist() == wanted.tolist() and nodes.itemsize == width

@@ -13,6 +13,7 @@ from rentlens.ml.power import BoxCox, YeoJohnson
 from rentlens.ml.stages import fit_and_keep, load_stage, save_stage
 from rentlens.ml.text import DescriptionCleaner, TextEmbedder, onnx_encoder, with_embedding
 from rentlens.operators.lookups import small_table
+from rentlens.operators.matrices import moments
 from rentlens.plans import datasets, descriptions
 from rentlens.plans.descriptions_sql import CLEAN_DESCRIPTIONS, TEXT_DATASET_WITHOUT_VECTORS
 from rentlens.schemas import CATEGORICAL_FEATURES, DISTANCE_FEATURES
@@ -213,3 +214,16 @@ def test_text_dataset(spark, tables, duck):
     _assert_vectors_follow_texts(dataset)
     as_stored = dataset.select("row_index").toPandas().row_index
     assert abs(as_stored.autocorr()) < 0.15
+
+
+def test_moments_derive_each_vector_once_and_skip_null_ones(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def derived(number):
+        calls.add(1)
+        return [float(number), 1.0] if number >= 15 else None
+
+    found = moments(spark.range(30, numPartitions=3).select(derived("id").alias("vector")), "vector")
+    assert (found.count, found.mean.tolist(), calls.value) == (15, [22, 1], 30)
+    assert moments(spark.range(5).select(derived("id").alias("vector")), "vector").count == 0

@@ -1,6 +1,7 @@
 """The boosted-tree model: held-out accuracy, persistence and the search."""
 
 import math
+import tracemalloc
 from functools import partial
 from unittest.mock import patch
 
@@ -192,3 +193,15 @@ def test_nodes_take_as_few_bytes_as_their_depth_allows(levels, width):
     wanted = np.arange(1 << levels)
     nodes = boosting._nodes(wanted >> np.arange(levels)[::-1, None] & 1 == 1)
     assert nodes.tolist() == wanted.tolist() and nodes.itemsize == width
+
+
+def test_scoring_adds_the_leaves_in_order_without_a_table_of_them_per_tree_and_row():
+    draw = np.random.default_rng(0)
+    bins, leaves = draw.integers(2, size=(1, 1000), dtype=np.uint8), draw.normal(size=(128, 2))
+    stumps = boosting.Trees(np.zeros((128, 1), np.int32), np.zeros((128, 1), np.uint8), leaves)
+    tracemalloc.start()
+    try:
+        total, (_, peak) = stumps.output(bins), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert total.tolist() == sum(leaves[:, bins[0]]).tolist() and peak < 128 * total.nbytes

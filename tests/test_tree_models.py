@@ -205,3 +205,10 @@ def test_scoring_adds_the_leaves_in_order_without_a_table_of_them_per_tree_and_r
     finally:
         tracemalloc.stop()
     assert total.tolist() == sum(leaves[:, bins[0]]).tolist() and peak < 128 * total.nbytes
+
+
+def test_a_histogram_keeps_nodes_whose_rows_weigh_nothing_and_leaves_the_bins_alone():
+    node, bins = np.array([0, 0, 2], np.uint8), np.array([[0, 1, 1]], np.uint8)
+    found = boosting._histogram(node, 4, bins, [2], np.array([3 + 1j, 5 + 2j, 0]))
+    assert found.nodes.tolist() == [0, 2] and found.sums.tolist() == [[[3, 5], [0, 0]], [[1, 2], [0, 0]]]
+    assert bins.tolist() == [[0, 1, 1]]

@@ -76,3 +76,10 @@ def test_the_encodings_of_the_given_rows_follow_from_their_places(spark, tables,
     assert tuples(encoded, "row_id", "split") == tuples(datasets.split_train_test(spark, tables), "row_id", "split")
     duck.register("places", found := encoded.toArrow())
     assert_same_records(found.to_pylist(), duck.sql(ENCODINGS_FROM_PLACES).to_arrow_table().to_pylist())
+
+
+def test_no_task_works_through_several_stretches(spark):
+    rows = spark.range(6000).selectExpr("id", "id % 3 AS kind", "id % 100 AS price")
+    means = TargetMeans(inputCols=["kind"], outputCols=["mean"], labelCol="price", stretchRows=500)
+    per_task = means.encode_in_order(rows, ["id"], 0).rdd.glom().map(len).collect()
+    assert sum(per_task) == 6000 and max(per_task) <= 500

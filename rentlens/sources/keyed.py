@@ -12,7 +12,9 @@ from rentlens.operators.lookups import Lookup, lookup_side
 from rentlens.sources import storage, tables
 from rentlens.sources.tables import Version
 
-_LOAD, _BUCKET = "_load", "bucket_of_key"
+_LOAD, _WRITER, _BUCKET = "_load", "_writer", "bucket_of_key"
+# Beyond this many rows per key on average, dropping copies before a shuffle saves more than a second shuffle costs.
+_FEW_COPIES = 4
 MAX_PENDING_LOADS = 64
 MAX_BUCKETS = 1 << 16
 
@@ -30,7 +32,7 @@ class KeyedTable:
     reading resolves them against the base, so frequent small loads do not rewrite a large table.
     Pending loads are folded into one when they are many, and into a new base once they are as large as it is.
     A base or load of more than `bucket_rows` is divided by a hash of the key, so a lookup reads only some of it.
-    A task writes about `task_rows` of it at most.
+    A task ranks and writes about `task_rows` of it at most, however few shuffle partitions the session has.
     """
 
     spark: SparkSession
@@ -47,7 +49,8 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Start the table from rows with distinct keys, unless it exists."""
         if not self.exists():
-            self._write(None, rows.withColumn(_LOAD, F.lit(0)), kept=0, batches={})
+            size = rows.count()
+            self._write(None, self._divided(rows.withColumn(_LOAD, F.lit(0)), size), size, kept=0, batches={})
 
     def read(self) -> DataFrame:
         """The current row of every key. The base's values are read once, and never ranked."""
@@ -81,7 +84,16 @@ class KeyedTable:
         kept = self._folders_to_keep(version) if version else 0
         if version:
             load = self._stored(version, slice(kept, None)).unionByName(load)
-        self._write(version, self._winners(load), kept, batches, unless_empty=bool(version and batch))
+        # Counting reads the keys alone, and spares a large load from being written once more to divide it.
+        per_key = load.groupBy(*self.keys).agg(F.count("*").alias("_copies"))
+        size, total, most = per_key.agg(F.count("*"), F.sum("_copies"), F.max("_copies")).first()
+        if version and batch and not size:
+            return
+        if size > self.bucket_rows and total <= _FEW_COPIES * size and most <= self.task_rows:
+            winners = self._winners(self._divided(load, total), _WRITER)
+        else:
+            winners = self._divided(self._winners(load), size)
+        self._write(version, winners, size, kept, batches)
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).alias(_BUCKET)
@@ -116,9 +128,18 @@ class KeyedTable:
             wanted = [bucket for (bucket,) in as_stored.select(self._bucket(MAX_BUCKETS)).distinct().collect()]
         return self._stored(version, folders, wanted).join(keys, list(self.keys), "left_semi")
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def _winners(self, rows: DataFrame, *within: str) -> DataFrame:
         pick = first_per_key if self.keep_first else last_per_key
-        return pick(rows, self.keys, [*self.order, _LOAD])
+        return pick(rows, [*self.keys, *within], [*self.order, _LOAD])
+
+    def _divided(self, rows: DataFrame, size: int) -> DataFrame:
+        """Rows of more than one bucket, dealt out to their writers. Ranking within a writer takes no other shuffle."""
+        if size <= self.bucket_rows:
+            return rows
+        # A finer division of the same hash gives each task a part of one bucket. Hashing the buckets' numbers
+        # would give some tasks several whole ones.
+        writers = _parts(size, min(self.bucket_rows, self.task_rows))
+        return rows.withColumn(_WRITER, self._bucket(writers).cast("int")).repartitionById(writers, _WRITER)
 
     @staticmethod
     def _folders_to_keep(version: Version) -> int:
@@ -127,24 +148,16 @@ class KeyedTable:
             return 0
         return 1 if len(pending) >= MAX_PENDING_LOADS else len(version.folders)
 
-    def _write(
-        self, previous: Version | None, rows: DataFrame, kept: int, batches: dict[str, int], unless_empty: bool = False
-    ) -> None:
+    def _write(self, previous: Version | None, rows: DataFrame, size: int, kept: int, batches: dict[str, int]) -> None:
         folders, sizes = (previous.folders[:kept], previous.note["rows"][:kept]) if kept else ([], [])
         buckets = {name: layout for name in folders if (layout := previous.note.get("buckets", {}).get(name))}
-        # Counting reads the keys alone, and spares a large load from being written once more to divide it.
-        folder, size = tables.new_folder(), rows.count()
-        if unless_empty and not size:
-            return
+        folder, rows = tables.new_folder(), rows.drop(_WRITER)
         location = f"{self.path}/{folder}"
         if size <= self.bucket_rows:
             rows.write.parquet(location)
         else:
-            count, writers = _parts(size, self.bucket_rows), _parts(size, min(self.bucket_rows, self.task_rows))
-            # A finer division of the same hash gives each task a part of one bucket. Hashing the buckets' numbers
-            # would give some tasks several whole ones.
-            divided = rows.repartitionById(writers, self._bucket(writers).cast("int")).select("*", self._bucket(count))
-            divided.write.partitionBy(_BUCKET).parquet(location)
+            count = _parts(size, self.bucket_rows)
+            rows.select("*", self._bucket(count)).write.partitionBy(_BUCKET).parquet(location)
             filled = storage.names(self.spark, location, f"{_BUCKET}=*")
             buckets[folder] = count, [int(name.partition("=")[2]) for name in filled]
         note = {"schema": rows.schema.jsonValue(), "rows": [*sizes, size], "buckets": buckets, "batches": batches}

@@ -2,6 +2,7 @@
 
 import re
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -205,3 +206,25 @@ def test_tasks_share_a_large_bucket_and_lookups_still_find_every_key(spark, tmp_
     table.upsert(spark.range(12_000))
     assert max(_rows_per_writer(table)) <= 1000
     assert tuples(table.read_keys(spark.range(5, 7))) == [(5,), (6,)] and table.read().count() == 12_000
+
+
+def _plan_of_upsert(table: KeyedTable, load) -> str:
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        table.upsert(load)
+    return physical_plan(writes.call_args.args[0]._df)
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_large_load_is_ranked_by_its_writers_after_a_single_shuffle(spark, tmp_path, keep_first):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["turn"], keep_first, bucket_rows=400, task_rows=200)
+    plan = _plan_of_upsert(table, spark.range(1200).selectExpr("id % 600 AS id", "id AS turn"))
+    assert plan.count("Exchange") == 1 and "hashpartitioning" not in plan
+    assert max(_rows_per_writer(table)) <= 100
+    assert tuples(table.read()) == [(key, key if keep_first else key + 600) for key in range(600)]
+
+
+def test_the_copies_of_a_hot_key_are_dropped_before_they_meet_in_one_writer(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["turn"], bucket_rows=400, task_rows=200)
+    plan = _plan_of_upsert(table, spark.range(1200).selectExpr("least(id, 599) AS id", "id AS turn"))
+    assert "WindowGroupLimit" in plan.rpartition("Exchange")[2]
+    assert tuples(table.read()) == [*((key, key) for key in range(599)), (599, 1199)]

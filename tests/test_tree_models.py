@@ -212,3 +212,13 @@ def test_a_histogram_keeps_nodes_whose_rows_weigh_nothing_and_leaves_the_bins_al
     found = boosting._histogram(node, 4, bins, [2], np.array([3 + 1j, 5 + 2j, 0]))
     assert found.nodes.tolist() == [0, 2] and found.sums.tolist() == [[[3, 5], [0, 0]], [[1, 2], [0, 0]]]
     assert bins.tolist() == [[0, 1, 1]]
+
+
+def test_a_large_fit_gives_every_core_as_many_shards_and_the_same_trees(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("id", "sin(id) AS x", "id % 7 AS kind", "int(x * 90) + kind AS price")
+    fit = partial(trees.fit_trees, rows, ["id"], trees.TreeSettings(2, 0.3, 2), Features(("x",), ("kind",)))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr(trees, "MAX_SHARD_ROWS", 200)
+    with patch.object(trees, "boost", side_effect=boosting.boost) as boosts:
+        assert fit()["trees"] == fit(shard_rows=1000)["trees"]
+    assert [call.args[1] for call in boosts.call_args_list] == [8, 1]

@@ -83,3 +83,11 @@ def test_no_task_works_through_several_stretches(spark):
     means = TargetMeans(inputCols=["kind"], outputCols=["mean"], labelCol="price", stretchRows=500)
     per_task = means.encode_in_order(rows, ["id"], 0).rdd.glom().map(len).collect()
     assert sum(per_task) == 6000 and max(per_task) <= 500
+
+
+def test_a_stretch_is_walked_without_a_row_per_category_and_alike_in_batches_of_any_size(spark, rows):
+    encoded = MEANS.encode_in_order(_homes(spark, rows[:200]), ["id"], 7)
+    assert physical_plan(encoded).count("Generate posexplode") == 1
+    expected = tuples(encoded)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        assert tuples(MEANS.encode_in_order(_homes(spark, rows[:200]), ["id"], 7)) == expected
